@@ -1,16 +1,13 @@
 """What the exact queries must return, in DuckDB SQL over the input tables.
 
-The SQL is written for plainness, not for scale, and shares no code with the Spark jobs. A file may use other files
-as tables by naming them in a ``-- uses:`` line. ``name(a=b)`` there stands for the file ``name`` reading ``b`` wherever
-it, or a file it uses, says ``a``; it is then known by the alias that follows it.
+The SQL is written for plainness, not for scale, and shares no code with the Spark jobs. In a file, ``{{name}}``
+stands for the text of the file of that name, in brackets.
 """
 
 import re
 from collections.abc import Mapping
 from pathlib import Path
 
-_USES = re.compile(r"^-- uses: (\w+)(?:\((.*)\) AS (\w+))?$", re.MULTILINE)
-
 
 def sql_files(*more_folders: Path) -> dict[str, Path]:
     """The SQL files of this folder and of any others, by name."""
@@ -18,24 +15,7 @@ def sql_files(*more_folders: Path) -> dict[str, Path]:
 
 
 def statement(name: str, files: Mapping[str, Path] | None = None) -> str:
-    """One self-contained SQL statement for a file, with the files it uses as common table expressions."""
+    """The SQL of a file as one self-contained statement."""
     files = files or sql_files()
-    tables: dict[str, str] = {}
-
-    def add(table: str) -> None:
-        text = files[table].read_text(encoding="utf-8")
-        for used, substitutions, alias in _USES.findall(text):
-            if alias:
-                pairs = [pair.split("=") for pair in substitutions.split(", ")]
-                for _, source in pairs:
-                    if source in files:
-                        add(source)
-                shadows = ", ".join(f"{shadowed} AS (SELECT * FROM {source})" for shadowed, source in pairs)
-                tables.setdefault(alias, f"WITH {shadows} SELECT * FROM ({statement(used, files)})")
-            else:
-                add(used)
-        tables.setdefault(table, text)
-
-    add(name)
-    definitions = ",\n".join(f"{table} AS (\n{text}\n)" for table, text in tables.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+    text = files[name].read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{statement(used[1], files)})", text)
