@@ -3,32 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.text import let
-
 # Day first, with a four- or two-digit year: 22/05/2026, 22-05-26, 22-May-2026, 22 May 26.
 PRINTED_DATE = (
-    r"(?U)\A\s*[0-9]{1,2}"
+    r"(?U)\A\s*([0-9]{1,2}"
     r"(?:/[0-9]{1,2}/|-[0-9]{1,2}-|-[A-Za-z]{3}-|\s+[A-Za-z]{3}\s+)"
-    r"(?:(?!0000)[0-9]{4}|[0-9]{2})\s*\z"
+    r"(?:(?!0000)[0-9]{4}|[0-9]{2}))\s*\z"
 )
-MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
-FIRST_SHORT_YEAR_OF_1900S = "69"
+SHORT_YEARS_OF_1900S = "69|[789][0-9]"
 SECONDS_PER_DAY = 86_400
 
 
 def parse_date(text: Column | str) -> Column:
     """Read a printed date. Any other text, and any impossible day, gives null rather than an error."""
-    printed = F.regexp_extract(text, PRINTED_DATE, 0)
-    return let(F.regexp_extract_all(printed, F.lit("[0-9A-Za-z]+"), 0), _date_of_parts)
-
-
-def _date_of_parts(parts: Column) -> Column:
-    day, month, year = (F.get(parts, index) for index in range(3))
-    month_number = F.find_in_set(F.lower(month), F.lit(MONTH_NAMES)).cast("string")
-    century = F.when(F.length(year) == 4, "").when(year >= FIRST_SHORT_YEAR_OF_1900S, "19").otherwise("20")
-    dash = F.lit("-")
-    iso_text = F.concat(century, year, dash, F.when(F.length(month) == 3, month_number).otherwise(month), dash, day)
-    return iso_text.try_cast("date")
+    printed = F.nullif(F.regexp_extract(text, PRINTED_DATE, 1), F.lit(""))
+    year_first = F.regexp_replace(printed, r"(\w+)\W+(\w+)\W+(\w+)", "$3-$2-$1")
+    in_1900s = F.regexp_replace(year_first, f"^({SHORT_YEARS_OF_1900S})-", "19$0")
+    return F.try_to_date(F.regexp_replace(in_1900s, "^[0-9]{2}-", "20$0"), "yyyy-[MMM][M]-d")
 
 
 def month_of(date: Column | str) -> Column:

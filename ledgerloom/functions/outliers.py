@@ -7,12 +7,16 @@ into a cutoff in whole paise. That last step needs more than Spark's 38 digits a
 rows only.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 from math import isqrt, sqrt
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, DoubleType, LongType
 
 from ledgerloom.schemas import MONEY_TOTAL
 
@@ -45,13 +49,15 @@ def exact_z(z: float) -> Fraction:
     return Fraction(str(z))
 
 
-def unpack_moments(moments: pa.StructArray) -> list[tuple[int, int, int]]:
-    """Count, sum and sum of squares for each row of summed ``MOMENTS``."""
-    columns = (map(int, moments.field(name).cast(pa.string()).to_numpy(zero_copy_only=False)) for name in MOMENTS)
-    return [
-        (count, paise, (high_high * LIMB + 2 * high_low) * LIMB + low_low)
-        for count, paise, high_high, high_low, low_low in zip(*columns)
-    ]
+def packed_moments() -> Column:
+    """A row's summed ``MOMENTS`` as one text, the cheapest way to hand Python numbers of this size."""
+    return F.concat_ws(" ", *MOMENTS)
+
+
+def unpack_moments(packed: str) -> tuple[int, int, int]:
+    """The count, the sum and the sum of squares in ``packed_moments``."""
+    count, paise, high_high, high_low, low_low = map(int, packed.split())
+    return count, paise, (high_high * LIMB + 2 * high_low) * LIMB + low_low
 
 
 def exact_cutoff(count: int, paise: int, squares: int, z: Fraction) -> int:
@@ -62,28 +68,30 @@ def exact_cutoff(count: int, paise: int, squares: int, z: Fraction) -> int:
     return min((paise * z.denominator + margin) // (count * z.denominator), ABOVE_ANY_AMOUNT)
 
 
-def cutoff_paise(z: float) -> Column:
-    """The ``exact_cutoff`` of a row that holds summed ``MOMENTS``."""
-    deviations = exact_z(z)
+def _deviation_in_rupees(count: int, paise: int, squares: int) -> float:
+    return sqrt(count * squares - paise * paise) / (100 * max(count, 1))
 
-    @F.arrow_udf("long")
-    def cutoff(moments: pa.Array) -> pa.Array:
-        return pa.array([exact_cutoff(*group, deviations) for group in unpack_moments(moments)], pa.int64())
 
-    return cutoff(F.struct(*MOMENTS))
+def _of_moments(figure: Callable[[int, int, int], float], data_type: DataType) -> Column:
+    """A figure of each row's summed ``MOMENTS``. The lanes of a group share theirs, so it is worked out once."""
 
+    def of_batch(packed: pa.Array) -> pa.Array:
+        groups = packed.dictionary_encode()
+        figures = [figure(*unpack_moments(text)) for text in groups.dictionary.to_numpy(zero_copy_only=False)]
+        return pa.array(figures, to_arrow_type(data_type)).take(groups.indices)
 
-def baseline_columns(z: float) -> dict[str, Column]:
-    """The figures shown to people, from a row that holds summed ``MOMENTS``. All are 0 without debits."""
+    return F.arrow_udf(of_batch, data_type)(packed_moments())
 
-    @F.arrow_udf("double")
-    def deviation(moments: pa.Array) -> pa.Array:
-        groups = unpack_moments(moments)
-        values = [sqrt(count * squares - paise * paise) / (100 * max(count, 1)) for count, paise, squares in groups]
-        return pa.array(values, pa.float64())
 
+def cutoff_paise(z: float) -> Column:
+    """The ``exact_cutoff`` of a row that holds summed ``MOMENTS``."""
+    return _of_moments(partial(exact_cutoff, z=exact_z(z)), LongType())
+
+
+def baseline_columns(z: float) -> dict[str, Column]:
+    """The figures shown to people, from a row that holds summed ``MOMENTS``. All are 0 without debits."""
     mean = F.expr("double(paise) / (100 * greatest(debit_count, 1))")
-    std = deviation(F.struct(*MOMENTS))
+    std = _of_moments(_deviation_in_rupees, DoubleType())
     return {
         "debit_count": F.col("debit_count"),
         "debit_total": F.expr("cast(paise AS decimal(30, 0)) * 0.01").cast(MONEY_TOTAL),

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import total
 from ledgerloom.functions.outliers import (
     DEFAULT_Z,
-    MOMENTS,
     baseline_columns,
     cutoff_paise,
     exact_cutoff,
     exact_z,
     in_paise,
     moment_terms,
+    packed_moments,
     unpack_moments,
 )
 from ledgerloom.operators.skew import Total, join_by_lane, lane_of, statement_lane, with_group_totals
@@ -102,7 +102,7 @@ def _peeling_pass(amounts: DataFrame, z: Fraction, amounts_per_pass: int) -> Dat
 
     @F.arrow_udf("cutoffs array<long>, settled boolean")
     def peel(moments: pa.Array, largest: pa.Array) -> pa.Array:
-        accounts = zip(unpack_moments(moments), largest)
+        accounts = zip(map(unpack_moments, moments.to_pylist()), largest)
         return pa.array([_peel(account, top.as_py(), z) for account, top in accounts], result_type)
 
     moments = amounts.groupBy("account_id").agg(
@@ -116,7 +116,7 @@ def _peeling_pass(amounts: DataFrame, z: Fraction, amounts_per_pass: int) -> Dat
         .groupBy("account_id")
         .agg(F.sort_array(F.collect_list(amount)).alias("largest"))
     )
-    peeled = moments.join(largest, "account_id").withColumn("peeled", peel(F.struct(*MOMENTS), "largest"))
+    peeled = moments.join(largest, "account_id").withColumn("peeled", peel(packed_moments(), "largest"))
     return peeled.select("account_id", "peeled.*")
 
 

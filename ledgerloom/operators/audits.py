@@ -10,7 +10,7 @@ from ledgerloom.functions.money import moved_amount, total
 from ledgerloom.functions.outliers import DEFAULT_Z
 from ledgerloom.operators.categories import OTHER_EXPENSE, RULE_COLUMNS, Rulebook
 from ledgerloom.operators.ledger import VERDICTS, build_ledger, landing_rows
-from ledgerloom.operators.marts import LOAD_ORDER, RELOAD_KEY, drop_reloads, stage_and_categorise, with_account_flags
+from ledgerloom.operators.marts import LOAD_ORDER, RELOAD_KEY, drop_reloads, fct_transactions
 from ledgerloom.operators.pinning import pin
 
 RULE_CANDIDATES = 100
@@ -58,7 +58,7 @@ def path_reconciliation(parsed: DataFrame, rulebook: Rulebook, z: float = DEFAUL
     verdict = F.struct(*VERDICTS)
     landed = landing_rows(parsed, loaded_at=datetime.fromtimestamp(0, UTC))
     report = build_ledger(parsed, rulebook, z).select(*row, verdict.alias("report"))
-    fact = with_account_flags(stage_and_categorise(landed, rulebook), z).select(*row, verdict.alias("fact"))
+    fact = fct_transactions(landed, rulebook, z, columns=[*row, *VERDICTS]).select(*row, verdict.alias("fact"))
     return (
         report.join(fact, row, "left")
         .groupBy("statement_id")

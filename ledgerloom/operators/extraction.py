@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import parse_date
 from ledgerloom.functions.money import parse_amount, parse_suffixed_amount
 from ledgerloom.functions.text import sql_string, strip
-from ledgerloom.operators.layouts import KNOWN_BANKS, SIGNATURES, UNKNOWN_BANK, Banks, RuledLayout
+from ledgerloom.operators.layouts import FIELDS, KNOWN_BANKS, SIGNATURES, UNKNOWN_BANK, Banks, RuledLayout
 from ledgerloom.operators.page_grid import (
     PAGE,
     PAGE_ATTRIBUTES,
@@ -56,7 +56,8 @@ def _with_bank_name(statements: DataFrame, texts: str, signatures: Sequence[tupl
 
 def with_banks(page_rows: DataFrame, statements: DataFrame) -> DataFrame:
     """The rows of a page table that belong to ``statements``, with their bank and page lane."""
-    return join_by_lane(page_rows.drop("account_id"), statements, ["statement_id"], lane_of("page_no"))
+    # The work on pages needs this join's shuffle anyway, and words compress so well that Spark would broadcast them.
+    return join_by_lane(page_rows.drop("account_id").hint("merge"), statements, ["statement_id"], lane_of("page_no"))
 
 
 def read_from_words(statements: DataFrame, banks: Banks = KNOWN_BANKS) -> DataFrame:
@@ -105,7 +106,8 @@ def _word_transactions(words: DataFrame, banks: Banks) -> DataFrame:
 
 def _ruled_transactions(table_rows: DataFrame, layout: RuledLayout) -> DataFrame:
     """Every long enough row with a date is a transaction, unless it is a header."""
-    cell = {field: F.expr(f"coalesce(get(cells, {position - 1}), '')") for field, position in layout.cells.items()}
+    cell = dict.fromkeys(FIELDS, F.lit(""))
+    cell |= {field: F.expr(f"coalesce(get(cells, {position - 1}), '')") for field, position in layout.cells.items()}
     is_header = " AND ".join(f"contains(get(cells, 0), {sql_string(word)})" for word in layout.header_words) or "false"
     candidates = table_rows.where(f"array_size(cells) >= {layout.min_cells} AND ({is_header}) IS NOT TRUE")
     dated = pin(candidates.withColumn("txn_date", parse_date(cell["date"])), "txn_date").where("txn_date IS NOT NULL")

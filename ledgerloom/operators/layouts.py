@@ -56,7 +56,7 @@ class RuledLayout:
     """A ruled table, whose cells the decoder has already found.
 
     Attributes:
-        cells: The position, from 1, of the date, narration, ref, debit, credit and balance.
+        cells: The position, from 1, of the date and of any narration, ref, debit, credit and balance.
         min_cells: Shorter rows are not transactions.
         header_words: A row whose first cell contains all of these is a header.
     """

@@ -42,8 +42,10 @@ def _printed_slice() -> Column:
 
 def drop_reprints(parsed: DataFrame) -> DataFrame:
     """Keep each statement's dated rows, and of rows with the same date, amounts and narration start only the first."""
-    dated = parsed.where("txn_date IS NOT NULL").withColumn("_start", F.substring("narration", 1, REPRINT_KEY_LENGTH))
-    return keep_first(dated, ["statement_id", "txn_date", "_start", "debit", "credit"], ["seq"]).drop("_start")
+    # Later joins would add the test of statement_id to only some readers, which could then not share this shuffle.
+    dated = parsed.where("txn_date IS NOT NULL AND statement_id IS NOT NULL")
+    keyed = dated.withColumn("_start", F.substring("narration", 1, REPRINT_KEY_LENGTH))
+    return keep_first(keyed, ["statement_id", "txn_date", "_start", "debit", "credit"], ["seq"]).drop("_start")
 
 
 def with_merchant(rows: DataFrame) -> DataFrame:

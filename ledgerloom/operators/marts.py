@@ -47,12 +47,8 @@ def drop_reloads(landed: DataFrame) -> DataFrame:
     return keep_first(landed, RELOAD_KEY, LOAD_ORDER)
 
 
-def stage(landed: DataFrame) -> DataFrame:
-    """Landed rows without reloads, cleaned, with a merchant and a ``transaction_id`` that reloads do not change.
-
-    The id leaves out the balance, so two payments that differ in nothing else stay two rows with one id.
-    """
-    return drop_reloads(landed).select(
+def _cleaned(first_loads: DataFrame, *carried: str) -> DataFrame:
+    return first_loads.select(
         "statement_id",
         "seq",
         "account_id",
@@ -69,28 +65,39 @@ def stage(landed: DataFrame) -> DataFrame:
         "statement_period_start",
         "statement_period_end",
         "_loaded_at",
+        *carried,
     )
 
 
-def stage_and_categorise(landed: DataFrame, rulebook: Rulebook) -> DataFrame:
-    """Staged rows with their ``category``: what the fact, the dimensions and the history are built from."""
-    return rulebook.categorise(stage(landed), "credit_amount")
+def stage(landed: DataFrame) -> DataFrame:
+    """Landed rows without reloads, cleaned, with a merchant and a ``transaction_id`` that reloads do not change.
+
+    The id leaves out the balance, so two payments that differ in nothing else stay two rows with one id.
+    """
+    return _cleaned(drop_reloads(landed))
 
 
-def with_account_flags(staged: DataFrame, z: float = DEFAULT_Z, scope: Sequence[str] = PER_ACCOUNT) -> DataFrame:
-    """Add ``is_anomaly``, scored against the whole history of the row's account, or of another ``scope``."""
-    return flag_anomalies(staged, scope, "debit_amount", z).select(*staged.columns, "is_anomaly")
+def stage_and_flag(landed: DataFrame, z: float = DEFAULT_Z, scope: Sequence[str] = PER_ACCOUNT) -> DataFrame:
+    """Staged rows with ``is_anomaly``, scored against the whole history of their account, or of another ``scope``."""
+    # Flagging comes before cleaning: the join then moves narrower rows, and a filter on the flag saves the cleaning.
+    return _cleaned(flag_anomalies(drop_reloads(landed), scope, "debit", z), "is_anomaly")
+
+
+def stage_and_categorise(landed: DataFrame, rulebook: Rulebook) -> DataFrame:
+    """Staged rows with their ``category``."""
+    return rulebook.categorise(stage(landed), "credit_amount")
 
 
 def fct_transactions(
-    categorised: DataFrame,
+    landed: DataFrame,
+    rulebook: Rulebook,
     z: float = DEFAULT_Z,
     scope: Sequence[str] = PER_ACCOUNT,
     columns: Sequence[str] = FACT_COLUMNS,
 ) -> DataFrame:
-    """The fact: one row per categorised row, with its dimension keys and anomaly flag."""
+    """The fact: one row per staged row, with its category, dimension keys and anomaly flag."""
     keys = {"merchant_key": surrogate_key("merchant"), "category_key": surrogate_key("category")}
-    return with_account_flags(categorised, z, scope).withColumns(keys).select(*columns)
+    return rulebook.categorise(stage_and_flag(landed, z, scope), "credit_amount").withColumns(keys).selectExpr(*columns)
 
 
 def dim_merchant(staged: DataFrame) -> DataFrame:
@@ -162,10 +169,9 @@ AGGREGATES = {"agg_monthly_summary": agg_monthly_summary, "agg_category_spend":
 MART_NAMES = (FACT, *DIMENSIONS, *AGGREGATES)
 
 
-def star_schema(categorised: DataFrame, z: float = DEFAULT_Z) -> dict[str, DataFrame]:
-    """All six marts by name, as a first build would store them."""
-    models = {**DIMENSIONS, **AGGREGATES}
-    return {FACT: fct_transactions(categorised, z), **{name: model(categorised) for name, model in models.items()}}
+def star_schema(fact: DataFrame) -> dict[str, DataFrame]:
+    """A fact and the five marts that follow from it, by name."""
+    return {FACT: fact, **{name: model(fact) for name, model in (DIMENSIONS | AGGREGATES).items()}}
 
 
 def dominant_category(categorised: DataFrame) -> DataFrame:

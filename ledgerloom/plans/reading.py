@@ -11,7 +11,7 @@ from ledgerloom.operators.layouts import KNOWN_BANKS, Banks
 from ledgerloom.schemas import INPUT_TABLES
 from ledgerloom.session import run_together
 from ledgerloom.sources import decoding
-from ledgerloom.sources.files import MAX_FILE_BYTES
+from ledgerloom.sources.files import FILE_IDENTITY, MAX_FILE_BYTES
 from ledgerloom.sources.scratch import checkpoint
 from ledgerloom.sources.tables import Table
 
@@ -27,7 +27,7 @@ class ParsedFiles(NamedTuple):
         status = "coalesce(failure, if(_found, 'ok', 'no_transactions')) AS status"
         joined = self.files.join(figures.selectExpr("*", "true AS _found"), "statement_id", "left")
         shown = (column for column in figures.columns if column != "statement_id")
-        return joined.selectExpr("statement_id", "account_id", "path", status, "bank_name", *shown)
+        return joined.selectExpr(*FILE_IDENTITY, status, "bank_name", *shown)
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ def store_page_tables(files: DataFrame, output: str, reader: StatementReader = D
         "page_text": decoding.page_text(documents),
         "page_words": decoding.page_words(documents),
         "table_rows": decoding.table_rows(documents),
-        "undecodable_files": documents.where("failure = 'undecodable'").select("statement_id", "account_id", "path"),
+        "undecodable_files": documents.where("failure = 'undecodable'").select(*FILE_IDENTITY),
     }
 
     def store(name: str) -> None:

@@ -10,6 +10,7 @@ from ledgerloom.operators.categories import Rulebook
 from ledgerloom.operators.ledger import build_ledger, in_date_order
 from ledgerloom.plans.reading import DEFAULT_READER, StatementReader
 from ledgerloom.session import run_together
+from ledgerloom.sources.files import FILE_IDENTITY
 from ledgerloom.sources.scratch import checkpoint
 from ledgerloom.sources.tables import Table
 
@@ -37,7 +38,7 @@ def report_outputs(files: DataFrame, rulebook: Rulebook, z: float, reader: State
         **{name: report(ledger) for name, report in REPORT_TABLES.items()},
         "outcomes": outcomes,
         "headlines": summaries.with_message(outcomes.where("status = 'ok'").drop("status")),
-        "quarantine": outcomes.where("status != 'ok'").select("statement_id", "account_id", "path", "status"),
+        "quarantine": outcomes.where("status != 'ok'").select(*FILE_IDENTITY, "status"),
     }
 
 

@@ -4,7 +4,7 @@ Every step either replaces a table or adds only what the table lacks, so a stopp
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from functools import partial
 
@@ -61,29 +61,31 @@ def run_label(run_at: datetime) -> str:
     return f"{run_at.astimezone(UTC):%Y%m%dT%H%M%S%f}"
 
 
-def _store(table: Table, model: Callable[[DataFrame], DataFrame], source: DataFrame) -> None:
-    table.replace(model(source))
+def store_marts(warehouse: Warehouse, models: Mapping[str, Callable[[DataFrame], DataFrame]], source: DataFrame) -> None:
+    """Replace each of the named marts with its model of ``source``."""
 
+    def store(name: str) -> None:
+        warehouse.marts[name].replace(models[name](source))
 
-def _store_models(warehouse: Warehouse, run_at: datetime, z: float, full_refresh: bool) -> None:
-    """Stage and categorise the landing table once, then store the marts and the merchant snapshot from that."""
-    spark = warehouse.spark
-    if not warehouse.rules.exists():
-        warehouse.rules.replace(default_rules(spark))
-    categorised = materialise(marts.stage_and_categorise(warehouse.landing.read(), Rulebook(warehouse.rules.read())))
+    run_together(warehouse.spark, *(partial(store, name) for name in models))
 
-    def store_fact_and_aggregates() -> None:
-        write = warehouse.fact.replace if full_refresh else partial(merge_fact, warehouse.fact)
-        write(marts.fct_transactions(categorised, z), run_label(run_at))
-        fact = warehouse.fact.read()
-        run_together(spark, *(partial(_store, warehouse.marts[name], model, fact) for name, model in aggregates))
 
-    aggregates, dimensions = marts.AGGREGATES.items(), marts.DIMENSIONS.items()
+def _store_models(warehouse: Warehouse, run_at: datetime, z: float, full_refresh: bool) -> None:
+    """Model the landing table once, then store the marts and the merchant snapshot."""
+    if not warehouse.rules.exists():
+        warehouse.rules.replace(default_rules(warehouse.spark))
+    fresh = marts.fct_transactions(warehouse.landing.read(), Rulebook(warehouse.rules.read()), z)
+    if full_refresh or not warehouse.fact.exists():
+        fresh = warehouse.fact.replace(fresh, run_label(run_at))
+    else:
+        fresh = materialise(fresh)
+        merge_fact(warehouse.fact, fresh, run_label(run_at))
+    # Aggregates add up the fact as it is stored; dimensions and history follow today's rules.
     run_together(
-        spark,
-        store_fact_and_aggregates,
-        partial(snapshot_merchants, warehouse.history, marts.dominant_category(categorised), run_at),
-        *(partial(_store, warehouse.marts[name], model, categorised) for name, model in dimensions),
+        warehouse.spark,
+        partial(store_marts, warehouse, marts.AGGREGATES, warehouse.fact.read()),
+        partial(store_marts, warehouse, marts.DIMENSIONS, fresh),
+        partial(snapshot_merchants, warehouse.history, marts.dominant_category(fresh), run_at),
     )
 
 

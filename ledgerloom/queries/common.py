@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.categories import Rulebook
-from ledgerloom.operators.marts import stage, stage_and_categorise
+from ledgerloom.operators.marts import fct_transactions, stage, stage_and_categorise
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.sources.inputs import read_input
 from ledgerloom.sources.scratch import scratch_path
@@ -24,9 +24,14 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(landed(spark, data_dir))
 
 
-def categorised(spark: SparkSession, data_dir: str, rules: str = "category_rules") -> DataFrame:
+def categorised(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table, staged and categorised."""
-    return stage_and_categorise(landed(spark, data_dir), rulebook(spark, data_dir, rules))
+    return stage_and_categorise(landed(spark, data_dir), rulebook(spark, data_dir))
+
+
+def fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction fact of the landing table."""
+    return fct_transactions(landed(spark, data_dir), rulebook(spark, data_dir))
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:

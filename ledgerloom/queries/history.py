@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import audits, insights, marts, quality
+from ledgerloom.operators.categories import Rulebook
 from ledgerloom.plans.incremental import merge_fact, snapshot_merchants
 from ledgerloom.queries.common import empty_warehouse, landed, rulebook, staged
 from ledgerloom.session import run_together
@@ -30,38 +31,38 @@ RUNS = (
 )
 
 
-def as_seen_by(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
-    """The staged and categorised rows that a run worked on."""
+def inputs_of(spark: SparkSession, data_dir: str, run: Run) -> tuple[DataFrame, Rulebook]:
+    """The landed rows and the rules that a run worked with."""
     loads = landed(spark, data_dir)
     visible = loads if run.sees_all else loads.where(F.col("_loaded_at") < F.lit(run.at))
-    return marts.stage_and_categorise(visible, rulebook(spark, data_dir, run.rules))
+    return visible, rulebook(spark, data_dir, run.rules)
 
 
 def fct_incremental(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
     """The stored fact after each run has inserted the transactions that were new to it."""
     fact = empty_warehouse(spark).fact
     for run in runs:
-        merge_fact(fact, marts.fct_transactions(as_seen_by(spark, data_dir, run)))
+        merge_fact(fact, marts.fct_transactions(*inputs_of(spark, data_dir, run)))
     return fact.read()
 
 
 def fct_full_refresh(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
     """The fact that the first run stored, after the last run has replaced it with a full refresh."""
     fact = empty_warehouse(spark).fact
-    merge_fact(fact, marts.fct_transactions(as_seen_by(spark, data_dir, runs[0])))
-    fact.replace(marts.fct_transactions(as_seen_by(spark, data_dir, runs[-1])))
+    merge_fact(fact, marts.fct_transactions(*inputs_of(spark, data_dir, runs[0])))
+    fact.replace(marts.fct_transactions(*inputs_of(spark, data_dir, runs[-1])))
     return fact.read()
 
 
 def fact_drift(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
     """How far the incremental fact's frozen categories and flags are from those of a full refresh."""
-    fresh = marts.fct_transactions(as_seen_by(spark, data_dir, runs[-1]))
+    fresh = marts.fct_transactions(*inputs_of(spark, data_dir, runs[-1]))
     return audits.fact_drift(fct_incremental(spark, data_dir, runs), fresh)
 
 
 def check_relationships(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
     """The incremental facts whose keys are missing from the dimensions that the last run rebuilt."""
-    latest = as_seen_by(spark, data_dir, runs[-1])
+    latest = marts.stage_and_categorise(*inputs_of(spark, data_dir, runs[-1]))
     fact, merchants, categories = run_together(
         spark,
         lambda: fct_incremental(spark, data_dir, runs),
@@ -75,7 +76,8 @@ def merchant_scd2(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS
     """The versions of each merchant's dominant category after every run has taken its snapshot."""
     history = empty_warehouse(spark).history
     for run in runs:
-        snapshot_merchants(history, marts.dominant_category(as_seen_by(spark, data_dir, run)), run.at)
+        categorised = marts.stage_and_categorise(*inputs_of(spark, data_dir, run))
+        snapshot_merchants(history, marts.dominant_category(categorised), run.at)
     return history.read()
 
 

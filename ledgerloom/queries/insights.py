@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators import anomalies, insights, marts, sketches
 from ledgerloom.operators.pinning import pin
 from ledgerloom.plans import questions
-from ledgerloom.queries.common import categorised, landed, staged
+from ledgerloom.queries.common import categorised, fact, landed, staged
 from ledgerloom.queries.quality import warehouse_with_marts
 
 COMMON_QUESTIONS = {
@@ -53,12 +53,12 @@ def income_vs_expense(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's flagged transactions, largest first, up to the 100 rows an answer may hold."""
-    return questions.flagged_transactions(marts.fct_transactions(categorised(spark, data_dir)))
+    return questions.flagged_transactions(fact(spark, data_dir))
 
 
 def dashboard_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income, expense, net and anomalies per account, per bank and overall."""
-    return insights.dashboard_scorecards(marts.with_account_flags(staged(spark, data_dir)))
+    return insights.dashboard_scorecards(marts.stage_and_flag(landed(spark, data_dir)))
 
 
 def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,25 @@
 """Queries that test the marts and audit the loads and the rules."""
 
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import audits, linking, marts, quality
-from ledgerloom.plans.warehouse import Warehouse, check_warehouse
-from ledgerloom.queries.common import categorised, empty_warehouse, landed, rulebook, staged
-from ledgerloom.session import run_together
+from ledgerloom.plans.warehouse import Warehouse, check_warehouse, store_marts
+from ledgerloom.queries.common import categorised, empty_warehouse, fact, landed, rulebook, staged
 from ledgerloom.sources.scratch import materialise
 
 CHECK_TIME = datetime(2026, 1, 8, tzinfo=UTC)
 
 
 def _marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return marts.star_schema(materialise(categorised(spark, data_dir)))
+    return marts.star_schema(materialise(fact(spark, data_dir).select(*quality.NOT_NULL[marts.FACT])))
 
 
 def warehouse_with_marts(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse that holds the six marts and nothing else."""
     warehouse = empty_warehouse(spark)
-    run_together(spark, *(partial(warehouse.marts[name].replace, rows) for name, rows in _marts(spark, data_dir).items()))
+    store_marts(warehouse, marts.DIMENSIONS | marts.AGGREGATES, warehouse.fact.replace(fact(spark, data_dir)))
     return warehouse
 
 

@@ -12,7 +12,7 @@ from ledgerloom.functions.money import total
 from ledgerloom.operators import marts
 from ledgerloom.plans import warehouse as jobs
 from ledgerloom.plans.loading import land
-from ledgerloom.queries.common import categorised, empty_warehouse, landed, staged
+from ledgerloom.queries.common import categorised, empty_warehouse, fact, landed, staged
 from ledgerloom.queries.ingestion import LOAD_TIME
 from ledgerloom.schemas import MONEY_TOTAL
 from ledgerloom.session import run_together
@@ -37,7 +37,7 @@ def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction fact, with category, dimension keys and an anomaly flag against the account's history."""
-    return marts.fct_transactions(categorised(spark, data_dir))
+    return fact(spark, data_dir)
 
 
 def dim_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def dominant_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, then store and return an explanation for each of its flagged transactions."""
     warehouse = empty_warehouse(spark)
-    warehouse.fact.replace(fct_transactions(spark, data_dir))
+    warehouse.fact.replace(fact(spark, data_dir))
     return jobs.store_explanations(warehouse)
 
 

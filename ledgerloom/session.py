@@ -24,6 +24,8 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One warehouse run compiles more than the default 100 classes, so each stream batch would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

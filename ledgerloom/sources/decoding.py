@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import let
 from ledgerloom.schemas import DECODED_PAGES
-from ledgerloom.sources.files import MAX_FILE_BYTES, reject_reason
+from ledgerloom.sources.files import FILE_IDENTITY, MAX_FILE_BYTES, reject_reason
 
 Decoder = Callable[[Column], Column]
 
@@ -89,7 +89,7 @@ def decode_statements(files: DataFrame, decoder: Decoder = json_decoder, max_byt
     judged = files.withColumn("reject_reason", reject_reason(max_bytes))
     decoded = judged.withColumn("pages", decoder(F.expr("if(reject_reason IS NULL, content, NULL)")))
     failure = "coalesce(reject_reason, if(pages IS NULL, 'undecodable', NULL)) AS failure"
-    return decoded.selectExpr("statement_id", "account_id", "path", failure, "pages")
+    return decoded.selectExpr(*FILE_IDENTITY, failure, "pages")
 
 
 def _numbered(rows: DataFrame, items: str, number: str, item: str) -> DataFrame:

@@ -8,6 +8,7 @@ from ledgerloom.sources.tables import Table
 
 MAX_FILE_BYTES = 20 * 1024 * 1024
 PDF_SIGNATURE = b"%PDF-"
+FILE_IDENTITY = ("statement_id", "account_id", "path", "modification_time")
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LISTING_OPTIONS = {"pathGlobFilter": "*.[pP][dD][fF]", "recursiveFileLookup": True}
@@ -31,16 +32,21 @@ def scan_statements(spark: SparkSession, path: str, max_bytes: int | None = MAX_
         raise NoStatementsFound(f"No statement file found: {path} does not exist") from None
     if listing.isEmpty():
         raise NoStatementsFound(f"No statement file found: nothing at {path} is named *.pdf")
-    if max_bytes is not None:
-        oversized = listing.where(F.col("length") > max_bytes).drop("content")
-        listing = listing.where(F.col("length") <= max_bytes).unionByName(oversized, allowMissingColumns=True)
-    return _identify(listing)
+    return _identify(listing if max_bytes is None else _without_oversized_content(listing, max_bytes))
 
 
-def watch_statements(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
+def watch_statements(
+    spark: SparkSession, folder: str, max_bytes: int = MAX_FILE_BYTES, files_per_batch: int = 100_000
+) -> DataFrame:
     """The ``.pdf`` files under a folder as a stream, however old their modification times are."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", **_LISTING_OPTIONS)
-    return _identify(reader.load(folder, "binaryFile", _LISTING_SCHEMA))
+    return _identify(_without_oversized_content(reader.load(folder, "binaryFile", _LISTING_SCHEMA), max_bytes))
+
+
+def _without_oversized_content(listing: DataFrame, max_bytes: int) -> DataFrame:
+    """The source applies a filter on length before it opens a file, and opens none if content is not asked for."""
+    oversized = listing.where(F.col("length") > max_bytes).drop("content")
+    return listing.where(F.col("length") <= max_bytes).unionByName(oversized, allowMissingColumns=True)
 
 
 def _identify(listing: DataFrame) -> DataFrame:

@@ -40,12 +40,13 @@ def stream_reports(
             table.append(rows, label)
 
     def store(batch: DataFrame, label: str) -> None:
-        day = batch.agg(F.max(utc_date("modification_time"))).first()[0]
+        outputs = report_outputs(batch, rulebook, z, reader)
+        day = outputs["outcomes"].agg(F.max(utc_date("modification_time"))).first()[0]
         if day is None:
             return
         writes = (
             partial(store_once, output if name == "outcomes" else f"{output}/{day}", name, rows, label)
-            for name, rows in report_outputs(batch, rulebook, z, reader).items()
+            for name, rows in outputs.items()
         )
         run_together(spark, *writes)
 
