@@ -51,7 +51,7 @@ def exact_z(z: float) -> Fraction:
 
 def packed_moments() -> Column:
     """A row's summed ``MOMENTS`` as one text, the cheapest way to hand Python numbers of this size."""
-    return F.concat_ws(" ", *MOMENTS)
+    return F.expr(f"concat_ws(' ', {', '.join(MOMENTS)})")
 
 
 def unpack_moments(packed: str) -> tuple[int, int, int]:

@@ -12,6 +12,9 @@ from ledgerloom.operators.categories import OTHER_EXPENSE, RULE_COLUMNS, Ruleboo
 from ledgerloom.operators.ledger import VERDICTS, build_ledger, landing_rows
 from ledgerloom.operators.marts import LOAD_ORDER, RELOAD_KEY, drop_reloads, fct_transactions
 from ledgerloom.operators.pinning import pin
+from ledgerloom.operators.skew import lane_of, with_group_totals
+from ledgerloom.sources.files import FILE_IDENTITY
+from ledgerloom.sources.scratch import checkpoint
 
 RULE_CANDIDATES = 100
 
@@ -30,6 +33,37 @@ def load_audit(landed: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(files: DataFrame) -> DataFrame:
+    """The uploads whose bytes had been uploaded before, each with the first upload and the number of all copies."""
+    digests = files.where("length(content) > 0").selectExpr(*FILE_IDENTITY, "sha2(content, 256) AS digest")
+    totals = {"first": (F.min, F.struct("modification_time", "statement_id")), "copies": (F.sum, F.lit(1))}
+    return (
+        with_group_totals(checkpoint(digests), ["digest"], lane_of("statement_id"), totals)
+        .where("statement_id != first.statement_id")
+        .selectExpr("statement_id", "account_id", "path", "first.statement_id AS first_statement_id", "copies")
+    )
+
+
+def misfiled_statements(landed: DataFrame) -> DataFrame:
+    """The statements with rows that were landed under another account first, the mark of an upload to the wrong one.
+
+    Only rows with a balance count: two accounts can share a date, a narration and an amount by chance.
+    """
+    content = [column for column in RELOAD_KEY if column != "account_id"]
+    rows = landed.where("balance > 0").groupBy("statement_id", *RELOAD_KEY).agg(F.min("_loaded_at").alias("loaded_at"))
+    first_holder = {"first": (F.min, F.struct("loaded_at", "statement_id", "account_id"))}
+    return (
+        with_group_totals(rows, content, lane_of("statement_id"), first_holder)
+        .groupBy("statement_id", "account_id")
+        .agg(
+            F.expr("count(*) AS distinct_rows"),
+            F.expr("count_if(first.account_id != account_id) AS foreign_rows"),
+            F.expr("min(nullif(first.account_id, account_id)) AS other_account_id"),
+        )
+        .where("foreign_rows > 0")
+    )
+
+
 def statement_coverage(landed: DataFrame) -> DataFrame:
     """The runs of days inside each account's history that no statement's first-to-last span covers."""
     # One span per account and starting day is enough, which bounds the window by the calendar.

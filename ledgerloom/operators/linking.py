@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.components import with_component
-from ledgerloom.operators.marts import RELOAD_KEY, dim_merchant
+from ledgerloom.operators.marts import RELOAD_KEY, as_activity, dim_merchant
 from ledgerloom.operators.pinning import pin
 from ledgerloom.operators.skew import lane_of, with_group_totals
 from ledgerloom.sources.scratch import checkpoint
@@ -48,7 +48,7 @@ def _one_edit_links(merchants: DataFrame) -> DataFrame:
 def merchant_variant_groups(staged: DataFrame) -> DataFrame:
     """Group merchant names that chains of single typing errors connect, and propose each group's most used name."""
     eligible = f"length(merchant) >= {MIN_VARIANT_LENGTH} AND merchant NOT RLIKE '[0-9]'"
-    merchants = checkpoint(dim_merchant(pin(staged, "merchant").where(eligible)))
+    merchants = checkpoint(dim_merchant(as_activity(pin(staged, "merchant").where(eligible))))
     grouped = with_component(merchants, "merchant_key", _one_edit_links(merchants))
     totals = {
         "most_used": (F.min, F.expr("struct(-txn_count, merchant_name)")),

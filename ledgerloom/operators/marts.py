@@ -13,6 +13,7 @@ from ledgerloom.functions.text import strip, surrogate_key
 from ledgerloom.operators.anomalies import flag_anomalies
 from ledgerloom.operators.categories import Rulebook, category_group
 from ledgerloom.operators.layouts import UNKNOWN_BANK
+from ledgerloom.operators.pinning import pin
 from ledgerloom.operators.skew import keep_first
 
 # Landed rows that agree in these columns are one transaction, loaded more than once.
@@ -77,6 +78,12 @@ def stage(landed: DataFrame) -> DataFrame:
     return _cleaned(drop_reloads(landed))
 
 
+def stage_unseen(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The staged rows that newly landed rows add to those landed ``earlier``."""
+    seen = earlier.select(F.struct(*RELOAD_KEY).alias("_seen")).distinct()
+    return _cleaned(drop_reloads(arrived).join(seen, F.struct(*RELOAD_KEY) == F.col("_seen"), "left_anti"))
+
+
 def stage_and_flag(landed: DataFrame, z: float = DEFAULT_Z, scope: Sequence[str] = PER_ACCOUNT) -> DataFrame:
     """Staged rows with ``is_anomaly``, scored against the whole history of their account, or of another ``scope``."""
     # Flagging comes before cleaning: the join then moves narrower rows, and a filter on the flag saves the cleaning.
@@ -100,19 +107,33 @@ def fct_transactions(
     return rulebook.categorise(stage_and_flag(landed, z, scope), "credit_amount").withColumns(keys).selectExpr(*columns)
 
 
-def dim_merchant(staged: DataFrame) -> DataFrame:
-    """Every merchant with its key, its number of transactions and its first and last date."""
-    merchants = staged.groupBy(F.col("merchant").alias("merchant_name")).agg(
-        F.count("*").alias("txn_count"),
-        F.min("txn_date").alias("first_seen_date"),
-        F.max("txn_date").alias("last_seen_date"),
+def as_activity(transactions: DataFrame) -> DataFrame:
+    """Transactions as activity rows, each of which stands for ``txn_count`` transactions between two dates.
+
+    The dimensions and the merchant history are built from activity rows. Those can be added up, so a warehouse keeps
+    their sum and extends it with each run's new transactions.
+    """
+    return transactions.selectExpr("*", "1L AS txn_count", "txn_date AS first_seen_date", "txn_date AS last_seen_date")
+
+
+def sum_activity(activity: DataFrame, *keys: str) -> DataFrame:
+    """One activity row per value of ``keys``."""
+    return activity.groupBy(*keys).agg(
+        F.expr("sum(txn_count) AS txn_count"),
+        F.expr("min(first_seen_date) AS first_seen_date"),
+        F.expr("max(last_seen_date) AS last_seen_date"),
     )
+
+
+def dim_merchant(activity: DataFrame) -> DataFrame:
+    """Every merchant with its key, its number of transactions and its first and last date."""
+    merchants = sum_activity(activity, "merchant").withColumnRenamed("merchant", "merchant_name")
     return merchants.select(surrogate_key("merchant_name").alias("merchant_key"), "*")
 
 
-def dim_category(categorised: DataFrame) -> DataFrame:
+def dim_category(activity: DataFrame) -> DataFrame:
     """Every category in use, with its key and whether it is income or expense."""
-    categories = categorised.select("category").distinct()
+    categories = activity.select("category").distinct()
     return categories.select(
         surrogate_key("category").alias("category_key"),
         F.col("category").alias("category_name"),
@@ -120,9 +141,9 @@ def dim_category(categorised: DataFrame) -> DataFrame:
     )
 
 
-def dim_date(transactions: DataFrame) -> DataFrame:
-    """Every day from the first to the last transaction. Reloads cannot move either, so landed rows will do."""
-    span = transactions.agg(F.expr("sequence(min(txn_date), max(txn_date)) AS days"))
+def dim_date(activity: DataFrame) -> DataFrame:
+    """Every day from the first to the last transaction."""
+    span = activity.agg(F.expr("sequence(min(first_seen_date), max(last_seen_date)) AS days"))
     return span.selectExpr("explode(days) AS date_key").selectExpr(
         "date_key",
         "year(date_key) AS year",
@@ -154,6 +175,7 @@ def agg_category_spend(fact: DataFrame) -> DataFrame:
     categories = fact.groupBy("category").agg(
         total(moved_amount("debit_amount", "credit_amount")).alias("total_amount"), F.count("*").alias("txn_count")
     )
+    # The window sees one row per category.
     return categories.select(
         "category",
         category_group("category").alias("category_group"),
@@ -171,12 +193,14 @@ MART_NAMES = (FACT, *DIMENSIONS, *AGGREGATES)
 
 def star_schema(fact: DataFrame) -> dict[str, DataFrame]:
     """A fact and the five marts that follow from it, by name."""
-    return {FACT: fact, **{name: model(fact) for name, model in (DIMENSIONS | AGGREGATES).items()}}
+    activity = as_activity(fact)
+    dimensions = {name: model(activity) for name, model in DIMENSIONS.items()}
+    return {FACT: fact, **dimensions, **{name: model(fact) for name, model in AGGREGATES.items()}}
 
 
-def dominant_category(categorised: DataFrame) -> DataFrame:
+def dominant_category(activity: DataFrame) -> DataFrame:
     """Each named merchant's most frequent category; of equally frequent ones, the smallest."""
-    counts = categorised.where("narration IS NOT NULL").groupBy("merchant", "category").count()
+    counts = sum_activity(pin(activity, "merchant").where("merchant IS NOT NULL"), "merchant", "category")
     return counts.groupBy("merchant").agg(
-        F.expr("min_by(category, struct(-count, category)) AS category"), F.expr("max(count) AS txn_count")
+        F.expr("min_by(category, struct(-txn_count, category)) AS category"), F.expr("max(txn_count) AS txn_count")
     )

@@ -41,7 +41,7 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     are read.
     """
     rest = [column for column in rows.columns if column not in (*keys, *order)]
-    firsts = rows.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("_first"))
+    firsts = rows.groupBy(*keys).agg(F.expr(f"min(struct({', '.join([*order, *rest])})) AS _first"))
     return firsts.selectExpr(*(column if column in keys else f"_first.{column}" for column in rows.columns))
 
 

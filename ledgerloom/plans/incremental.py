@@ -21,18 +21,29 @@ class SchemaChange(NamedTuple):
     removed: list[str]
 
 
-def merge_fact(fact: Table, fresh: DataFrame, label: str = "") -> SchemaChange:
+def of_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The rows of the accounts in a stored table.
+
+    Spark knows that table's size, so it filters in the scan when there are few. When there are many, both sides are
+    plain shuffles, the form in which adaptive execution splits a hot account.
+    """
+    return rows.join(accounts, "account_id", "left_semi")
+
+
+def merge_fact(fact: Table, fresh: DataFrame, label: str = "", accounts: DataFrame | None = None) -> SchemaChange:
     """Insert the ``fresh`` rows whose ``transaction_id`` is not stored yet; stored rows keep all their values.
 
     The test is on the id and never on a date, so late statements get in and a repeated run inserts nothing. The table
-    takes on the columns of ``fresh``: old rows read as null in new columns, and removed columns disappear.
+    takes on the columns of ``fresh``: old rows read as null in new columns, and removed columns disappear. If ``fresh``
+    covers only some ``accounts``, naming them keeps the other accounts' ids out of the shuffle.
     """
     if not fact.exists():
         fact.append(fresh, label)
         return SchemaChange([], [])
     stored = fact.read()
     change = _schema_change(stored, fresh)
-    unseen = fresh.join(stored.select("transaction_id"), "transaction_id", "left_anti").select(*fresh.columns)
+    candidates = stored if accounts is None else of_accounts(stored, accounts)
+    unseen = fresh.join(candidates.select("transaction_id"), "transaction_id", "left_anti").select(*fresh.columns)
     if change.added and fact.stored_columns() & set(change.added):
         # Old files still hold a column of that name from before its removal, and its values must not come back.
         fact.replace(stored.unionByName(unseen.limit(0), allowMissingColumns=True).select(*fresh.columns))
@@ -47,7 +58,7 @@ def _schema_change(stored: DataFrame, fresh: DataFrame) -> SchemaChange:
     retyped = [column for column in new if old.get(column, new[column]) != new[column]]
     if retyped:
         raise ValueError(f"The type of {retyped} has changed, which needs a full refresh of the fact.")
-    return SchemaChange([column for column in new if column not in old], [column for column in old if column not in new])
+    return SchemaChange([name for name in new if name not in old], [name for name in old if name not in new])
 
 
 def snapshot_merchants(history: KeyedTable, current: DataFrame, taken_at: datetime) -> None:
@@ -62,9 +73,9 @@ def snapshot_merchants(history: KeyedTable, current: DataFrame, taken_at: dateti
     if not history.exists():
         history.upsert(opened)
         return
-    open_versions = history.read().where("valid_to IS NULL")
-    changed = opened.join(open_versions.selectExpr("merchant", "struct(category, valid_from) AS old"), "merchant", "left")
-    versions = changed.where("old IS NULL OR (old.category != category AND old.valid_from < valid_from)").selectExpr(
+    still_open = history.read().where("valid_to IS NULL").selectExpr("merchant", "struct(category, valid_from) AS old")
+    paired = opened.join(still_open, "merchant", "left")
+    versions = paired.where("old IS NULL OR (old.category != category AND old.valid_from < valid_from)").selectExpr(
         "merchant",
         "stack(2, category, valid_from, valid_to, old.category, old.valid_from, valid_from)"
         " AS (category, valid_from, valid_to)",

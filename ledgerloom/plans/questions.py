@@ -1,11 +1,11 @@
 """Answering questions with read-only SQL on the marts: four standing questions, and free-form ones."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_ANSWER_ROWS = 100
@@ -35,15 +35,16 @@ INCOME_VS_EXPENSE = """
 """
 FLAGGED_TRANSACTIONS = """
     WITH ranked AS (
-        SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY debit_amount DESC, transaction_id, merchant) AS rank
+        SELECT *, row_number() OVER largest_first AS rank
         FROM {fact}
         WHERE is_anomaly
+        WINDOW largest_first AS (PARTITION BY account_id ORDER BY debit_amount DESC, transaction_id, merchant)
     )
     SELECT account_id, rank, transaction_id, txn_date, merchant, category, debit_amount FROM ranked WHERE rank <= :limit
 """
 
-# The ways in which a Spark query can run code, or call a function by a computed name.
-_RUNS_CODE = re.compile(r"\b(reflect|try_reflect|java_method|identifier)\b|\b(transform|map|reduce)\b.*\busing\b", re.I | re.S)
+# The functions through which a Spark query can run code, directly or by a computed name.
+_CALLS_CODE = re.compile(r"\b(reflect|try_reflect|java_method|identifier)\b", re.IGNORECASE)
 
 
 class RejectedQuery(ValueError):
@@ -70,24 +71,31 @@ def flagged_transactions(fact: DataFrame, limit: int = MAX_ANSWER_ROWS) -> DataF
     return fact.sparkSession.sql(FLAGGED_TRANSACTIONS, {"limit": limit}, fact=fact)
 
 
+def _check_reads_only(spark: SparkSession, query: str, tables: Collection[str]) -> None:
+    """Look the query over as Spark has parsed it, before any name in it is resolved."""
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(query).treeString().lower()
+    if "scripttransformation" in plan or _CALLS_CODE.search(query):
+        raise RejectedQuery("A question may not run code.")
+    own_tables = [name for names in re.findall(r"\bcte \[(.*?)]", plan) for name in names.split(", ")]
+    foreign = set(re.findall(r"unresolvedrelation \[(.*?)]", plan)) - {*tables, *own_tables}
+    if foreign:
+        raise RejectedQuery(f"A question may only read {', '.join(tables)}; not {sorted(foreign)}.")
+
+
 def run_read_only(marts: Mapping[str, DataFrame], sql: str, limit: int = MAX_ANSWER_ROWS) -> DataFrame:
     """The first ``limit`` rows of one query that names the marts as tables.
 
-    The text runs as a subquery, where Spark's parser accepts no statement that writes, and is refused if it reads
-    any file outside the marts. That guards against mistakes; it does not replace the storage's access control.
+    The text runs as a subquery, where Spark's parser accepts no statement that writes, and is refused if it names
+    another table or runs code. That guards against mistakes; it does not replace the storage's access control.
     """
-    if _RUNS_CODE.search(sql):
-        raise RejectedQuery("A question may not run code.")
     spark = next(iter(marts.values())).sparkSession
+    query = f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)"
     tables = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in marts)
-    body = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
     try:
-        answer = spark.sql(f"SELECT * FROM (WITH {tables} SELECT * FROM (\n{body}\n))", **marts).limit(limit)
+        _check_reads_only(spark, query, marts)
+        return spark.sql(f"WITH {tables} {query.replace('{', '{{').replace('}', '}}')}", **marts).limit(limit)
     except AnalysisException as error:
         raise RejectedQuery(f"Not a valid read-only query: {error.getMessage()}") from None
-    if not set(answer.inputFiles()) <= {file for mart in marts.values() for file in mart.inputFiles()}:
-        raise RejectedQuery(f"A question may only read {', '.join(marts)}.")
-    return answer
 
 
 def describe_marts(marts: Mapping[str, DataFrame]) -> str:

@@ -4,7 +4,6 @@ Every step either replaces a table or adds only what the table lacks, so a stopp
 """
 
 import logging
-from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from functools import partial
 
@@ -16,7 +15,7 @@ from ledgerloom.operators import marts
 from ledgerloom.operators.anomalies import explain_anomalies
 from ledgerloom.operators.categories import Rulebook
 from ledgerloom.operators.quality import run_data_tests
-from ledgerloom.plans.incremental import HISTORY_KEY, merge_fact, snapshot_merchants
+from ledgerloom.plans.incremental import HISTORY_KEY, merge_fact, of_accounts, snapshot_merchants
 from ledgerloom.plans.loading import landing_table, load_statements
 from ledgerloom.plans.reading import DEFAULT_READER, StatementReader
 from ledgerloom.schemas import CATEGORY_RULES
@@ -39,6 +38,7 @@ class Warehouse:
         self.rules = Table(spark, f"{path}/category_rules", CATEGORY_RULES)
         self.marts = {name: Table(spark, f"{path}/{name}") for name in marts.MART_NAMES}
         self.fact = self.marts[marts.FACT]
+        self.activity = Table(spark, f"{path}/merchant_activity")
         self.history = KeyedTable(spark, f"{path}/merchant_history", HISTORY_KEY)
         self.test_results = Table(spark, f"{path}/test_results")
         self.explanations = Table(spark, f"{path}/anomaly_explanations")
@@ -61,31 +61,62 @@ def run_label(run_at: datetime) -> str:
     return f"{run_at.astimezone(UTC):%Y%m%dT%H%M%S%f}"
 
 
-def store_marts(warehouse: Warehouse, models: Mapping[str, Callable[[DataFrame], DataFrame]], source: DataFrame) -> None:
-    """Replace each of the named marts with its model of ``source``."""
+def _first_unmodelled_load(warehouse: Warehouse, rules: range, loads: range) -> int | None:
+    """The version of the landing table at which the last build left off, if its results can be built upon."""
+    if not (warehouse.activity.exists() and warehouse.fact.exists()):
+        return None
+    rules_end, loads_end = map(int, warehouse.activity.labels()[-1].split("-"))
+    return loads_end if rules_end == rules.stop and loads_end > loads.start else None
+
+
+def _store_fact_and_activity(warehouse: Warehouse, label: str, z: float, full_refresh: bool) -> None:
+    """Bring the fact and the summed merchant activity up to date with the landing table.
+
+    Accounts never affect each other, so while the rules stay the same only those with new loads are modelled again.
+    The activity is written last, labelled with the versions of the rules and the landing table that it covers.
+    """
+    rules, loads = warehouse.rules.versions(), warehouse.landing.versions()
+    rulebook = Rulebook(warehouse.rules.read_versions(rules))
+    resume_at = None if full_refresh else _first_unmodelled_load(warehouse, rules, loads)
+    if resume_at is not None:
+        arrived = warehouse.landing.read_versions(range(resume_at, loads.stop))
+        accounts = materialise(arrived.select("account_id").distinct())
+        earlier = of_accounts(warehouse.landing.read_versions(range(loads.start, resume_at)), accounts)
+        merge_fact(warehouse.fact, marts.fct_transactions(arrived.unionByName(earlier), rulebook, z), label, accounts)
+        known = warehouse.activity.read()
+        added = marts.as_activity(rulebook.categorise(marts.stage_unseen(arrived, earlier), "credit_amount"))
+        activity = known.union(added.select(*known.columns))
+    else:
+        landed = warehouse.landing.read_versions(loads)
+        fresh = marts.fct_transactions(landed, rulebook, z)
+        if full_refresh or not warehouse.fact.exists():
+            activity = marts.as_activity(warehouse.fact.replace(fresh, label))
+        else:
+            merge_fact(warehouse.fact, fresh, label)
+            activity = marts.as_activity(fresh)
+    warehouse.activity.replace(marts.sum_activity(activity, "merchant", "category"), f"{rules.stop}-{loads.stop}")
+
+
+def store_marts(warehouse: Warehouse, activity: DataFrame) -> None:
+    """Replace the dimensions with those of ``activity``, and the aggregates with those of the fact as it is stored."""
+    sources = {**dict.fromkeys(marts.DIMENSIONS, activity), **dict.fromkeys(marts.AGGREGATES, warehouse.fact.read())}
+    models = marts.DIMENSIONS | marts.AGGREGATES
 
     def store(name: str) -> None:
-        warehouse.marts[name].replace(models[name](source))
+        warehouse.marts[name].replace(models[name](sources[name]))
 
     run_together(warehouse.spark, *(partial(store, name) for name in models))
 
 
 def _store_models(warehouse: Warehouse, run_at: datetime, z: float, full_refresh: bool) -> None:
-    """Model the landing table once, then store the marts and the merchant snapshot."""
     if not warehouse.rules.exists():
         warehouse.rules.replace(default_rules(warehouse.spark))
-    fresh = marts.fct_transactions(warehouse.landing.read(), Rulebook(warehouse.rules.read()), z)
-    if full_refresh or not warehouse.fact.exists():
-        fresh = warehouse.fact.replace(fresh, run_label(run_at))
-    else:
-        fresh = materialise(fresh)
-        merge_fact(warehouse.fact, fresh, run_label(run_at))
-    # Aggregates add up the fact as it is stored; dimensions and history follow today's rules.
+    _store_fact_and_activity(warehouse, run_label(run_at), z, full_refresh)
+    activity = warehouse.activity.read()
     run_together(
         warehouse.spark,
-        partial(store_marts, warehouse, marts.AGGREGATES, warehouse.fact.read()),
-        partial(store_marts, warehouse, marts.DIMENSIONS, fresh),
-        partial(snapshot_merchants, warehouse.history, marts.dominant_category(fresh), run_at),
+        partial(store_marts, warehouse, activity),
+        lambda: snapshot_merchants(warehouse.history, marts.dominant_category(activity), run_at),
     )
 
 
@@ -133,7 +164,7 @@ def _record_success(warehouse: Warehouse, run_at: datetime, label: str, tests_pa
         F.lit(tests_passed).alias("tests_passed"),
         F.expr("min(path) AS first_file"),
     )
-    names = "CASE files WHEN 0 THEN 'none' WHEN 1 THEN first_file ELSE concat(first_file, ' and ', files - 1, ' more') END"
+    names = "coalesce(first_file, 'none') || if(files > 1, concat(' and ', files - 1, ' more'), '')"
     message = f"The warehouse run of {run_at.astimezone(UTC):%Y-%m-%d} succeeded. Rows landed: %d. Files: %s."
     warehouse.run_log.append(run.withColumn("message", F.format_string(message, "rows_landed", F.expr(names))), label)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from ledgerloom.operators.categories import Rulebook
 from ledgerloom.plans.incremental import merge_fact, snapshot_merchants
 from ledgerloom.queries.common import empty_warehouse, landed, rulebook, staged
 from ledgerloom.session import run_together
-from ledgerloom.sources.scratch import checkpoint
+from ledgerloom.sources.scratch import materialise
 
 
 class Run(NamedTuple):
@@ -38,6 +39,10 @@ def inputs_of(spark: SparkSession, data_dir: str, run: Run) -> tuple[DataFrame,
     return visible, rulebook(spark, data_dir, run.rules)
 
 
+def _activity(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
+    return marts.as_activity(marts.stage_and_categorise(*inputs_of(spark, data_dir, run)))
+
+
 def fct_incremental(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
     """The stored fact after each run has inserted the transactions that were new to it."""
     fact = empty_warehouse(spark).fact
@@ -62,22 +67,17 @@ def fact_drift(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -
 
 def check_relationships(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
     """The incremental facts whose keys are missing from the dimensions that the last run rebuilt."""
-    latest = marts.stage_and_categorise(*inputs_of(spark, data_dir, runs[-1]))
-    fact, merchants, categories = run_together(
-        spark,
-        lambda: fct_incremental(spark, data_dir, runs),
-        lambda: checkpoint(marts.dim_merchant(latest)),
-        lambda: checkpoint(marts.dim_category(latest)),
-    )
-    return quality.orphan_facts({marts.FACT: fact, "dim_merchant": merchants, "dim_category": categories})
+    latest = marts.sum_activity(_activity(spark, data_dir, runs[-1]), "merchant", "category")
+    fact, activity = run_together(spark, partial(fct_incremental, spark, data_dir, runs), partial(materialise, latest))
+    dimensions = {name: model(activity) for name, model in marts.DIMENSIONS.items()}
+    return quality.orphan_facts({marts.FACT: fact, **dimensions})
 
 
 def merchant_scd2(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
     """The versions of each merchant's dominant category after every run has taken its snapshot."""
     history = empty_warehouse(spark).history
     for run in runs:
-        categorised = marts.stage_and_categorise(*inputs_of(spark, data_dir, run))
-        snapshot_merchants(history, marts.dominant_category(categorised), run.at)
+        snapshot_merchants(history, marts.dominant_category(_activity(spark, data_dir, run)), run.at)
     return history.read()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators import audits, linking, marts, quality
 from ledgerloom.plans.warehouse import Warehouse, check_warehouse, store_marts
 from ledgerloom.queries.common import categorised, empty_warehouse, fact, landed, rulebook, staged
+from ledgerloom.sources.inputs import read_input
 from ledgerloom.sources.scratch import materialise
 
 CHECK_TIME = datetime(2026, 1, 8, tzinfo=UTC)
@@ -19,7 +20,8 @@ def _marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def warehouse_with_marts(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse that holds the six marts and nothing else."""
     warehouse = empty_warehouse(spark)
-    store_marts(warehouse, marts.DIMENSIONS | marts.AGGREGATES, warehouse.fact.replace(fact(spark, data_dir)))
+    stored_fact = warehouse.fact.replace(fact(spark, data_dir))
+    store_marts(warehouse, marts.as_activity(stored_fact))
     return warehouse
 
 
@@ -61,6 +63,16 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.load_audit(landed(spark, data_dir))
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads that repeat the bytes of an earlier one."""
+    return audits.resent_files(read_input(spark, data_dir, "statement_files"))
+
+
+def misfiled_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statements that seem to have been uploaded under the wrong account."""
+    return audits.misfiled_statements(landed(spark, data_dir))
+
+
 def statement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of each account's history that no loaded statement covers."""
     return audits.statement_coverage(landed(spark, data_dir))

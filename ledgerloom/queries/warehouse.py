@@ -42,7 +42,7 @@ def fct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant dimension."""
-    return marts.dim_merchant(staged(spark, data_dir))
+    return marts.dim_merchant(marts.as_activity(staged(spark, data_dir)))
 
 
 def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,8 @@ def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar dimension."""
-    return marts.dim_date(landed(spark, data_dir))
+    """The calendar dimension. Reloads cannot move its first or last day, so it skips staging."""
+    return marts.dim_date(marts.as_activity(landed(spark, data_dir)))
 
 
 def agg_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def agg_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dominant_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's most frequent category."""
-    return marts.dominant_category(categorised(spark, data_dir))
+    return marts.dominant_category(marts.as_activity(categorised(spark, data_dir)))
 
 
 def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

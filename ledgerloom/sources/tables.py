@@ -51,14 +51,27 @@ class Table:
         """Whether any write has completed."""
         return bool(self._writes())
 
+    def labels(self) -> list[str]:
+        """The labels of the completed writes, oldest first."""
+        return [write.label for write in self._writes()]
+
     def has(self, label: str) -> bool:
         """Whether a write with this label has completed, which lets a replayed step skip itself."""
-        return any(write.label == label for write in self._writes())
+        return label in self.labels()
+
+    def versions(self) -> range:
+        """The numbers of the writes that make up the table now."""
+        numbers = [int(write.number) for write in self._live_writes()]
+        return range(min(numbers, default=1), max(numbers, default=0) + 1)
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the returned DataFrame."""
         return self._load(self._live_writes())
 
+    def read_versions(self, versions: range) -> DataFrame:
+        """The rows that were added by the writes with these numbers."""
+        return self._load([write for write in self._writes() if int(write.number) in versions])
+
     def read_labelled(self, label: str) -> DataFrame:
         """The rows that were written with a label."""
         return self._load([write for write in self._live_writes() if write.label == label])
@@ -78,7 +91,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one folder, for when many small writes have piled up."""
-        self.replace(self.read(), self._writes()[-1].label)
+        self.replace(self.read(), self.labels()[-1])
 
     def superseded(self) -> list[str]:
         """The folders that no new reader will look at."""
@@ -115,8 +128,7 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
         if self._schema is not None:
             rows = rows.select(*self._schema.names).to(self._schema)
-        number = max((int(write.number) for write in self._writes()), default=0) + 1
-        write = _Write(f"{number:08d}", mode, uuid.uuid4().hex[:8], label)
+        write = _Write(f"{self.versions().stop:08d}", mode, uuid.uuid4().hex[:8], label)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(self._folder(write), self._format, **self._options)
         self._latest_schema = {self._folder(write): rows.schema}

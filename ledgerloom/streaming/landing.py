@@ -15,7 +15,7 @@ from ledgerloom.functions.money import cash_flow
 from ledgerloom.functions.outliers import DEFAULT_Z, MOMENTS, baseline_columns, cutoff_paise, in_paise
 from ledgerloom.operators.anomalies import debit_moments
 from ledgerloom.operators.layouts import UNKNOWN_BANK
-from ledgerloom.operators.marts import LOAD_ORDER, RELOAD_KEY, dim_merchant
+from ledgerloom.operators.marts import LOAD_ORDER, RELOAD_KEY, as_activity, dim_merchant
 from ledgerloom.operators.skew import LANE, statement_lane, with_running_sums
 from ledgerloom.sources.scratch import checkpoint
 from ledgerloom.sources.tables import KeyedTable, Table
@@ -85,14 +85,11 @@ def stream_merchant_upsert(landed: DataFrame, output: str, every: str | None = E
     table = merchant_table(landed.sparkSession, output)
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("merchant_key", "merchant_name").agg(
-            F.sum("txn_count").alias("txn_count"),
-            F.min("first_seen_date").alias("first_seen_date"),
-            F.max("last_seen_date").alias("last_seen_date"),
-        )
+        return dim_merchant(rows.withColumnRenamed("merchant_name", "merchant"))
 
     def store(batch: DataFrame, label: str) -> None:
-        _accumulate(table, dim_merchant(batch.withColumn("merchant", warehouse_merchant("narration"))), combine, label)
+        activity = as_activity(batch.withColumn("merchant", warehouse_merchant("narration")))
+        _accumulate(table, dim_merchant(activity), combine, label)
 
     return start(first_sightings(landed), table.path, store, every)
 
@@ -140,8 +137,9 @@ def stream_anomaly_alerts(
             alerts.append(score_loads(debits, earlier, z), label)
         _accumulate(baselines, moments, combine, label)
 
-    new_debits = first_sightings(landed.where("debit > 0"), F.min(F.struct(*LOAD_ORDER)).alias("first"))
-    return start(new_debits.selectExpr("first.*", "account_id", "txn_date", "debit AS debit_amount"), alerts.path, store, every)
+    sightings = first_sightings(landed.where("debit > 0"), F.min(F.struct(*LOAD_ORDER)).alias("first"))
+    new_debits = sightings.selectExpr("first.*", "account_id", "txn_date", "debit AS debit_amount")
+    return start(new_debits, alerts.path, store, every)
 
 
 def stream_load_monitor(landed: DataFrame, output: str, every: str | None = EVERY_MINUTE) -> StreamingQuery:

@@ -7,10 +7,11 @@ from ledgerloom.operators import marts, quality
 from ledgerloom.plans import warehouse as jobs
 from ledgerloom.plans.incremental import merge_fact, snapshot_merchants
 from ledgerloom.plans.loading import land, load_parsed
-from ledgerloom.schemas import CATEGORY_RULES
+from ledgerloom.schemas import CATEGORY_RULES, RAW_TRANSACTIONS
 from ledgerloom.sources.files import NoStatementsFound
 from ledgerloom.sources.scratch import checkpoint
 from tests.builders import at, debits, landed, parsed, payments, statement, table, uploads, values
+from tests.odd_tables import odd_rows
 from tests.stopping import Stopped, stop_before_write
 
 
@@ -116,11 +117,26 @@ def test_facts_stay_frozen_after_a_rule_edit_until_a_full_refresh(spark, warehou
     assert (spark.table("stg_transactions").count(), warehouse.landing.read().count()) == (2, 4)
 
 
+def test_builds_that_model_only_new_loads_add_up_to_one_build(spark, warehouse, rulebook):
+    rows = table(spark, RAW_TRANSACTIONS, odd_rows(seed=2)["raw_transactions"])
+    loads = ["statement_id < 20", "statement_id BETWEEN 15 AND 30 AND account_id != 2", "statement_id > 18"]
+    expected = jobs.Warehouse(spark, f"{warehouse.path}/expected").fact
+    for day, load in enumerate(loads, start=1):
+        land(warehouse.landing, rows.where(load))
+        if load is loads[-1]:
+            warehouse.landing.compact()
+        jobs.build_warehouse(warehouse, at(day))
+        whole = marts.star_schema(checkpoint(marts.fct_transactions(warehouse.landing.read(), rulebook)))
+        merge_fact(expected, whole[marts.FACT])
+        assert values(warehouse.fact.read()) == values(expected.read())
+        assert all(values(warehouse.marts[name].read()) == values(whole[name]) for name in marts.DIMENSIONS)
+
+
 def test_a_run_that_is_stopped_at_each_step_ends_like_one_that_is_not(spark, tmp_path):
     files = uploads(spark, {1: statement("CUB", payments(*[50] * 7, 5000)), 2: b"not a statement"})
     smooth, bumpy = (jobs.Warehouse(spark, str(tmp_path / name)) for name in ("smooth", "bumpy"))
     jobs.refresh_warehouse(smooth, files, at(1))
-    for step in ("load_log", "fct_transactions", "merchant_history", "run_log"):
+    for step in ("load_log", "fct_transactions", "merchant_activity", "merchant_history", "run_log"):
         with stop_before_write(step), pytest.raises(Stopped):
             jobs.refresh_warehouse(bumpy, files, at(1))
     jobs.refresh_warehouse(bumpy, files, at(1))
