@@ -25,8 +25,9 @@ from ledgerloom.sources.scratch import checkpoint
 
 SENSITIVITY_STEPS = (1.5, 2.0, 2.5, 3.0, 4.0)
 
-# The largest top-k per group that Spark, by default, still applies before the shuffle.
-AMOUNTS_PER_PASS = 1_000
+# A pass of repeated scoring holds at most 262,144 distinct amounts of an account, about 4 MB, in one task.
+PEELING_LANES = 256
+AMOUNTS_PER_LANE = 1_024
 
 
 def _moment_totals(amount: str) -> dict[str, Total]:
@@ -81,51 +82,52 @@ def anomaly_sensitivity(staged: DataFrame, steps: Sequence[float] = SENSITIVITY_
     )
 
 
-def _peel(moments: tuple[int, int, int], largest: list[dict], z: Fraction) -> dict:
-    """Re-score one account for as long as its ``largest`` amounts (ascending) say what each scoring removes."""
-    count, paise, squares = moments
+def _peel(packed: str, amounts: list[int], copies: list[int], known_from: int, z: Fraction) -> dict:
+    """Re-score one account for as long as its largest ``amounts`` say what each scoring removes.
+
+    The amounts are in paise and ascending, and none of the account's is missing from ``known_from`` upwards.
+    """
+    count, paise, squares = unpack_moments(packed)
     cutoffs = []
-    while largest:
-        cutoff = exact_cutoff(count, paise, squares, z)
-        if largest[-1]["paise"] <= cutoff:
-            break
+    while amounts[-1] > (cutoff := exact_cutoff(count, paise, squares, z)):
         cutoffs.append(cutoff)
-        while largest and largest[-1]["paise"] > cutoff:
-            amount, copies = largest.pop().values()
-            count, paise, squares = count - copies, paise - copies * amount, squares - copies * amount * amount
-    return {"cutoffs": cutoffs, "settled": bool(largest)}
+        if cutoff < known_from:
+            return {"cutoffs": cutoffs, "settled": False}
+        while amounts[-1] > cutoff:
+            amount, times = amounts.pop(), copies.pop()
+            count, paise, squares = count - times, paise - times * amount, squares - times * amount * amount
+    return {"cutoffs": cutoffs, "settled": True}
 
 
-def _peeling_pass(amounts: DataFrame, z: Fraction, amounts_per_pass: int) -> DataFrame:
+def _peeling_pass(amounts: DataFrame, z: Fraction, lanes: int, amounts_per_lane: int) -> DataFrame:
     """Per account: the cutoffs of its next scorings, at least one unless it has ``settled``."""
     result_type = pa.struct({"cutoffs": pa.list_(pa.int64()), "settled": pa.bool_()})
 
     @F.arrow_udf("cutoffs array<long>, settled boolean")
-    def peel(moments: pa.Array, largest: pa.Array) -> pa.Array:
-        accounts = zip(map(unpack_moments, moments.to_pylist()), largest)
-        return pa.array([_peel(account, top.as_py(), z) for account, top in accounts], result_type)
-
-    moments = amounts.groupBy("account_id").agg(
-        *(F.sum(term * F.col("copies")).alias(name) for name, term in moment_terms("debit_amount").items())
+    def peel(moments: pa.Array, paise: pa.Array, copies: pa.Array, known_from: pa.Array) -> pa.Array:
+        lists = ((entry.values.to_numpy().tolist() for entry in column) for column in (paise, copies))
+        accounts = zip(moments.to_pylist(), *lists, known_from.to_pylist())
+        return pa.array([_peel(*account, z) for account in accounts], result_type)
+
+    from_largest = Window.partitionBy("account_id", lane_of("debit_amount") % lanes).orderBy(F.desc("debit_amount"))
+    placed = amounts.withColumns({"place": F.row_number().over(from_largest), "amount": in_paise("debit_amount")})
+    summaries = placed.groupBy("account_id").agg(
+        *(F.sum(term * F.col("copies")).alias(name) for name, term in moment_terms("debit_amount").items()),
+        F.expr(f"sort_array(collect_list(if(place <= {amounts_per_lane}, struct(amount, copies), NULL))) AS largest"),
+        F.expr(f"max(if(place = {amounts_per_lane}, amount, 0)) AS known_from"),
     )
-    from_largest = Window.partitionBy("account_id").orderBy(F.desc("debit_amount"))
-    amount = F.struct(in_paise("debit_amount").alias("paise"), "copies")
-    largest = (
-        amounts.withColumn("place", F.row_number().over(from_largest))
-        .where(F.col("place") <= amounts_per_pass)
-        .groupBy("account_id")
-        .agg(F.sort_array(F.collect_list(amount)).alias("largest"))
-    )
-    peeled = moments.join(largest, "account_id").withColumn("peeled", peel(packed_moments(), "largest"))
-    return peeled.select("account_id", "peeled.*")
+    peeled = peel(packed_moments(), "largest.amount", "largest.copies", "known_from")
+    return summaries.withColumn("peeled", peeled).select("account_id", "peeled.*")
 
 
-def masked_anomalies(staged: DataFrame, z: float = 3.0, amounts_per_pass: int = AMOUNTS_PER_PASS) -> DataFrame:
+def masked_anomalies(
+    staged: DataFrame, z: float = 3.0, lanes: int = PEELING_LANES, amounts_per_lane: int = AMOUNTS_PER_LANE
+) -> DataFrame:
     """Score each account again and again without the payments already flagged, until nothing more is flagged.
 
     ``round_no`` says which scoring flagged a row. Scoring only ever removes an account's largest amounts, so its
-    moments and its top ``amounts_per_pass`` distinct amounts settle most accounts in one pass. An account that uses
-    those up goes through another pass with what is left, so the result does not depend on that number.
+    moments and the top ``amounts_per_lane`` distinct amounts of each of its ``lanes`` nearly always settle it in one
+    pass. An account that uses those up goes through another pass with what is left, so the result depends on neither.
     """
     columns = ["statement_id", "seq", "_loaded_at", "account_id", "debit_amount"]
     debits = checkpoint(staged.where("debit_amount > 0").select(*columns))
@@ -133,7 +135,7 @@ def masked_anomalies(staged: DataFrame, z: float = 3.0, amounts_per_pass: int =
     paise = in_paise("debit_amount")
     passes = []
     while True:
-        passes.append(checkpoint(_peeling_pass(amounts, exact_z(z), amounts_per_pass)))
+        passes.append(checkpoint(_peeling_pass(amounts, exact_z(z), lanes, amounts_per_lane)))
         unsettled = passes[-1].where("NOT settled")
         if unsettled.isEmpty():
             break

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import sql_string
+from ledgerloom.operators.pinning import pin
 from ledgerloom.sources.scratch import materialise
 
 OTHER_INCOME = "Other Income"
@@ -16,6 +17,8 @@ RULE_COLUMNS = ("priority", "category", "keyword", "requires_credit")
 MAX_INLINE_RULES = 500
 ANCHOR_LENGTH = 4
 
+_RULE_MATCHES = "contains(_text, _rule.keyword) AND (_credited OR NOT _rule.requires_credit)"
+
 
 class Rulebook:
     """A rule table, ready to be applied.
@@ -55,8 +58,8 @@ class Rulebook:
         prepared = _prepare(rows, credit)
         if not self._inline:
             return self._matches_by_join(prepared).select(*rows.columns, "matches")
-        candidates = ", ".join(f"if({_condition(rule)}, {_literal(rule)}, NULL)" for rule in self._inline)
-        return prepared.selectExpr(*rows.columns, f"array_compact(array({candidates})) AS matches")
+        rules = f"array({', '.join(map(_literal, self._inline))})"
+        return pin(prepared, "_text").selectExpr(*rows.columns, f"filter({rules}, _rule -> {_RULE_MATCHES}) AS matches")
 
     def _matches_by_join(self, prepared: DataFrame) -> DataFrame:
         """A keyword can only occur where its first characters do, so join on those and then test the whole keyword."""
@@ -71,7 +74,7 @@ class Rulebook:
         )
         matches = (
             anchors.join(rules, "_anchor")
-            .where("contains(_text, _rule.keyword) AND (_credited OR NOT _rule.requires_credit)")
+            .where(_RULE_MATCHES)
             .groupBy("_row")
             .agg(F.sort_array(F.collect_list("_rule")).alias("matches"))
         )

@@ -6,6 +6,7 @@ never adds links. Before each pass every task collapses the links that it happen
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ def _collapse_in_tasks(links: DataFrame, links_per_chunk: int) -> DataFrame:
         if chunk:
             yield _as_stars(pa.Table.from_batches(chunk))
 
-    return checkpoint(links.where("node != smaller").distinct().mapInArrow(collapse, links.schema))
+    return checkpoint(links.mapInArrow(collapse, links.schema))
 
 
 def _with_least_neighbour(pairs: DataFrame, neighbour: str) -> DataFrame:
@@ -61,7 +62,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Point a node and all its smaller neighbours at the smallest of them."""
     moved = _with_least_neighbour(links, "smaller")
-    return moved.selectExpr("if(smaller = least, node, smaller) AS node", "least AS smaller")
+    return moved.selectExpr("if(smaller = least, node, smaller) AS node", "least AS smaller").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -76,8 +77,10 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, links_per_chunk
     ``links`` has two columns of node values, in either direction, with or without repeats.
     """
     ordered = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("smaller"))
-    stars = _collapse_in_tasks(ordered, links_per_chunk)
+    stars = _collapse_in_tasks(ordered.where("node != smaller").distinct(), links_per_chunk)
     while not _are_stars(stars):
-        stars = _collapse_in_tasks(_small_star(_large_star(stars)), links_per_chunk)
+        # Collapsing gains little on a thin scatter of links, so each task is given a full share of them.
+        tasks = ceil(stars.count() / LINKS_PER_CHUNK)
+        stars = _collapse_in_tasks(_small_star(_large_star(stars)).coalesce(tasks), links_per_chunk)
     joined = rows.join(stars.toDF(node, "component"), node, "left")
     return joined.withColumn("component", F.coalesce("component", node))

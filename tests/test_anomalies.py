@@ -42,8 +42,8 @@ def test_flags_are_exact(history, accounts, z):
     assert values(stage_and_flag(history, z).where("is_anomaly"), "account_id", "debit_amount") == expected
 
 
-@pytest.mark.parametrize("amounts_per_pass", [1000, 25])
-def test_masked_anomalies_match_repeated_scoring(history, accounts, amounts_per_pass):
+@pytest.mark.parametrize("lanes, amounts_per_lane", [(256, 1024), (1, 25), (3, 4)])
+def test_masked_anomalies_match_repeated_scoring(history, accounts, lanes, amounts_per_lane):
     expected = []
     for account, amounts in enumerate(accounts):
         scoring = 1
@@ -51,7 +51,7 @@ def test_masked_anomalies_match_repeated_scoring(history, accounts, amounts_per_
             expected += [(account, amount, scoring) for amount in flagged]
             amounts, scoring = [amount for amount in amounts if amount not in flagged], scoring + 1
     assert len({amount for account, amount, _ in expected if account == 4}) > 25
-    masked = masked_anomalies(stage(history), 3, amounts_per_pass)
+    masked = masked_anomalies(stage(history), 3, lanes, amounts_per_lane)
     assert values(masked, "account_id", "debit_amount", "round_no") == sorted(expected)
 
 
