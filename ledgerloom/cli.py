@@ -9,6 +9,7 @@ import sys
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.outliers import DEFAULT_Z
@@ -25,6 +26,8 @@ from ledgerloom.sources.rules import default_rules, read_rule_file, seed_rules
 from ledgerloom.streaming.batches import EVERY_MINUTE
 from ledgerloom.streaming.uploads import stream_reports, stream_warehouse
 
+_BAD_INPUT_CONDITIONS = ("PATH_NOT_FOUND", "USER_RAISED_EXCEPTION")
+
 
 def _utc_time(text: str) -> datetime:
     moment = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
@@ -159,4 +162,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.run(build_session(), args) or 0
     except (FileNotFoundError, ModuleNotFoundError, RejectedQuery) as error:
         print(error, file=sys.stderr)
-        return 2
+    except PySparkException as error:
+        if error.getCondition() not in _BAD_INPUT_CONDITIONS:
+            raise
+        print(error.getMessage(), file=sys.stderr)
+    return 2
