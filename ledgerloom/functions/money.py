@@ -11,8 +11,9 @@ def parse_amount(text: Column | str) -> Column:
 
     Currency signs, grouping and minus signs vanish. A dot in a prefix or suffix does not: ``Rs. 700`` is 0.70.
     """
-    digits = F.concat(F.lit("0"), F.regexp_replace(text, "[^0-9.]", ""))
-    return F.coalesce(digits.try_cast(MONEY), F.lit(0))
+    # A failing try_cast throws and catches an exception per row, so it is handed nothing but numbers.
+    number = F.regexp_extract(F.regexp_replace(text, "[^0-9.]", ""), r"^[0-9]*+\.?[0-9]*+$", 0)
+    return F.coalesce(F.concat(F.lit("0"), number).try_cast(MONEY), F.lit(0))
 
 
 def parse_suffixed_amount(text: Column | str) -> Column:

@@ -47,7 +47,8 @@ def learn_categories(categorised: DataFrame, held_out_from: date) -> DataFrame:
     examples = transactions.where(~is_held_out & ~F.col("category").isin(OTHER_INCOME, OTHER_EXPENSE))
     held_out = transactions.where(is_held_out).selectExpr("transaction_id", "category AS rule_category", "terms")
     if examples.isEmpty():
-        return held_out.drop("terms").selectExpr("*", "string(NULL) AS predicted_category", "double(NULL) AS confidence")
+        unknown = ("string(NULL) AS predicted_category", "double(NULL) AS confidence")
+        return held_out.selectExpr("transaction_id", "rule_category", *unknown)
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
     predicted = fit_category_model(examples).transform(held_out)
     return predicted.select("transaction_id", "rule_category", "predicted_category", confidence)

@@ -50,6 +50,8 @@ def learn_bank_layout(statements: DataFrame, page_words: DataFrame) -> DataFrame
         CASE WHEN candidate != bank_name THEN product / sqrt(squared_length)
              WHEN examples > 1 THEN (product - 1) / sqrt(squared_length - 2 * product + 1) END
     """
-    return products.withColumn("cosine", F.expr(cosine)).groupBy("statement_id", F.expr("bank_name AS detected_bank")).agg(
-        F.expr("max_by(candidate, if(cosine IS NULL, NULL, struct(cosine, candidate))) AS predicted_bank")
+    return (
+        products.withColumn("cosine", F.expr(cosine))
+        .groupBy("statement_id", F.expr("bank_name AS detected_bank"))
+        .agg(F.expr("max_by(candidate, if(cosine IS NULL, NULL, struct(cosine, candidate))) AS predicted_bank"))
     )

@@ -15,11 +15,8 @@ MAX_ITERATIONS = 100
 def account_segments(categorised: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
     """Cluster the accounts that have payments with k-means on each category's share of their number of payments."""
     payments = categorised.where("debit_amount > 0").groupBy("account_id", "category").count()
-    accounts = checkpoint(
-        payments.groupBy("account_id").agg(
-            F.expr("sum(count) AS payments"), F.expr("map_from_entries(collect_list(struct(category, count))) AS counts")
-        )
-    )
+    counts = F.expr("map_from_entries(collect_list(struct(category, count))) AS counts")
+    accounts = checkpoint(payments.groupBy("account_id").agg(F.sum("count").alias("payments"), counts))
     # The rules bound the number of categories.
     categories = sorted(row[0] for row in accounts.select(F.explode(F.map_keys("counts"))).distinct().collect())
     if not categories:

@@ -3,29 +3,21 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import parse_date
 from ledgerloom.functions.money import parse_amount, parse_suffixed_amount
 from ledgerloom.functions.text import sql_string, strip
 from ledgerloom.operators.layouts import FIELDS, KNOWN_BANKS, SIGNATURES, UNKNOWN_BANK, Banks, RuledLayout
-from ledgerloom.operators.page_grid import (
-    PAGE,
-    PAGE_ATTRIBUTES,
-    build_lines,
-    by_layout,
-    line_date,
-    place_words,
-    table_lines,
-)
-from ledgerloom.operators.pinning import pin
-from ledgerloom.operators.skew import LANE, join_by_lane, lane_of, with_row_number
+from ledgerloom.operators.page_grid import PAGE_COLUMNS, page_transactions, page_yields
+from ledgerloom.operators.pinning import pin, with_pinned
+from ledgerloom.operators.skew import join_by_lane, lane_of, with_row_number
 from ledgerloom.schemas import PARSED_TRANSACTIONS
 from ledgerloom.sources import decoding
 from ledgerloom.sources.scratch import checkpoint
 
-AMOUNTS = ("debit", "credit", "balance")
+PAGE = ("statement_id", "page_no")
 PRINTED_ORDER = ("page_no", "table_no", "row_no")
 PAGES_PER_SLICE = 256
 
@@ -54,54 +46,28 @@ def _with_bank_name(statements: DataFrame, texts: str, signatures: Sequence[tupl
     return statements.withColumn("_text", opening).withColumn("bank_name", bank_name).drop("_text")
 
 
-def with_banks(page_rows: DataFrame, statements: DataFrame) -> DataFrame:
-    """The rows of a page table that belong to ``statements``, with their bank and page lane."""
-    # The work on pages needs this join's shuffle anyway, and words compress so well that Spark would broadcast them.
-    return join_by_lane(page_rows.drop("account_id").hint("merge"), statements, ["statement_id"], lane_of("page_no"))
+def _with_banks(page_rows: DataFrame, statements: DataFrame) -> DataFrame:
+    """The rows of a page table that belong to ``statements``, with their account and bank."""
+    return join_by_lane(page_rows.drop("account_id"), statements, ["statement_id"], lane_of("page_no"))
 
 
-def read_from_words(statements: DataFrame, banks: Banks = KNOWN_BANKS) -> DataFrame:
+def _read_from_words(statements: DataFrame, banks: Banks = KNOWN_BANKS) -> DataFrame:
     """The statements whose transactions are rebuilt from words rather than from ruled tables."""
     return statements.where(~F.col("bank_name").isin(list(banks.layouts_of(RuledLayout))))
 
 
-def _word_transactions(words: DataFrame, banks: Banks) -> DataFrame:
-    """A dated line opens a transaction; the undated lines below it, on the same page, continue it."""
-    down_to_here = Window.partitionBy(*PAGE).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    lines = (
-        table_lines(words, banks)
-        .where("NOT in_footer")
-        .withColumn("txn_date", line_date(banks))
-        .withColumn("row_no", F.count("txn_date").over(down_to_here).cast("int"))
-        .where("row_no > 0")
-    )
-
-    def contribution(field: str) -> Column:
-        continues = by_layout(banks, lambda layout: field in layout.continued)
-        return F.expr(f"if(txn_date IS NOT NULL OR ({continues} AND {field}_text != ''), {field}_text, NULL)")
+def word_pages(
+    statements: DataFrame, page_words: DataFrame, banks: Banks = KNOWN_BANKS, pages: DataFrame | None = None
+) -> DataFrame:
+    """Gather the words of each page that is read from words; this is their only shuffle.
 
-    part = F.struct(
-        "line_no",
-        "txn_date",
-        *(contribution(field).alias(field) for field in ("narration", "ref", "value_date")),
-        *(parse_amount(contribution(field)).alias(field) for field in AMOUNTS),
-    )
-    merged = lines.groupBy(*PAGE, "row_no", *PAGE_ATTRIBUTES).agg(F.sort_array(F.collect_list(part)).alias("parts"))
-    txn_date = F.expr("parts[0].txn_date")
-    ref = F.array_join("parts.ref", " ")
-    has_dashed_refs = F.expr(by_layout(banks, lambda layout: layout.dashed_refs))
-    return merged.select(
-        "statement_id",
-        *PAGE_ATTRIBUTES,
-        "page_no",
-        F.lit(1).alias("table_no"),
-        "row_no",
-        txn_date.alias("txn_date"),
-        F.array_join("parts.narration", " ").alias("narration"),
-        F.when(has_dashed_refs, strip(F.translate(ref, "-", ""))).otherwise(ref).alias("ref_no"),
-        F.coalesce(parse_date(F.array_join("parts.value_date", " ")), txn_date).alias("value_date"),
-        *(F.expr(f"coalesce(get(filter(parts.{field}, amount -> amount > 0), 0), 0) AS {field}") for field in AMOUNTS),
-    )
+    By default the pages are those with words. Those in ``pages`` (rows of ``PAGE_TEXT``) stay even if they have none.
+    """
+    listed = page_words.select(*PAGE).distinct() if pages is None else pages.select(*PAGE)
+    words = page_words.groupBy(*PAGE).agg(F.expr("collect_list(struct(word_no, text, x0, top)) AS words"))
+    # Words compress so well that Spark would take them for small enough to broadcast.
+    joined = _with_banks(listed, _read_from_words(statements, banks)).join(words.hint("merge"), list(PAGE), "left")
+    return joined.selectExpr(*PAGE_COLUMNS, "coalesce(sort_array(words), array()) AS words")
 
 
 def _ruled_transactions(table_rows: DataFrame, layout: RuledLayout) -> DataFrame:
@@ -110,11 +76,11 @@ def _ruled_transactions(table_rows: DataFrame, layout: RuledLayout) -> DataFrame
     cell |= {field: F.expr(f"coalesce(get(cells, {position - 1}), '')") for field, position in layout.cells.items()}
     is_header = " AND ".join(f"contains(get(cells, 0), {sql_string(word)})" for word in layout.header_words) or "false"
     candidates = table_rows.where(f"array_size(cells) >= {layout.min_cells} AND ({is_header}) IS NOT TRUE")
-    dated = pin(candidates.withColumn("txn_date", parse_date(cell["date"])), "txn_date").where("txn_date IS NOT NULL")
+    dated = with_pinned(candidates, "txn_date", parse_date(cell["date"])).where("txn_date IS NOT NULL")
     return dated.select(
-        "statement_id",
-        *PAGE_ATTRIBUTES,
-        *PRINTED_ORDER,
+        *PAGE_COLUMNS,
+        "table_no",
+        "row_no",
         "txn_date",
         strip(F.translate(cell["narration"], "\n", " ")).alias("narration"),
         strip(cell["ref"]).alias("ref_no"),
@@ -125,11 +91,11 @@ def _ruled_transactions(table_rows: DataFrame, layout: RuledLayout) -> DataFrame
     )
 
 
-def _printed_transactions(words: DataFrame | None, table_rows: DataFrame | None, banks: Banks) -> DataFrame:
-    """Route words and table rows that already carry their bank; the result is not numbered yet."""
+def _printed_transactions(pages: DataFrame | None, table_rows: DataFrame | None, banks: Banks) -> DataFrame:
+    """Route pages of words and table rows that already carry their bank; the result is not numbered yet."""
     routes = []
-    if words is not None:
-        routes.append(_word_transactions(words, banks))
+    if pages is not None:
+        routes.append(page_transactions(pages, banks).withColumn("table_no", F.lit(1)))
     if table_rows is not None:
         routes += [
             _ruled_transactions(table_rows.where(F.col("bank_name") == bank), layout)
@@ -149,9 +115,9 @@ def extract_from_pages(
     Leave out the page table that none of the statements needs. Nothing limits the length of a statement here, so
     ``seq`` is counted in slices of pages.
     """
-    words = None if page_words is None else with_banks(page_words, read_from_words(statements, banks))
-    rows = None if table_rows is None else with_banks(table_rows, statements)
-    printed = checkpoint(_printed_transactions(words, rows, banks))
+    pages = None if page_words is None else word_pages(statements, page_words, banks)
+    rows = None if table_rows is None else _with_banks(table_rows, statements)
+    printed = checkpoint(_printed_transactions(pages, rows, banks))
     page_slice = F.expr(f"page_no div {PAGES_PER_SLICE}")
     numbered = with_row_number(printed, ["statement_id"], [page_slice], PRINTED_ORDER, "seq")
     return numbered.select(*PARSED_TRANSACTIONS.names)
@@ -160,10 +126,10 @@ def extract_from_pages(
 def extract_from_documents(documents: DataFrame, banks: Banks = KNOWN_BANKS) -> DataFrame:
     """The ``PARSED_TRANSACTIONS`` of decoded documents (from ``with_document_bank``), partitioned by statement.
 
-    The size limit for files bounds each statement, so one window can number its rows.
+    The words are never shuffled. The size limit for files bounds each statement, so one window can number its rows.
     """
-    words = decoding.page_words(read_from_words(documents, banks), "bank_name").withColumn(LANE, lane_of("page_no"))
-    printed = _printed_transactions(words, decoding.table_rows(documents, "bank_name"), banks)
+    pages = decoding.word_lists(_read_from_words(documents, banks), "bank_name")
+    printed = _printed_transactions(pages, decoding.table_rows(documents, "bank_name"), banks)
     seq = F.row_number().over(Window.partitionBy("statement_id").orderBy(*PRINTED_ORDER))
     return printed.withColumn("seq", seq.cast("long")).select(*PARSED_TRANSACTIONS.names)
 
@@ -173,8 +139,8 @@ def empty_statements(
 ) -> DataFrame:
     """The statements that yield no transaction: ``no_words`` for scanned images, ``no_rows`` for misread layouts."""
     statements = checkpoint(detect_banks(page_text, banks.signatures))
-    words = with_banks(page_words, read_from_words(statements, banks))
-    yielding = _printed_transactions(words, with_banks(table_rows, statements), banks).select("statement_id").distinct()
+    pages, rows = word_pages(statements, page_words, banks), _with_banks(table_rows, statements)
+    yielding = _printed_transactions(pages, rows, banks).select("statement_id").distinct()
     page_counts = page_text.groupBy("statement_id").agg(F.count("*").alias("page_count"))
     word_counts = page_words.groupBy("statement_id").agg(F.count("*").alias("word_count"))
     return (
@@ -193,19 +159,5 @@ def empty_statements(
 
 def page_layout_audit(page_text: DataFrame, page_words: DataFrame, banks: Banks = KNOWN_BANKS) -> DataFrame:
     """For each page that is read from words: how its table was found and how much came of it."""
-    statements = read_from_words(checkpoint(detect_banks(page_text, banks.signatures)), banks)
-    lines = build_lines(place_words(with_banks(page_words, statements), banks), banks)
-    counts = {
-        "word_count": F.sum("word_count"),
-        "body_words": F.expr("sum(if(line_no > 0, word_count, 0))"),
-        "line_count": F.expr("count_if(line_no > 0)"),
-        "reached_footer": F.bool_or("in_footer"),
-        "transactions": F.count(F.when(F.expr("line_no > 0 AND NOT in_footer"), line_date(banks))),
-    }
-    with_words = lines.groupBy(*PAGE, "start_rule").agg(*(count.alias(name) for name, count in counts.items()))
-    return (
-        with_banks(page_text, statements)
-        .join(with_words, list(PAGE), "left")
-        .select("statement_id", "page_no", "bank_name", "start_rule", *counts)
-        .fillna({**dict.fromkeys(counts, 0), "reached_footer": False, "start_rule": "none"})
-    )
+    statements = detect_banks(page_text, banks.signatures)
+    return page_yields(word_pages(statements, page_words, banks, pages=page_text), banks)

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from math import inf
 
 UNKNOWN_BANK = "UNKNOWN"
 FIELDS = ("date", "narration", "ref", "value_date", "debit", "credit", "balance")
@@ -13,9 +12,9 @@ class Landmark:
     """A word that shows where a page's table starts. Without a ``pattern`` (a regex), it is any printed date."""
 
     pattern: str | None = None
-    from_x: float = -inf
-    left_of: float = inf
-    below: float = -inf
+    from_x: float | None = None
+    left_of: float | None = None
+    below: float | None = None
 
 
 @dataclass(frozen=True)

@@ -1,29 +1,31 @@
-"""From positioned words to a grid of text cells.
+"""From a page's positioned words to lines of text cells, and from those to transactions.
 
-The input is ``PAGE_WORDS`` with each word's ``bank_name`` and page lane. All layouts go through one plan, in which
-their differences are CASE expressions on the bank. Every window and grouping stays inside a page, which paper keeps
-small, so the words are shuffled once and a long statement spreads over the cluster.
+A page is one row, with its ``bank_name`` and its ``words`` in extraction order; paper keeps that list small. Pages
+are independent, so nothing here shuffles and a long statement spreads over the cluster. All layouts go through one
+plan, in which their differences are CASE expressions on the bank.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import parse_date
-from ledgerloom.functions.text import sql_string
+from ledgerloom.functions.lists import explode_numbered
+from ledgerloom.functions.money import parse_amount
+from ledgerloom.functions.text import sql_string, strip
 from ledgerloom.operators.layouts import FIELDS, Banks, Landmark, WordLayout
-from ledgerloom.operators.skew import LANE
+from ledgerloom.operators.pinning import with_pinned
+from ledgerloom.schemas import MONEY
 
-PAGE = ("statement_id", LANE, "page_no")
-PAGE_ATTRIBUTES = ("account_id", "bank_name")
-CELL_COLUMNS = tuple(f"{field}_text" for field in FIELDS)
+PAGE_COLUMNS = ("statement_id", "account_id", "bank_name", "page_no")
+AMOUNTS = ("debit", "credit", "balance")
 
 # How far above its first row a table without a header starts, in points.
 FIRST_ROW_MARGIN = 5
 
 
-def by_layout(banks: Banks, sql_for: Callable[[WordLayout], object]) -> str:
+def _by_layout(banks: Banks, sql_for: Callable[[WordLayout], object]) -> str:
     """SQL that evaluates ``sql_for(layout)`` with the layout of the row's ``bank_name``."""
     default = sql_for(banks.default_layout)
     branches = [
@@ -34,109 +36,152 @@ def by_layout(banks: Banks, sql_for: Callable[[WordLayout], object]) -> str:
     return f"CASE bank_name {' '.join(branches)} ELSE {default} END" if branches else f"({default})"
 
 
-def _is_landmark(banks: Banks, landmark_of: Callable[[WordLayout], Landmark | None]) -> Column:
-    def fits(layout: WordLayout) -> str:
+def _with_runs(pages: DataFrame, items: str, opens_run: str) -> DataFrame:
+    """Add ``runs``: the list ``items`` cut before each index ``i`` that ``opens_run``, less what precedes the first."""
+    cut = with_pinned(pages, "cuts", F.expr(f"filter(transform({items}, (item, i) -> i), i -> {opens_run})"))
+    run = f"slice({items}, cut + 1, coalesce(get(cuts, k + 1), size({items})) - cut)"
+    return cut.withColumn("runs", F.expr(f"transform(cuts, (cut, k) -> {run})"))
+
+
+def _landmark_tops(banks: Banks, landmark_of: Callable[[WordLayout], Landmark | None]) -> Column:
+    """The tops of the page's words that are a landmark, in extraction order."""
+
+    def candidates(layout: WordLayout) -> str:
         mark = landmark_of(layout)
         if mark is None:
-            return "false"
-        placed = f"x0 >= double('{mark.from_x}') AND x0 < double('{mark.left_of}') AND top > double('{mark.below}')"
-        return placed if mark.pattern is None else f"{placed} AND text RLIKE {sql_string(mark.pattern)}"
+            return "NULL"
+        limits = {"word.x0 >=": mark.from_x, "word.x0 <": mark.left_of, "word.top >": mark.below}
+        tests = [f"{test} {limit}" for test, limit in limits.items() if limit is not None]
+        if mark.pattern is not None:
+            tests.append(f"word.text RLIKE {sql_string(mark.pattern)}")
+        return f"filter(words, word -> {' AND '.join(tests) or 'true'})"
 
     def needs_date(layout: WordLayout) -> bool:
         mark = landmark_of(layout)
         return mark is not None and mark.pattern is None
 
-    is_date_if_needed = F.when(F.expr(by_layout(banks, needs_date)), parse_date("text").isNotNull()).otherwise(True)
-    return F.when(F.expr(by_layout(banks, fits)), is_date_if_needed)
+    any_word_will_do = F.expr(f"NOT {_by_layout(banks, needs_date)}")
+    placed = F.expr(_by_layout(banks, candidates))
+    return F.filter(placed, lambda word: any_word_will_do | parse_date(word.text).isNotNull()).top
 
 
-def _level(layout: WordLayout) -> str:
-    """A word's height in whole steps: grid lines, or else tenths of a point."""
-    return f"rint(top / double('{layout.line_height}'))" if layout.line_height else "rint(top * 10)"
+def _body(layout: WordLayout) -> str:
+    """SQL for the words below the table's top, in the order in which stop markers are read.
 
+    ``level`` is a word's height in whole steps: grid lines, or else tenths of a point. Sorting the ``cell`` structs
+    of a line gives the order in which its cells are read.
+    """
+    if layout.line_height:
+        order, cell_order = f"rint(word.top / {layout.line_height}D) AS level, word.x0 AS across", "0D AS down"
+    else:
+        order, cell_order = "rint(word.top * 10) AS level, 0D AS across", "word.top AS down"
+    bands = " ".join(
+        f"WHEN word.x0 < {right} AND word.x0 >= {left} THEN {FIELDS.index(field)}"
+        for field, (left, right) in layout.bands.items()
+    )
+    cell = f"struct({cell_order}, word.x0, word.word_no AS word_no, CASE {bands} END AS field_no, word.text AS text)"
+    below = "filter(words, word -> word.top > table_top)"
+    return f"sort_array(transform({below}, word -> struct({order}, word.word_no, {cell} AS cell)))"
+
+
+def _with_lines(pages: DataFrame, banks: Banks) -> DataFrame:
+    """Add the ``start_rule`` by which a page's table was found, and its ``lines``, each a list of placed words."""
+    header_top = F.get(_landmark_tops(banks, lambda layout: layout.header), 0)
+    first_row_top = F.array_min(_landmark_tops(banks, lambda layout: layout.first_row)) - FIRST_ROW_MARGIN
+    headed = pages.withColumn("header_top", header_top)
+    started = with_pinned(headed, "table_top", F.coalesce("header_top", first_row_top))
+    bodies = with_pinned(started, "body", F.expr(_by_layout(banks, _body)))
+    max_step = _by_layout(banks, lambda layout: round(layout.line_gap * 10))
+    return _with_runs(bodies, "body", f"i = 0 OR body[i].level - body[i - 1].level > {max_step}").selectExpr(
+        *pages.columns,
+        "nvl2(header_top, 'header', nvl2(table_top, 'fallback', 'none')) AS start_rule",
+        "transform(runs, run -> sort_array(run.cell)) AS lines",
+        "transform(runs, run -> upper(array_join(run.cell.text, ''))) AS run_on_texts",
+    )
 
-def _field_number(layout: WordLayout) -> str:
-    bands = [f"WHEN x0 >= {left} AND x0 < {end} THEN {FIELDS.index(name)}" for name, (left, end) in layout.bands.items()]
-    return f"CASE {' '.join(bands)} END"
 
+def _with_cells(pages: DataFrame, banks: Banks) -> DataFrame:
+    """Add to ``_with_lines`` the ``grid`` of text cells, and how many of its lines lie ``above_footer``."""
 
-def _has_stop_marker(layout: WordLayout) -> str:
-    return " OR ".join(f"contains(run_on_text, {sql_string(marker)})" for marker in layout.stop_markers) or "false"
+    def has_stop_marker(layout: WordLayout) -> str:
+        return " OR ".join(f"contains(text, {sql_string(marker)})" for marker in layout.stop_markers) or "false"
 
+    words_of = {field: f"filter(line, word -> word.field_no = {number}).text" for number, field in enumerate(FIELDS)}
+    cells = ", ".join(f"array_join({words}, ' ') AS {field}_text" for field, words in words_of.items())
+    markers = f"transform(run_on_texts, text -> {_by_layout(banks, has_stop_marker)})"
+    return _with_lines(pages, banks).selectExpr(
+        "*",
+        f"transform(lines, line -> struct({cells}, {words_of['date']} AS date_words)) AS grid",
+        f"int(array_position(array_append({markers}, true), true)) - 1 AS above_footer",
+    )
 
-def place_words(words: DataFrame, banks: Banks) -> DataFrame:
-    """Give each word its ``line_no``, its ``field_no`` (an index into ``FIELDS``) and its page's ``start_rule``.
 
-    Line 0 holds the words above the table, or all words if the page has no table.
-    """
-    measured = words.withColumns(
-        {
-            "is_header": _is_landmark(banks, lambda layout: layout.header),
-            "is_first_row": _is_landmark(banks, lambda layout: layout.first_row),
-            "level": F.expr(by_layout(banks, _level)),
-        }
-    )
-    downwards = Window.partitionBy(*PAGE).orderBy("top", "word_no")
-    whole_page = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    compared = measured.withColumns(
-        {
-            "header_top": F.expr("min_by(top, if(is_header, word_no, NULL))").over(whole_page),
-            "first_row_top": F.expr("min(if(is_first_row, top, NULL))").over(whole_page),
-            "top_above": F.lag("top").over(downwards),
-            "level_above": F.lag("level").over(downwards),
-        }
-    )
-    table_top = f"coalesce(header_top, first_row_top - {FIRST_ROW_MARGIN})"
-    max_step = by_layout(banks, lambda layout: round(layout.line_gap * 10))
-    joins_line_above = f"top_above > {table_top} AND level - level_above <= {max_step}"
-    lines_opened = F.expr(f"count_if(top > {table_top} AND ({joins_line_above}) IS NOT TRUE)")
-    start_rule = "CASE WHEN header_top IS NOT NULL THEN 'header' WHEN first_row_top IS NOT NULL THEN 'fallback' END"
-    return compared.select(
-        *words.columns,
-        "level",
-        F.expr(f"coalesce({start_rule}, 'none') AS start_rule"),
-        lines_opened.over(downwards.rowsBetween(Window.unboundedPreceding, 0)).cast("int").alias("line_no"),
-        F.expr(by_layout(banks, _field_number)).alias("field_no"),
-    )
+def _with_entries(pages: DataFrame, banks: Banks) -> DataFrame:
+    """Add to ``_with_cells`` the ``runs`` of lines that each start with a dated line and make one transaction."""
+    has_bracketed_dates = F.expr(_by_layout(banks, lambda layout: layout.bracketed_dates))
 
+    def dated(line: Column) -> Column:
+        unbracketed = F.transform(line.date_words, lambda word: F.btrim(word, F.lit("()")))
+        texts = F.when(has_bracketed_dates, unbracketed).otherwise(F.array(line.date_text))
+        return line.withField("txn_date", F.get(F.array_compact(F.transform(texts, parse_date)), 0))
 
-def build_lines(placed: DataFrame, banks: Banks) -> DataFrame:
-    """One row per line of placed words, with a text cell per field and whether the line is ``in_footer``."""
-    cell_order = by_layout(banks, lambda layout: "0" if layout.line_height else "top")
-    marker_order = by_layout(banks, lambda layout: "x0" if layout.line_height else "level")
-    word = f"struct({cell_order} AS cell_order, x0, word_no, {marker_order} AS marker_order, field_no, text)"
-    lines = placed.groupBy(*PAGE, "line_no", *PAGE_ATTRIBUTES, "start_rule").agg(
-        F.expr(f"sort_array(collect_list({word})) AS words")
-    )
-    words_of = {name: f"filter(words, word -> word.field_no = {number}).text" for number, name in enumerate(FIELDS)}
-    in_marker_order = "sort_array(transform(words, word -> struct(word.marker_order, word.word_no, word.text AS text)))"
-    cells = lines.selectExpr(
-        *PAGE,
-        "line_no",
-        *PAGE_ATTRIBUTES,
-        "start_rule",
-        "size(words) AS word_count",
-        f"{words_of['date']} AS date_words",
-        *(f"array_join({words_of[field]}, ' ') AS {field}_text" for field in FIELDS),
-        f"upper(array_join({in_marker_order}.text, '')) AS run_on_text",
+    kept = with_pinned(_with_cells(pages, banks), "kept", F.transform(F.expr("slice(grid, 1, above_footer)"), dated))
+    return _with_runs(kept, "kept", "kept[i].txn_date IS NOT NULL")
+
+
+def _texts(banks: Banks, field: str) -> Column:
+    """A field's cell in the first line of a ``run``, then its filled cells below if the layout continues the field."""
+    first, continued = f"array(run[0].{field}_text)", f"filter(run.{field}_text, (text, i) -> i = 0 OR text != '')"
+    return F.expr(_by_layout(banks, lambda layout: continued if field in layout.continued else first))
+
+
+def _first_amount(texts: Column) -> Column:
+    """The first amount that is not 0, or else 0."""
+    zero = F.lit(0).cast(MONEY)
+    amounts = F.transform(F.array_remove(texts, ""), parse_amount)
+    return F.coalesce(F.get(F.array_remove(amounts, zero), 0), zero)
+
+
+def page_transactions(pages: DataFrame, banks: Banks) -> DataFrame:
+    """One row per dated line, with what the undated lines below it add; ``row_no`` orders the rows of a page."""
+    txn_date = F.expr("run[0].txn_date")
+    narration, ref, value_date = (F.array_join(_texts(banks, name), " ") for name in ("narration", "ref", "value_date"))
+    has_dashed_refs = F.expr(_by_layout(banks, lambda layout: layout.dashed_refs))
+    return explode_numbered(_with_entries(pages, banks), "runs", "row_no", "run").select(
+        *PAGE_COLUMNS,
+        "row_no",
+        txn_date.alias("txn_date"),
+        narration.alias("narration"),
+        F.when(has_dashed_refs, strip(F.translate(ref, "-", ""))).otherwise(ref).alias("ref_no"),
+        F.coalesce(parse_date(value_date), txn_date).alias("value_date"),
+        *(_first_amount(_texts(banks, field)).alias(field) for field in AMOUNTS),
     )
-    down_to_here = Window.partitionBy(*PAGE).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    marker_seen = F.expr(f"bool_or(line_no > 0 AND {by_layout(banks, _has_stop_marker)})")
-    return cells.withColumn("in_footer", marker_seen.over(down_to_here)).drop("run_on_text")
 
 
-def table_lines(words: DataFrame, banks: Banks) -> DataFrame:
-    """The lines of each page from the start of its table down, footer included."""
-    return build_lines(place_words(words, banks).where("line_no > 0"), banks)
+def word_placement(pages: DataFrame, banks: Banks) -> DataFrame:
+    """One row per word of a table, with its line and its field; the field is null outside every band."""
+    words = explode_numbered(_with_lines(pages, banks), "lines", "line_no", "line").selectExpr("*", "inline(line)")
+    field = f"get(array{FIELDS}, field_no) AS field"
+    return words.selectExpr("statement_id", "page_no", "word_no", "bank_name", "text", "line_no", field)
 
 
-def line_date(banks: Banks) -> Column:
-    """The date with which a line opens a transaction, or null."""
-    unbracketed = "transform(date_words, word -> btrim(word, '()'))"
-    candidates = by_layout(banks, lambda layout: unbracketed if layout.bracketed_dates else "array(date_text)")
-    return F.get(F.array_compact(F.transform(F.expr(candidates), parse_date)), 0)
+def line_cells(pages: DataFrame, banks: Banks) -> DataFrame:
+    """One row per line of a table, footer included, with its unparsed cells."""
+    lines = explode_numbered(_with_cells(pages, banks), "grid", "line_no", "line")
+    cells = (f"line.{field}_text" for field in FIELDS)
+    return lines.selectExpr("statement_id", "page_no", "line_no", *cells, "line_no > above_footer AS in_footer")
 
 
-def field_name() -> Column:
-    """The name of a placed word's field, or null if it lies outside every band."""
-    return F.get(F.lit(list(FIELDS)), F.col("field_no"))
+def page_yields(pages: DataFrame, banks: Banks) -> DataFrame:
+    """One row per page: how its table was found, and how many words, lines and transactions came of it."""
+    return _with_entries(pages, banks).selectExpr(
+        "statement_id",
+        "page_no",
+        "bank_name",
+        "start_rule",
+        "bigint(size(words)) AS word_count",
+        "bigint(size(flatten(lines))) AS body_words",
+        "bigint(size(lines)) AS line_count",
+        "above_footer < size(lines) AS reached_footer",
+        "bigint(size(runs)) AS transactions",
+    )

@@ -1,14 +1,19 @@
-"""Keeping Catalyst from computing an expensive column more than once."""
+"""Keeping Catalyst from computing an expensive column more than once.
 
-from pyspark.sql import DataFrame
+Catalyst pastes a column's expression into the filters, join keys and lambdas that use it. For a merchant or a
+category that repeats every regular expression and keyword search, and inside a lambda it does so per element. It
+cannot look through the generator that produces a column, so these helpers pass the value through one.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def pin(rows: DataFrame, name: str) -> DataFrame:
-    """The same rows, with a computed column that later filters and joins read instead of recomputing.
+def with_pinned(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
+    """Add a column that later steps read instead of recomputing."""
+    return rows.withColumn(name, F.explode(F.array(value)))
 
-    Catalyst pushes a filter below a projection by pasting the column's expression into the filter. For a merchant or
-    a category that repeats every regular expression and keyword search. It cannot push a filter below the generator
-    that produces the column.
-    """
-    return rows.withColumn(name, F.explode(F.array(name)))
+
+def pin(rows: DataFrame, name: str) -> DataFrame:
+    """Make later steps read a column that ``rows`` already has instead of recomputing it."""
+    return with_pinned(rows, name, name)

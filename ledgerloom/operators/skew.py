@@ -63,13 +63,10 @@ def with_group_totals(
 
 
 def join_by_lane(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], lane: Column) -> DataFrame:
-    """Inner-join many rows to a table with one row per key. ``rows`` is read twice, so it should be stored.
-
-    The lane stays in the result as ``LANE``, which lets later steps reuse the join's partitioning.
-    """
+    """Inner-join many rows to a table with one row per key. ``rows`` is read twice, so it should be stored."""
     laned = rows.withColumn(LANE, lane)
     per_lane = laned.select(*keys, LANE).distinct().join(per_key, list(keys))
-    return laned.join(per_lane, [*keys, LANE])
+    return laned.join(per_lane, [*keys, LANE]).drop(LANE)
 
 
 def with_running_sums(

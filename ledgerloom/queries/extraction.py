@@ -22,9 +22,8 @@ def _extract(spark: SparkSession, data_dir: str, page_table: str, *banks: str) -
     return extraction.extract_from_pages(statements, **source).drop("account_id", "bank_name")
 
 
-def _words(spark: SparkSession, data_dir: str) -> DataFrame:
-    statements = extraction.read_from_words(_statements(spark, data_dir))
-    return extraction.with_banks(read_input(spark, data_dir, "page_words"), statements)
+def _word_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extraction.word_pages(_statements(spark, data_dir), read_input(spark, data_dir, "page_words"))
 
 
 def detect_bank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,15 +84,12 @@ def empty_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line and the field that each word of a table falls into, to find words that miss every band."""
-    placed = page_grid.place_words(_words(spark, data_dir), KNOWN_BANKS).where("line_no > 0")
-    word = ("statement_id", "page_no", "word_no", "bank_name", "text")
-    return placed.select(*word, "line_no", page_grid.field_name().alias("field"))
+    return page_grid.word_placement(_word_pages(spark, data_dir), KNOWN_BANKS)
 
 
 def line_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unparsed grid of cells that each word layout sees, for checking bands and adding banks."""
-    lines = page_grid.table_lines(_words(spark, data_dir), KNOWN_BANKS)
-    return lines.select("statement_id", "page_no", "line_no", *page_grid.CELL_COLUMNS, "in_footer")
+    return page_grid.line_cells(_word_pages(spark, data_dir), KNOWN_BANKS)
 
 
 def page_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
-SELECT 'fct_transactions' AS table_name, count(*) AS row_count, sum(debit_amount) AS control_total FROM {{fct_transactions}}
+SELECT 'fct_transactions' AS table_name, count(*) AS row_count, sum(debit_amount) AS control_total
+FROM {{fct_transactions}}
 UNION ALL SELECT 'dim_date', count(*), NULL FROM {{dim_date}}
 UNION ALL SELECT 'dim_merchant', count(*), NULL FROM {{dim_merchant}}
 UNION ALL SELECT 'dim_category', count(*), NULL FROM {{dim_category}}

@@ -1,5 +1,6 @@
 WITH RECURSIVE scorings AS (
-    SELECT statement_id, seq, _loaded_at, account_id, debit_amount, (debit_amount::DECIMAL(38, 2) * 100)::HUGEINT AS paise,
+    SELECT statement_id, seq, _loaded_at, account_id, debit_amount, (debit_amount::DECIMAL(38, 2) * 100)::HUGEINT
+        AS paise,
         0 AS round_no, false AS flagged, true AS account_changed
     FROM {{stg_transactions}}
     WHERE debit_amount > 0

@@ -10,7 +10,8 @@ WITH first_loads AS {{first_run_loads}}, second_loads AS {{second_run_loads}}, s
         SELECT *, TIMESTAMPTZ '2026-02-01 00:00:00+00' FROM {{dominant_category}}
     )
 ), changes AS (
-    SELECT * FROM snapshots QUALIFY category IS DISTINCT FROM lag(category) OVER (PARTITION BY merchant ORDER BY valid_from)
+    SELECT * FROM snapshots
+    QUALIFY category IS DISTINCT FROM lag(category) OVER (PARTITION BY merchant ORDER BY valid_from)
 )
 SELECT merchant, category, valid_from, lead(valid_from) OVER (PARTITION BY merchant ORDER BY valid_from) AS valid_to
 FROM changes

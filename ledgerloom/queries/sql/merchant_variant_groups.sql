@@ -1,5 +1,6 @@
 WITH RECURSIVE names AS MATERIALIZED (
-    SELECT merchant_name AS name, txn_count FROM {{dim_merchant}} WHERE length(name) >= 8 AND NOT regexp_matches(name, '\d')
+    SELECT merchant_name AS name, txn_count FROM {{dim_merchant}}
+    WHERE length(name) >= 8 AND NOT regexp_matches(name, '\d')
 ), ends AS (
     -- One edit leaves either the first or the last four characters of such a name alone.
     SELECT name, unnest([left(name, 4), right(name, 4)]) AS piece FROM names

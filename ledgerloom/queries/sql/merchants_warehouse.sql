@@ -9,5 +9,6 @@ WITH payees AS (
     WHERE narration IS NOT NULL
 )
 SELECT narration,
-    array_to_string([word[1] || lower(word[2:]) FOR word IN regexp_extract_all(payee, '(?s)[\pL\pN'']+|.')], '') AS merchant
+    array_to_string([word[1] || lower(word[2:]) FOR word IN regexp_extract_all(payee, '(?s)[\pL\pN'']+|.')], '')
+        AS merchant
 FROM payees

@@ -1,7 +1,8 @@
 WITH owned AS (
     SELECT DISTINCT statement_id, account_id, txn_date, narration, debit, credit, balance,
-        first(account_id) OVER (PARTITION BY txn_date, narration, debit, credit, balance ORDER BY _loaded_at, statement_id)
-            AS owner
+        first(account_id) OVER (
+            PARTITION BY txn_date, narration, debit, credit, balance ORDER BY _loaded_at, statement_id
+        ) AS owner
     FROM raw_transactions
     WHERE balance > 0
 )

@@ -7,7 +7,8 @@ FROM page_text
 JOIN {{detect_bank}} AS banks USING (statement_id)
 LEFT JOIN {{table_starts}} USING (statement_id, page_no)
 LEFT JOIN (SELECT statement_id, page_no, count(*) AS words FROM page_words GROUP BY ALL) USING (statement_id, page_no)
-LEFT JOIN (SELECT statement_id, page_no, count(*) AS kept FROM {{table_words}} GROUP BY ALL) USING (statement_id, page_no)
+LEFT JOIN (SELECT statement_id, page_no, count(*) AS kept
+FROM {{table_words}} GROUP BY ALL) USING (statement_id, page_no)
 LEFT JOIN (
     SELECT statement_id, page_no, count(*) AS lines, bool_or(in_footer) AS footer,
         count(line_date) FILTER (NOT in_footer) AS dated

@@ -5,8 +5,8 @@ WITH totals AS (
     FROM {{statement_ledger}}
     GROUP BY ALL
 ), months AS (
-    SELECT statement_id, list(struct_pack(month := month_label, income := income, expense := expense, net := net) ORDER BY month)
-        AS monthly
+    SELECT statement_id,
+        list({'month': month_label, 'income': income, 'expense': expense, 'net': net} ORDER BY month) AS monthly
     FROM {{monthly_summary}}
     GROUP BY ALL
 ), kinds AS (
@@ -14,7 +14,8 @@ WITH totals AS (
     FROM {{category_summary}}
     GROUP BY ALL
 ), payees AS (
-    SELECT statement_id, list(struct_pack(merchant, total_spend) ORDER BY rank) AS paid FROM {{top_merchants}} GROUP BY ALL
+    SELECT statement_id, list(struct_pack(merchant, total_spend) ORDER BY rank) AS paid
+    FROM {{top_merchants}} GROUP BY ALL
 )
 SELECT totals.* EXCLUDE (flagged), monthly, categories, coalesce(paid, []) AS top_merchants,
     coalesce(flagged, []) AS anomalies

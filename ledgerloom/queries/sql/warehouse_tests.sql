@@ -1,6 +1,7 @@
 WITH tested AS MATERIALIZED {{tested_values}}, fact AS MATERIALIZED {{fct_transactions}},
 rejected AS MATERIALIZED {{check_accepted_values}}, results AS (
-    SELECT 'not_null' AS check_name, table_name, column_name, count(*) - count(value) AS failures FROM tested GROUP BY ALL
+    SELECT 'not_null' AS check_name, table_name, column_name, count(*) - count(value) AS failures
+    FROM tested GROUP BY ALL
     UNION ALL
     SELECT 'unique', table_name, column_name, count(*) FILTER (copies > 1)
     FROM (SELECT table_name, column_name, value, count(value) AS copies FROM tested WHERE must_be_unique GROUP BY ALL)

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.lists import explode_numbered
 from ledgerloom.functions.text import let
 from ledgerloom.schemas import DECODED_PAGES
 from ledgerloom.sources.files import FILE_IDENTITY, MAX_FILE_BYTES, reject_reason
@@ -92,15 +93,9 @@ def decode_statements(files: DataFrame, decoder: Decoder = json_decoder, max_byt
     return decoded.selectExpr(*FILE_IDENTITY, failure, "pages")
 
 
-def _numbered(rows: DataFrame, items: str, number: str, item: str) -> DataFrame:
-    """One row per element of the list ``items``, numbered from 1."""
-    exploded = rows.select("*", F.posexplode(items).alias(number, item)).drop(items)
-    return exploded.withColumn(number, F.col(number) + 1)
-
-
 def _pages(documents: DataFrame, field: str, carry: tuple[str, ...]) -> DataFrame:
     fields = documents.select("statement_id", "account_id", *carry, F.col(f"pages.{field}").alias("pages"))
-    return _numbered(fields, "pages", "page_no", field)
+    return explode_numbered(fields, "pages", "page_no", field)
 
 
 def page_text(documents: DataFrame) -> DataFrame:
@@ -108,16 +103,21 @@ def page_text(documents: DataFrame) -> DataFrame:
     return _pages(documents, "text", ())
 
 
-def page_words(documents: DataFrame, *carry: str) -> DataFrame:
-    """The ``PAGE_WORDS`` table of decoded documents, with the document columns named in ``carry``."""
-    words = _numbered(_pages(documents, "words", carry), "words", "word_no", "word")
-    return words.select("*", "word.*").drop("word")
+def word_lists(documents: DataFrame, *carry: str) -> DataFrame:
+    """One row per page with its numbered ``words``, and with the document columns named in ``carry``."""
+    numbered = "struct(i + 1 AS word_no, word.text AS text, word.x0 AS x0, word.top AS top)"
+    return _pages(documents, "words", carry).withColumn("words", F.expr(f"transform(words, (word, i) -> {numbered})"))
+
+
+def page_words(documents: DataFrame) -> DataFrame:
+    """The ``PAGE_WORDS`` table of decoded documents."""
+    return word_lists(documents).select("*", F.inline("words")).drop("words")
 
 
 def table_rows(documents: DataFrame, *carry: str) -> DataFrame:
     """The ``TABLE_ROWS`` table of decoded documents, with the document columns named in ``carry``."""
-    tables = _numbered(_pages(documents, "tables", carry), "tables", "table_no", "rows")
-    return _numbered(tables, "rows", "row_no", "cells")
+    tables = explode_numbered(_pages(documents, "tables", carry), "tables", "table_no", "rows")
+    return explode_numbered(tables, "rows", "row_no", "cells")
 
 
 def page_inventory(documents: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ MAX_FILE_BYTES = 20 * 1024 * 1024
 PDF_SIGNATURE = b"%PDF-"
 FILE_IDENTITY = ("statement_id", "account_id", "path", "modification_time")
 
+# By default a file stream silently skips files that are a week older than the newest one.
+ANY_FILE_AGE = "36500d"
+
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LISTING_OPTIONS = {"pathGlobFilter": "*.[pP][dD][fF]", "recursiveFileLookup": True}
 
@@ -39,7 +42,7 @@ def watch_statements(
     spark: SparkSession, folder: str, max_bytes: int = MAX_FILE_BYTES, files_per_batch: int = 100_000
 ) -> DataFrame:
     """The ``.pdf`` files under a folder as a stream, however old their modification times are."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", **_LISTING_OPTIONS)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE, **_LISTING_OPTIONS)
     return _identify(_without_oversized_content(reader.load(folder, "binaryFile", _LISTING_SCHEMA), max_bytes))
 
 

@@ -7,17 +7,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerloom.session import apply_defaults
+from ledgerloom.sources.files import ANY_FILE_AGE
 
 EVERY_MINUTE = "1 minute"
 
 
 def watch_table(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000) -> DataFrame:
     """The rows of the Parquet files that appear under a folder, however old the files are."""
-    reader = apply_defaults(spark).readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE}
+    return apply_defaults(spark).readStream.schema(schema).options(**options).parquet(folder)
 
 
-def start(stream: DataFrame, output: str, store: Callable[[DataFrame, str], object], every: str | None) -> StreamingQuery:
+def start(
+    stream: DataFrame, output: str, store: Callable[[DataFrame, str], object], every: str | None
+) -> StreamingQuery:
     """Call ``store`` with each batch and a label that stays the same if the batch is replayed.
 
     The stream polls at the interval ``every``; with None it drains what has arrived and stops. Its progress is kept

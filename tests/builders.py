@@ -57,7 +57,8 @@ def debits(*amounts, **shared) -> list[dict]:
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The rows of some columns as tuples (plain values for one column), sorted with nulls first."""
-    found = sorted(map(tuple, rows.select(*columns or "*").collect()), key=lambda row: [(v is not None, v) for v in row])
+    found = [tuple(row) for row in rows.select(*columns or "*").collect()]
+    found.sort(key=lambda row: [(value is not None, value) for value in row])
     return [row[0] for row in found] if len(columns) == 1 else found
 
 

@@ -69,7 +69,7 @@ def test_without_rules_everything_is_other(spark):
 
 def test_a_rule_table_too_long_to_inline_keeps_repeated_rows(spark):
     many = spark.range(20_000).selectExpr(
-        "int(id) AS priority", "string(id % 7) AS category", "concat(id, ' shop') AS keyword", "false AS requires_credit"
+        "int(id) AS priority", "string(id % 7) AS category", "id || ' shop' AS keyword", "false AS requires_credit"
     )
     rows = table(spark, "narration string, credit int", [("POS 19998 SHOP", 0)] * 2 + [("POS SHOP", 0)])
     assert values(Rulebook(many).categorise(rows, "credit"), "category") == ["1", "1", "Other Expense"]
@@ -91,6 +91,6 @@ def test_coverage_shows_dead_and_shadowed_rules(spark, max_inline):
 
 
 def test_a_rule_change_is_previewed(spark, rulebook):
-    rows = [{"narration": "uber both", "debit": 5, "credit": 1}, {"narration": "uber both", "credit": 2, "account_id": 2}]
+    rows = [{"narration": "uber both", **row} for row in ({"debit": 5, "credit": 1}, {"credit": 2, "account_id": 2})]
     impact = rule_change_impact(stage(landed(spark, rows)), rulebook, Rulebook(table(spark, CATEGORY_RULES, ODD_RULES)))
     assert values(impact) == [("Transport", "Tie A", 2, 7, 2)]

@@ -160,7 +160,8 @@ def test_signatures_are_tried_in_order_on_the_first_two_pages(spark):
 
 
 def test_a_caller_can_add_banks(spark):
-    by_words = WordLayout({"date": (0, 80), "debit": (80, 150), "narration": (150, 500)}, Landmark("Posted"), line_gap=3)
+    bands = {"date": (0, 80), "debit": (80, 150), "narration": (150, 500)}
+    by_words = WordLayout(bands, Landmark("Posted"), line_gap=3)
     by_cells = RuledLayout({"date": 1, "narration": 2, "debit": 3}, min_cells=3, header_words=())
     banks = KNOWN_BANKS.with_bank("RIVER", ["River Bank"], by_words).with_bank("HILL", ["Hill Bank"], by_cells)
     cells = [("Posted", 10, 20), ("01/05/26", 10, 40), ("12.50", 90, 41), ("TEA STALL", 160, 39)]

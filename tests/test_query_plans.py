@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from ledgerloom.plans.reading import StatementReader
 from ledgerloom.queries import extraction, insights, quality, reports, warehouse
+from ledgerloom.sources.inputs import read_input
 
 
 @pytest.fixture(autouse=True)
@@ -35,20 +37,29 @@ def test_rows_and_their_group_totals_share_one_scan(spark, data_dir, query):
     assert not re.search("Broadcast|Cartesian|SinglePartition|BatchEvalPython", plan)
 
 
-def test_words_are_shuffled_once(spark, data_dir):
+def test_stored_words_are_shuffled_once(spark, data_dir):
     plan = plan_of(extraction.line_cells(spark, data_dir))
-    down_to_the_words = plan[: plan.index("FileScan")]
-    assert shuffle_keys(down_to_the_words) == [["statement_id", "_lane"]]
+    path_to_the_words = "\n".join(line for line in plan.splitlines() if not line.lstrip().startswith(":"))
+    assert "x0" in path_to_the_words.split("FileScan")[1]
+    assert shuffle_keys(path_to_the_words) == [["statement_id", "page_no"]]
     assert "Python" not in plan
 
 
+def test_the_words_of_files_are_never_shuffled(spark, data_dir):
+    plan = plan_of(StatementReader().parse(read_input(spark, data_dir, "statement_files")).transactions)
+    assert shuffle_keys(plan) == [["statement_id"]]
+    assert "words" not in plan.split("Exchange")[0]
+
+
 def test_a_reader_of_the_fact_pays_only_for_its_columns(spark, data_dir):
     plan = plan_of(warehouse.fct_transactions(spark, data_dir).where("account_id = 7").select("debit_amount"))
     assert not re.search("Join|Python|regexp|md5|ref_no", plan)
     assert "EqualTo(account_id,7)" in plan
 
 
-@pytest.mark.parametrize("query", [reports.top_merchants, insights.account_top_merchants, insights.flagged_transactions])
+@pytest.mark.parametrize(
+    "query", [reports.top_merchants, insights.account_top_merchants, insights.flagged_transactions]
+)
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, query):
     assert re.search("WindowGroupLimit .* Partial", plan_of(query(spark, data_dir)))
 

@@ -93,7 +93,7 @@ def test_a_rerun_replaces_the_six_tables(spark, reports):
 
 
 def test_each_good_statement_has_one_json_headline(reports):
-    lines = [line for file in reports.glob("headlines/*2-replace-*/*.json") for line in file.read_text("utf-8").splitlines()]
-    headlines = [json.loads(line, parse_float=Decimal) for line in lines]
+    text = "".join(file.read_text("utf-8") for file in reports.glob("headlines/*2-replace-*/*.json"))
+    headlines = [json.loads(line, parse_float=Decimal) for line in text.splitlines()]
     assert sorted((line["statement_id"], line["net_cash_flow"]) for line in headlines) == [(1, -5360), (2, -5360)]
     assert r"₹\-5360\.00" in headlines[0]["message"] and r"2025\-03\-08" in headlines[0]["message"]

@@ -38,4 +38,5 @@ def test_odd_rows(spark, rulebook):
     rows = landed(spark, [*debits(largest, largest, narration=""), *debits(0, None, narration=None)])
     assert values(sketches.monthly_reach(rows)) == [("2025-03", 1, 1), ("all", 1, 1)]
     assert values(sketches.frequent_merchants(stage(rows))) == [("", 1)]
-    assert values(sketches.debit_quantiles(stage_and_categorise(rows, rulebook))) == [("Other Expense", 1, *[largest] * 3)]
+    quantiles = sketches.debit_quantiles(stage_and_categorise(rows, rulebook))
+    assert values(quantiles) == [("Other Expense", 1, *[largest] * 3)]

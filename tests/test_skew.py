@@ -17,7 +17,7 @@ def rows(spark):
 
 
 def largest_task_share(rows) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).agg(F.count("result").alias("count")).collect()]
+    sizes = values(rows.groupBy(F.spark_partition_id()).agg(F.count("result").alias("size")), "size")
     return max(sizes) / sum(sizes)
 
 

@@ -67,7 +67,8 @@ def test_a_cluster_must_name_its_checkpoint_folder():
 
 
 def test_rules_survive_export_and_import(spark, tmp_path):
-    rules = [(1, " A ", ' "x", y\\ ', True), (2, "B", "नाश्ता\n#", False), (2, None, None, False), (3, "#C", " ", False)]
+    rules = [(1, " A ", ' "x", y\\ ', True), (2, "B", "नाश्ता\n#", False), (2, None, None, False)]
+    rules.append((3, "#C", " ", False))
     write_rule_file(table(spark, CATEGORY_RULES, rules), str(tmp_path / "rules"))
     assert set(values(read_rule_file(spark, str(tmp_path / "rules")))) == set(rules)
 

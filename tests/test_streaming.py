@@ -14,7 +14,11 @@ from tests.builders import DAY, at, debits, landed, payments, statement, uploads
 from tests.stopping import stop_after_write, stop_before_write
 
 LATE = date(2020, 1, 31)
-FIRST_LOAD = [*debits(*[10] * 8), *debits(100, 100, narration="POS SHOP"), {"narration": None, "credit": 7, "debit": None}]
+FIRST_LOAD = [
+    *debits(*[10] * 8),
+    *debits(100, 100, narration="POS SHOP"),
+    {"narration": None, "credit": 7, "debit": None},
+]
 SECOND_LOAD = [
     *({"seq": seq, "narration": f"ROW {seq}", **row, "_loaded_at": at(2)} for seq, row in enumerate(FIRST_LOAD, 1)),
     {"debit": 90, "narration": "POS SHOP", "txn_date": LATE, "_loaded_at": at(2)},
@@ -62,7 +66,7 @@ def test_monthly_totals_ignore_reloads_and_take_late_rows(spark, run_with_a_stop
 
 def test_merchants_are_inserted_and_updated(spark, run_with_a_stop, loads, output):
     run_with_a_stop(partial(landing.stream_merchant_upsert, output=output), *loads, stop_before_write("merchants"))
-    merchants = landing.merchant_table(spark, output).read().where("merchant_name IS NULL OR merchant_name NOT LIKE 'Row%'")
+    merchants = landing.merchant_table(spark, output).read().where("(merchant_name LIKE 'Row%') IS NOT TRUE")
     assert values(merchants.drop("merchant_key")) == [(None, 1, DAY, DAY), ("", 1, DAY, DAY), ("Shop", 2, LATE, DAY)]
 
 

@@ -72,7 +72,8 @@ def test_the_fact_follows_its_model_and_removed_values_stay_gone(spark, warehous
 
 def test_history_has_one_open_version_per_merchant(spark, warehouse):
     def snapshot(day: int, **categories: str) -> None:
-        snapshot_merchants(warehouse.history, table(spark, "merchant string, category string", categories.items()), at(day))
+        current = table(spark, "merchant string, category string", categories.items())
+        snapshot_merchants(warehouse.history, current, at(day))
 
     snapshot(1, moves="A", stays="A", goes="A")
     snapshot(3, moves="B", stays="A", comes="B")
@@ -173,7 +174,8 @@ def test_every_kind_of_fault_is_counted(spark, rulebook):
     clean = marts.star_schema(checkpoint(marts.fct_transactions(landed(spark, debits(1, 2, 3)), rulebook)))
     assert values(quality.run_data_tests(clean), "status") == ["pass"] * 36
     faults = {"balance": "NULL", "category": "'Toys'", "merchant_key": "'orphan'", "credit_amount": "1"}
-    broken = clean[marts.FACT].where("debit_amount < 3").withColumns({name: F.expr(sql) for name, sql in faults.items()})
+    two_facts = clean[marts.FACT].where("debit_amount < 3")
+    broken = two_facts.withColumns({name: F.expr(value) for name, value in faults.items()})
     doubled = clean["dim_category"].union(clean["dim_category"])
     results = quality.run_data_tests({**clean, marts.FACT: clean[marts.FACT].union(broken), "dim_category": doubled})
     assert values(results.where("status = 'error'"), "check_name", "column_name", "failures") == [
