@@ -16,9 +16,9 @@ def parse_amount(text: Column | str) -> Column:
     return F.coalesce(F.concat(F.lit("0"), number).try_cast(MONEY), F.lit(0))
 
 
-def parse_suffixed_amount(text: Column | str) -> Column:
-    """Read an amount that may end in ``Cr.`` or ``Dr.``."""
-    return parse_amount(F.rtrim(F.regexp_replace(text, "[^0-9,.]", ""), F.lit(".")))
+def without_amount_suffix(text: Column | str) -> Column:
+    """A printed amount without a closing ``Cr.`` or ``Dr.``, whose dot would spoil it for ``parse_amount``."""
+    return F.rtrim(F.regexp_replace(text, "[^0-9,.]", ""), F.lit("."))
 
 
 def total(amount: Column | str) -> Column:

@@ -1,23 +1,24 @@
-"""Recognising each statement's bank, and rebuilding its transactions from words or table cells."""
+"""Recognising each statement's bank, and rebuilding its transactions from decoded files or from page tables."""
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import parse_date
-from ledgerloom.functions.money import parse_amount, parse_suffixed_amount
-from ledgerloom.functions.text import sql_string, strip
-from ledgerloom.operators.layouts import FIELDS, KNOWN_BANKS, SIGNATURES, UNKNOWN_BANK, Banks, RuledLayout
-from ledgerloom.operators.page_grid import PAGE_COLUMNS, page_transactions, page_yields
-from ledgerloom.operators.pinning import pin, with_pinned
+from ledgerloom.functions.lists import explode_numbered
+from ledgerloom.functions.text import sql_string
+from ledgerloom.operators.layouts import KNOWN_BANKS, SIGNATURES, UNKNOWN_BANK, Banks, RuledLayout
+from ledgerloom.operators.page_grid import page_yields, ruled_runs, transaction_columns, with_word_runs
+from ledgerloom.operators.pinning import with_pinned
 from ledgerloom.operators.skew import join_by_lane, lane_of, with_row_number
 from ledgerloom.schemas import PARSED_TRANSACTIONS
-from ledgerloom.sources import decoding
+from ledgerloom.sources.decoding import numbered_words
+from ledgerloom.sources.files import FILE_IDENTITY
 from ledgerloom.sources.scratch import checkpoint
 
 PAGE = ("statement_id", "page_no")
+STATEMENT_COLUMNS = ("statement_id", "account_id", "bank_name")
 PRINTED_ORDER = ("page_no", "table_no", "row_no")
 PAGES_PER_SLICE = 256
 
@@ -30,20 +31,43 @@ def detect_banks(page_text: DataFrame, signatures: Sequence[tuple[str, str]] = S
     statements = page_text.groupBy("statement_id", "account_id").agg(
         F.expr("array(max(if(page_no = 1, text, NULL)), max(if(page_no = 2, text, NULL))) AS texts")
     )
-    return pin(_with_bank_name(statements, "texts", signatures).drop("texts"), "bank_name")
-
-
-def with_document_bank(documents: DataFrame, signatures: Sequence[tuple[str, str]] = SIGNATURES) -> DataFrame:
-    """Add ``bank_name`` to decoded documents, null where decoding failed. It needs no shuffle."""
-    named = _with_bank_name(documents, "pages.text", signatures)
-    return named.withColumn("bank_name", F.expr("if(failure IS NULL, bank_name, NULL)"))
+    return _with_bank_name(statements, "texts", signatures).select(*STATEMENT_COLUMNS)
 
 
 def _with_bank_name(statements: DataFrame, texts: str, signatures: Sequence[tuple[str, str]]) -> DataFrame:
     opening = F.expr(f"upper(coalesce(get({texts}, 0), '') || ' ' || coalesce(get({texts}, 1), ''))")
     tries = [f"if(contains(_text, {sql_string(text.upper())}), {sql_string(bank)}, NULL)" for bank, text in signatures]
     bank_name = F.expr(f"coalesce({', '.join([*tries, sql_string(UNKNOWN_BANK)])})")
-    return statements.withColumn("_text", opening).withColumn("bank_name", bank_name).drop("_text")
+    return with_pinned(statements.withColumn("_text", opening), "bank_name", bank_name)
+
+
+def _is_read_from_words(banks: Banks) -> Column:
+    return ~F.col("bank_name").isin(list(banks.layouts_of(RuledLayout)))
+
+
+def extract_from_documents(documents: DataFrame, banks: Banks = KNOWN_BANKS) -> tuple[DataFrame, DataFrame]:
+    """Read decoded documents; return one row per file with its ``failure`` or ``bank_name``, and the transactions.
+
+    A file goes from bytes to transactions inside one task, so its words are neither shuffled nor stored. The size
+    limit for files also bounds the window that numbers a statement's rows.
+    """
+    file_columns = (*FILE_IDENTITY, "failure", "bank_name")
+    pages = (
+        _with_bank_name(documents, "pages.text", banks.signatures)
+        .selectExpr(*file_columns, "posexplode_outer(pages) AS (page_index, page)")
+        .withColumn("words", F.when(_is_read_from_words(banks), numbered_words("page.words")))
+        .selectExpr(*file_columns, "page_index", "words", "flatten(page.tables) AS table_rows")
+    )
+    # Outer explodes leave a row without a transaction for every empty page and every file without pages.
+    runs = F.posexplode_outer(F.coalesce(ruled_runs(F.col("table_rows"), banks), "runs")).alias("run_index", "run")
+    found = with_word_runs(pages, banks).select(*file_columns, "page_index", runs)
+    printed = checkpoint(found.select("*", *transaction_columns(banks)).drop("run"))
+
+    files = printed.where("coalesce(page_index, 0) = 0 AND coalesce(run_index, 0) = 0").selectExpr(
+        *FILE_IDENTITY, "failure", "if(failure IS NULL, bank_name, NULL) AS bank_name"
+    )
+    seq = F.row_number().over(Window.partitionBy("statement_id").orderBy("page_index", "run_index")).cast("long")
+    return files, printed.where("run_index IS NOT NULL").withColumn("seq", seq).select(*PARSED_TRANSACTIONS.names)
 
 
 def _with_banks(page_rows: DataFrame, statements: DataFrame) -> DataFrame:
@@ -51,11 +75,6 @@ def _with_banks(page_rows: DataFrame, statements: DataFrame) -> DataFrame:
     return join_by_lane(page_rows.drop("account_id"), statements, ["statement_id"], lane_of("page_no"))
 
 
-def _read_from_words(statements: DataFrame, banks: Banks = KNOWN_BANKS) -> DataFrame:
-    """The statements whose transactions are rebuilt from words rather than from ruled tables."""
-    return statements.where(~F.col("bank_name").isin(list(banks.layouts_of(RuledLayout))))
-
-
 def word_pages(
     statements: DataFrame, page_words: DataFrame, banks: Banks = KNOWN_BANKS, pages: DataFrame | None = None
 ) -> DataFrame:
@@ -64,44 +83,23 @@ def word_pages(
     By default the pages are those with words. Those in ``pages`` (rows of ``PAGE_TEXT``) stay even if they have none.
     """
     listed = page_words.select(*PAGE).distinct() if pages is None else pages.select(*PAGE)
+    wanted = _with_banks(listed, statements.where(_is_read_from_words(banks)))
     words = page_words.groupBy(*PAGE).agg(F.expr("collect_list(struct(word_no, text, x0, top)) AS words"))
     # Words compress so well that Spark would take them for small enough to broadcast.
-    joined = _with_banks(listed, _read_from_words(statements, banks)).join(words.hint("merge"), list(PAGE), "left")
-    return joined.selectExpr(*PAGE_COLUMNS, "coalesce(sort_array(words), array()) AS words")
-
-
-def _ruled_transactions(table_rows: DataFrame, layout: RuledLayout) -> DataFrame:
-    """Every long enough row with a date is a transaction, unless it is a header."""
-    cell = dict.fromkeys(FIELDS, F.lit(""))
-    cell |= {field: F.expr(f"coalesce(get(cells, {position - 1}), '')") for field, position in layout.cells.items()}
-    is_header = " AND ".join(f"contains(get(cells, 0), {sql_string(word)})" for word in layout.header_words) or "false"
-    candidates = table_rows.where(f"array_size(cells) >= {layout.min_cells} AND ({is_header}) IS NOT TRUE")
-    dated = with_pinned(candidates, "txn_date", parse_date(cell["date"])).where("txn_date IS NOT NULL")
-    return dated.select(
-        *PAGE_COLUMNS,
-        "table_no",
-        "row_no",
-        "txn_date",
-        strip(F.translate(cell["narration"], "\n", " ")).alias("narration"),
-        strip(cell["ref"]).alias("ref_no"),
-        F.col("txn_date").alias("value_date"),
-        parse_amount(cell["debit"]).alias("debit"),
-        parse_amount(cell["credit"]).alias("credit"),
-        parse_suffixed_amount(cell["balance"]).alias("balance"),
-    )
+    joined = wanted.join(words.hint("merge"), list(PAGE), "left")
+    return joined.selectExpr(*STATEMENT_COLUMNS, "page_no", "coalesce(sort_array(words), array()) AS words")
 
 
-def _printed_transactions(pages: DataFrame | None, table_rows: DataFrame | None, banks: Banks) -> DataFrame:
-    """Route pages of words and table rows that already carry their bank; the result is not numbered yet."""
+def _runs(statements: DataFrame, page_words: DataFrame | None, table_rows: DataFrame | None, banks: Banks) -> DataFrame:
+    """One row per transaction to be, with its statement, its place in print and its ``run`` of lines."""
     routes = []
-    if pages is not None:
-        routes.append(page_transactions(pages, banks).withColumn("table_no", F.lit(1)))
+    if page_words is not None:
+        pages = with_word_runs(word_pages(statements, page_words, banks), banks)
+        routes.append(explode_numbered(pages, "runs", "row_no", "run").withColumn("table_no", F.lit(1)))
     if table_rows is not None:
-        routes += [
-            _ruled_transactions(table_rows.where(F.col("bank_name") == bank), layout)
-            for bank, layout in banks.layouts_of(RuledLayout).items()
-        ]
-    return reduce(DataFrame.unionByName, routes)
+        run = F.explode(ruled_runs(F.array("cells"), banks))
+        routes.append(_with_banks(table_rows, statements).withColumn("run", run))
+    return reduce(DataFrame.union, (route.selectExpr(*STATEMENT_COLUMNS, *PRINTED_ORDER, "run") for route in routes))
 
 
 def extract_from_pages(
@@ -115,32 +113,19 @@ def extract_from_pages(
     Leave out the page table that none of the statements needs. Nothing limits the length of a statement here, so
     ``seq`` is counted in slices of pages.
     """
-    pages = None if page_words is None else word_pages(statements, page_words, banks)
-    rows = None if table_rows is None else _with_banks(table_rows, statements)
-    printed = checkpoint(_printed_transactions(pages, rows, banks))
+    runs = _runs(statements, page_words, table_rows, banks)
+    printed = checkpoint(runs.select("*", *transaction_columns(banks)).drop("run"))
     page_slice = F.expr(f"page_no div {PAGES_PER_SLICE}")
     numbered = with_row_number(printed, ["statement_id"], [page_slice], PRINTED_ORDER, "seq")
     return numbered.select(*PARSED_TRANSACTIONS.names)
 
 
-def extract_from_documents(documents: DataFrame, banks: Banks = KNOWN_BANKS) -> DataFrame:
-    """The ``PARSED_TRANSACTIONS`` of decoded documents (from ``with_document_bank``), partitioned by statement.
-
-    The words are never shuffled. The size limit for files bounds each statement, so one window can number its rows.
-    """
-    pages = decoding.word_lists(_read_from_words(documents, banks), "bank_name")
-    printed = _printed_transactions(pages, decoding.table_rows(documents, "bank_name"), banks)
-    seq = F.row_number().over(Window.partitionBy("statement_id").orderBy(*PRINTED_ORDER))
-    return printed.withColumn("seq", seq.cast("long")).select(*PARSED_TRANSACTIONS.names)
-
-
 def empty_statements(
     page_text: DataFrame, page_words: DataFrame, table_rows: DataFrame, banks: Banks = KNOWN_BANKS
 ) -> DataFrame:
     """The statements that yield no transaction: ``no_words`` for scanned images, ``no_rows`` for misread layouts."""
     statements = checkpoint(detect_banks(page_text, banks.signatures))
-    pages, rows = word_pages(statements, page_words, banks), _with_banks(table_rows, statements)
-    yielding = _printed_transactions(pages, rows, banks).select("statement_id").distinct()
+    yielding = _runs(statements, page_words, table_rows, banks).select("statement_id").distinct()
     page_counts = page_text.groupBy("statement_id").agg(F.count("*").alias("page_count"))
     word_counts = page_words.groupBy("statement_id").agg(F.count("*").alias("word_count"))
     return (

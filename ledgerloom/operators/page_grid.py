@@ -1,20 +1,24 @@
-"""From a page's positioned words to lines of text cells, and from those to transactions.
+"""From a page's positioned words, or its table rows, to lines of text cells, and from those to transactions.
 
 A page is one row, with its ``bank_name`` and its ``words`` in extraction order; paper keeps that list small. Pages
 are independent, so nothing here shuffles and a long statement spreads over the cluster. All layouts go through one
 plan, in which their differences are CASE expressions on the bank.
+
+Both kinds of layout end in *runs*: a dated line with the undated lines below it, which make one transaction.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import parse_date
 from ledgerloom.functions.lists import explode_numbered
-from ledgerloom.functions.money import parse_amount
+from ledgerloom.functions.money import parse_amount, without_amount_suffix
 from ledgerloom.functions.text import sql_string, strip
-from ledgerloom.operators.layouts import FIELDS, Banks, Landmark, WordLayout
+from ledgerloom.operators.layouts import FIELDS, Banks, Landmark, RuledLayout, WordLayout
 from ledgerloom.operators.pinning import with_pinned
 from ledgerloom.schemas import MONEY
 
@@ -24,6 +28,8 @@ AMOUNTS = ("debit", "credit", "balance")
 # How far above its first row a table without a header starts, in points.
 FIRST_ROW_MARGIN = 5
 
+_RUNS_TYPE = f"array<array<struct<{''.join(f'{field}_text: string, ' for field in FIELDS)}txn_date: date>>>"
+
 
 def _by_layout(banks: Banks, sql_for: Callable[[WordLayout], object]) -> str:
     """SQL that evaluates ``sql_for(layout)`` with the layout of the row's ``bank_name``."""
@@ -116,19 +122,49 @@ def _with_cells(pages: DataFrame, banks: Banks) -> DataFrame:
     )
 
 
-def _with_entries(pages: DataFrame, banks: Banks) -> DataFrame:
-    """Add to ``_with_cells`` the ``runs`` of lines that each start with a dated line and make one transaction."""
+def with_word_runs(pages: DataFrame, banks: Banks) -> DataFrame:
+    """Add the ``runs`` that a page's words form above its footer."""
     has_bracketed_dates = F.expr(_by_layout(banks, lambda layout: layout.bracketed_dates))
 
     def dated(line: Column) -> Column:
         unbracketed = F.transform(line.date_words, lambda word: F.btrim(word, F.lit("()")))
         texts = F.when(has_bracketed_dates, unbracketed).otherwise(F.array(line.date_text))
-        return line.withField("txn_date", F.get(F.array_compact(F.transform(texts, parse_date)), 0))
+        txn_date = F.get(F.array_compact(F.transform(texts, parse_date)), 0)
+        return line.dropFields("date_words").withField("txn_date", txn_date)
 
     kept = with_pinned(_with_cells(pages, banks), "kept", F.transform(F.expr("slice(grid, 1, above_footer)"), dated))
     return _with_runs(kept, "kept", "kept[i].txn_date IS NOT NULL")
 
 
+def _runs_of_rows(rows: Column, layout: RuledLayout) -> Column:
+    def may_be_transaction(cells: Column) -> Column:
+        header_tests = [F.get(cells, 0).contains(word) for word in layout.header_words] or [F.lit(False)]
+        return (F.array_size(cells) >= layout.min_cells) & ~reduce(and_, header_tests).eqNullSafe(True)
+
+    def as_run(cells: Column) -> Column:
+        text = dict.fromkeys(FIELDS, F.lit(""))
+        text |= {field: F.coalesce(F.get(cells, place - 1), F.lit("")) for field, place in layout.cells.items()}
+        text["narration"] = strip(F.translate(text["narration"], "\n", " "))
+        text["ref"] = strip(text["ref"])
+        text["balance"] = without_amount_suffix(text["balance"])
+        line = (text[field].alias(f"{field}_text") for field in FIELDS)
+        return F.array(F.struct(*line, parse_date(text["date"]).alias("txn_date")))
+
+    return F.filter(F.transform(F.filter(rows, may_be_transaction), as_run), lambda run: run[0].txn_date.isNotNull())
+
+
+def ruled_runs(rows: Column, banks: Banks) -> Column:
+    """A run of one line for each of a list of table rows that is long enough, dated and no header.
+
+    The result is null if the bank does not print ruled tables.
+    """
+    of_each_bank = (
+        F.when(F.col("bank_name") == bank, _runs_of_rows(rows, layout))
+        for bank, layout in banks.layouts_of(RuledLayout).items()
+    )
+    return F.coalesce(*of_each_bank, F.lit(None).cast(_RUNS_TYPE))
+
+
 def _texts(banks: Banks, field: str) -> Column:
     """A field's cell in the first line of a ``run``, then its filled cells below if the layout continues the field."""
     first, continued = f"array(run[0].{field}_text)", f"filter(run.{field}_text, (text, i) -> i = 0 OR text != '')"
@@ -142,20 +178,18 @@ def _first_amount(texts: Column) -> Column:
     return F.coalesce(F.get(F.array_remove(amounts, zero), 0), zero)
 
 
-def page_transactions(pages: DataFrame, banks: Banks) -> DataFrame:
-    """One row per dated line, with what the undated lines below it add; ``row_no`` orders the rows of a page."""
+def transaction_columns(banks: Banks) -> list[Column]:
+    """The transaction that a ``run`` makes: its dated line, with what the layout lets the lines below add."""
     txn_date = F.expr("run[0].txn_date")
     narration, ref, value_date = (F.array_join(_texts(banks, name), " ") for name in ("narration", "ref", "value_date"))
     has_dashed_refs = F.expr(_by_layout(banks, lambda layout: layout.dashed_refs))
-    return explode_numbered(_with_entries(pages, banks), "runs", "row_no", "run").select(
-        *PAGE_COLUMNS,
-        "row_no",
+    return [
         txn_date.alias("txn_date"),
         narration.alias("narration"),
         F.when(has_dashed_refs, strip(F.translate(ref, "-", ""))).otherwise(ref).alias("ref_no"),
         F.coalesce(parse_date(value_date), txn_date).alias("value_date"),
         *(_first_amount(_texts(banks, field)).alias(field) for field in AMOUNTS),
-    )
+    ]
 
 
 def word_placement(pages: DataFrame, banks: Banks) -> DataFrame:
@@ -174,7 +208,7 @@ def line_cells(pages: DataFrame, banks: Banks) -> DataFrame:
 
 def page_yields(pages: DataFrame, banks: Banks) -> DataFrame:
     """One row per page: how its table was found, and how many words, lines and transactions came of it."""
-    return _with_entries(pages, banks).selectExpr(
+    return with_word_runs(pages, banks).selectExpr(
         "statement_id",
         "page_no",
         "bank_name",

@@ -114,7 +114,7 @@ def _orphan_keys(marts: Marts) -> DataFrame:
     """Keys are counted before they are looked up, so a popular merchant is one row of the join."""
     used = _foreign_keys(marts[FACT]).groupBy("column_name", "key_value").agg(F.count("*").alias("fact_rows"))
     known = _union(_values(marts, table, column, "key_value") for column, table in FOREIGN_KEYS.items())
-    return used.join(known, ["column_name", "key_value"], "left").where("table_name IS NULL").drop("table_name")
+    return used.join(known, ["column_name", "key_value"], "left_anti")
 
 
 def orphan_facts(marts: Marts) -> DataFrame:

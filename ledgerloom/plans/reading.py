@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.operators.extraction import extract_from_documents, with_document_bank
+from ledgerloom.operators.extraction import extract_from_documents
 from ledgerloom.operators.layouts import KNOWN_BANKS, Banks
 from ledgerloom.schemas import INPUT_TABLES
 from ledgerloom.session import run_together
@@ -39,14 +39,12 @@ class StatementReader:
     max_bytes: int = MAX_FILE_BYTES
 
     def decode(self, files: DataFrame) -> DataFrame:
-        """Admit, decode and recognise ``STATEMENT_FILES`` rows. The result is stored, so no file is decoded twice."""
-        documents = decoding.decode_statements(files, self.decoder, self.max_bytes)
-        return checkpoint(with_document_bank(documents, self.banks.signatures))
+        """Admit and decode ``STATEMENT_FILES`` rows."""
+        return decoding.decode_statements(files, self.decoder, self.max_bytes)
 
     def parse(self, files: DataFrame) -> ParsedFiles:
-        """Decode files and extract their transactions."""
-        documents = self.decode(files)
-        return ParsedFiles(documents.drop("pages"), extract_from_documents(documents, self.banks))
+        """Decode files and extract their transactions, in one pass over their bytes."""
+        return ParsedFiles(*extract_from_documents(self.decode(files), self.banks))
 
 
 DEFAULT_READER = StatementReader()
@@ -55,7 +53,7 @@ DEFAULT_READER = StatementReader()
 def store_page_tables(files: DataFrame, output: str, reader: StatementReader = DEFAULT_READER) -> DataFrame:
     """Decode files into the three page tables and a list of undecodable files; return the inventory of pages."""
     spark = files.sparkSession
-    documents = reader.decode(files)
+    documents = checkpoint(reader.decode(files))
     tables = {
         "page_text": decoding.page_text(documents),
         "page_words": decoding.page_words(documents),

@@ -93,30 +93,30 @@ def decode_statements(files: DataFrame, decoder: Decoder = json_decoder, max_byt
     return decoded.selectExpr(*FILE_IDENTITY, failure, "pages")
 
 
-def _pages(documents: DataFrame, field: str, carry: tuple[str, ...]) -> DataFrame:
-    fields = documents.select("statement_id", "account_id", *carry, F.col(f"pages.{field}").alias("pages"))
+def numbered_words(words: str) -> Column:
+    """A page's list of words, each with its ``word_no``."""
+    fields = "i + 1 AS word_no, word.text AS text, word.x0 AS x0, word.top AS top"
+    return F.expr(f"transform({words}, (word, i) -> struct({fields}))")
+
+
+def _pages(documents: DataFrame, field: str) -> DataFrame:
+    fields = documents.selectExpr("statement_id", "account_id", f"pages.{field} AS pages")
     return explode_numbered(fields, "pages", "page_no", field)
 
 
 def page_text(documents: DataFrame) -> DataFrame:
     """The ``PAGE_TEXT`` table of decoded documents."""
-    return _pages(documents, "text", ())
-
-
-def word_lists(documents: DataFrame, *carry: str) -> DataFrame:
-    """One row per page with its numbered ``words``, and with the document columns named in ``carry``."""
-    numbered = "struct(i + 1 AS word_no, word.text AS text, word.x0 AS x0, word.top AS top)"
-    return _pages(documents, "words", carry).withColumn("words", F.expr(f"transform(words, (word, i) -> {numbered})"))
+    return _pages(documents, "text")
 
 
 def page_words(documents: DataFrame) -> DataFrame:
     """The ``PAGE_WORDS`` table of decoded documents."""
-    return word_lists(documents).select("*", F.inline("words")).drop("words")
+    return _pages(documents, "words").select("*", F.inline(numbered_words("words"))).drop("words")
 
 
-def table_rows(documents: DataFrame, *carry: str) -> DataFrame:
-    """The ``TABLE_ROWS`` table of decoded documents, with the document columns named in ``carry``."""
-    tables = explode_numbered(_pages(documents, "tables", carry), "tables", "table_no", "rows")
+def table_rows(documents: DataFrame) -> DataFrame:
+    """The ``TABLE_ROWS`` table of decoded documents."""
+    tables = explode_numbered(_pages(documents, "tables"), "tables", "table_no", "rows")
     return explode_numbered(tables, "rows", "row_no", "cells")
 
 

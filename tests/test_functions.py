@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import parse_date, utc_date, utc_midnight
 from ledgerloom.functions.merchants import report_merchant, warehouse_merchant
-from ledgerloom.functions.money import divide_half_even, parse_amount, parse_suffixed_amount, whole_rupees
+from ledgerloom.functions.money import divide_half_even, parse_amount, whole_rupees, without_amount_suffix
 from ledgerloom.functions.text import escape_markdown, sql_string, strip, surrogate_key
 from tests.builders import at, evaluate, table, values
 
@@ -56,7 +56,7 @@ def test_printed_amounts(spark):
 
 def test_a_balance_may_end_in_a_suffix(spark):
     expected = {"1,200.50\nCr.": Decimal("1200.50"), "7 Dr.": 7, "7.5.,": 0, None: 0}
-    assert evaluate(spark, parse_suffixed_amount("text"), expected) == expected
+    assert evaluate(spark, parse_amount(without_amount_suffix("text")), expected) == expected
 
 
 def test_division_breaks_exact_ties_to_even(spark):
