@@ -36,7 +36,8 @@ LEDGER_COLUMNS = (
 )
 
 
-def _printed_slice() -> Column:
+def printed_slice() -> Column:
+    """A stretch of a statement's printed order that holds at most ``ROWS_PER_SLICE`` rows."""
     return F.expr(f"seq div {ROWS_PER_SLICE}")
 
 
@@ -61,7 +62,7 @@ def build_ledger(parsed: DataFrame, rulebook: Rulebook, z: float = DEFAULT_Z) ->
 
 def in_date_order(ledger: DataFrame) -> DataFrame:
     """The ledger as it is shown: ``position`` numbers each statement's rows by date, then printed order."""
-    slices = [F.col("txn_date"), _printed_slice()]
+    slices = [F.col("txn_date"), printed_slice()]
     return with_row_number(ledger, ["statement_id"], slices, LEDGER_ORDER, "position").select(*LEDGER_COLUMNS)
 
 
@@ -77,7 +78,7 @@ def landing_rows(parsed: DataFrame, loaded_at: datetime) -> DataFrame:
 
 def balance_breaks(parsed: DataFrame) -> DataFrame:
     """Rows whose balance does not follow from the row printed before, the usual sign of a misread or missing row."""
-    linked = with_previous_row(drop_reprints(parsed), ["statement_id"], [_printed_slice()], "seq", ["balance"])
+    linked = with_previous_row(drop_reprints(parsed), ["statement_id"], [printed_slice()], "seq", ["balance"])
     expected = F.expr("previous.balance + credit - debit")
     return linked.where(F.col("balance") != expected).select(
         "statement_id",

@@ -22,7 +22,6 @@ from ledgerloom.operators.layouts import FIELDS, Banks, Landmark, RuledLayout, W
 from ledgerloom.operators.pinning import with_pinned
 from ledgerloom.schemas import MONEY
 
-PAGE_COLUMNS = ("statement_id", "account_id", "bank_name", "page_no")
 AMOUNTS = ("debit", "credit", "balance")
 
 # How far above its first row a table without a header starts, in points.

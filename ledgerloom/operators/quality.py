@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.marts import FACT
-from ledgerloom.operators.skew import join_by_lane, lane_of
+from ledgerloom.operators.skew import keep_keys
+from ledgerloom.sources.scratch import materialise
 
 Marts = Mapping[str, DataFrame]
 
@@ -119,8 +120,7 @@ def _orphan_keys(marts: Marts) -> DataFrame:
 
 def orphan_facts(marts: Marts) -> DataFrame:
     """The facts whose merchant or category key is missing from its dimension."""
-    key = ["column_name", "key_value"]
-    orphans = join_by_lane(_foreign_keys(marts[FACT]), _orphan_keys(marts).select(*key), key, lane_of("transaction_id"))
+    orphans = keep_keys(_foreign_keys(marts[FACT]), materialise(_orphan_keys(marts).drop("fact_rows")))
     return orphans.groupBy("column_name", "transaction_id", "key_value").agg(F.count("*").alias("fact_rows"))
 
 

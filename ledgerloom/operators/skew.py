@@ -69,6 +69,15 @@ def join_by_lane(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], lane:
     return laned.join(per_lane, [*keys, LANE]).drop(LANE)
 
 
+def keep_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is in ``wanted``, a Parquet table of nothing but key columns.
+
+    Spark knows that table's size, so it filters in the scan when there are few keys. When there are many, both sides
+    are plain shuffles, the form in which adaptive execution splits a hot key.
+    """
+    return rows.join(wanted, wanted.columns, "left_semi")
+
+
 def with_running_sums(
     rows: DataFrame,
     keys: Sequence[str],

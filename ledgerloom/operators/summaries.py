@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import month_of
 from ledgerloom.functions.money import cash_flow, divide_half_even, moved_amount, total, whole_rupees
 from ledgerloom.functions.text import escape_markdown
-from ledgerloom.operators.ledger import LEDGER_ORDER, VERDICTS
-from ledgerloom.operators.skew import with_row_number
+from ledgerloom.operators.ledger import LEDGER_ORDER, VERDICTS, printed_slice
+from ledgerloom.operators.skew import with_running_sums
 
 TOP_MERCHANTS = 10
 TOTALS = ("total_income", "total_spend", "net_cash_flow")
@@ -82,13 +82,23 @@ def spending_stats(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _ranked_by_debit(rows: DataFrame) -> DataFrame:
+    """Add ``rank`` within the statement: largest debit first, then ledger order.
+
+    A long statement has both many amounts and many rows of one amount. So rows are numbered in bounded bunches of
+    equal amount, and the bunches are counted up in slices of amounts within about 0.1% of each other.
+    """
+    bunch = ["statement_id", "debit", "txn_date", "_stretch"]
+    bunched = rows.withColumn("_stretch", printed_slice())
+    size_class, order = F.expr("-floor(ln(debit) * 1000)"), [F.desc("debit"), "txn_date", "_stretch"]
+    sizes = bunched.groupBy(*bunch).count()
+    counted = with_running_sums(sizes, ["statement_id"], [size_class], order, {"last_rank": F.col("count")})
+    rows_after = F.row_number().over(Window.partitionBy(*bunch).orderBy(F.desc("seq"))) - 1
+    return bunched.join(counted, bunch).withColumn("rank", (F.col("last_rank") - rows_after).cast("int"))
+
+
 def ranked_anomalies(ledger: DataFrame) -> DataFrame:
-    """Each statement's flagged payments, largest first, with a plain reason and the baseline they stand out from."""
-    # A slice holds amounts within about 0.1% of each other, so a statement has at most some 40,000 of them.
-    size_class = F.expr("-floor(ln(debit) * 1000)")
-    ranked = with_row_number(
-        ledger.where("is_anomaly"), ["statement_id"], [size_class], [F.desc("debit"), *LEDGER_ORDER], "rank"
-    )
+    """The flagged payments of a stored ledger, largest first, with a plain reason and their statement's baseline."""
     count, debit_total = F.col("debit_count"), F.col("debit_total")
     tenths_of_mean = divide_half_even(F.col("debit") * 10 * count, debit_total)
     reason = F.format_string(
@@ -101,7 +111,8 @@ def ranked_anomalies(ledger: DataFrame) -> DataFrame:
         "category",
     )
     shown = ("seq", "txn_date", "merchant", "narration", "debit", "category")
-    return ranked.select("statement_id", F.col("rank").cast("int"), *shown, reason.alias("reason"), *BASELINE_FIGURES)
+    ranked = _ranked_by_debit(ledger.where("is_anomaly"))
+    return ranked.select("statement_id", "rank", *shown, reason.alias("reason"), *BASELINE_FIGURES)
 
 
 def headlines(ledger: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.skew import keep_keys
 from ledgerloom.sources.tables import KeyedTable, Table
 
 log = logging.getLogger(__name__)
@@ -21,13 +22,9 @@ class SchemaChange(NamedTuple):
     removed: list[str]
 
 
-def of_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The rows of the accounts in a stored table.
-
-    Spark knows that table's size, so it filters in the scan when there are few. When there are many, both sides are
-    plain shuffles, the form in which adaptive execution splits a hot account.
-    """
-    return rows.join(accounts, "account_id", "left_semi")
+def unseen_facts(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``fresh`` rows whose id is not stored. Neither side is aggregated, so adaptive execution splits a hot id."""
+    return fresh.join(stored.select("transaction_id"), "transaction_id", "left_anti").select(*fresh.columns)
 
 
 def merge_fact(fact: Table, fresh: DataFrame, label: str = "", accounts: DataFrame | None = None) -> SchemaChange:
@@ -42,8 +39,7 @@ def merge_fact(fact: Table, fresh: DataFrame, label: str = "", accounts: DataFra
         return SchemaChange([], [])
     stored = fact.read()
     change = _schema_change(stored, fresh)
-    candidates = stored if accounts is None else of_accounts(stored, accounts)
-    unseen = fresh.join(candidates.select("transaction_id"), "transaction_id", "left_anti").select(*fresh.columns)
+    unseen = unseen_facts(fresh, stored if accounts is None else keep_keys(stored, accounts))
     if change.added and fact.stored_columns() & set(change.added):
         # Old files still hold a column of that name from before its removal, and its values must not come back.
         fact.replace(stored.unionByName(unseen.limit(0), allowMissingColumns=True).select(*fresh.columns))

@@ -15,7 +15,8 @@ from ledgerloom.operators import marts
 from ledgerloom.operators.anomalies import explain_anomalies
 from ledgerloom.operators.categories import Rulebook
 from ledgerloom.operators.quality import run_data_tests
-from ledgerloom.plans.incremental import HISTORY_KEY, merge_fact, of_accounts, snapshot_merchants
+from ledgerloom.operators.skew import keep_keys
+from ledgerloom.plans.incremental import HISTORY_KEY, merge_fact, snapshot_merchants
 from ledgerloom.plans.loading import landing_table, load_statements
 from ledgerloom.plans.reading import DEFAULT_READER, StatementReader
 from ledgerloom.schemas import CATEGORY_RULES
@@ -81,7 +82,7 @@ def _store_fact_and_activity(warehouse: Warehouse, label: str, z: float, full_re
     if resume_at is not None:
         arrived = warehouse.landing.read_versions(range(resume_at, loads.stop))
         accounts = materialise(arrived.select("account_id").distinct())
-        earlier = of_accounts(warehouse.landing.read_versions(range(loads.start, resume_at)), accounts)
+        earlier = keep_keys(warehouse.landing.read_versions(range(loads.start, resume_at)), accounts)
         merge_fact(warehouse.fact, marts.fct_transactions(arrived.unionByName(earlier), rulebook, z), label, accounts)
         known = warehouse.activity.read()
         added = marts.as_activity(rulebook.categorise(marts.stage_unseen(arrived, earlier), "credit_amount"))

@@ -76,7 +76,8 @@ def debit_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statement_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each statement's unusually large payments, largest first, each with a plain reason."""
-    return summaries.ranked_anomalies(_ledger(spark, data_dir)).drop(*summaries.BASELINE_FIGURES)
+    flagged = checkpoint(_ledger(spark, data_dir).where("is_anomaly"))
+    return summaries.ranked_anomalies(flagged).drop(*summaries.BASELINE_FIGURES)
 
 
 def statement_digest(spark: SparkSession, data_dir: str) -> DataFrame:

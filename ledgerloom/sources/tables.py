@@ -37,7 +37,10 @@ class _Write(NamedTuple):
 
 
 class Table:
-    """A table that is appended to or replaced. Without a declared schema it has that of its latest write."""
+    """A table that is appended to or replaced.
+
+    Without a declared schema it has that of its latest write; for text formats, a later session has to infer it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, file_format: str = "parquet"):
         self.spark = spark
@@ -121,8 +124,8 @@ class Table:
             return self.spark.createDataFrame([], self._schema).limit(0)
         folders = [self._folder(write) for write in writes]
         schema = self._schema or self._latest_schema.get(folders[-1])
-        if schema is None:
-            schema = self.spark.read.load(folders[-1], self._format, **self._options).schema
+        if schema is None and self._format == "parquet":
+            schema = self.spark.read.parquet(folders[-1]).schema
         return self.spark.read.load(folders, self._format, schema, **self._options)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from ledgerloom.operators import ledger, summaries
 from ledgerloom.plans.report import REPORT_TABLES, analyse_statements, report_table
+from ledgerloom.sources.scratch import checkpoint
 from tests.builders import debits, file_of, parsed, payments, statement, uploads, values
 
 USUAL_AND_HUGE = (50, 60, 55, 45, 50, 52, 48, 5000)
@@ -58,6 +59,13 @@ def test_a_reason_prints_halves_as_the_even_number(spark, rulebook):
     ]
 
 
+def test_equal_anomalies_are_ranked_in_ledger_order_across_slices(spark, rulebook, monkeypatch):
+    monkeypatch.setattr(ledger, "ROWS_PER_SLICE", 3)
+    large = [*debits(900, 900, "900.01", 900, 950), {"debit": 900, "txn_date": date(2025, 1, 1)}]
+    built = checkpoint(ledger.build_ledger(parsed(spark, [*large, *debits(*[1] * 40)]), rulebook))
+    assert values(summaries.ranked_anomalies(built), "rank", "seq") == list(enumerate([5, 3, 6, 1, 2, 4], start=1))
+
+
 def test_a_profile_without_debits_has_empty_lists(spark, rulebook):
     profile = summaries.statement_profiles(ledger.build_ledger(parsed(spark, [{"credit": 5}]), rulebook)).first()
     assert (profile.monthly, profile.top_merchants, profile.anomalies) == ([("Mar 2025", 5, 0, 5)], [], [])

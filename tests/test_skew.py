@@ -5,9 +5,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import skew
+from ledgerloom.plans.incremental import unseen_facts
+from ledgerloom.sources.scratch import materialise
 from tests.builders import table, values
 
 SHUFFLED_JOINS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+SKEW_AT_SMALL_SIZES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+}
 
 
 @pytest.fixture
@@ -65,3 +72,13 @@ def test_a_hot_group_is_spread_over_the_tasks(rows, configure):
     assert largest_task_share(plain) > 0.5
     assert largest_task_share(totals) < 0.2
     assert largest_task_share(numbers) < 0.2
+
+
+def test_adaptive_execution_splits_a_hot_key_in_the_joins_left_to_it(spark, configure):
+    configure(SKEW_AT_SMALL_SIZES)
+    ids = spark.range(60_000, numPartitions=8)
+    rows = materialise(ids.selectExpr("if(id % 2 = 0, 0, id) AS transaction_id", "md5(string(id)) AS narration"))
+    keys = materialise(spark.range(1000).toDF("transaction_id"))
+    for joined in (skew.keep_keys(rows, keys), unseen_facts(rows, keys)):
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

@@ -46,6 +46,12 @@ def test_a_missing_table_is_empty_only_if_its_schema_is_declared(spark, tmp_path
         Table(spark, str(tmp_path)).read()
 
 
+def test_a_json_table_is_readable_after_an_empty_write(spark, tmp_path):
+    for rows in (spark.range(1), spark.range(0)):
+        Table(spark, str(tmp_path), file_format="json").append(rows)
+    assert values(Table(spark, str(tmp_path), file_format="json").read(), "id") == [0]
+
+
 def test_upserts_keep_the_newest_row_of_each_key_through_compaction(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
     for batch in ([("a", 9), (None, 9)], [("a", 5), ("", 1)], [(None, 2)], [("", None)]):
