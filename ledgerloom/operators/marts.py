@@ -78,12 +78,6 @@ def stage(landed: DataFrame) -> DataFrame:
     return _cleaned(drop_reloads(landed))
 
 
-def stage_unseen(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The staged rows that newly landed rows add to those landed ``earlier``."""
-    seen = earlier.select(F.struct(*RELOAD_KEY).alias("_seen")).distinct()
-    return _cleaned(drop_reloads(arrived).join(seen, F.struct(*RELOAD_KEY) == F.col("_seen"), "left_anti"))
-
-
 def stage_and_flag(landed: DataFrame, z: float = DEFAULT_Z, scope: Sequence[str] = PER_ACCOUNT) -> DataFrame:
     """Staged rows with ``is_anomaly``, scored against the whole history of their account, or of another ``scope``."""
     # Flagging comes before cleaning: the join then moves narrower rows, and a filter on the flag saves the cleaning.
@@ -95,6 +89,11 @@ def stage_and_categorise(landed: DataFrame, rulebook: Rulebook) -> DataFrame:
     return rulebook.categorise(stage(landed), "credit_amount")
 
 
+def _as_facts(flagged: DataFrame, rulebook: Rulebook, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+    keys = {"merchant_key": surrogate_key("merchant"), "category_key": surrogate_key("category")}
+    return rulebook.categorise(flagged, "credit_amount").withColumns(keys).selectExpr(*columns)
+
+
 def fct_transactions(
     landed: DataFrame,
     rulebook: Rulebook,
@@ -103,8 +102,18 @@ def fct_transactions(
     columns: Sequence[str] = FACT_COLUMNS,
 ) -> DataFrame:
     """The fact: one row per staged row, with its category, dimension keys and anomaly flag."""
-    keys = {"merchant_key": surrogate_key("merchant"), "category_key": surrogate_key("category")}
-    return rulebook.categorise(stage_and_flag(landed, z, scope), "credit_amount").withColumns(keys).selectExpr(*columns)
+    return _as_facts(stage_and_flag(landed, z, scope), rulebook, columns)
+
+
+def added_facts(arrived: DataFrame, earlier: DataFrame, rulebook: Rulebook, z: float = DEFAULT_Z) -> DataFrame:
+    """The rows of ``fct_transactions`` over both sets of landed rows that are not reloads of ``earlier`` ones.
+
+    The earlier rows only reveal reloads and weigh in the baselines, so they are read narrow and never cleaned.
+    """
+    old = earlier.selectExpr(*RELOAD_KEY, *LOAD_ORDER, "false AS _is_new")
+    both = arrived.selectExpr("*", "true AS _is_new").unionByName(old, allowMissingColumns=True)
+    flagged = flag_anomalies(keep_first(both, RELOAD_KEY, ["_is_new", *LOAD_ORDER]), PER_ACCOUNT, "debit", z)
+    return _as_facts(_cleaned(flagged.where("_is_new"), "is_anomaly"), rulebook)
 
 
 def as_activity(transactions: DataFrame) -> DataFrame:

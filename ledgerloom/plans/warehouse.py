@@ -83,10 +83,10 @@ def _store_fact_and_activity(warehouse: Warehouse, label: str, z: float, full_re
         arrived = warehouse.landing.read_versions(range(resume_at, loads.stop))
         accounts = materialise(arrived.select("account_id").distinct())
         earlier = keep_keys(warehouse.landing.read_versions(range(loads.start, resume_at)), accounts)
-        merge_fact(warehouse.fact, marts.fct_transactions(arrived.unionByName(earlier), rulebook, z), label, accounts)
+        added = materialise(marts.added_facts(arrived, earlier, rulebook, z))
+        merge_fact(warehouse.fact, added, label, accounts)
         known = warehouse.activity.read()
-        added = marts.as_activity(rulebook.categorise(marts.stage_unseen(arrived, earlier), "credit_amount"))
-        activity = known.union(added.select(*known.columns))
+        activity = known.union(marts.as_activity(added).select(*known.columns))
     else:
         landed = warehouse.landing.read_versions(loads)
         fresh = marts.fct_transactions(landed, rulebook, z)

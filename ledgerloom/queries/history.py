@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import audits, insights, marts, quality
@@ -23,6 +24,10 @@ class Run(NamedTuple):
     rules: str
     sees_all: bool = False
 
+    def sees(self) -> Column:
+        """Whether the run saw a landed row."""
+        return F.lit(True) if self.sees_all else F.col("_loaded_at") < F.lit(self.at)
+
 
 # A first run, one after the rules were edited, and the latest.
 RUNS = (
@@ -34,9 +39,7 @@ RUNS = (
 
 def inputs_of(spark: SparkSession, data_dir: str, run: Run) -> tuple[DataFrame, Rulebook]:
     """The landed rows and the rules that a run worked with."""
-    loads = landed(spark, data_dir)
-    visible = loads if run.sees_all else loads.where(F.col("_loaded_at") < F.lit(run.at))
-    return visible, rulebook(spark, data_dir, run.rules)
+    return landed(spark, data_dir).where(run.sees()), rulebook(spark, data_dir, run.rules)
 
 
 def _activity(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
@@ -45,9 +48,11 @@ def _activity(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
 
 def fct_incremental(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
     """The stored fact after each run has inserted the transactions that were new to it."""
-    fact = empty_warehouse(spark).fact
-    for run in runs:
-        merge_fact(fact, marts.fct_transactions(*inputs_of(spark, data_dir, run)))
+    fact, loads = empty_warehouse(spark).fact, landed(spark, data_dir)
+    merge_fact(fact, marts.fct_transactions(*inputs_of(spark, data_dir, runs[0])))
+    for before, run in pairwise(runs):
+        arrived, earlier = loads.where(run.sees() & ~before.sees()), loads.where(before.sees())
+        merge_fact(fact, marts.added_facts(arrived, earlier, rulebook(spark, data_dir, run.rules)))
     return fact.read()
 
 
