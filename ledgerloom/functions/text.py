@@ -33,13 +33,14 @@ def lower_after_initials(upper_text: Column, word_characters: str) -> Column:
     """Lower-case each word of an upper-case text after its first character.
 
     ``word_characters`` is the inside of a regex character class. ``initcap`` starts words only at spaces, so it
-    serves just the common names that hold nothing but ASCII letters and spaces.
+    serves just the common names that hold nothing but ASCII words and spaces.
     """
 
     def lowered(text: Column) -> Column:
         pieces = F.regexp_extract_all(text, F.lit(f"(?s)[{word_characters}]+|."), 0)
         words = F.transform(pieces, lambda word: F.concat(F.left(word, F.lit(1)), F.lower(F.substr(word, F.lit(2)))))
-        return F.when(text.rlike("[^A-Z ]"), F.array_join(words, "")).otherwise(F.initcap(text))
+        is_unusual = text.rlike(rf"[^ {word_characters}]|\P{{ASCII}}")
+        return F.when(is_unusual, F.array_join(words, "")).otherwise(F.initcap(text))
 
     return let(upper_text, lowered)
 

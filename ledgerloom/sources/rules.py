@@ -1,5 +1,6 @@
 """Category rules: the built-in set, and the CSV file in which people edit their own."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ def default_rules(spark: SparkSession) -> DataFrame:
         for priority, (category, keywords) in enumerate(DEFAULT_KEYWORDS.items(), start=1)
         for keyword in keywords.split("|")
     ]
-    return spark.createDataFrame(rules, CATEGORY_RULES)
+    return spark.createDataFrame(pa.table(list(zip(*rules)), CATEGORY_RULES.names), CATEGORY_RULES)
 
 
 def read_rule_file(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,6 @@ import pytest
 from ledgerloom.operators.categories import Rulebook
 from ledgerloom.session import build_session
 from ledgerloom.sources.rules import default_rules
-from ledgerloom.sources.scratch import materialise
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -32,7 +31,7 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def rules(spark):
     """The built-in rule table."""
-    return materialise(default_rules(spark).coalesce(1))
+    return default_rules(spark)
 
 
 @pytest.fixture(scope="session")

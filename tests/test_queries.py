@@ -1,6 +1,7 @@
 """Every query that SQL can state must return what its SQL returns, on the sample tables and on odd ones."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -23,9 +24,22 @@ def folder(request, spark, tmp_path_factory) -> str:
     return write_tables(spark, tmp_path_factory.mktemp("odd"), odd_rows(seed=1))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folder):
+    """The selected comparisons, running side by side: on small tables each one mostly waits for its planning."""
+
+    def compare(name: str) -> None:
+        assert_same_rows(QUERIES[name](spark, folder), run_sql(sql.statement(name), folder))
+
+    selected = {test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames}
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, name) for name in QUERIES if name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, folder, name):
-    assert_same_rows(QUERIES[name](spark, folder), run_sql(sql.statement(name), folder))
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_explained_anomalies_have_the_context_that_sql_gives(spark, folder):

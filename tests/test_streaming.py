@@ -24,6 +24,7 @@ SECOND_LOAD = [
     {"debit": 90, "narration": "POS SHOP", "txn_date": LATE, "_loaded_at": at(2)},
     {"debit": 9000, "narration": "", "bank_name": None, "_loaded_at": at(3)},
 ]
+MONTHLY_TOTALS = [(1, date(2020, 1, 1), 0, 90, -90, 1), (1, date(2025, 3, 1), 7, 9180, -9173, 11)]
 
 
 @pytest.fixture
@@ -58,10 +59,18 @@ def loads(spark):
 
 def test_monthly_totals_ignore_reloads_and_take_late_rows(spark, run_with_a_stop, loads, output):
     run_with_a_stop(partial(landing.stream_monthly_summary, output=output), *loads, stop_after_write("monthly_totals"))
-    assert values(landing.monthly_totals_table(spark, output).read()) == [
-        (1, date(2020, 1, 1), 0, 90, -90, 1),
-        (1, date(2025, 3, 1), 7, 9180, -9173, 11),
-    ]
+    assert values(landing.monthly_totals_table(spark, output).read()) == MONTHLY_TOTALS
+
+
+def test_a_polling_stream_gives_the_same_totals_with_the_loads_in_reverse(spark, loads, tmp_path, output):
+    for load in reversed(loads):
+        load.coalesce(1).write.parquet(str(tmp_path / "inbox"), mode="append")
+    arrivals = watch_table(spark, str(tmp_path / "inbox"), loads[0].schema, files_per_batch=1)
+    stream = landing.stream_monthly_summary(arrivals, output, every="100 milliseconds")
+    stream.processAllAvailable()
+    stream.stop()
+    totals = landing.monthly_totals_table(spark, output)
+    assert (totals.labels(), values(totals.read())) == (["batch0", "batch1"], MONTHLY_TOTALS)
 
 
 def test_merchants_are_inserted_and_updated(spark, run_with_a_stop, loads, output):
