@@ -199,6 +199,9 @@ DIMENSIONS = {"dim_date": dim_date, "dim_merchant": dim_merchant, "dim_category"
 AGGREGATES = {"agg_monthly_summary": agg_monthly_summary, "agg_category_spend": agg_category_spend}
 MART_NAMES = (FACT, *DIMENSIONS, *AGGREGATES)
 
+# The columns of the fact that the other marts are built from.
+MART_INPUTS = ("txn_date", "merchant", "category", "debit_amount", "credit_amount")
+
 
 def star_schema(fact: DataFrame) -> dict[str, DataFrame]:
     """A fact and the five marts that follow from it, by name."""

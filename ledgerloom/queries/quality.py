@@ -13,10 +13,6 @@ from ledgerloom.sources.scratch import materialise
 CHECK_TIME = datetime(2026, 1, 8, tzinfo=UTC)
 
 
-def _marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return marts.star_schema(materialise(fact(spark, data_dir).select(*quality.NOT_NULL[marts.FACT])))
-
-
 def warehouse_with_marts(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse that holds the six marts and nothing else."""
     warehouse = empty_warehouse(spark)
@@ -34,12 +30,14 @@ def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart rows with a null in a column that must be filled."""
-    return quality.missing_values(_marts(spark, data_dir))
+    tested = fact(spark, data_dir).select(*quality.NOT_NULL[marts.FACT])
+    return quality.missing_values(marts.star_schema(materialise(tested)))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values that occur more than once in a mart."""
-    return quality.repeated_keys(_marts(spark, data_dir))
+    tested = fact(spark, data_dir).select("transaction_id", *marts.MART_INPUTS)
+    return quality.repeated_keys(marts.star_schema(materialise(tested)))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,13 @@ FILE_IDENTITY = ("statement_id", "account_id", "path", "modification_time")
 ANY_FILE_AGE = "36500d"
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_LISTING_OPTIONS = {"pathGlobFilter": "*.[pP][dD][fF]", "recursiveFileLookup": True}
+_LISTING_OPTIONS = {
+    "pathGlobFilter": "*.[pP][dD][fF]",
+    "recursiveFileLookup": True,
+    # On a mounted disk Hadoop would look for a checksum file, and fail the job on a name with a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 class NoStatementsFound(FileNotFoundError):

@@ -108,14 +108,14 @@ def test_a_bad_rule_file_is_refused_and_the_old_rules_stay(spark, tmp_path, rule
 
 
 def test_a_scan_finds_statements_in_any_case_and_depth(spark, tmp_path):
-    for name, size in {"7/70/a (1).PDF": 3, "7/71/b 100%.Pdf": 30, "8/c.pdf": 3, "8/d.pdf.part": 3}.items():
+    for name, size in {"7/70/a (1).PDF": 3, "7/71/b 100%.Pdf": 30, "8/c:1.pdf": 3, "8/d.pdf.part": 3}.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(b"x" * size)
     found = scan_statements(spark, str(tmp_path), max_bytes=10).withColumn("name", F.substring_index("path", "/", -1))
     assert values(found, "name", "account_id", "length", "content") == [
         ("a (1).PDF", 7, 3, b"xxx"),
         ("b 100%.Pdf", 7, 30, None),
-        ("c.pdf", 8, 3, b"xxx"),
+        ("c:1.pdf", 8, 3, b"xxx"),
     ]
     assert values(scan_statements(spark, str(tmp_path / "7/70/a (1).PDF")), "statement_id") == [70]
 
