@@ -17,6 +17,7 @@ RULE_COLUMNS = ("priority", "category", "keyword", "requires_credit")
 MAX_INLINE_RULES = 500
 ANCHOR_LENGTH = 4
 
+_WORK_COLUMNS = ("_text", "_credited", "_row")
 _RULE_MATCHES = "contains(_text, _rule.keyword) AND (_credited OR NOT _rule.requires_credit)"
 
 
@@ -39,27 +40,28 @@ class Rulebook:
         self._inline = sorted(set(head)) if len(head) <= max_inline else None
 
     def categorise(self, rows: DataFrame, credit: str, name: str = "category") -> DataFrame:
-        """Add the category of each row's ``narration``; ``credit`` names the column of credited amounts."""
+        """Set the category of each row's ``narration``; ``credit`` names the column of credited amounts."""
         unmatched = f"if(_credited, '{OTHER_INCOME}', '{OTHER_EXPENSE}')"
         prepared = _prepare(rows, credit)
         if self._inline is None:
             prepared = self._matches_by_join(prepared)
-            category = f"coalesce(get(matches, 0).category, {unmatched})"
+            category = f"coalesce(get(_matches, 0).category, {unmatched})"
         else:
             branches = [
                 f"WHEN {' OR '.join(map(_condition, rules))} THEN {sql_string(category)}"
                 for category, rules in groupby(self._inline, key=lambda rule: rule.category)
             ]
             category = f"CASE {' '.join(branches)} ELSE {unmatched} END" if branches else unmatched
-        return prepared.selectExpr(*rows.columns, f"{category} AS {name}")
+        return prepared.withColumn(name, F.expr(category)).drop(*_WORK_COLUMNS, "_matches")
 
     def with_matches(self, rows: DataFrame, credit: str) -> DataFrame:
         """Add ``matches``: every rule that matches the row, the winner first; null or empty if none does."""
         prepared = _prepare(rows, credit)
         if not self._inline:
-            return self._matches_by_join(prepared).select(*rows.columns, "matches")
+            return self._matches_by_join(prepared).withColumnRenamed("_matches", "matches").drop(*_WORK_COLUMNS)
         rules = f"array({', '.join(map(_literal, self._inline))})"
-        return pin(prepared, "_text").selectExpr(*rows.columns, f"filter({rules}, _rule -> {_RULE_MATCHES}) AS matches")
+        matches = F.expr(f"filter({rules}, _rule -> {_RULE_MATCHES})")
+        return pin(prepared, "_text").withColumn("matches", matches).drop(*_WORK_COLUMNS)
 
     def _matches_by_join(self, prepared: DataFrame) -> DataFrame:
         """A keyword can only occur where its first characters do, so join on those and then test the whole keyword."""
@@ -76,7 +78,7 @@ class Rulebook:
             anchors.join(rules, "_anchor")
             .where(_RULE_MATCHES)
             .groupBy("_row")
-            .agg(F.sort_array(F.collect_list("_rule")).alias("matches"))
+            .agg(F.sort_array(F.collect_list("_rule")).alias("_matches"))
         )
         return numbered.join(matches, "_row", "left")
 

@@ -54,7 +54,7 @@ def _landmark_tops(banks: Banks, landmark_of: Callable[[WordLayout], Landmark |
     def candidates(layout: WordLayout) -> str:
         mark = landmark_of(layout)
         if mark is None:
-            return "NULL"
+            return "slice(words, 1, 0)"
         limits = {"word.x0 >=": mark.from_x, "word.x0 <": mark.left_of, "word.top >": mark.below}
         tests = [f"{test} {limit}" for test, limit in limits.items() if limit is not None]
         if mark.pattern is not None:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.marts import FACT
-from ledgerloom.operators.skew import keep_keys
-from ledgerloom.sources.scratch import materialise
+from ledgerloom.operators.skew import keep_keys, lane_of
+from ledgerloom.sources.scratch import checkpoint
 
 Marts = Mapping[str, DataFrame]
 
@@ -120,7 +120,8 @@ def _orphan_keys(marts: Marts) -> DataFrame:
 
 def orphan_facts(marts: Marts) -> DataFrame:
     """The facts whose merchant or category key is missing from its dimension."""
-    orphans = keep_keys(_foreign_keys(marts[FACT]), materialise(_orphan_keys(marts).drop("fact_rows")))
+    missing = checkpoint(_orphan_keys(marts).drop("fact_rows"))
+    orphans = keep_keys(_foreign_keys(marts[FACT]), missing, lane_of("transaction_id"))
     return orphans.groupBy("column_name", "transaction_id", "key_value").agg(F.count("*").alias("fact_rows"))
 
 

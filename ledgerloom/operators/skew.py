@@ -8,7 +8,7 @@ key alone would send that share to a single task. These helpers give the same re
 * A *slice* is a stretch of a group's sort order. Windows run inside slices, and each slice is told what the earlier
   ones add up to.
 
-None of them forces a broadcast; Spark picks one when it finds a side small enough.
+Only ``keep_keys`` asks for a broadcast, after counting; elsewhere Spark picks one if it finds a side small enough.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,9 +16,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-LANES = 65_536
+LANES = 8_192
 LANE = "_lane"
 ROWS_PER_LANE = 1_024
+MAX_BROADCAST_KEYS = 500_000
 
 # An aggregate function that can merge its own results (sum, min or max), and the value it is applied to.
 Total = tuple[Callable[[Column | str], Column], Column | str]
@@ -69,13 +70,14 @@ def join_by_lane(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], lane:
     return laned.join(per_lane, [*keys, LANE]).drop(LANE)
 
 
-def keep_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose key is in ``wanted``, a Parquet table of nothing but key columns.
+def keep_keys(rows: DataFrame, wanted: DataFrame, lane: Column, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The stored ``rows`` whose key is in ``wanted``, a stored table of distinct short keys.
 
-    Spark knows that table's size, so it filters in the scan when there are few keys. When there are many, both sides
-    are plain shuffles, the form in which adaptive execution splits a hot key.
+    Few keys are broadcast, so that the rows are filtered as they are read. Many keys are joined by lane.
     """
-    return rows.join(wanted, wanted.columns, "left_semi")
+    if wanted.count() <= max_broadcast:
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return join_by_lane(rows, wanted, wanted.columns, lane)
 
 
 def with_running_sums(

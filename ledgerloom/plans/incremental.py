@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.skew import keep_keys
+from ledgerloom.operators.skew import keep_keys, lane_of
 from ledgerloom.sources.tables import KeyedTable, Table
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,8 @@ def merge_fact(fact: Table, fresh: DataFrame, label: str = "", accounts: DataFra
         return SchemaChange([], [])
     stored = fact.read()
     change = _schema_change(stored, fresh)
-    unseen = unseen_facts(fresh, stored if accounts is None else keep_keys(stored, accounts))
+    candidates = stored if accounts is None else keep_keys(stored, accounts, lane_of("transaction_id"))
+    unseen = unseen_facts(fresh, candidates)
     if change.added and fact.stored_columns() & set(change.added):
         # Old files still hold a column of that name from before its removal, and its values must not come back.
         fact.replace(stored.unionByName(unseen.limit(0), allowMissingColumns=True).select(*fresh.columns))

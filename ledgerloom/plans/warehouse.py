@@ -15,7 +15,7 @@ from ledgerloom.operators import marts
 from ledgerloom.operators.anomalies import explain_anomalies
 from ledgerloom.operators.categories import Rulebook
 from ledgerloom.operators.quality import run_data_tests
-from ledgerloom.operators.skew import keep_keys
+from ledgerloom.operators.skew import keep_keys, statement_lane
 from ledgerloom.plans.incremental import HISTORY_KEY, merge_fact, snapshot_merchants
 from ledgerloom.plans.loading import landing_table, load_statements
 from ledgerloom.plans.reading import DEFAULT_READER, StatementReader
@@ -81,9 +81,9 @@ def _store_fact_and_activity(warehouse: Warehouse, label: str, z: float, full_re
     resume_at = None if full_refresh else _first_unmodelled_load(warehouse, rules, loads)
     if resume_at is not None:
         arrived = warehouse.landing.read_versions(range(resume_at, loads.stop))
-        accounts = materialise(arrived.select("account_id").distinct())
-        earlier = keep_keys(warehouse.landing.read_versions(range(loads.start, resume_at)), accounts)
-        added = materialise(marts.added_facts(arrived, earlier, rulebook, z))
+        earlier = warehouse.landing.read_versions(range(loads.start, resume_at))
+        accounts = checkpoint(arrived.select("account_id").distinct())
+        added = materialise(marts.added_facts(arrived, keep_keys(earlier, accounts, statement_lane()), rulebook, z))
         merge_fact(warehouse.fact, added, label, accounts)
         known = warehouse.activity.read()
         activity = known.union(marts.as_activity(added).select(*known.columns))

@@ -67,6 +67,11 @@ def test_without_rules_everything_is_other(spark):
     assert categories(spark, Rulebook(table(spark, CATEGORY_RULES, [])), expected) == expected
 
 
+def test_rows_can_be_categorised_again(spark, rulebook):
+    rows = table(spark, "narration string, credit int, category string, `my note` int", [("uber", 0, "Old", 1)])
+    assert values(rulebook.categorise(rows, "credit")) == [("uber", 0, "Transport", 1)]
+
+
 def test_a_rule_table_too_long_to_inline_keeps_repeated_rows(spark):
     many = spark.range(20_000).selectExpr(
         "int(id) AS priority", "string(id % 7) AS category", "id || ' shop' AS keyword", "false AS requires_credit"

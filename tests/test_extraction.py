@@ -1,12 +1,14 @@
+import json
 from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
 from ledgerloom.operators import extraction
-from ledgerloom.operators.layouts import KNOWN_BANKS, Landmark, RuledLayout, WordLayout
+from ledgerloom.operators.layouts import IOB, KNOWN_BANKS, Banks, Landmark, RuledLayout, WordLayout
 from ledgerloom.plans.reading import StatementReader, store_page_tables
 from ledgerloom.schemas import PAGE_TEXT
+from ledgerloom.sources.decoding import python_decoder
 from ledgerloom.sources.tables import Table
 from tests.builders import BANK_TITLES, Entry, file_of, statement, table, uploads, values, words
 
@@ -173,6 +175,26 @@ def test_a_caller_can_add_banks(spark):
     assert values(transactions, "bank_name", "narration", "debit") == [("HILL", "BUS", 3), ("RIVER", "TEA STALL", 12.5)]
 
 
+def test_a_custom_decoder_sees_each_admitted_file_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def decode(content: bytes) -> list[dict]:
+        calls.add(1)
+        return json.loads(content.partition(b"\n")[2])["pages"]
+
+    files = uploads(spark, {1: statement("IOB", LEDGER), 2: b"%PDF-cut", 3: b"rejected"})
+    parsed = StatementReader(python_decoder(decode)).parse(files)
+    assert parsed.transactions.count() == len(LEDGER)
+    assert values(parsed.files, "failure", "bank_name") == [(None, "IOB"), ("not_pdf", None), ("undecodable", None)]
+    assert calls.value == 2
+
+
+def test_one_word_layout_can_be_all_that_is_known(spark):
+    banks = Banks(signatures=(), layouts={}, default_layout=IOB)
+    transactions = StatementReader(banks=banks).parse(uploads(spark, {1: statement("IOB", LEDGER)})).transactions
+    assert values(transactions, "bank_name", *Entry._fields) == [("UNKNOWN", *entry) for entry in LEDGER]
+
+
 def test_a_layout_must_name_known_fields():
     with pytest.raises(ValueError, match="can only name"):
         WordLayout({"date": (0, 1), "amount": (1, 2)}, Landmark("Date"))

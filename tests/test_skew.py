@@ -47,6 +47,14 @@ def test_join_by_lane(rows):
     assert values(joined.drop(skew.LANE)) == values(rows.join(per_key, "key"))
 
 
+@pytest.mark.parametrize("max_broadcast, is_broadcast", [(3, True), (2, False)])
+def test_keys_are_broadcast_only_while_they_are_few(spark, rows, configure, max_broadcast, is_broadcast):
+    configure(SHUFFLED_JOINS)
+    kept = skew.keep_keys(rows, spark.range(3).toDF("key"), skew.lane_of("id"), max_broadcast)
+    assert values(kept) == values(rows.where("key IN (0, 1, 2)"))
+    assert ("Broadcast" in kept._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+
+
 def test_row_numbers(rows):
     numbered = skew.with_row_number(rows, ["key"], [F.expr("value div 10")], ["value", "id"], "number")
     expected = rows.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy("value", "id")))
@@ -69,16 +77,17 @@ def test_a_hot_group_is_spread_over_the_tasks(rows, configure):
     plain = rows.withColumn("result", F.sum("id").over(Window.partitionBy("key")))
     totals = skew.with_group_totals(rows, ["key"], skew.lane_of("id"), {"result": (F.sum, "id")})
     numbers = skew.with_row_number(rows, ["key"], [F.expr("id div 16")], ["id"], "result")
+    kept = skew.keep_keys(rows.withColumn("result", F.col("id")), rows.select("key").distinct(), skew.lane_of("id"), 0)
     assert largest_task_share(plain) > 0.5
+    assert largest_task_share(kept) < 0.2
     assert largest_task_share(totals) < 0.2
     assert largest_task_share(numbers) < 0.2
 
 
-def test_adaptive_execution_splits_a_hot_key_in_the_joins_left_to_it(spark, configure):
+def test_adaptive_execution_splits_a_hot_id_in_the_fact_merge(spark, configure):
     configure(SKEW_AT_SMALL_SIZES)
     ids = spark.range(60_000, numPartitions=8)
     rows = materialise(ids.selectExpr("if(id % 2 = 0, 0, id) AS transaction_id", "md5(string(id)) AS narration"))
-    keys = materialise(spark.range(1000).toDF("transaction_id"))
-    for joined in (skew.keep_keys(rows, keys), unseen_facts(rows, keys)):
-        joined.collect()
-        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    unseen = unseen_facts(rows, materialise(spark.range(1000).toDF("transaction_id")))
+    assert len(unseen.collect()) == 29_500
+    assert "skew=true" in unseen._jdf.queryExecution().executedPlan().toString()
