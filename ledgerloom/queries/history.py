@@ -14,7 +14,7 @@ from ledgerloom.operators.categories import Rulebook
 from ledgerloom.plans.incremental import merge_fact, snapshot_merchants
 from ledgerloom.queries.common import empty_warehouse, landed, rulebook, staged
 from ledgerloom.session import run_together
-from ledgerloom.sources.scratch import materialise
+from ledgerloom.sources.scratch import checkpoint, materialise
 
 
 class Run(NamedTuple):
@@ -80,9 +80,13 @@ def check_relationships(spark: SparkSession, data_dir: str, runs: Sequence[Run]
 
 def merchant_scd2(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
     """The versions of each merchant's dominant category after every run has taken its snapshot."""
+
+    def categories_at(run: Run) -> DataFrame:
+        return checkpoint(marts.dominant_category(_activity(spark, data_dir, run)))
+
     history = empty_warehouse(spark).history
-    for run in runs:
-        snapshot_merchants(history, marts.dominant_category(_activity(spark, data_dir, run)), run.at)
+    for run, current in zip(runs, run_together(spark, *(partial(categories_at, run) for run in runs))):
+        snapshot_merchants(history, current, run.at)
     return history.read()
 
 
