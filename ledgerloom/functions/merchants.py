@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import let, lower_after_initials, strip
 
+# Between a transfer's kind and its payee stand separators, its number and separators: [-/ :]+\S+[-/ :]+. This form
+# leads to the same payee in linear time. The plain one takes cubic time on a long run of dashes.
+_SEPARATED_NUMBER = r"(?:[-/ :]++\S+(?:[-/:]| [-/ :]*+)|[-/ :] *+[-/:][-/ :]++)"
+
 # Payee patterns for UPI, card and bank-transfer narrations, in the order they are tried.
 REPORT_PATTERNS = (
     r"^UPI-([A-Za-z0-9 &']+?)(?:-[A-Za-z0-9@]{4,}|-\d|$)",
     r"POS\s+([A-Za-z][A-Za-z0-9 &']+)",
-    r"(?:NEFT|IMPS|RTGS)[-/ :]+\S+[-/ :]+([A-Za-z][A-Za-z0-9 ]+)",
+    rf"(?:NEFT|IMPS|RTGS){_SEPARATED_NUMBER}([A-Za-z][A-Za-z0-9 ]+)",
 )
 WAREHOUSE_PATTERNS = (
     r"^UPI-([A-Z0-9 &']+?)-",
     r"^POS\s+([A-Z][A-Z0-9 &']+)",
-    r"^(?:NEFT|IMPS|RTGS)[-/ :]+\S+[-/ :]+([A-Z][A-Z0-9 ]+)",
+    rf"^(?:NEFT|IMPS|RTGS){_SEPARATED_NUMBER}([A-Z][A-Z0-9 ]+)",
 )
 REPORT_NAME_LENGTH = 40
 

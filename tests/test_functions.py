@@ -1,4 +1,6 @@
 import hashlib
+import random
+import time
 from datetime import date, timedelta
 from decimal import Decimal
 from fractions import Fraction
@@ -6,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import parse_date, utc_date, utc_midnight
-from ledgerloom.functions.merchants import report_merchant, warehouse_merchant
+from ledgerloom.functions.merchants import REPORT_PATTERNS, report_merchant, warehouse_merchant
 from ledgerloom.functions.money import divide_half_even, parse_amount, whole_rupees, without_amount_suffix
 from ledgerloom.functions.text import escape_markdown, sql_string, strip, surrogate_key
 from tests.builders import at, evaluate, table, values
@@ -133,3 +135,21 @@ def test_utc_days_ignore_the_session_time_zone(spark, configure):
     rows = table(spark, "moment timestamp", [(at(2),), (at(2) - timedelta(microseconds=1),)])
     days = rows.select(utc_date("moment"), utc_midnight(utc_date("moment")) == F.col("moment"))
     assert values(days) == [(date(2025, 4, 1), False), (date(2025, 4, 2), True)]
+
+
+def test_the_transfer_pattern_finds_the_payee_that_its_plain_form_finds(spark):
+    chance = random.Random(1)
+    parts = ["NEFT", "-", "-", "/", " ", " ", ":", "AB", "c", "7", "\t", "@"]
+    texts = ["IMPS" + "".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(50_000)]
+    plain = r"(?:NEFT|IMPS|RTGS)[-/ :]+\S+[-/ :]+([A-Za-z][A-Za-z0-9 ]+)"
+    expected = evaluate(spark, F.regexp_extract("text", plain, 1), texts)
+    assert evaluate(spark, F.regexp_extract("text", REPORT_PATTERNS[2], 1), texts) == expected
+    assert len(set(expected.values())) > 100
+
+
+def test_a_long_run_of_dashes_does_not_stall_a_task(spark):
+    names = F.array(F.length(report_merchant("text")), F.length(warehouse_merchant("text")))
+    evaluate(spark, names, ["warming up"])
+    started = time.perf_counter()
+    assert list(evaluate(spark, names, ["NEFT" + "-" * 2000]).values()) == [[40, 2004]]
+    assert time.perf_counter() - started < 3
