@@ -13,7 +13,10 @@ from ledgerloom.operators.categories import OTHER_EXPENSE, OTHER_INCOME
 from ledgerloom.sources.scratch import checkpoint
 
 FEATURES = 2**15
-ITERATIONS = 12
+# Rules separate the categories perfectly, so without a penalty the weights would grow for ever.
+PENALTY = 1e-4
+TOLERANCE = 1e-4
+UNTIL_CONVERGED = 2**31 - 1
 
 
 def _terms() -> Column:
@@ -24,12 +27,19 @@ def _terms() -> Column:
 
 
 def fit_category_model(examples: DataFrame) -> PipelineModel:
-    """Fit a softmax regression on hashed ``terms``; equal examples are merged into one with a weight."""
+    """Fit a softmax regression on hashed ``terms`` until it converges; equal examples become one with a weight."""
     distinct = checkpoint(examples.groupBy("terms", "category").agg(F.count("*").alias("weight")))
     labels = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc").fit(distinct)
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES),
-        LogisticRegression(family="multinomial", weightCol="weight", maxIter=ITERATIONS, fitIntercept=False),
+        LogisticRegression(
+            family="multinomial",
+            weightCol="weight",
+            fitIntercept=False,
+            regParam=PENALTY,
+            tol=TOLERANCE,
+            maxIter=UNTIL_CONVERGED,
+        ),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
     ]
     return Pipeline(stages=stages).fit(labels.transform(distinct))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import sql_string
+from ledgerloom.learning.categories import UNTIL_CONVERGED
 from ledgerloom.sources.scratch import checkpoint
 
 SEGMENTS = 4
-MAX_ITERATIONS = 100
 
 
 def account_segments(categorised: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
@@ -23,5 +23,5 @@ def account_segments(categorised: DataFrame, segments: int = SEGMENTS, seed: int
         return accounts.selectExpr("account_id", "payments", "1 AS segment")
     shares = ", ".join(f"coalesce(counts[{sql_string(category)}], 0) / payments" for category in categories)
     profiles = accounts.withColumn("features", array_to_vector(F.expr(f"array({shares})")))
-    model = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS).fit(profiles)
+    model = KMeans(k=segments, seed=seed, maxIter=UNTIL_CONVERGED).fit(profiles)
     return model.transform(profiles).selectExpr("account_id", "payments", "prediction + 1 AS segment")
