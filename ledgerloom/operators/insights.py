@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_of, utc_midnight
 from ledgerloom.functions.money import cash_flow, total
+from ledgerloom.operators.grand_totals import grouping_sets_with_total
 from ledgerloom.operators.pinning import pin
 from ledgerloom.schemas import MONEY_TOTAL
 
@@ -18,12 +19,13 @@ def _payments(staged: DataFrame) -> DataFrame:
 def dashboard_scorecards(fact: DataFrame) -> DataFrame:
     """Income, expense, net, rows and anomalies per account, per bank and overall."""
     scope = "CASE WHEN grouping(account_id) = 0 THEN 'account' WHEN grouping(bank_name) = 0 THEN 'bank' ELSE 'all' END"
-    cards = fact.groupingSets([["account_id"], ["bank_name"], []], "account_id", "bank_name").agg(
+    cards = grouping_sets_with_total(
+        fact,
+        ["account_id", "bank_name"],
         F.expr(scope).alias("scope"),
         *cash_flow("credit_amount", "debit_amount"),
-        F.count("*").alias("txn_count"),
         F.count_if("is_anomaly").alias("anomalies"),
-    )
+    ).withColumnRenamed("row_count", "txn_count")
     return cards.select("scope", "account_id", "bank_name", "income", "expense", "net", "txn_count", "anomalies")
 
 

@@ -4,9 +4,10 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.grand_totals import grouping_sets_with_total
 from ledgerloom.operators.marts import FACT
 from ledgerloom.operators.skew import keep_keys, lane_of
 from ledgerloom.sources.scratch import checkpoint
@@ -56,6 +57,7 @@ FOREIGN_KEYS = {"merchant_key": "dim_merchant", "category_key": "dim_category"}
 MAX_LOAD_AGE = timedelta(days=2)
 
 TEST_COLUMNS = ("check_name", "table_name", "column_name")
+TALLY_KEY = (*TEST_COLUMNS, "key_value")
 DATA_TESTS = (
     *(("not_null", table, column) for table, columns in NOT_NULL.items() for column in columns),
     *(("unique", table, column) for table, column in UNIQUE),
@@ -111,16 +113,15 @@ def _foreign_keys(fact: DataFrame) -> DataFrame:
     return fact.unpivot("transaction_id", list(FOREIGN_KEYS), "column_name", "key_value").where("key_value IS NOT NULL")
 
 
-def _orphan_keys(marts: Marts) -> DataFrame:
-    """Keys are counted before they are looked up, so a popular merchant is one row of the join."""
-    used = _foreign_keys(marts[FACT]).groupBy("column_name", "key_value").agg(F.count("*").alias("fact_rows"))
+def _orphan_keys(marts: Marts, used: DataFrame) -> DataFrame:
+    """Those of the ``used`` keys that their dimension lacks. They are distinct, so a popular one is a single row."""
     known = _union(_values(marts, table, column, "key_value") for column, table in FOREIGN_KEYS.items())
     return used.join(known, ["column_name", "key_value"], "left_anti")
 
 
 def orphan_facts(marts: Marts) -> DataFrame:
     """The facts whose merchant or category key is missing from its dimension."""
-    missing = checkpoint(_orphan_keys(marts).drop("fact_rows"))
+    missing = checkpoint(_orphan_keys(marts, _foreign_keys(marts[FACT]).drop("transaction_id").distinct()))
     orphans = keep_keys(_foreign_keys(marts[FACT]), missing, lane_of("transaction_id"))
     return orphans.groupBy("column_name", "transaction_id", "key_value").agg(F.count("*").alias("fact_rows"))
 
@@ -131,26 +132,53 @@ def two_sided_facts(fact: DataFrame) -> DataFrame:
     return two_sided.select("transaction_id", "debit_amount", "credit_amount")
 
 
-def run_data_tests(marts: Marts) -> DataFrame:
-    """One row for each of the ``DATA_TESTS``, with its number of failures and ``pass`` or ``error``."""
-    findings = _union(
-        [
-            marts[FACT].sparkSession.sql(f"SELECT *, 0L FROM VALUES {', '.join(map(str, DATA_TESTS))}"),
-            _nulls(marts).selectExpr("'not_null'", "table_name", "column_name", "1L"),
-            repeated_keys(marts).selectExpr("'unique'", "table_name", "column_name", "1L"),
-            unaccepted_values(marts).selectExpr("'accepted_values'", "table_name", "column_name", "1L"),
-            _orphan_keys(marts).selectExpr("'relationships'", f"'{FACT}'", "column_name", "fact_rows"),
-            two_sided_facts(marts[FACT]).selectExpr("'debit_xor_credit'", f"'{FACT}'", "''", "1L"),
-        ]
-    )
-    results = findings.toDF(*TEST_COLUMNS, "failures").groupBy(*TEST_COLUMNS).agg(F.sum("failures").alias("failures"))
+def _noted_value(check: str, table: str, column: str) -> Column:
+    """What a test has to remember of a row, as text; null if nothing."""
+    if check == "debit_xor_credit":
+        return F.when(F.expr("debit_amount > 0 AND credit_amount > 0"), "")
+    value = F.col(column).cast("string")
+    if check == "not_null":
+        return F.when(value.isNull(), "")
+    return F.when(~value.isin(*ACCEPTED_VALUES[table, column]), value) if check == "accepted_values" else value
+
+
+def tallies(table: str, rows: DataFrame) -> DataFrame:
+    """All that the tests of a mart need to know, from one scan: the ``count`` of rows for each ``TALLY_KEY``.
+
+    These are the offending values, and every foreign key, since its dimension may change.
+    """
+    tests = [test for test in DATA_TESTS if test[1] == table]
+    noted = F.posexplode_outer(F.array(*(_noted_value(*test) for test in tests))).alias("test", "key_value")
+    counted = rows.select(noted).dropna().groupBy("test", "key_value").count()
+    names = (F.lit(list(texts))[F.col("test")].alias(name) for name, texts in zip(TEST_COLUMNS, zip(*tests)))
+    return counted.select(*names, "key_value", "count").where("check_name != 'unique' OR count > 1")
+
+
+def run_data_tests(marts: Marts, fact_tallies: DataFrame | None = None) -> DataFrame:
+    """One row for each of the ``DATA_TESTS``, with its number of failures and ``pass`` or ``error``.
+
+    Given the stored ``tallies`` of the fact, the fact itself is not read.
+    """
+    of_fact = checkpoint(tallies(FACT, marts[FACT])) if fact_tallies is None else fact_tallies
+    offending = [
+        of_fact.where("check_name != 'relationships'"),
+        _orphan_keys(marts, of_fact.where("check_name = 'relationships'")),
+        *(tallies(table, rows) for table, rows in marts.items() if table != FACT),
+    ]
+    failures = "if(check_name IN ('unique', 'accepted_values'), 1, count) AS failures"
+    every_test = of_fact.sparkSession.sql(f"SELECT *, 0L FROM VALUES {', '.join(map(str, DATA_TESTS))}")
+    findings = _union([*(part.selectExpr(*TEST_COLUMNS, failures) for part in offending), every_test])
+    results = findings.groupBy(*TEST_COLUMNS).agg(F.sum("failures").alias("failures"))
     return results.selectExpr("*", "if(failures = 0, 'pass', 'error') AS status")
 
 
 def load_freshness(landed: DataFrame, checked_at: datetime, max_age: timedelta = MAX_LOAD_AGE) -> DataFrame:
-    """The age of the newest load, per account and overall, with ``warn`` where it exceeds ``max_age``."""
-    newest = landed.rollup("account_id").agg(
-        F.expr("if(grouping(account_id) = 1, 'all', 'account') AS scope"), F.max("_loaded_at").alias("last_loaded_at")
+    """The age of the newest load, per account and overall, with ``warn`` where it exceeds ``max_age`` or is unknown."""
+    newest = grouping_sets_with_total(
+        landed,
+        ["account_id"],
+        F.expr("if(grouping(account_id) = 1, 'all', 'account') AS scope"),
+        F.max("_loaded_at").alias("last_loaded_at"),
     )
     microsecond = timedelta(microseconds=1)
     age = F.unix_micros(F.lit(checked_at)) - F.unix_micros("last_loaded_at")
@@ -159,5 +187,5 @@ def load_freshness(landed: DataFrame, checked_at: datetime, max_age: timedelta =
         "account_id",
         "last_loaded_at",
         (age / (timedelta(hours=1) // microsecond)).alias("age_hours"),
-        F.when(age > max_age // microsecond, "warn").otherwise("pass").alias("status"),
+        F.when(age <= max_age // microsecond, "pass").otherwise("warn").alias("status"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import month_of
 from ledgerloom.functions.merchants import warehouse_merchant
 from ledgerloom.functions.outliers import in_paise
+from ledgerloom.operators.grand_totals import grouping_sets_with_total
 from ledgerloom.schemas import MONEY
 
 # 2**14 registers: a standard error of 0.8%.
@@ -29,9 +30,8 @@ def monthly_reach(landed: DataFrame) -> DataFrame:
         F.hll_sketch_agg(merchant, DISTINCT_SKETCH_BITS).alias("merchants"),
         F.hll_sketch_agg("account_id", DISTINCT_SKETCH_BITS).alias("accounts"),
     )
-    periods = months.rollup("month").agg(
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("merchants", "accounts"))
-    )
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("merchants", "accounts"))
+    periods = grouping_sets_with_total(months, ["month"], *estimates)
     return periods.selectExpr("coalesce(date_format(month, 'yyyy-MM'), 'all') AS period_label", "merchants", "accounts")
 
 
