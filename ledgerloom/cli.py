@@ -6,6 +6,7 @@ The exit status is 0 on success, 1 if the ``test`` command finds failures, and 2
 import argparse
 import logging
 import sys
+import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -14,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.outliers import DEFAULT_Z
 from ledgerloom.operators.quality import DATA_TESTS, load_freshness
+from ledgerloom.plans import schedule
 from ledgerloom.plans import warehouse as jobs
 from ledgerloom.plans.loading import load_statements
-from ledgerloom.plans.questions import MAX_ANSWER_ROWS, RejectedQuery, run_read_only
+from ledgerloom.plans.questions import MAX_ANSWER_ROWS, RejectedQuery, question_session, run_read_only
 from ledgerloom.plans.reading import StatementReader
-from ledgerloom.plans.report import analyse_statements
+from ledgerloom.plans.report import analyse_statements, profile_statements
 from ledgerloom.session import build_session
 from ledgerloom.sources.decoding import json_decoder, pdf_decoder
-from ledgerloom.sources.files import scan_statements, watch_statements
-from ledgerloom.sources.rules import default_rules, read_rule_file, seed_rules
+from ledgerloom.sources.files import UploadFolder, scan_statements
+from ledgerloom.sources.rules import read_rule_file, seed_rules
 from ledgerloom.streaming.batches import EVERY_MINUTE
 from ledgerloom.streaming.uploads import stream_reports, stream_warehouse
 
@@ -39,7 +41,11 @@ def _reader(args: argparse.Namespace) -> StatementReader:
 
 
 def _rules(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_rule_file(spark, args.rules) if args.rules else default_rules(spark)
+    return read_rule_file(spark, args.rules)
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> jobs.Warehouse:
+    return jobs.Warehouse(spark, args.warehouse, args.single_owner)
 
 
 def _show_statuses(outcomes: DataFrame) -> None:
@@ -52,11 +58,17 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_statuses(analyse_statements(files, args.output, _rules(spark, args), args.z, _reader(args), args.format))
 
 
+def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write one nested JSON profile for each statement file."""
+    files = scan_statements(spark, args.statements)
+    _show_statuses(profile_statements(files, args.output, _rules(spark, args), args.z, _reader(args)))
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the transactions of statement files to the landing table."""
     warehouse = jobs.Warehouse(spark, args.warehouse)
     outcomes = load_statements(scan_statements(spark, args.statements), warehouse.landing, args.at, _reader(args))
-    _show_statuses(warehouse.load_log.append(outcomes))
+    _show_statuses(warehouse.load_log.append(outcomes, f"load{uuid.uuid4().hex}"))
 
 
 def _seed(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,14 +78,18 @@ def _seed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build and test the star schema from the landing table."""
-    jobs.build_warehouse(jobs.Warehouse(spark, args.warehouse), args.at, args.z, args.full_refresh)
+    jobs.build_warehouse(_warehouse(spark, args), args.at, args.z, args.full_refresh)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build, test, check the landing table's freshness, explain, and log the run."""
+    print(schedule.run_warehouse(_warehouse(spark, args), args.at, args.z).message)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Land the statement files that are new, then build, test and explain."""
-    warehouse = jobs.Warehouse(spark, args.warehouse)
-    jobs.refresh_warehouse(warehouse, scan_statements(spark, args.statements), args.at, args.z, _reader(args))
-    print(warehouse.run_log.read_labelled(jobs.run_label(args.at)).first().message)
+    """Land the statement files that are new, then do what the run command does."""
+    files = scan_statements(spark, args.statements)
+    print(schedule.refresh_warehouse(_warehouse(spark, args), files, args.at, args.z, _reader(args)).message)
 
 
 def _test(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -88,24 +104,25 @@ def _test(spark: SparkSession, args: argparse.Namespace) -> int:
 def _explain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store an explanation for every flagged transaction, and show those of the largest."""
     explained = jobs.store_explanations(jobs.Warehouse(spark, args.warehouse))
-    explained.orderBy("debit_amount", ascending=False).select("account_id", "explanation").show(truncate=False)
+    explained.orderBy("debit_amount", ascending=False).select("transaction_id", "explanation").show(truncate=False)
 
 
 def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one read-only SQL query on the marts."""
-    run_read_only(jobs.Warehouse(spark, args.warehouse).read_marts(), args.sql).show(MAX_ANSWER_ROWS, truncate=False)
+    session = question_session(jobs.Warehouse(spark, args.warehouse))
+    run_read_only(session, args.sql).show(MAX_ANSWER_ROWS, truncate=False)
 
 
 def _watch_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report on statement files as they arrive in a folder."""
-    files = watch_statements(spark, args.statements)
+    files = UploadFolder(spark, args.statements)
     stream_reports(files, args.output, _rules(spark, args), args.z, _reader(args), args.every).awaitTermination()
 
 
 def _watch_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the warehouse current from the statement files that arrive in a folder."""
-    files = watch_statements(spark, args.statements)
-    stream_warehouse(files, jobs.Warehouse(spark, args.warehouse), args.z, _reader(args), args.every).awaitTermination()
+    files = UploadFolder(spark, args.statements)
+    stream_warehouse(files, _warehouse(spark, args), args.z, _reader(args), args.every).awaitTermination()
 
 
 _ARGUMENTS = {
@@ -114,12 +131,13 @@ _ARGUMENTS = {
     "warehouse": {"help": "the warehouse's folder"},
     "rule_file": {"help": "a CSV file with the header priority,category,keyword,requires_credit"},
     "sql": {"help": "a SELECT that names the marts as tables"},
-    "--rules": {"help": "a CSV file of category rules (default: the built-in ones)"},
+    "--rules": {"required": True, "help": "a CSV file of category rules"},
     "--decoder": {"choices": ("json", "pdf"), "default": "json", "help": "what the files hold (default: json)"},
     "--format": {"choices": ("parquet", "csv", "json"), "default": "parquet", "help": "of the report tables"},
     "--z": {"type": float, "default": DEFAULT_Z, "help": "deviations above the mean from which a debit is unusual"},
     "--at": {"type": _utc_time, "default": "now", "help": "the run's time, ISO 8601 in UTC; repeat it to retry a run"},
     "--full-refresh": {"action": "store_true", "help": "re-categorise and re-score every stored fact"},
+    "--single-owner": {"action": "store_true", "help": "treat all accounts of a new warehouse as one person's"},
     "--drain": {
         "dest": "every",
         "action": "store_const",
@@ -130,15 +148,17 @@ _ARGUMENTS = {
 }
 _COMMANDS = {
     "report": (_report, "statements output --rules --z --decoder --format"),
+    "profile": (_profile, "statements output --rules --z --decoder"),
     "load": (_load, "statements warehouse --at --decoder"),
     "seed": (_seed, "rule_file warehouse"),
-    "build": (_build, "warehouse --at --z --full-refresh"),
-    "refresh": (_refresh, "statements warehouse --at --z --decoder"),
+    "build": (_build, "warehouse --at --z --full-refresh --single-owner"),
+    "run": (_run, "warehouse --at --z --single-owner"),
+    "refresh": (_refresh, "statements warehouse --at --z --decoder --single-owner"),
     "test": (_test, "warehouse --at"),
     "explain": (_explain, "warehouse"),
     "ask": (_ask, "warehouse sql"),
     "watch-reports": (_watch_reports, "statements output --rules --z --decoder --drain"),
-    "watch-warehouse": (_watch_warehouse, "statements warehouse --z --decoder --drain"),
+    "watch-warehouse": (_watch_warehouse, "statements warehouse --z --decoder --drain --single-owner"),
 }
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import total
 from ledgerloom.functions.outliers import (
     DEFAULT_Z,
+    MOMENTS,
     baseline_columns,
     cutoff_paise,
     exact_cutoff,
@@ -20,10 +21,18 @@ from ledgerloom.functions.outliers import (
     packed_moments,
     unpack_moments,
 )
-from ledgerloom.operators.skew import Total, join_by_lane, lane_of, statement_lane, with_group_totals
+from ledgerloom.operators.skew import (
+    Total,
+    join_by_lane,
+    lane_of,
+    statement_lane,
+    with_group_totals,
+    with_row_number_and_totals,
+)
 from ledgerloom.sources.scratch import checkpoint
 
 SENSITIVITY_STEPS = (1.5, 2.0, 2.5, 3.0, 4.0)
+EXPLAINED = ("transaction_id", "txn_date", "merchant", "category", "debit_amount")
 
 # A pass of repeated scoring holds at most 262,144 distinct amounts of an account, about 4 MB, in one task.
 PEELING_LANES = 256
@@ -39,12 +48,26 @@ def debit_moments(rows: DataFrame, scope: Sequence[str], amount: str) -> DataFra
     return rows.groupBy(*scope).agg(*(F.sum(term).alias(name) for name, term in moment_terms(amount).items()))
 
 
+def sum_moments(moments: DataFrame, scope: Sequence[str], *more: Column) -> DataFrame:
+    """Add up rows of ``MOMENTS`` by ``scope``, beside any ``more`` aggregates."""
+    return moments.groupBy(*scope).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in MOMENTS), *more)
+
+
 def debit_baselines(rows: DataFrame, scope: Sequence[str], amount: str, z: float = DEFAULT_Z) -> DataFrame:
     """Per group: the count, mean and population deviation of its debits, and the threshold that follows from them."""
     described = debit_moments(rows, scope, amount).withColumns(baseline_columns(z))
     return described.select(*scope, "debit_count", "mean_debit", "std_debit", "threshold")
 
 
+def _limits(z: float) -> dict[str, Column]:
+    return {**baseline_columns(z), "_cutoff": cutoff_paise(z)}
+
+
+def _with_flag(scored: DataFrame, amount: str, min_debits: int) -> DataFrame:
+    is_anomaly = (F.col("debit_count") >= min_debits) & (in_paise(amount) > F.col("_cutoff"))
+    return scored.withColumn("is_anomaly", F.coalesce(is_anomaly, F.lit(False))).drop("_cutoff")
+
+
 def flag_anomalies(
     rows: DataFrame, scope: Sequence[str], amount: str, z: float = DEFAULT_Z, min_debits: int = 0
 ) -> DataFrame:
@@ -53,10 +76,23 @@ def flag_anomalies(
     A row is flagged when its group has at least ``min_debits`` debits and its own strictly exceeds their mean plus
     ``z`` population deviations. A reader that takes none of these columns does not pay for them.
     """
-    derived = {**baseline_columns(z), "_cutoff": cutoff_paise(z)}
-    scored = with_group_totals(rows, scope, statement_lane(), _moment_totals(amount), derived)
-    is_anomaly = (F.col("debit_count") >= min_debits) & (in_paise(amount) > F.col("_cutoff"))
-    return scored.withColumn("is_anomaly", F.coalesce(is_anomaly, F.lit(False))).drop("_cutoff")
+    scored = with_group_totals(rows, scope, statement_lane(), _moment_totals(amount), _limits(z))
+    return _with_flag(scored, amount, min_debits)
+
+
+def flag_and_number(
+    rows: DataFrame, slices: Sequence[Column], order: Sequence[str], z: float, min_debits: int
+) -> DataFrame:
+    """``flag_anomalies`` among each statement's debits, and each row's ``position`` along ``order``, in one join."""
+    moments = _moment_totals("debit")
+    scored = with_row_number_and_totals(rows, ["statement_id"], slices, order, "position", moments, _limits(z))
+    return _with_flag(scored, "debit", min_debits)
+
+
+def flag_against(rows: DataFrame, moments: DataFrame, scope: Sequence[str], amount: str, z: float) -> DataFrame:
+    """Add ``is_anomaly`` to stored rows, by baselines that are added up from stored ``MOMENTS``."""
+    limits = sum_moments(moments, scope).select(*scope, "debit_count", cutoff_paise(z).alias("_cutoff"))
+    return _with_flag(join_by_lane(rows, limits, scope, statement_lane()), amount, 0).drop("debit_count")
 
 
 def anomaly_sensitivity(staged: DataFrame, steps: Sequence[float] = SENSITIVITY_STEPS) -> DataFrame:
@@ -155,9 +191,9 @@ def masked_anomalies(
     )
 
 
-def _explanation() -> Column:
+def _explanation(whose: str) -> Column:
     return F.format_string(
-        "The payment of Rs. %s to %s on %s is about %.1f times this account's average payment of Rs. %s.",
+        f"The payment of Rs. %s to %s on %s is about %.1f times {whose} average payment of Rs. %s.",
         F.format_number("debit_amount", 2),
         F.expr("if(merchant = '', 'an unnamed merchant', merchant)"),
         F.date_format("txn_date", "dd MMM yyyy"),
@@ -166,18 +202,23 @@ def _explanation() -> Column:
     )
 
 
-def explain_anomalies(fact: DataFrame) -> DataFrame:
-    """Each flagged transaction of a stored fact, with its account's mean debit and a sentence on why it stands out."""
-    flagged = fact.where("is_anomaly").selectExpr(
-        "transaction_id", "account_id", "txn_date", "coalesce(merchant, '') AS merchant", "category", "debit_amount"
-    )
-    means = (
-        fact.where("debit_amount > 0")
-        .groupBy("account_id")
-        .agg(F.expr("double(sum(debit_amount)) / count(*) AS mean_debit"))
-    )
+def debit_sums(fact: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The sum and the number of each group's debits."""
+    debits = fact.where("debit_amount > 0").groupBy(*scope)
+    return debits.agg(F.sum("debit_amount").alias("debit_total"), F.count("*").alias("debit_count"))
+
+
+def flagged_facts(fact: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each flagged transaction once, with the ``count`` of its rows. A missing merchant becomes the empty name."""
+    return fact.where("is_anomaly").fillna("", ["merchant"]).groupBy(*scope, *EXPLAINED).count()
+
+
+def explain_anomalies(flagged: DataFrame, debits: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The stored ``flagged_facts`` with the mean of their ``debit_sums`` and a sentence on why each stands out."""
+    means = debits.selectExpr(*scope, "try_divide(double(debit_total), debit_count) AS mean_debit")
     return (
-        join_by_lane(flagged.distinct(), means, ["account_id"], lane_of("transaction_id"))
-        .selectExpr(*flagged.columns, "mean_debit", "double(debit_amount) / mean_debit AS times_mean")
-        .withColumn("explanation", _explanation())
+        join_by_lane(flagged, means, scope, lane_of("transaction_id"))
+        .select(EXPLAINED[0], *scope, *EXPLAINED[1:], "mean_debit")
+        .withColumn("times_mean", F.expr("double(debit_amount) / mean_debit"))
+        .withColumn("explanation", _explanation("this account's" if scope else "your"))
     )

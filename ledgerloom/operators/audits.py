@@ -10,8 +10,8 @@ from ledgerloom.functions.money import moved_amount, total
 from ledgerloom.functions.outliers import DEFAULT_Z
 from ledgerloom.operators.categories import OTHER_EXPENSE, RULE_COLUMNS, Rulebook
 from ledgerloom.operators.ledger import VERDICTS, build_ledger, landing_rows
-from ledgerloom.operators.marts import LOAD_ORDER, RELOAD_KEY, drop_reloads, fct_transactions
-from ledgerloom.operators.pinning import pin
+from ledgerloom.operators.marts import CONTENT, LOAD_ORDER, RELOAD_KEY, drop_reloads, fct_transactions
+from ledgerloom.operators.pinning import pin, with_pinned
 from ledgerloom.operators.skew import lane_of, with_group_totals
 from ledgerloom.sources.files import FILE_IDENTITY
 from ledgerloom.sources.scratch import checkpoint
@@ -49,11 +49,10 @@ def misfiled_statements(landed: DataFrame) -> DataFrame:
 
     Only rows with a balance count: two accounts can share a date, a narration and an amount by chance.
     """
-    content = [column for column in RELOAD_KEY if column != "account_id"]
     rows = landed.where("balance > 0").groupBy("statement_id", *RELOAD_KEY).agg(F.min("_loaded_at").alias("loaded_at"))
     first_holder = {"first": (F.min, F.struct("loaded_at", "statement_id", "account_id"))}
     return (
-        with_group_totals(rows, content, lane_of("statement_id"), first_holder)
+        with_group_totals(rows, CONTENT, lane_of("statement_id"), first_holder)
         .groupBy("statement_id", "account_id")
         .agg(
             F.expr("count(*) AS distinct_rows"),
@@ -124,7 +123,7 @@ def fact_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 def rule_coverage(staged: DataFrame, rulebook: Rulebook) -> DataFrame:
     """Per rule: the rows it matches, those it decides, and those on which a stronger rule shadows it."""
-    matched = pin(rulebook.with_matches(staged.select("narration", "credit_amount"), "credit_amount"), "matches")
+    matched = with_pinned(staged, "matches", rulebook.matches("credit_amount"))
     counts = (
         matched.selectExpr("get(matches, 0) AS winner", "inline(matches)")
         .groupBy(*RULE_COLUMNS)

@@ -1,24 +1,20 @@
 """Spending categories from prioritised keyword rules."""
 
-from itertools import groupby
+import json
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.text import sql_string
-from ledgerloom.operators.pinning import pin
-from ledgerloom.sources.scratch import materialise
+from ledgerloom.functions.text import let
 
 OTHER_INCOME = "Other Income"
 OTHER_EXPENSE = "Other Expense"
 INCOME_CATEGORIES = ("Salary / Income", OTHER_INCOME)
 
 RULE_COLUMNS = ("priority", "category", "keyword", "requires_credit")
-MAX_INLINE_RULES = 500
-ANCHOR_LENGTH = 4
+MAX_RULES = 100_000
 
-_WORK_COLUMNS = ("_text", "_credited", "_row")
-_RULE_MATCHES = "contains(_text, _rule.keyword) AND (_credited OR NOT _rule.requires_credit)"
+_RULE_LIST = "array<struct<priority int, category string, keyword string, requires_credit boolean>>"
 
 
 class Rulebook:
@@ -27,74 +23,35 @@ class Rulebook:
     A rule matches when its keyword occurs anywhere in the narration, in any case, and the row is a credit if the rule
     asks for one. The lowest priority wins, then the smallest category. Rules without a keyword or category are ignored.
 
-    Up to ``max_inline`` rules are compiled into one expression, so categorising needs neither a join nor a shuffle.
-    A longer table stays distributed and is matched by an equi-join, with the same results.
+    The rules go to every task as one sorted list, so categorising needs neither a join nor a shuffle. A table of more
+    than ``max_rules`` is refused instead of being sent.
     """
 
-    def __init__(self, rules: DataFrame, max_inline: int = MAX_INLINE_RULES):
+    def __init__(self, rules: DataFrame, max_rules: int = MAX_RULES):
         usable = rules.where("keyword != '' AND category != ''").selectExpr(
             "priority", "category", "lower(keyword) AS keyword", "coalesce(requires_credit, false) AS requires_credit"
         )
+        listed = usable.limit(max_rules + 1).collect()
+        if len(listed) > max_rules:
+            raise ValueError(f"A rule table may hold at most {max_rules} rules.")
         self.rules = usable.distinct()
-        head = usable.take(max_inline + 1)
-        self._inline = sorted(set(head)) if len(head) <= max_inline else None
+        self._in_order = F.from_json(F.lit(json.dumps([rule.asDict() for rule in sorted(set(listed))])), _RULE_LIST)
 
-    def categorise(self, rows: DataFrame, credit: str, name: str = "category") -> DataFrame:
-        """Set the category of each row's ``narration``; ``credit`` names the column of credited amounts."""
-        unmatched = f"if(_credited, '{OTHER_INCOME}', '{OTHER_EXPENSE}')"
-        prepared = _prepare(rows, credit)
-        if self._inline is None:
-            prepared = self._matches_by_join(prepared)
-            category = f"coalesce(get(_matches, 0).category, {unmatched})"
-        else:
-            branches = [
-                f"WHEN {' OR '.join(map(_condition, rules))} THEN {sql_string(category)}"
-                for category, rules in groupby(self._inline, key=lambda rule: rule.category)
-            ]
-            category = f"CASE {' '.join(branches)} ELSE {unmatched} END" if branches else unmatched
-        return prepared.withColumn(name, F.expr(category)).drop(*_WORK_COLUMNS, "_matches")
-
-    def with_matches(self, rows: DataFrame, credit: str) -> DataFrame:
-        """Add ``matches``: every rule that matches the row, the winner first; null or empty if none does."""
-        prepared = _prepare(rows, credit)
-        if not self._inline:
-            return self._matches_by_join(prepared).withColumnRenamed("_matches", "matches").drop(*_WORK_COLUMNS)
-        rules = f"array({', '.join(map(_literal, self._inline))})"
-        matches = F.expr(f"filter({rules}, _rule -> {_RULE_MATCHES})")
-        return pin(prepared, "_text").withColumn("matches", matches).drop(*_WORK_COLUMNS)
-
-    def _matches_by_join(self, prepared: DataFrame) -> DataFrame:
-        """A keyword can only occur where its first characters do, so join on those and then test the whole keyword."""
-        numbered = materialise(prepared.withColumn("_row", F.monotonically_increasing_id()))
-        pieces = [
-            F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
-            for length in range(1, ANCHOR_LENGTH + 1)
-        ]
-        anchors = numbered.select("*", F.explode(F.array_distinct(F.concat(*pieces))).alias("_anchor"))
-        rules = self.rules.select(
-            F.substring("keyword", 1, ANCHOR_LENGTH).alias("_anchor"), F.struct(*RULE_COLUMNS).alias("_rule")
-        )
-        matches = (
-            anchors.join(rules, "_anchor")
-            .where(_RULE_MATCHES)
-            .groupBy("_row")
-            .agg(F.sort_array(F.collect_list("_rule")).alias("_matches"))
-        )
-        return numbered.join(matches, "_row", "left")
+    def matches(self, credit: str) -> Column:
+        """Every rule that matches a row's ``narration``, the winner first; ``credit`` names its credited amount."""
 
+        def matching(text: Column) -> Column:
+            def fits(rule: Column) -> Column:
+                return F.contains(text, rule["keyword"]) & (~rule["requires_credit"] | (F.col(credit) > 0))
 
-def _prepare(rows: DataFrame, credit: str) -> DataFrame:
-    return rows.selectExpr("*", "coalesce(lower(narration), '') AS _text", f"(`{credit}` > 0) IS TRUE AS _credited")
+            return F.filter(self._in_order, fits)
 
+        return let(F.lower("narration"), matching)
 
-def _condition(rule: Row) -> str:
-    found = f"contains(_text, {sql_string(rule.keyword)})"
-    return f"(_credited AND {found})" if rule.requires_credit else found
-
-
-def _literal(rule: Row) -> str:
-    values = (rule.priority, sql_string(rule.category), sql_string(rule.keyword), rule.requires_credit)
-    return f"struct({', '.join(f'{value} AS {name}' for name, value in zip(RULE_COLUMNS, values))})"
+    def categorise(self, rows: DataFrame, credit: str, name: str = "category") -> DataFrame:
+        """Set the category of each row: that of the winning rule, or else other income or other expense."""
+        unmatched = F.when(F.col(credit) > 0, OTHER_INCOME).otherwise(OTHER_EXPENSE)
+        return rows.withColumn(name, F.coalesce(F.get(self.matches(credit), 0)["category"], unmatched))
 
 
 def category_group(category: str) -> Column:

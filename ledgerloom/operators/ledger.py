@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.merchants import report_merchant
 from ledgerloom.functions.outliers import DEFAULT_Z
-from ledgerloom.operators.anomalies import flag_anomalies
+from ledgerloom.operators.anomalies import flag_and_number, flag_anomalies
 from ledgerloom.operators.categories import Rulebook
-from ledgerloom.operators.skew import keep_first, statement_lane, with_group_totals, with_previous_row, with_row_number
+from ledgerloom.operators.skew import keep_first, statement_lane, with_group_totals, with_previous_row
 from ledgerloom.schemas import MONEY_TOTAL, RAW_TRANSACTIONS
 
 # A reprinted row may wrap or end differently, so this many characters of narration identify it.
@@ -60,10 +60,16 @@ def build_ledger(parsed: DataFrame, rulebook: Rulebook, z: float = DEFAULT_Z) ->
     return with_merchant(rulebook.categorise(flagged, "credit"))
 
 
-def in_date_order(ledger: DataFrame) -> DataFrame:
-    """The ledger as it is shown: ``position`` numbers each statement's rows by date, then printed order."""
+def numbered_ledger(parsed: DataFrame, rulebook: Rulebook, z: float = DEFAULT_Z) -> DataFrame:
+    """``build_ledger`` with ``position``, which numbers each statement's rows by date, then printed order."""
     slices = [F.col("txn_date"), printed_slice()]
-    return with_row_number(ledger, ["statement_id"], slices, LEDGER_ORDER, "position").select(*LEDGER_COLUMNS)
+    flagged = flag_and_number(drop_reprints(parsed), slices, LEDGER_ORDER, z, MIN_DEBITS_TO_FLAG)
+    return with_merchant(rulebook.categorise(flagged, "credit"))
+
+
+def as_shown(ledger: DataFrame) -> DataFrame:
+    """The columns of a ``numbered_ledger`` that a report shows."""
+    return ledger.select(*LEDGER_COLUMNS)
 
 
 def landing_rows(parsed: DataFrame, loaded_at: datetime) -> DataFrame:

@@ -10,16 +10,19 @@ from ledgerloom.functions.merchants import warehouse_merchant
 from ledgerloom.functions.money import cash_flow, moved_amount, total
 from ledgerloom.functions.outliers import DEFAULT_Z
 from ledgerloom.functions.text import strip, surrogate_key
-from ledgerloom.operators.anomalies import flag_anomalies
+from ledgerloom.operators.anomalies import debit_moments, flag_against, flag_anomalies, sum_moments
 from ledgerloom.operators.categories import Rulebook, category_group
 from ledgerloom.operators.layouts import UNKNOWN_BANK
 from ledgerloom.operators.pinning import pin
 from ledgerloom.operators.skew import keep_first
 
-# Landed rows that agree in these columns are one transaction, loaded more than once.
-RELOAD_KEY = ("account_id", "txn_date", "narration", "debit", "credit", "balance")
-LOAD_ORDER = ("_loaded_at", "statement_id", "seq")
+# Reloads, ids and anomaly baselines are worked out within a scope: each account, or with no columns all of them.
 PER_ACCOUNT = ("account_id",)
+# Landed rows of a scope that agree in these columns are one transaction, loaded more than once.
+CONTENT = ("txn_date", "narration", "debit", "credit", "balance")
+RELOAD_KEY = (*PER_ACCOUNT, *CONTENT)
+LOAD_ORDER = ("_loaded_at", "statement_id", "seq")
+TOTALS_KEY = ("txn_date", "category")
 
 FACT_COLUMNS = (
     "account_id",
@@ -43,17 +46,22 @@ FACT_COLUMNS = (
 )
 
 
-def drop_reloads(landed: DataFrame) -> DataFrame:
-    """Keep the first load of every landed transaction."""
-    return keep_first(landed, RELOAD_KEY, LOAD_ORDER)
+def drop_reloads(landed: DataFrame, scope: Sequence[str] = PER_ACCOUNT, earlier: DataFrame | None = None) -> DataFrame:
+    """Keep the first load of every landed transaction, unless it is among the ``earlier`` rows."""
+    key = (*scope, *CONTENT)
+    if earlier is None:
+        return keep_first(landed, key, LOAD_ORDER)
+    old = earlier.selectExpr(*key, "false AS _is_new")
+    both = landed.selectExpr("*", "true AS _is_new").unionByName(old, allowMissingColumns=True)
+    return keep_first(both, key, ["_is_new", *LOAD_ORDER]).where("_is_new").drop("_is_new")
 
 
-def _cleaned(first_loads: DataFrame, *carried: str) -> DataFrame:
+def _cleaned(first_loads: DataFrame, scope: Sequence[str], *carried: str) -> DataFrame:
     return first_loads.select(
         "statement_id",
         "seq",
         "account_id",
-        surrogate_key("account_id", "txn_date", "narration", "debit", "credit").alias("transaction_id"),
+        surrogate_key(*scope, "txn_date", "narration", "debit", "credit").alias("transaction_id"),
         "txn_date",
         "value_date",
         strip("narration").alias("narration"),
@@ -70,28 +78,31 @@ def _cleaned(first_loads: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def stage(landed: DataFrame) -> DataFrame:
+def stage(landed: DataFrame, scope: Sequence[str] = PER_ACCOUNT) -> DataFrame:
     """Landed rows without reloads, cleaned, with a merchant and a ``transaction_id`` that reloads do not change.
 
     The id leaves out the balance, so two payments that differ in nothing else stay two rows with one id.
     """
-    return _cleaned(drop_reloads(landed))
+    return _cleaned(drop_reloads(landed, scope), scope)
 
 
 def stage_and_flag(landed: DataFrame, z: float = DEFAULT_Z, scope: Sequence[str] = PER_ACCOUNT) -> DataFrame:
     """Staged rows with ``is_anomaly``, scored against the whole history of their account, or of another ``scope``."""
     # Flagging comes before cleaning: the join then moves narrower rows, and a filter on the flag saves the cleaning.
-    return _cleaned(flag_anomalies(drop_reloads(landed), scope, "debit", z), "is_anomaly")
+    return _cleaned(flag_anomalies(drop_reloads(landed, scope), scope, "debit", z), scope, "is_anomaly")
 
 
-def stage_and_categorise(landed: DataFrame, rulebook: Rulebook) -> DataFrame:
+def stage_and_categorise(landed: DataFrame, rulebook: Rulebook, scope: Sequence[str] = PER_ACCOUNT) -> DataFrame:
     """Staged rows with their ``category``."""
-    return rulebook.categorise(stage(landed), "credit_amount")
+    return rulebook.categorise(stage(landed, scope), "credit_amount")
 
 
-def _as_facts(flagged: DataFrame, rulebook: Rulebook, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+def _as_facts(
+    flagged: DataFrame, rulebook: Rulebook, scope: Sequence[str], columns: Sequence[str] = FACT_COLUMNS
+) -> DataFrame:
     keys = {"merchant_key": surrogate_key("merchant"), "category_key": surrogate_key("category")}
-    return rulebook.categorise(flagged, "credit_amount").withColumns(keys).selectExpr(*columns)
+    facts = rulebook.categorise(flagged, "credit_amount").withColumns(keys).selectExpr(*columns)
+    return facts if scope else facts.drop(*PER_ACCOUNT)
 
 
 def fct_transactions(
@@ -101,19 +112,27 @@ def fct_transactions(
     scope: Sequence[str] = PER_ACCOUNT,
     columns: Sequence[str] = FACT_COLUMNS,
 ) -> DataFrame:
-    """The fact: one row per staged row, with its category, dimension keys and anomaly flag."""
-    return _as_facts(stage_and_flag(landed, z, scope), rulebook, columns)
+    """The fact: one row per staged row, with its category, dimension keys and anomaly flag.
 
+    With an empty ``scope`` all accounts are one person's, and the fact has no ``account_id``.
+    """
+    return _as_facts(stage_and_flag(landed, z, scope), rulebook, scope, columns)
 
-def added_facts(arrived: DataFrame, earlier: DataFrame, rulebook: Rulebook, z: float = DEFAULT_Z) -> DataFrame:
-    """The rows of ``fct_transactions`` over both sets of landed rows that are not reloads of ``earlier`` ones.
 
-    The earlier rows only reveal reloads and weigh in the baselines, so they are read narrow and never cleaned.
-    """
-    old = earlier.selectExpr(*RELOAD_KEY, *LOAD_ORDER, "false AS _is_new")
-    both = arrived.selectExpr("*", "true AS _is_new").unionByName(old, allowMissingColumns=True)
-    flagged = flag_anomalies(keep_first(both, RELOAD_KEY, ["_is_new", *LOAD_ORDER]), PER_ACCOUNT, "debit", z)
-    return _as_facts(_cleaned(flagged.where("_is_new"), "is_anomaly"), rulebook)
+def account_totals(arrived: DataFrame, first_loads: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Per account, the ``MOMENTS`` of its debits and its last ``_loaded_at``: the ``known`` ones plus some arrivals."""
+    added = debit_moments(first_loads, PER_ACCOUNT, "debit")
+    parts = added.unionByName(arrived.select(*PER_ACCOUNT, "_loaded_at"), allowMissingColumns=True)
+    parts = parts if known is None else parts.unionByName(known)
+    return sum_moments(parts, PER_ACCOUNT, F.max("_loaded_at").alias("_loaded_at"))
+
+
+def added_facts(
+    first_loads: DataFrame, totals: DataFrame, rulebook: Rulebook, z: float, scope: Sequence[str]
+) -> DataFrame:
+    """The rows of ``fct_transactions`` for some stored first loads, scored against the ``account_totals`` of all."""
+    flagged = flag_against(first_loads, totals, scope, "debit", z)
+    return _as_facts(_cleaned(flagged, scope, "is_anomaly"), rulebook, scope)
 
 
 def as_activity(transactions: DataFrame) -> DataFrame:
@@ -167,22 +186,33 @@ def dim_date(activity: DataFrame) -> DataFrame:
     )
 
 
-def agg_monthly_summary(fact: DataFrame) -> DataFrame:
+def as_totals(fact: DataFrame) -> DataFrame:
+    """Facts as rows of totals, from which the aggregates are built. Like activity rows, they can be added up."""
+    return fact.select("*", moved_amount("debit_amount", "credit_amount").alias("moved"), F.expr("1L AS txn_count"))
+
+
+def monthly_totals(fact: DataFrame) -> DataFrame:
+    """One row of totals per month, given as its first day, and category."""
+    months = as_totals(fact).withColumn("txn_date", month_of("txn_date")).groupBy(*TOTALS_KEY)
+    return months.agg(*(F.sum(name).alias(name) for name in ("credit_amount", "debit_amount", "moved", "txn_count")))
+
+
+def agg_monthly_summary(totals: DataFrame) -> DataFrame:
     """Income, expense, net and count per calendar month, over all accounts."""
-    months = fact.groupBy(month_of("txn_date").alias("month")).agg(
-        *cash_flow("credit_amount", "debit_amount"), F.count("*").alias("txn_count")
+    months = totals.groupBy(month_of("txn_date").alias("month")).agg(
+        *cash_flow("credit_amount", "debit_amount"), F.sum("txn_count").alias("txn_count")
     )
     labels = ("date_format(month, 'MMMM') AS month_name", "quarter(month) AS quarter", "year(month) AS year")
     return months.selectExpr("month", *labels, "income", "expense", "net", "txn_count")
 
 
-def agg_category_spend(fact: DataFrame) -> DataFrame:
+def agg_category_spend(totals: DataFrame) -> DataFrame:
     """The money moved and the rows per category, over all accounts, ranked by the money.
 
     The group comes from the category's name and not from a join, so facts that keep a since renamed category count.
     """
-    categories = fact.groupBy("category").agg(
-        total(moved_amount("debit_amount", "credit_amount")).alias("total_amount"), F.count("*").alias("txn_count")
+    categories = totals.groupBy("category").agg(
+        total("moved").alias("total_amount"), F.sum("txn_count").alias("txn_count")
     )
     # The window sees one row per category.
     return categories.select(
@@ -197,7 +227,7 @@ def agg_category_spend(fact: DataFrame) -> DataFrame:
 FACT = "fct_transactions"
 DIMENSIONS = {"dim_date": dim_date, "dim_merchant": dim_merchant, "dim_category": dim_category}
 AGGREGATES = {"agg_monthly_summary": agg_monthly_summary, "agg_category_spend": agg_category_spend}
-MART_NAMES = (FACT, *DIMENSIONS, *AGGREGATES)
+MODELS = DIMENSIONS | AGGREGATES
 
 # The columns of the fact that the other marts are built from.
 MART_INPUTS = ("txn_date", "merchant", "category", "debit_amount", "credit_amount")
@@ -207,7 +237,7 @@ def star_schema(fact: DataFrame) -> dict[str, DataFrame]:
     """A fact and the five marts that follow from it, by name."""
     activity = as_activity(fact)
     dimensions = {name: model(activity) for name, model in DIMENSIONS.items()}
-    return {FACT: fact, **dimensions, **{name: model(fact) for name, model in AGGREGATES.items()}}
+    return {FACT: fact, **dimensions, **{name: model(as_totals(fact)) for name, model in AGGREGATES.items()}}
 
 
 def dominant_category(activity: DataFrame) -> DataFrame:

@@ -65,6 +65,8 @@ def with_group_totals(
 
 def join_by_lane(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], lane: Column) -> DataFrame:
     """Inner-join many rows to a table with one row per key. ``rows`` is read twice, so it should be stored."""
+    if not keys:
+        return rows.withColumns({column: per_key.select(column).scalar() for column in per_key.columns})
     laned = rows.withColumn(LANE, lane)
     per_lane = laned.select(*keys, LANE).distinct().join(per_key, list(keys))
     return laned.join(per_lane, [*keys, LANE]).drop(LANE)
@@ -105,6 +107,32 @@ def with_row_number(
     return with_running_sums(rows, keys, slices, order, {name: F.lit(1)})
 
 
+def with_row_number_and_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    slices: Sequence[Column],
+    order: Sequence[str],
+    name: str,
+    totals: Mapping[str, Total],
+    derived: Mapping[str, Column],
+) -> DataFrame:
+    """``with_row_number`` and ``with_group_totals`` for one shuffle of the rows: the slices serve as the lanes."""
+    sliced = rows.withColumn(LANE, F.struct(*keys, *(column.alias(f"_{at}") for at, column in enumerate(slices))))
+    partial = sliced.groupBy(LANE).agg(
+        F.count("*").alias("_rows"), *(merge(value).alias(total) for total, (merge, value) in totals.items())
+    )
+    group = Window.partitionBy(*(f"{LANE}.{key}" for key in keys)).orderBy(LANE)
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    merged = partial.select(
+        LANE,
+        (F.sum("_rows").over(group) - F.col("_rows")).alias("_before"),
+        *(merge(total).over(whole_group).alias(total) for total, (merge, _) in totals.items()),
+    )
+    joined = sliced.join(merged.withColumns(dict(derived)).select(LANE, "_before", *derived), LANE, "left")
+    number = F.col("_before") + F.row_number().over(Window.partitionBy(LANE).orderBy(*order))
+    return joined.withColumn(name, number).drop(LANE, "_before")
+
+
 def with_previous_row(
     rows: DataFrame, keys: Sequence[str], slices: Sequence[Column], order: str, columns: Sequence[str]
 ) -> DataFrame:

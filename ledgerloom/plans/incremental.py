@@ -1,18 +1,62 @@
 """Tables that grow from run to run: the insert-only fact and the history of merchant categories."""
 
 import logging
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import month_of
 from ledgerloom.operators.skew import keep_keys, lane_of
-from ledgerloom.sources.tables import KeyedTable, Table
+from ledgerloom.schemas import MERCHANT_VERSIONS
+from ledgerloom.sources.scratch import checkpoint
+from ledgerloom.sources.tables import MonthlyTable, Table, last_folder
 
 log = logging.getLogger(__name__)
 
-HISTORY_KEY = ("merchant", "valid_from")
+
+class FactTable(MonthlyTable):
+    """The fact. A full refresh starts the next ``refresh=`` folder, and a retention job may remove the earlier ones."""
+
+    @property
+    def path(self) -> str:
+        return self._folder_of(self.refresh())
+
+    def refresh(self) -> int:
+        """How often the table has been replaced."""
+        last = last_folder(self.spark, f"{self._path}/refresh=*/batch=*")
+        return int(last.split("/")[-2].removeprefix("refresh=")) if last else 0
+
+    def replace(self, rows: DataFrame, batch: int = 0) -> DataFrame:
+        """Start anew with these rows and return them as stored. Readers see the old table until they are complete."""
+        return MonthlyTable(self.spark, self._folder_of(self.refresh() + 1)).append(rows, batch)
+
+    def stored_columns(self) -> set[str]:
+        """Every column in the table's files, including those that readers no longer see."""
+        return set(self.spark.read.parquet(self.path, mergeSchema=True).columns)
+
+    def _folder_of(self, refresh: int) -> str:
+        return f"{self._path}/refresh={refresh:08d}"
+
+
+class Footprint(NamedTuple):
+    """The months and accounts of some arrivals. Reloads and ids include both, so no other stored row can match."""
+
+    months: list[date]
+    accounts: DataFrame | None
+
+    @classmethod
+    def of(cls, arrived: DataFrame, scope: Sequence[str]) -> "Footprint":
+        """With an empty ``scope`` accounts play no part."""
+        months = arrived.agg(F.collect_set(month_of("txn_date"))).first()[0]
+        return cls(sorted(months), checkpoint(arrived.select(*scope).distinct()) if scope else None)
+
+    def rows_of(self, table: MonthlyTable, batches: range | None = None) -> DataFrame:
+        """The table's rows within the footprint. The files of other months are not opened."""
+        rows = table.read(batches, self.months)
+        return rows if self.accounts is None else keep_keys(rows, self.accounts, lane_of("txn_date", "narration"))
 
 
 class SchemaChange(NamedTuple):
@@ -27,24 +71,24 @@ def unseen_facts(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     return fresh.join(stored.select("transaction_id"), "transaction_id", "left_anti").select(*fresh.columns)
 
 
-def merge_fact(fact: Table, fresh: DataFrame, label: str = "", accounts: DataFrame | None = None) -> SchemaChange:
+def merge_fact(
+    fact: FactTable, fresh: DataFrame, batch: int | None = None, footprint: Footprint | None = None
+) -> SchemaChange:
     """Insert the ``fresh`` rows whose ``transaction_id`` is not stored yet; stored rows keep all their values.
 
     The test is on the id and never on a date, so late statements get in and a repeated run inserts nothing. The table
-    takes on the columns of ``fresh``: old rows read as null in new columns, and removed columns disappear. If ``fresh``
-    covers only some ``accounts``, naming them keeps the other accounts' ids out of the shuffle.
+    takes on the columns of ``fresh``: old rows read as null in new columns, and removed columns disappear. Given the
+    ``footprint`` of the fresh rows, only that part of the table is read.
     """
     if not fact.exists():
-        fact.append(fresh, label)
+        fact.append(fresh, batch)
         return SchemaChange([], [])
-    stored = fact.read()
+    stored = fact.read() if footprint is None else footprint.rows_of(fact)
     change = _schema_change(stored, fresh)
-    candidates = stored if accounts is None else keep_keys(stored, accounts, lane_of("transaction_id"))
-    unseen = unseen_facts(fresh, candidates)
     if change.added and fact.stored_columns() & set(change.added):
         # Old files still hold a column of that name from before its removal, and its values must not come back.
-        fact.replace(stored.unionByName(unseen.limit(0), allowMissingColumns=True).select(*fresh.columns))
-    fact.append(unseen, label)
+        fact.replace(fact.read(), fact.last_number())
+    fact.append(unseen_facts(fresh, stored), batch)
     if any(change):
         log.info("The fact gained the columns %s and lost %s", *change)
     return change
@@ -58,23 +102,25 @@ def _schema_change(stored: DataFrame, fresh: DataFrame) -> SchemaChange:
     return SchemaChange([name for name in new if name not in old], [name for name in old if name not in new])
 
 
-def snapshot_merchants(history: KeyedTable, current: DataFrame, taken_at: datetime) -> None:
-    """Record each merchant's ``current`` category in a type 2 history.
+class MerchantHistory(Table):
+    """A type 2 history of merchant categories. Only the opening of a version is stored; the next one closes it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, MERCHANT_VERSIONS)
+
+    def read(self) -> DataFrame:
+        """Every version with its ``valid_to``, which is null while it is open."""
+        next_version = "lead(valid_from) OVER (PARTITION BY merchant ORDER BY valid_from)"
+        return super().read().withColumn("valid_to", F.expr(next_version))
+
+
+def snapshot_merchants(history: MerchantHistory, current: DataFrame, taken_at: datetime) -> None:
+    """Record each merchant's ``current`` category.
 
     A new merchant opens a version; a changed category closes the open version and opens the next. Merchants that
     are unchanged or gone stay as they are, and so does a version that is not older than the snapshot.
     """
-    opened = current.select(
-        "merchant", "category", F.lit(taken_at).alias("valid_from"), F.expr("timestamp(NULL) AS valid_to")
-    )
-    if not history.exists():
-        history.upsert(opened)
-        return
+    opened = current.select("merchant", "category", F.lit(taken_at).alias("valid_from"))
     still_open = history.read().where("valid_to IS NULL").selectExpr("merchant", "struct(category, valid_from) AS old")
     paired = opened.join(still_open, "merchant", "left")
-    versions = paired.where("old IS NULL OR (old.category != category AND old.valid_from < valid_from)").selectExpr(
-        "merchant",
-        "stack(2, category, valid_from, valid_to, old.category, old.valid_from, valid_from)"
-        " AS (category, valid_from, valid_to)",
-    )
-    history.upsert(versions.where("valid_from IS NOT NULL"))
+    history.append(paired.where("old IS NULL OR (old.category != category AND old.valid_from < valid_from)"))

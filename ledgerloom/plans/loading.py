@@ -14,7 +14,7 @@ from ledgerloom.operators.ledger import landing_rows
 from ledgerloom.plans.reading import DEFAULT_READER, StatementReader
 from ledgerloom.schemas import RAW_TRANSACTIONS
 from ledgerloom.session import run_together
-from ledgerloom.sources.tables import Table
+from ledgerloom.sources.tables import MonthlyTable
 
 log = logging.getLogger(__name__)
 
@@ -28,12 +28,12 @@ class LoadCounts(NamedTuple):
     table_rows: int
 
 
-def landing_table(spark: SparkSession, path: str) -> Table:
+def landing_table(spark: SparkSession, path: str) -> MonthlyTable:
     """The landing table at a path. It reads as empty until its first load creates it."""
-    return Table(spark, path, RAW_TRANSACTIONS)
+    return MonthlyTable(spark, path, RAW_TRANSACTIONS)
 
 
-def land(landing: Table, rows: DataFrame) -> DataFrame:
+def land(landing: MonthlyTable, rows: DataFrame) -> DataFrame:
     """Append ``RAW_TRANSACTIONS`` rows and return them as stored. One null in a required column refuses them all."""
     required = {
         name: F.expr(f"coalesce({name}, raise_error('Every landed row needs its {name}'))") for name in REQUIRED_COLUMNS
@@ -41,7 +41,7 @@ def land(landing: Table, rows: DataFrame) -> DataFrame:
     return landing.append(rows.withColumns(required))
 
 
-def load_parsed(parsed: DataFrame, landing: Table, loaded_at: datetime) -> LoadCounts:
+def load_parsed(parsed: DataFrame, landing: MonthlyTable, loaded_at: datetime) -> LoadCounts:
     """Land statements that are already parsed."""
     loaded = land(landing, landing_rows(parsed, loaded_at))
     counts = LoadCounts(*run_together(landing.spark, loaded.count, landing.read().count))
@@ -50,7 +50,7 @@ def load_parsed(parsed: DataFrame, landing: Table, loaded_at: datetime) -> LoadC
 
 
 def load_statements(
-    files: DataFrame, landing: Table, loaded_at: datetime, reader: StatementReader = DEFAULT_READER
+    files: DataFrame, landing: MonthlyTable, loaded_at: datetime, reader: StatementReader = DEFAULT_READER
 ) -> DataFrame:
     """Parse and land ``STATEMENT_FILES`` rows; return each file's ``rows_landed`` and, in ``status``, why if none."""
     parsed = reader.parse(files)

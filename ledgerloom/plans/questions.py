@@ -1,13 +1,15 @@
 """Answering questions with read-only SQL on the marts: four standing questions, and free-form ones."""
 
-import re
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.sources.scratch import materialise
+
 MAX_ANSWER_ROWS = 100
 
 CATEGORY_SPEND_BY_MONTH = """
@@ -42,9 +44,15 @@ FLAGGED_TRANSACTIONS = """
     )
     SELECT account_id, rank, transaction_id, txn_date, merchant, category, debit_amount FROM ranked WHERE rank <= :limit
 """
+CURRENT_AND_STORED_CATEGORIES = """
+    SELECT statement_id, seq, _loaded_at, account_id, transaction_id, txn_date, merchant, debit_amount, credit_amount,
+           category, stored_category
+    FROM categorised_transactions
+    LEFT JOIN (SELECT DISTINCT transaction_id, category AS stored_category FROM fct_transactions) USING (transaction_id)
+"""
 
-# The functions through which a Spark query can run code, directly or by a computed name.
-_CALLS_CODE = re.compile(r"\b(reflect|try_reflect|java_method|identifier)\b", re.IGNORECASE)
+# The built-in functions through which a query can call any Java method.
+_CALLS_CODE = ("reflect", "try_reflect", "java_method")
 
 
 class RejectedQuery(ValueError):
@@ -71,49 +79,62 @@ def flagged_transactions(fact: DataFrame, limit: int = MAX_ANSWER_ROWS) -> DataF
     return fact.sparkSession.sql(FLAGGED_TRANSACTIONS, {"limit": limit}, fact=fact)
 
 
-def _check_reads_only(spark: SparkSession, query: str, tables: Collection[str]) -> None:
-    """Look the query over as Spark has parsed it, before any name in it is resolved."""
-    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(query).treeString().lower()
-    if "scripttransformation" in plan or _CALLS_CODE.search(query):
-        raise RejectedQuery("A question may not run code.")
-    own_tables = [name for names in re.findall(r"\bcte \[(.*?)]", plan) for name in names.split(", ")]
-    foreign = set(re.findall(r"unresolvedrelation \[(.*?)]", plan)) - {*tables, *own_tables}
-    if foreign:
-        raise RejectedQuery(f"A question may only read {', '.join(tables)}; not {sorted(foreign)}.")
-
-
-def run_read_only(marts: Mapping[str, DataFrame], sql: str, limit: int = MAX_ANSWER_ROWS) -> DataFrame:
-    """The first ``limit`` rows of one query that names the marts as tables.
+def question_session(warehouse: Warehouse) -> SparkSession:
+    """A session of its own that holds the warehouse's views as they are now, and none of the caller's.
 
-    The text runs as a subquery, where Spark's parser accepts no statement that writes, and is refused if it names
-    another table or runs code. That guards against mistakes; it does not replace the storage's access control.
+    It reads no files by path and has no function that calls Java. Tables of a shared catalog, and what a query may
+    do on the cluster, are a matter for the platform's permissions.
+    """
+    caller = warehouse.spark
+    session = caller.newSession()
+    for setting, value in {**caller.conf.getAll, "spark.sql.runSQLOnFiles": "false"}.items():
+        if session.conf.isModifiable(setting):
+            session.conf.set(setting, value)
+    functions = session._jsparkSession.sessionState().functionRegistry()
+    for name in _CALLS_CODE:
+        functions.dropFunction(session._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier(name))
+    Warehouse(session, warehouse.path).register_views()
+    return session
+
+
+def run_read_only(session: SparkSession, sql: str, limit: int | None = MAX_ANSWER_ROWS) -> DataFrame:
+    """The first ``limit`` rows of one query in a ``question_session``.
+
+    The text runs as a subquery, where Spark's parser accepts no statement that writes or changes a setting.
     """
-    spark = next(iter(marts.values())).sparkSession
-    query = f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)"
-    tables = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in marts)
     try:
-        _check_reads_only(spark, query, marts)
-        return spark.sql(f"WITH {tables} {query.replace('{', '{{').replace('}', '}}')}", **marts).limit(limit)
+        answer = session.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)")
     except AnalysisException as error:
         raise RejectedQuery(f"Not a valid read-only query: {error.getMessage()}") from None
+    # No setting turns SELECT TRANSFORM off. In the plan's JSON a literal cannot pass for this unescaped ending.
+    if '.ScriptTransformation","num-children"' in answer._jdf.queryExecution().logical().toJSON():
+        raise RejectedQuery("A question may not run a script.")
+    return answer if limit is None else answer.limit(limit)
 
 
-def describe_marts(marts: Mapping[str, DataFrame]) -> str:
-    """The marts' tables and columns as text, for whoever or whatever writes the SQL."""
-    return "\n".join(f"{name}({', '.join(map(' '.join, mart.dtypes))})" for name, mart in marts.items())
+def describe_views(session: SparkSession) -> str:
+    """The views of a ``question_session`` and their columns as text, for whoever or whatever writes the SQL."""
+    names = (table.name for table in session.catalog.listTables() if table.isTemporary)
+    return "\n".join(f"{name}({', '.join(map(' '.join, session.table(name).dtypes))})" for name in names)
 
 
-def ask(marts: Mapping[str, DataFrame], question: str, write_sql: Callable[[str, str], str]) -> DataFrame:
-    """Answer a question in words. ``write_sql``, say a language model, gets it with ``describe_marts``."""
-    return run_read_only(marts, write_sql(question, describe_marts(marts)))
+def ask(session: SparkSession, question: str, write_sql: Callable[[str, str], str]) -> DataFrame:
+    """Answer a question in words. ``write_sql``, say a language model, gets it with ``describe_views``."""
+    return run_read_only(session, write_sql(question, describe_views(session)))
 
 
-def answer_all(marts: Mapping[str, DataFrame], sql_by_question: Mapping[str, str]) -> DataFrame:
+def answer_all(warehouse: Warehouse, sql_by_question: Mapping[str, str]) -> DataFrame:
     """Answer several questions in one table: ``question``, ``row_no`` and that row of its ``answer`` as JSON."""
+    session = question_session(warehouse)
 
     def answer(question: str, sql: str) -> DataFrame:
-        rows = run_read_only(marts, sql).agg(F.collect_list(F.to_json(F.struct("*"))).alias("rows"))
+        rows = run_read_only(session, sql).agg(F.collect_list(F.to_json(F.struct("*"))).alias("rows"))
         numbered = rows.select(F.lit(question).alias("question"), F.posexplode("rows").alias("index", "answer"))
         return numbered.selectExpr("question", "index + 1 AS row_no", "answer")
 
-    return reduce(DataFrame.union, (answer(*item) for item in sql_by_question.items()))
+    return materialise(reduce(DataFrame.union, (answer(*item) for item in sql_by_question.items())), warehouse.spark)
+
+
+def current_and_stored_categories(warehouse: Warehouse) -> DataFrame:
+    """Every staged row with its category under today's rules, beside the one frozen in the fact, if it is there."""
+    return materialise(run_read_only(question_session(warehouse), CURRENT_AND_STORED_CATEGORIES, None), warehouse.spark)

@@ -12,8 +12,8 @@ from ledgerloom.schemas import INPUT_TABLES
 from ledgerloom.session import run_together
 from ledgerloom.sources import decoding
 from ledgerloom.sources.files import FILE_IDENTITY, MAX_FILE_BYTES
-from ledgerloom.sources.scratch import checkpoint
-from ledgerloom.sources.tables import Table
+from ledgerloom.sources.scratch import materialise
+from ledgerloom.sources.tables import Snapshots
 
 
 class ParsedFiles(NamedTuple):
@@ -53,7 +53,7 @@ DEFAULT_READER = StatementReader()
 def store_page_tables(files: DataFrame, output: str, reader: StatementReader = DEFAULT_READER) -> DataFrame:
     """Decode files into the three page tables and a list of undecodable files; return the inventory of pages."""
     spark = files.sparkSession
-    documents = checkpoint(reader.decode(files))
+    documents = materialise(reader.decode(files))
     tables = {
         "page_text": decoding.page_text(documents),
         "page_words": decoding.page_words(documents),
@@ -62,7 +62,7 @@ def store_page_tables(files: DataFrame, output: str, reader: StatementReader = D
     }
 
     def store(name: str) -> None:
-        Table(spark, f"{output}/{name}", INPUT_TABLES.get(name)).replace(tables[name])
+        Snapshots(spark, f"{output}/{name}", INPUT_TABLES.get(name)).replace(tables[name])
 
     run_together(spark, *(partial(store, name) for name in tables))
     return decoding.page_inventory(documents)

@@ -1,4 +1,4 @@
-"""The report job: from uploaded files to six report tables and a headline per statement."""
+"""The jobs that look at each uploaded file by itself: six report tables and a headline, or one nested profile."""
 
 from functools import partial
 
@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.functions.outliers import DEFAULT_Z
 from ledgerloom.operators import summaries
 from ledgerloom.operators.categories import Rulebook
-from ledgerloom.operators.ledger import build_ledger, in_date_order
+from ledgerloom.operators.ledger import as_shown, build_ledger, numbered_ledger
 from ledgerloom.plans.reading import DEFAULT_READER, StatementReader
 from ledgerloom.session import run_together
 from ledgerloom.sources.files import FILE_IDENTITY
 from ledgerloom.sources.scratch import checkpoint
-from ledgerloom.sources.tables import Table
+from ledgerloom.sources.tables import Snapshots
 
 REPORT_TABLES = {
     "summary": summaries.spending_stats,
-    "transactions": in_date_order,
+    "transactions": as_shown,
     "monthly": summaries.monthly_summary,
     "categories": summaries.category_summary,
     "top_merchants": summaries.top_merchants,
@@ -32,7 +32,7 @@ def report_outputs(files: DataFrame, rulebook: Rulebook, z: float, reader: State
     ``headlines`` (the good ones, with a summary message) and ``quarantine`` (the others).
     """
     parsed = reader.parse(files)
-    ledger = checkpoint(build_ledger(parsed.transactions, rulebook, z))
+    ledger = checkpoint(numbered_ledger(parsed.transactions, rulebook, z))
     outcomes = checkpoint(parsed.outcomes(summaries.headlines(ledger)))
     return {
         **{name: report(ledger) for name, report in REPORT_TABLES.items()},
@@ -42,10 +42,14 @@ def report_outputs(files: DataFrame, rulebook: Rulebook, z: float, reader: State
     }
 
 
-def report_table(spark: SparkSession, folder: str, name: str, file_format: str = "parquet") -> Table:
-    """One of the ``report_outputs`` under a folder. Headlines are JSON; the report tables have ``file_format``."""
-    formats = {"headlines": "json", **dict.fromkeys(REPORT_TABLES, file_format)}
-    return Table(spark, f"{folder}/{name}", file_format=formats.get(name, "parquet"))
+def format_of(name: str, file_format: str = "parquet") -> str:
+    """How an output is stored: headlines and profiles as JSON, the report tables as asked, the rest as Parquet."""
+    return {"headlines": "json", "profiles": "json", **dict.fromkeys(REPORT_TABLES, file_format)}.get(name, "parquet")
+
+
+def report_table(spark: SparkSession, folder: str, name: str, file_format: str = "parquet") -> Snapshots:
+    """One of the outputs of ``analyse_statements`` or ``profile_statements`` under a folder."""
+    return Snapshots(spark, f"{folder}/{name}", file_format=format_of(name, file_format))
 
 
 def analyse_statements(
@@ -62,3 +66,21 @@ def analyse_statements(
     tables = {name: report_table(spark, output, name, file_format) for name in outputs}
     run_together(spark, *(partial(tables[name].replace, rows) for name, rows in outputs.items()))
     return tables["outcomes"].read()
+
+
+def profile_statements(
+    files: DataFrame, output: str, rules: DataFrame, z: float = DEFAULT_Z, reader: StatementReader = DEFAULT_READER
+) -> DataFrame:
+    """Return every file's status and nested profile, from which questions are answered without a warehouse.
+
+    Under ``output`` the good files replace ``profiles``, one JSON line each, and the others ``unprofiled``.
+    """
+    spark, parsed = files.sparkSession, reader.parse(files)
+    ledger = checkpoint(build_ledger(parsed.transactions, Rulebook(rules), z).select(*summaries.PROFILE_INPUT))
+    outcomes = checkpoint(parsed.outcomes(summaries.statement_profiles(ledger).drop("bank_name")))
+    outputs = {
+        "profiles": outcomes.where("status = 'ok'").drop("status"),
+        "unprofiled": outcomes.where("status != 'ok'").select(*FILE_IDENTITY, "status"),
+    }
+    run_together(spark, *(partial(report_table(spark, output, name).replace, rows) for name, rows in outputs.items()))
+    return outcomes

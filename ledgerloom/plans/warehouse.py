@@ -1,129 +1,169 @@
-"""The warehouse and its jobs: building the star schema, testing it, and the scheduled run that does everything.
+"""The warehouse: its tables, and the job that builds and tests the star schema.
 
-Every step either replaces a table or adds only what the table lacks, so a stopped run is simply started again.
+A build costs what has arrived since the last one. It reads the new batches of the landing table, looks for reloads
+only in the months that they touch, and takes everything else about the past from stored sums.
+
+A batch of the fact bears the number of the last landing batch that it covers, and stored sums bear the numbers of
+the batches they cover. So each table tells by itself what it still lacks, and a stopped build is simply run again.
 """
 
 import logging
-from datetime import UTC, datetime
-from functools import partial
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.outliers import DEFAULT_Z
-from ledgerloom.operators import marts
-from ledgerloom.operators.anomalies import explain_anomalies
+from ledgerloom.operators import anomalies, marts, quality
 from ledgerloom.operators.categories import Rulebook
-from ledgerloom.operators.quality import run_data_tests
-from ledgerloom.operators.skew import keep_keys, statement_lane
-from ledgerloom.plans.incremental import HISTORY_KEY, merge_fact, snapshot_merchants
-from ledgerloom.plans.loading import landing_table, load_statements
-from ledgerloom.plans.reading import DEFAULT_READER, StatementReader
+from ledgerloom.plans.incremental import FactTable, Footprint, MerchantHistory, merge_fact, snapshot_merchants
+from ledgerloom.plans.loading import landing_table
 from ledgerloom.schemas import CATEGORY_RULES
 from ledgerloom.session import run_together
-from ledgerloom.sources.files import NoStatementsFound
-from ledgerloom.sources.rules import default_rules
-from ledgerloom.sources.scratch import checkpoint, materialise
-from ledgerloom.sources.tables import KeyedTable, Table
+from ledgerloom.sources.scratch import materialise
+from ledgerloom.sources.tables import Snapshots, Table
 
 log = logging.getLogger(__name__)
 
+CATEGORISED_VIEW = "categorised_transactions"
+
 
 class Warehouse:
-    """The tables under one folder. A table comes into being with its first write."""
+    """The tables under one folder. A table comes into being with its first write.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Reloads, transaction ids and anomaly baselines are per account, or span all accounts for a ``single_owner``. The
+    first build fixes that choice, so it need not be repeated when the warehouse is opened again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, single_owner: bool = False):
         self.spark = spark
         self.path = path
+        self._single_owner = single_owner
         self.landing = landing_table(spark, f"{path}/raw_transactions")
-        self.rules = Table(spark, f"{path}/category_rules", CATEGORY_RULES)
-        self.marts = {name: Table(spark, f"{path}/{name}") for name in marts.MART_NAMES}
-        self.fact = self.marts[marts.FACT]
-        self.activity = Table(spark, f"{path}/merchant_activity")
-        self.history = KeyedTable(spark, f"{path}/merchant_history", HISTORY_KEY)
-        self.test_results = Table(spark, f"{path}/test_results")
-        self.explanations = Table(spark, f"{path}/anomaly_explanations")
+        self.rules = Snapshots(spark, f"{path}/category_rules", CATEGORY_RULES)
+        self.fact = FactTable(spark, f"{path}/{marts.FACT}")
+        self.marts = {marts.FACT: self.fact} | {name: Snapshots(spark, f"{path}/{name}") for name in marts.MODELS}
+        self.history = MerchantHistory(spark, f"{path}/merchant_history")
+        self.test_results = Snapshots(spark, f"{path}/test_results")
+        self.explanations = Snapshots(spark, f"{path}/anomaly_explanations")
+        self.freshness = Snapshots(spark, f"{path}/freshness")
         self.load_log = Table(spark, f"{path}/load_log")
+        self.run_starts = Table(spark, f"{path}/run_starts")
         self.run_log = Table(spark, f"{path}/run_log")
+        self.account_totals = Snapshots(spark, f"{path}/sums/account_totals")
+        self.activity = Snapshots(spark, f"{path}/sums/merchant_activity")
+        self.fact_totals = Snapshots(spark, f"{path}/sums/fact_totals")
+        self.fact_debits = Snapshots(spark, f"{path}/sums/fact_debits")
+        self.fact_tallies = Snapshots(spark, f"{path}/sums/fact_tallies")
+        self.flagged = Snapshots(spark, f"{path}/sums/flagged_facts")
+
+    @cached_property
+    def scope(self) -> Sequence[str]:
+        """The columns within which rows are compared with each other."""
+        per_account = "account_id" in self.fact.read().columns if self.fact.exists() else not self._single_owner
+        if per_account and self._single_owner:
+            raise ValueError(f"{self.path} was built per account; a single owner needs a warehouse of their own.")
+        return marts.PER_ACCOUNT if per_account else ()
+
+    def rulebook(self) -> Rulebook:
+        """The stored rules."""
+        if not self.rules.exists():
+            raise FileNotFoundError(f"{self.path} has no category rules yet; seed them from a rule file first.")
+        return Rulebook(self.rules.read())
 
     def read_marts(self) -> dict[str, DataFrame]:
         """The six stored marts by name."""
         return {name: table.read() for name, table in self.marts.items()}
 
+    def views(self) -> dict[str, DataFrame]:
+        """All that SQL may name. Staging and its categorised view follow the loads and rules as they are right now."""
+        views = {**self.read_marts(), "merchant_history": self.history.read()}
+        staged = marts.stage(self.landing.read(), self.scope)
+        categorised = Rulebook(self.rules.read()).categorise(staged, "credit_amount")
+        return {**views, "stg_transactions": staged, CATEGORISED_VIEW: categorised}
+
     def register_views(self) -> None:
-        """Make staging, the marts and the merchant history queryable by name in ``spark.sql``."""
-        views = {"stg_transactions": marts.stage(self.landing.read()), "merchant_history": self.history.read()}
-        for name, rows in {**views, **self.read_marts()}.items():
+        """Make the ``views`` queryable by name in ``spark.sql``."""
+        for name, rows in self.views().items():
             rows.createOrReplaceTempView(name)
 
 
-def run_label(run_at: datetime) -> str:
-    """The label of the table writes of the run at a given time."""
-    return f"{run_at.astimezone(UTC):%Y%m%dT%H%M%S%f}"
+class Extension(NamedTuple):
+    """The landing batches that a build modelled, and the facts of their rows that were no reloads."""
+
+    batches: range
+    facts: DataFrame | None
+
+
+def extend_fact(warehouse: Warehouse, z: float = DEFAULT_Z, full_refresh: bool = False) -> Extension:
+    """Insert the transactions of the landing batches that the fact does not cover, scored against all history."""
+    fact, landing, scope, rulebook = warehouse.fact, warehouse.landing, warehouse.scope, warehouse.rulebook()
+    is_extended = fact.exists() and not full_refresh
+    covered, newest = fact.last_number() if is_extended else 0, landing.last_number()
+    batches = range(covered + 1, newest + 1)
+    if is_extended and not batches:
+        return Extension(batches, None)
+
+    arrived = landing.read(batches)
+    footprint = Footprint.of(arrived, scope) if is_extended else None
+    earlier = footprint.rows_of(landing, range(batches.start)) if covered else None
+    new_rows = materialise(marts.drop_reloads(arrived, scope, earlier))
+    known = warehouse.account_totals.read_batch(covered) if covered else None
+    totals = warehouse.account_totals.replace(marts.account_totals(arrived, new_rows, known), newest)
+    facts = marts.added_facts(new_rows, totals, rulebook, z, scope)
+    if not is_extended:
+        return Extension(batches, (fact.replace if fact.exists() else fact.append)(facts, newest))
+    facts = materialise(facts)
+    merge_fact(fact, facts, newest, footprint)
+    return Extension(batches, facts)
+
+
+def _merchant_activity(warehouse: Warehouse, extension: Extension) -> DataFrame:
+    """The activity of all staged rows under the current rules. Only a rule edit makes it read all history."""
+    rules, batches, stored = warehouse.rules.last_number(), extension.batches, warehouse.activity
+    before, now = (rules, batches.start - 1), (rules, batches.stop - 1)
+    if stored.has(now):
+        return stored.read_batch(now)
+    if batches and batches.start == 1:
+        activity = marts.as_activity(extension.facts)
+    elif stored.has(before):
+        known = stored.read_batch(before)
+        activity = known.union(marts.as_activity(extension.facts).select(*known.columns))
+    else:
+        landed = warehouse.landing.read(range(batches.stop))
+        activity = marts.as_activity(marts.stage_and_categorise(landed, warehouse.rulebook(), warehouse.scope))
+    return stored.replace(marts.sum_activity(activity, "merchant", "category"), now)
+
+
+def _sums_of_fact(
+    fact: FactTable, stored: Snapshots, summarise: Callable[[DataFrame], DataFrame], keys: Sequence[str]
+) -> DataFrame:
+    """Bring sums by ``keys`` up to date with the fact, reading only the batches that they do not cover."""
+    now, covered = (fact.refresh(), fact.last_number()), stored.last_numbers()
+    if covered == now:
+        return stored.read()
+    if covered[:-1] != now[:-1]:
+        return stored.replace(summarise(fact.read()), now)
+    added = summarise(fact.read(range(covered[-1] + 1, now[-1] + 1)))
+    sums = (F.sum(column).alias(column) for column in added.columns if column not in keys)
+    return stored.replace(stored.read().unionByName(added).groupBy(*keys).agg(*sums), now)
 
 
-def _first_unmodelled_load(warehouse: Warehouse, rules: range, loads: range) -> int | None:
-    """The version of the landing table at which the last build left off, if its results can be built upon."""
-    if not (warehouse.activity.exists() and warehouse.fact.exists()):
-        return None
-    rules_end, loads_end = map(int, warehouse.activity.labels()[-1].split("-"))
-    return loads_end if rules_end == rules.stop and loads_end > loads.start else None
+def store_marts(warehouse: Warehouse, models: dict[str, Callable], source: DataFrame) -> None:
+    """Replace some marts, side by side, with what their ``models`` make of ``source``."""
+    writes = (partial(warehouse.marts[name].replace, model(source)) for name, model in models.items())
+    run_together(warehouse.spark, *writes)
 
 
-def _store_fact_and_activity(warehouse: Warehouse, label: str, z: float, full_refresh: bool) -> None:
-    """Bring the fact and the summed merchant activity up to date with the landing table.
+def check_warehouse(warehouse: Warehouse, fact_tallies: DataFrame | None = None) -> bool:
+    """Run every data test on the marts as they are stored, store the results, and say whether all passed.
 
-    Accounts never affect each other, so while the rules stay the same only those with new loads are modelled again.
-    The activity is written last, labelled with the versions of the rules and the landing table that it covers.
+    The whole fact is scanned, once, unless its ``quality.tallies`` are given.
     """
-    rules, loads = warehouse.rules.versions(), warehouse.landing.versions()
-    rulebook = Rulebook(warehouse.rules.read_versions(rules))
-    resume_at = None if full_refresh else _first_unmodelled_load(warehouse, rules, loads)
-    if resume_at is not None:
-        arrived = warehouse.landing.read_versions(range(resume_at, loads.stop))
-        earlier = warehouse.landing.read_versions(range(loads.start, resume_at))
-        accounts = checkpoint(arrived.select("account_id").distinct())
-        added = materialise(marts.added_facts(arrived, keep_keys(earlier, accounts, statement_lane()), rulebook, z))
-        merge_fact(warehouse.fact, added, label, accounts)
-        known = warehouse.activity.read()
-        activity = known.union(marts.as_activity(added).select(*known.columns))
-    else:
-        landed = warehouse.landing.read_versions(loads)
-        fresh = marts.fct_transactions(landed, rulebook, z)
-        if full_refresh or not warehouse.fact.exists():
-            activity = marts.as_activity(warehouse.fact.replace(fresh, label))
-        else:
-            merge_fact(warehouse.fact, fresh, label)
-            activity = marts.as_activity(fresh)
-    warehouse.activity.replace(marts.sum_activity(activity, "merchant", "category"), f"{rules.stop}-{loads.stop}")
-
-
-def store_marts(warehouse: Warehouse, activity: DataFrame) -> None:
-    """Replace the dimensions with those of ``activity``, and the aggregates with those of the fact as it is stored."""
-    sources = {**dict.fromkeys(marts.DIMENSIONS, activity), **dict.fromkeys(marts.AGGREGATES, warehouse.fact.read())}
-    models = marts.DIMENSIONS | marts.AGGREGATES
-
-    def store(name: str) -> None:
-        warehouse.marts[name].replace(models[name](sources[name]))
-
-    run_together(warehouse.spark, *(partial(store, name) for name in models))
-
-
-def _store_models(warehouse: Warehouse, run_at: datetime, z: float, full_refresh: bool) -> None:
-    if not warehouse.rules.exists():
-        warehouse.rules.replace(default_rules(warehouse.spark))
-    _store_fact_and_activity(warehouse, run_label(run_at), z, full_refresh)
-    activity = warehouse.activity.read()
-    run_together(
-        warehouse.spark,
-        partial(store_marts, warehouse, activity),
-        lambda: snapshot_merchants(warehouse.history, marts.dominant_category(activity), run_at),
-    )
-
-
-def check_warehouse(warehouse: Warehouse) -> bool:
-    """Run every data test on the marts as they are stored, store the results, and say whether all passed."""
-    results = warehouse.test_results.replace(run_data_tests(warehouse.read_marts()))
+    results = warehouse.test_results.replace(quality.run_data_tests(warehouse.read_marts(), fact_tallies))
     failed = results.where("status != 'pass'").collect()
     for test in failed:
         log.warning("%s failed %d times on %s %s", test.check_name, test.failures, test.table_name, test.column_name)
@@ -131,90 +171,38 @@ def check_warehouse(warehouse: Warehouse) -> bool:
 
 
 def build_warehouse(warehouse: Warehouse, run_at: datetime, z: float = DEFAULT_Z, full_refresh: bool = False) -> bool:
-    """Model the landing table with the stored rules (the built-in ones if there are none) and test the marts.
+    """Model the landing table with the stored rules, and test the marts.
 
     Facts are only added, unless ``full_refresh`` asks to re-categorise and re-score them all. Failed tests remove no
     rows and stop nothing; the result says whether all passed.
     """
-    _store_models(warehouse, run_at, z, full_refresh)
-    passed, _ = run_together(warehouse.spark, partial(check_warehouse, warehouse), warehouse.register_views)
-    return passed
+    spark, fact, extension = warehouse.spark, warehouse.fact, extend_fact(warehouse, z, full_refresh)
 
+    def store_dimensions() -> None:
+        activity = _merchant_activity(warehouse, extension)
+        snapshot = partial(snapshot_merchants, warehouse.history, marts.dominant_category(activity), run_at)
+        run_together(spark, partial(store_marts, warehouse, marts.DIMENSIONS, activity), snapshot)
 
-def store_explanations(warehouse: Warehouse) -> DataFrame:
-    """Explain the stored fact's anomalies, and replace the explanations table unless there are none."""
-    explained = checkpoint(explain_anomalies(warehouse.fact.read()))
-    if not explained.isEmpty():
-        warehouse.explanations.replace(explained.select("transaction_id", "explanation"))
-    return explained
+    def store_aggregates() -> None:
+        totals = _sums_of_fact(fact, warehouse.fact_totals, marts.monthly_totals, marts.TOTALS_KEY)
+        store_marts(warehouse, marts.AGGREGATES, totals)
 
+    def tally() -> DataFrame:
+        # The merge lets no id into two batches, so even the repeated ids of the batches add up to those of the fact.
+        return _sums_of_fact(fact, warehouse.fact_tallies, partial(quality.tallies, marts.FACT), quality.TALLY_KEY)
 
-def _try_store_explanations(warehouse: Warehouse) -> None:
-    try:
-        store_explanations(warehouse)
-    except Exception:
-        log.exception("The anomaly explanations could not be refreshed; the earlier ones stay in place")
-
-
-def _record_success(warehouse: Warehouse, run_at: datetime, label: str, tests_passed: bool) -> None:
-    """Add a row to ``run_log``. It names one file, and ``load_log`` lists them all under the same label."""
-    run = warehouse.load_log.read_labelled(label).agg(
-        F.lit(run_at).alias("run_at"),
-        F.expr("count(*) AS files"),
-        F.expr("coalesce(sum(rows_landed), 0) AS rows_landed"),
-        F.lit(tests_passed).alias("tests_passed"),
-        F.expr("min(path) AS first_file"),
-    )
-    names = "coalesce(first_file, 'none') || if(files > 1, concat(' and ', files - 1, ' more'), '')"
-    message = f"The warehouse run of {run_at.astimezone(UTC):%Y-%m-%d} succeeded. Rows landed: %d. Files: %s."
-    warehouse.run_log.append(run.withColumn("message", F.format_string(message, "rows_landed", F.expr(names))), label)
-
-
-def ingest(
-    warehouse: Warehouse, files: DataFrame, run_at: datetime, label: str, z: float, reader: StatementReader
-) -> bool:
-    """Land files once per ``label`` and bring every other table up to date; say whether the data tests passed."""
-    if not warehouse.load_log.has(label):
-        # A stop between these two writes lands the files again, which staging absorbs; it never loses one.
-        warehouse.load_log.append(load_statements(files, warehouse.landing, run_at, reader), label)
-    _store_models(warehouse, run_at, z, full_refresh=False)
-    passed, *_ = run_together(
-        warehouse.spark,
-        partial(check_warehouse, warehouse),
-        partial(_try_store_explanations, warehouse),
-        warehouse.register_views,
-    )
-    if not warehouse.run_log.has(label):
-        _record_success(warehouse, run_at, label, passed)
+    tallies, *_ = run_together(spark, tally, store_dimensions, store_aggregates)
+    passed, _ = run_together(spark, partial(check_warehouse, warehouse, tallies), warehouse.register_views)
     return passed
 
 
-def _new_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """The files that no run has tried. Ids are compared first, so that the bytes of older files are not read."""
-    if not warehouse.load_log.exists():
-        return files
-    arrivals = files.select("statement_id", "modification_time")
-    untried = materialise(arrivals.join(warehouse.load_log.read(), "statement_id", "left_anti"))
-    earliest = untried.agg(F.unix_micros(F.min("modification_time"))).first()[0]
-    recent = files.where(F.col("modification_time") >= F.timestamp_micros(F.lit(earliest).cast("long")))
-    return recent.join(untried, "statement_id", "left_semi")
-
-
-def refresh_warehouse(
-    warehouse: Warehouse,
-    files: DataFrame,
-    run_at: datetime,
-    z: float = DEFAULT_Z,
-    reader: StatementReader = DEFAULT_READER,
-    named_file: str | None = None,
-) -> bool:
-    """The scheduled run: land all new ``files``, or just the one with the path ``named_file``, and model, test and
-    explain. To retry a run, call it again with the same ``run_at``. The result says whether the data tests passed.
-    """
-    if named_file is None:
-        chosen = _new_files(warehouse, files)
-    else:
-        chosen = files.where(F.col("path") == named_file)
-        if chosen.isEmpty():
-            raise NoStatementsFound(f"No statement file found: no upload has the path {named_file}")
-    return ingest(warehouse, chosen, run_at, run_label(run_at), z, reader)
+def store_explanations(warehouse: Warehouse) -> DataFrame:
+    """Explain the stored fact's anomalies, and replace the explanations table unless there are none."""
+    fact, scope = warehouse.fact, warehouse.scope
+    debits = _sums_of_fact(fact, warehouse.fact_debits, partial(anomalies.debit_sums, scope=scope), scope)
+    flagged_key = (*scope, *anomalies.EXPLAINED)
+    flagged = _sums_of_fact(fact, warehouse.flagged, partial(anomalies.flagged_facts, scope=scope), flagged_key)
+    explained = anomalies.explain_anomalies(flagged, debits, scope)
+    if not flagged.isEmpty():
+        warehouse.explanations.replace(explained.select("transaction_id", "explanation"))
+    return explained

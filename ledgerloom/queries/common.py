@@ -1,10 +1,14 @@
 """The starting points that several queries share."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.categories import Rulebook
 from ledgerloom.operators.marts import fct_transactions, stage, stage_and_categorise
+from ledgerloom.plans.loading import land
 from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.session import run_together
 from ledgerloom.sources.inputs import read_input
 from ledgerloom.sources.scratch import scratch_path
 
@@ -34,6 +38,12 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return fct_transactions(landed(spark, data_dir), rulebook(spark, data_dir))
 
 
-def empty_warehouse(spark: SparkSession) -> Warehouse:
+def empty_warehouse(spark: SparkSession, single_owner: bool = False) -> Warehouse:
     """A warehouse of its own for one query."""
-    return Warehouse(spark, scratch_path(spark, "warehouse"))
+    return Warehouse(spark, scratch_path(spark, "warehouse"), single_owner)
+
+
+def deliver(warehouse: Warehouse, data_dir: str, loads: DataFrame, rules: str = "category_rules") -> None:
+    """Land some rows in a warehouse, and give it one of the folder's rule tables."""
+    seed = partial(warehouse.rules.replace, read_input(warehouse.spark, data_dir, rules))
+    run_together(warehouse.spark, partial(land, warehouse.landing, loads), seed)

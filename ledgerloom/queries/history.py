@@ -1,9 +1,8 @@
 """Queries that replay a warehouse's past runs from the load times of the landing table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +10,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import audits, insights, marts, quality
 from ledgerloom.operators.categories import Rulebook
-from ledgerloom.plans.incremental import merge_fact, snapshot_merchants
-from ledgerloom.queries.common import empty_warehouse, landed, rulebook, staged
+from ledgerloom.plans.incremental import snapshot_merchants
+from ledgerloom.plans.loading import land
+from ledgerloom.plans.questions import current_and_stored_categories
+from ledgerloom.plans.schedule import run_warehouse
+from ledgerloom.plans.warehouse import Warehouse, build_warehouse, extend_fact
+from ledgerloom.queries.common import deliver, empty_warehouse, landed, rulebook, staged
 from ledgerloom.session import run_together
 from ledgerloom.sources.scratch import checkpoint, materialise
 
@@ -35,6 +38,8 @@ RUNS = (
     Run(datetime(2025, 7, 1, tzinfo=UTC), "revised_rules"),
     Run(datetime(2026, 2, 1, tzinfo=UTC), "revised_rules", sees_all=True),
 )
+# A daily schedule that missed five days.
+EVENING_RUNS = tuple(Run(datetime(2026, 1, day, 18, 30, tzinfo=UTC), "category_rules") for day in (4, 10, 11))
 
 
 def inputs_of(spark: SparkSession, data_dir: str, run: Run) -> tuple[DataFrame, Rulebook]:
@@ -46,22 +51,58 @@ def _activity(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
     return marts.as_activity(marts.stage_and_categorise(*inputs_of(spark, data_dir, run)))
 
 
+def arrivals(warehouse: Warehouse, data_dir: str, runs: Sequence[Run]) -> Iterator[Run]:
+    """Each run in turn, once the warehouse has been given the loads and the rules that it finds."""
+    seen, rules = F.lit(False), None
+    for run in runs:
+        loads = landed(warehouse.spark, data_dir).where(run.sees() & ~seen)
+        if run.rules == rules:
+            land(warehouse.landing, loads)
+        else:
+            deliver(warehouse, data_dir, loads, run.rules)
+        seen, rules = run.sees(), run.rules
+        yield run
+
+
 def fct_incremental(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
     """The stored fact after each run has inserted the transactions that were new to it."""
-    fact, loads = empty_warehouse(spark).fact, landed(spark, data_dir)
-    merge_fact(fact, marts.fct_transactions(*inputs_of(spark, data_dir, runs[0])))
-    for before, run in pairwise(runs):
-        arrived, earlier = loads.where(run.sees() & ~before.sees()), loads.where(before.sees())
-        merge_fact(fact, marts.added_facts(arrived, earlier, rulebook(spark, data_dir, run.rules)))
-    return fact.read()
+    warehouse = empty_warehouse(spark)
+    for _ in arrivals(warehouse, data_dir, runs):
+        extend_fact(warehouse)
+    return warehouse.fact.read()
 
 
 def fct_full_refresh(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
     """The fact that the first run stored, after the last run has replaced it with a full refresh."""
-    fact = empty_warehouse(spark).fact
-    merge_fact(fact, marts.fct_transactions(*inputs_of(spark, data_dir, runs[0])))
-    fact.replace(marts.fct_transactions(*inputs_of(spark, data_dir, runs[-1])))
-    return fact.read()
+    warehouse = empty_warehouse(spark)
+    for run in arrivals(warehouse, data_dir, (runs[0], runs[-1])):
+        extend_fact(warehouse, full_refresh=run is runs[-1])
+    return warehouse.fact.read()
+
+
+def scheduled_runs(spark: SparkSession, data_dir: str, runs: Sequence[Run] = EVENING_RUNS) -> DataFrame:
+    """The stored log of what each scheduled run landed and inserted, its failed tests and its source's freshness."""
+    warehouse = empty_warehouse(spark)
+    for run in arrivals(warehouse, data_dir, runs):
+        run_warehouse(warehouse, run.at)
+    return warehouse.run_log.read().drop("files", "message")
+
+
+def single_owner_warehouse(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS[1:]) -> DataFrame:
+    """The fact of a warehouse in which all accounts are one person's, built twice with the unedited rules."""
+    warehouse = empty_warehouse(spark, single_owner=True)
+    for run in arrivals(warehouse, data_dir, [run._replace(rules="category_rules") for run in runs]):
+        run_warehouse(warehouse, run.at)
+    return warehouse.fact.read()
+
+
+def categorised_view(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS[1:]) -> DataFrame:
+    """Current categories beside frozen ones, after more loads and a rule edit have followed the last build."""
+    warehouse, built = empty_warehouse(spark), runs[0]._replace(rules="category_rules")
+    for run in arrivals(warehouse, data_dir, (built, runs[-1])):
+        if run is built:
+            build_warehouse(warehouse, run.at)
+    return current_and_stored_categories(warehouse)
 
 
 def fact_drift(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:

@@ -10,14 +10,14 @@ from ledgerloom.queries.common import empty_warehouse
 from ledgerloom.sources.files import admit_statements
 from ledgerloom.sources.inputs import read_input
 from ledgerloom.sources.scratch import scratch_path
-from ledgerloom.sources.tables import Table
+from ledgerloom.sources.tables import Snapshots
 
 LOAD_TIME = datetime(2026, 4, 1, tzinfo=UTC)
 
 
 def statement_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload can be a statement; those that cannot are written to a quarantine."""
-    quarantine = Table(spark, scratch_path(spark, "quarantine"))
+    quarantine = Snapshots(spark, scratch_path(spark, "quarantine"))
     return admit_statements(read_input(spark, data_dir, "statement_files"), quarantine)
 
 

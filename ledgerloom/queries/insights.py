@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import anomalies, insights, marts, sketches
-from ledgerloom.operators.categories import Rulebook
-from ledgerloom.operators.pinning import pin
 from ledgerloom.plans import questions
-from ledgerloom.queries.common import categorised, fact, landed, staged
+from ledgerloom.queries.common import categorised, empty_warehouse, fact, landed, staged
 from ledgerloom.queries.quality import warehouse_with_marts
-from ledgerloom.sources.rules import default_rules
 
 COMMON_QUESTIONS = {
     "In which months did spending exceed income?": (
@@ -33,34 +30,33 @@ COMMON_QUESTIONS = {
 }
 
 
-def _fact_with_any_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact for questions that do not look at categories, and so need no rule table."""
-    return marts.fct_transactions(landed(spark, data_dir), Rulebook(default_rules(spark)))
+def _stored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return empty_warehouse(spark).fact.append(fact(spark, data_dir))
 
 
 def ask_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the marts and answer the ``COMMON_QUESTIONS`` from them, with at most 100 rows each."""
-    return questions.answer_all(warehouse_with_marts(spark, data_dir).read_marts(), COMMON_QUESTIONS)
+    return questions.answer_all(warehouse_with_marts(spark, data_dir), COMMON_QUESTIONS)
 
 
 def category_spend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each account spent on food in each month."""
-    return questions.category_spend_by_month(pin(fact(spark, data_dir), "category"))
+    return questions.category_spend_by_month(_stored_fact(spark, data_dir))
 
 
 def account_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five merchants that each account has paid most."""
-    return questions.top_merchants(pin(_fact_with_any_rules(spark, data_dir), "merchant"))
+    return questions.top_merchants(_stored_fact(spark, data_dir))
 
 
 def income_vs_expense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's income against its expense in each month."""
-    return questions.income_vs_expense(_fact_with_any_rules(spark, data_dir))
+    return questions.income_vs_expense(_stored_fact(spark, data_dir))
 
 
 def flagged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's flagged transactions, largest first, up to the 100 rows an answer may hold."""
-    return questions.flagged_transactions(fact(spark, data_dir))
+    return questions.flagged_transactions(_stored_fact(spark, data_dir))
 
 
 def dashboard_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ def warehouse_with_marts(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse that holds the six marts and nothing else."""
     warehouse = empty_warehouse(spark)
     stored_fact = warehouse.fact.replace(fact(spark, data_dir))
-    store_marts(warehouse, marts.as_activity(stored_fact))
+    store_marts(warehouse, marts.DIMENSIONS, marts.as_activity(stored_fact))
+    store_marts(warehouse, marts.AGGREGATES, marts.as_totals(stored_fact))
     return warehouse
 
 

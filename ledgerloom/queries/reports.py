@@ -8,7 +8,7 @@ from ledgerloom.plans import report
 from ledgerloom.queries.common import rulebook
 from ledgerloom.sources.inputs import read_input
 from ledgerloom.sources.scratch import checkpoint, scratch_path
-from ledgerloom.sources.tables import Table
+from ledgerloom.sources.tables import Snapshots
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_as_json(rows: DataFrame, name: str) -> DataFrame:
-    return Table(rows.sparkSession, scratch_path(rows.sparkSession, name), file_format="json").replace(rows)
+    return Snapshots(rows.sparkSession, scratch_path(rows.sparkSession, name), file_format="json").replace(rows)
 
 
 def analyse_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,13 @@ def analyse_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.analyse_statements(files, scratch_path(spark, "reports"), rules).select(*report.OUTCOME_COLUMNS)
 
 
+def profile_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the offline job on the uploads, and return each file's status and nested profile."""
+    files, rules = (read_input(spark, data_dir, name) for name in ("statement_files", "category_rules"))
+    profiles = report.profile_statements(files, scratch_path(spark, "profiles"), rules)
+    return profiles.drop("account_id", "path", "modification_time")
+
+
 def merchants_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant that a report shows for each parsed row."""
     return ledger.with_merchant(_parsed(spark, data_dir)).select("statement_id", "seq", "merchant")
@@ -46,7 +53,7 @@ def categorise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statement_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each statement's clean list of transactions in date order, with merchant, category and anomaly flag."""
-    return ledger.in_date_order(_ledger(spark, data_dir))
+    return ledger.as_shown(ledger.numbered_ledger(_parsed(spark, data_dir), rulebook(spark, data_dir)))
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

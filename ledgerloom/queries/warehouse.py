@@ -1,7 +1,7 @@
 """Queries on the star schema, and the jobs that store it."""
 
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,11 @@ from ledgerloom.functions.dates import month_of
 from ledgerloom.functions.merchants import warehouse_merchant
 from ledgerloom.functions.money import total
 from ledgerloom.operators import marts
+from ledgerloom.plans import schedule
 from ledgerloom.plans import warehouse as jobs
-from ledgerloom.plans.loading import land
-from ledgerloom.queries.common import categorised, empty_warehouse, fact, landed, staged
+from ledgerloom.queries.common import categorised, deliver, empty_warehouse, fact, landed, staged
 from ledgerloom.queries.ingestion import LOAD_TIME
 from ledgerloom.schemas import MONEY_TOTAL
-from ledgerloom.session import run_together
 from ledgerloom.sources.inputs import read_input
 
 BUILD_TIME = datetime(2026, 2, 1, tzinfo=UTC)
@@ -57,12 +56,12 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income, expense, net and count per month over all accounts."""
-    return marts.agg_monthly_summary(staged(spark, data_dir))
+    return marts.agg_monthly_summary(marts.as_totals(staged(spark, data_dir)))
 
 
 def agg_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount and count per category over all accounts, largest first."""
-    return marts.agg_category_spend(categorised(spark, data_dir))
+    return marts.agg_category_spend(marts.as_totals(categorised(spark, data_dir)))
 
 
 def dominant_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +79,7 @@ def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def _built_warehouse(spark: SparkSession, data_dir: str, run_at: datetime) -> jobs.Warehouse:
     """A new warehouse with its own copy of the folder's landed rows and rules, built once."""
     warehouse = empty_warehouse(spark)
-    run_together(
-        spark,
-        partial(land, warehouse.landing, landed(spark, data_dir)),
-        partial(warehouse.rules.replace, read_input(spark, data_dir, "category_rules")),
-    )
+    deliver(warehouse, data_dir, landed(spark, data_dir))
     jobs.build_warehouse(warehouse, run_at)
     return warehouse
 
@@ -105,7 +100,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, run_at: datetime = BUILD
 def refresh_warehouse(spark: SparkSession, data_dir: str, run_at: datetime = LOAD_TIME) -> DataFrame:
     """Run the uploads into a built warehouse; return the fact per account and month, with what the run inserted."""
     warehouse = _built_warehouse(spark, data_dir, BUILD_TIME)
-    jobs.refresh_warehouse(warehouse, read_input(spark, data_dir, "statement_files"), run_at)
+    schedule.refresh_warehouse(warehouse, read_input(spark, data_dir, "statement_files"), run_at)
     month = ["account_id", month_of("txn_date").alias("month")]
     stored = warehouse.fact.read().groupBy(*month)
     figures = stored.agg(
@@ -114,7 +109,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, run_at: datetime = LOA
         total("credit_amount").alias("income"),
         total("debit_amount").alias("expense"),
     )
-    inserted = warehouse.fact.read_labelled(jobs.run_label(run_at)).groupBy(*month).count()
+    inserted = warehouse.fact.read_batch(warehouse.fact.last_number()).groupBy(*month).count()
     return figures.join(inserted, ["account_id", "month"], "left").selectExpr(
         "account_id", "month", "txn_count", "coalesce(count, 0) AS inserted", "anomalies", "income", "expense"
     )

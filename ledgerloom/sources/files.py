@@ -1,77 +1,130 @@
-"""Statement files: finding them, and deciding which are worth decoding."""
+"""Statement files: finding them, and deciding which are worth decoding.
 
-from pyspark.errors import AnalysisException
+Spark's own file source lists a folder in one process, and passes over empty files and names that start with ``_`` or
+``.``. So folders are listed by the executors, a level at a time, through Arrow's file systems.
+"""
+
+import os
+import re
+from collections.abc import Iterator
+from contextlib import suppress
+from functools import reduce
+
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerloom.sources.tables import Table
+from ledgerloom.sources.scratch import checkpoint
+from ledgerloom.sources.tables import Snapshots
 
 MAX_FILE_BYTES = 20 * 1024 * 1024
 PDF_SIGNATURE = b"%PDF-"
 FILE_IDENTITY = ("statement_id", "account_id", "path", "modification_time")
+BYTES_PER_TASK = 128 * 1024 * 1024
 
-# By default a file stream silently skips files that are a week older than the newest one.
-ANY_FILE_AGE = "36500d"
-
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_LISTING_OPTIONS = {
-    "pathGlobFilter": "*.[pP][dD][fF]",
-    "recursiveFileLookup": True,
-    # On a mounted disk Hadoop would look for a checksum file, and fail the job on a name with a colon.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
-}
+_ENTRY = pa.schema(
+    {"path": pa.string(), "modification_time": pa.timestamp("us", "UTC"), "length": pa.int64(), "is_file": pa.bool_()}
+)
 
 
 class NoStatementsFound(FileNotFoundError):
     """A path holds no statement file."""
 
 
-def scan_statements(spark: SparkSession, path: str, max_bytes: int | None = MAX_FILE_BYTES) -> DataFrame:
-    """Read one named file, or every ``.pdf`` file (in any case) under a folder, as ``STATEMENT_FILES`` rows.
+def _entries(found: list[FileInfo]) -> pa.Table:
+    """The folders and the ``.pdf`` files, in any case, among the entries of a folder."""
+    wanted = [
+        dict(zip(_ENTRY.names, (entry.path, entry.mtime, entry.size, entry.is_file), strict=True))
+        for entry in found
+        if entry.type == FileType.Directory or (entry.is_file and entry.path.lower().endswith(".pdf"))
+    ]
+    return pa.Table.from_pylist(wanted, _ENTRY)
+
+
+def _numbered_folders() -> Column:
+    """The numbers that name the folders right above a file, outermost first."""
+    return F.regexp_extract_all(F.regexp_extract("path", r"((?:/-?[0-9]+)*)/[^/]*\z", 1), F.lit("[^/]+"), 0)
+
+
+def filed_under() -> Column:
+    """The number of a file's own folder, as in ``<account>/<number>/<name>``; null if it lies in no such folder."""
+    folders = _numbered_folders()
+    return F.when(F.size(folders) > 1, F.element_at(folders, -1).try_cast("long"))
 
-    Files over ``max_bytes`` are listed with null content and never opened. Like every Spark file source, this one
-    passes over empty files and names that start with ``_`` or ``.``.
+
+class UploadFolder:
+    """A folder tree of statement files, or one named file, on a disk that all executors share or in a store.
+
+    Files over ``max_bytes`` get null content and are never opened.
     """
-    try:
-        listing = spark.read.load(path, "binaryFile", _LISTING_SCHEMA, **_LISTING_OPTIONS)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise NoStatementsFound(f"No statement file found: {path} does not exist") from None
+
+    def __init__(self, spark: SparkSession, path: str, max_bytes: int | None = MAX_FILE_BYTES):
+        self.spark = spark
+        self._max_bytes = max_bytes
+        if "://" in path and not path.startswith("file:"):
+            self._filesystem, self._root = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+        else:
+            self._filesystem, self._root = LocalFileSystem(), os.path.abspath(re.sub("^file:/*", "/", path))
+
+    def listing(self) -> DataFrame:
+        """The ``FILE_IDENTITY`` and ``length`` of every statement file; none if the path does not exist.
+
+        ``statement_id`` is a hash of path, length and modification time, so a new upload under an old name is a new
+        statement. ``account_id`` is the outermost of the numbered folders right above the file, as in ``7/2025/03/``,
+        or else a hash of the file's folder.
+        """
+        filesystem, tasks = self._filesystem, self.spark.sparkContext.defaultParallelism
+
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for folder in batch["path"].to_pylist():
+                    yield from _entries(filesystem.get_file_info(FileSelector(folder, True))).to_batches(10_000)
+
+        schema = from_arrow_schema(_ENTRY)
+        levels = [self.spark.createDataFrame(_entries([filesystem.get_file_info(self._root)]), schema)]
+        while not (folders := levels[-1].where("NOT is_file")).isEmpty():
+            levels.append(checkpoint(folders.repartition(tasks, "path").mapInArrow(list_folders, schema)))
+        account = F.get(_numbered_folders(), 0).try_cast("long")
+        return reduce(DataFrame.union, levels).where("is_file").select(
+            F.xxhash64("path", "length", "modification_time").alias("statement_id"),
+            F.coalesce(account, F.xxhash64(F.regexp_replace("path", r"/[^/]*\z", ""))).alias("account_id"),
+            "path",
+            "modification_time",
+            "length",
+        )
+
+    def with_content(self, listing: DataFrame) -> DataFrame:
+        """Rows of the ``listing`` as ``STATEMENT_FILES``. A file is opened only if its content is asked for."""
+        filesystem = self._filesystem
+
+        def content_of(path: str | None) -> bytes | None:
+            if path is not None:
+                # A file that has gone since it was listed has no content.
+                with suppress(FileNotFoundError), filesystem.open_input_file(path) as file:
+                    return file.read()
+            return None
+
+        @F.arrow_udf("binary")
+        def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for paths in batches:
+                for path in paths.to_pylist():
+                    yield pa.array([content_of(path)], pa.binary())
+
+        is_read = F.lit(True) if self._max_bytes is None else F.col("length") <= self._max_bytes
+        size = listing.where(is_read).agg(F.sum("length")).first()[0] or 0
+        tasks = max(size // BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        return listing.repartition(tasks, "path").withColumn("content", read_files(F.when(is_read, F.col("path"))))
+
+
+def scan_statements(spark: SparkSession, path: str, max_bytes: int | None = MAX_FILE_BYTES) -> DataFrame:
+    """Read one named file, or every ``.pdf`` file under a folder, as ``STATEMENT_FILES`` rows; see ``UploadFolder``."""
+    folder = UploadFolder(spark, path, max_bytes)
+    listing = folder.listing()
     if listing.isEmpty():
         raise NoStatementsFound(f"No statement file found: nothing at {path} is named *.pdf")
-    return _identify(listing if max_bytes is None else _without_oversized_content(listing, max_bytes))
-
-
-def watch_statements(
-    spark: SparkSession, folder: str, max_bytes: int = MAX_FILE_BYTES, files_per_batch: int = 100_000
-) -> DataFrame:
-    """The ``.pdf`` files under a folder as a stream, however old their modification times are."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE, **_LISTING_OPTIONS)
-    return _identify(_without_oversized_content(reader.load(folder, "binaryFile", _LISTING_SCHEMA), max_bytes))
-
-
-def _without_oversized_content(listing: DataFrame, max_bytes: int) -> DataFrame:
-    """The source applies a filter on length before it opens a file, and opens none if content is not asked for."""
-    oversized = listing.where(F.col("length") > max_bytes).drop("content")
-    return listing.where(F.col("length") <= max_bytes).unionByName(oversized, allowMissingColumns=True)
-
-
-def _identify(listing: DataFrame) -> DataFrame:
-    """Take ids from folders named ``<account>/<statement>/`` or ``<account>/``; hash the path where they say none."""
-    folders = F.split("path", "/")
-    parent, grandparent = (F.try_element_at(folders, F.lit(index)).try_cast("long") for index in (-2, -3))
-    has_both = parent.isNotNull() & grandparent.isNotNull()
-    folder_hash = F.xxhash64(F.regexp_replace("path", "/[^/]*$", ""))
-    return listing.select(
-        F.when(has_both, parent).otherwise(F.xxhash64("path")).alias("statement_id"),
-        F.coalesce(F.when(has_both, grandparent), parent, folder_hash).alias("account_id"),
-        "path",
-        F.col("modificationTime").alias("modification_time"),
-        "length",
-        "content",
-    )
+    return folder.with_content(listing)
 
 
 def reject_reason(max_bytes: int = MAX_FILE_BYTES) -> Column:
@@ -84,7 +137,7 @@ def reject_reason(max_bytes: int = MAX_FILE_BYTES) -> Column:
     )
 
 
-def admit_statements(files: DataFrame, quarantine: Table, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+def admit_statements(files: DataFrame, quarantine: Snapshots, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
     """Give every upload a verdict, and store the rejected ones, bytes and reason, as the quarantine."""
     judged = files.withColumn("reject_reason", reject_reason(max_bytes))
     quarantine.replace(judged.where("reject_reason IS NOT NULL"))

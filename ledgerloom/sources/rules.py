@@ -1,39 +1,11 @@
-"""Category rules: the built-in set, and the CSV file in which people edit their own."""
+"""The CSV file in which people edit their category rules."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import strip
 from ledgerloom.schemas import CATEGORY_RULES
-from ledgerloom.sources.tables import CSV_OPTIONS, Table
-
-# Keywords of common Indian payees by category, highest priority first. Spaces inside a keyword count.
-DEFAULT_KEYWORDS = {
-    "Salary / Income": "salary|sal |payroll|income|stipend",
-    "Food & Dining": (
-        "adyar ananda|chai kings|tea time|hot chips|swiggy|zomato|dominos|pizza|kfc|mcdonalds|restaurant|cafe|food|"
-        "biryani|eat|burger|starbucks"
-    ),
-    "Transport": "uber|ola|rapido|petrol|fuel|irctc|bus|metro|parking|toll|flight|indigo|airasia|redbus|makemytrip",
-    "Shopping": "amazon pay groceries|max retail|amazon|flipkart|myntra|meesho|ajio|zepto|blinkit|bigbasket|nykaa",
-    "Bills & Utilities": "lazypay|jio|airtel|vi |bsnl|broadband|recharge|postpaid|dth|fasttag|electricity",
-    "Health": "pharmacy|medical|doctor|hospital|apollo|medplus|1mg|netmeds|diagnostic",
-    "Insurance": "icici lom|icici lombard|lic|insurance|bajaj allianz|hdfc ergo|star health",
-    "Entertainment": "netflix|prime|hotstar|spotify|bookmyshow|inox|pvr",
-    "Finance & EMI": "emi|loan|mutual fund|sip|nach|ach|ecs|neft|imps|rtgs|credit card|bajaj",
-}
-CREDIT_ONLY_CATEGORY = "Salary / Income"
-
-
-def default_rules(spark: SparkSession) -> DataFrame:
-    """The built-in rules as a rule table."""
-    rules = [
-        (priority, category, keyword, category == CREDIT_ONLY_CATEGORY)
-        for priority, (category, keywords) in enumerate(DEFAULT_KEYWORDS.items(), start=1)
-        for keyword in keywords.split("|")
-    ]
-    return spark.createDataFrame(pa.table(list(zip(*rules)), CATEGORY_RULES.names), CATEGORY_RULES)
+from ledgerloom.sources.tables import CSV_OPTIONS, Snapshots
 
 
 def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
@@ -63,6 +35,6 @@ def write_rule_file(rules: DataFrame, folder: str) -> None:
     rules.select(*CATEGORY_RULES.names).write.options(**CSV_OPTIONS).csv(folder)
 
 
-def seed_rules(table: Table, path: str) -> None:
+def seed_rules(table: Snapshots, path: str) -> None:
     """Replace the stored rules with those of a file. A refused file leaves the stored rules as they were."""
     table.replace(read_rule_file(table.spark, path))

@@ -27,8 +27,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a Parquet table. Suits many readers that each need a few of the columns."""
+def materialise(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into a Parquet table. Suits many readers that each need a few of the columns.
+
+    The result belongs to the session ``reader``, by default that of the rows.
+    """
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)

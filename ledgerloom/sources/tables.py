@@ -1,24 +1,22 @@
-"""Stored tables that survive a stopped job.
+"""Stored tables: ordinary partitioned Parquet folders, with one partition for each write::
 
-Spark's overwrite mode deletes a table before it writes the new one, and cannot read what it overwrites. So each
-write here goes to a new numbered folder under the table's path, and readers take only the folders that Spark has
-marked ``_SUCCESS``, starting at the latest replacement::
+    raw_transactions/batch=00000002/txn_month=2025-03-01/part-00000.parquet
 
-    fct_transactions/00000001-replace-5f0c1a2b-/
-    fct_transactions/00000002-append-9e41d7c0-20260401T000000/
-
-Nothing is ever deleted; ``superseded`` names the folders that a retention job may remove. A table has one writer
-at a time.
+A batch is written to a hidden folder and then renamed, so any reader or stream sees all of it or nothing. Writing a
+batch that is already there does nothing, which makes a stopped job safe to start again. No file is ever changed or
+deleted, and a table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.functions.dates import month_of
+
 # CSV as spreadsheets write it: a header, doubled quotes, and spaces and line feeds kept inside fields.
 CSV_OPTIONS = {
     "header": True,
@@ -28,140 +26,133 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A batch is named by a text, a number, or several numbers.
+Batch = str | int | tuple[int, ...]
 
-class _Write(NamedTuple):
-    number: str
-    mode: str
-    attempt: str
-    label: str
 
+def _hadoop_path(spark: SparkSession, path: str) -> tuple:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
-class Table:
-    """A table that is appended to or replaced.
 
-    Without a declared schema it has that of its latest write; for text formats, a later session has to infer it.
-    """
+def last_folder(spark: SparkSession, pattern: str) -> str | None:
+    """The last path in name order that matches a glob pattern."""
+    filesystem, located = _hadoop_path(spark, pattern)
+    found = filesystem.globStatus(located)
+    return found[-1].getPath().toString() if found else None
+
+
+class Table:
+    """A table that only grows. Without a declared schema it has that of its last batch."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, file_format: str = "parquet"):
         self.spark = spark
-        self.path = path
+        self._path = path
         self._schema = schema
         self._format = file_format
         self._options = CSV_OPTIONS if file_format == "csv" else {}
-        self._latest_schema: dict[str, StructType] = {}
+        self._last_schema: dict[str, StructType] = {}
+
+    @property
+    def path(self) -> str:
+        """The folder that holds the batches."""
+        return self._path
 
     def exists(self) -> bool:
-        """Whether any write has completed."""
-        return bool(self._writes())
+        """Whether any batch has been written."""
+        return self._last_batch() is not None
 
-    def labels(self) -> list[str]:
-        """The labels of the completed writes, oldest first."""
-        return [write.label for write in self._writes()]
+    def has(self, batch: Batch) -> bool:
+        """Whether this batch has been written."""
+        filesystem, folder = _hadoop_path(self.spark, self._folder(batch))
+        return filesystem.exists(folder)
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has completed, which lets a replayed step skip itself."""
-        return label in self.labels()
+    def last_numbers(self) -> tuple[int, ...]:
+        """The numbers that name the last batch, or a single 0 if there is none."""
+        return tuple(map(int, (self._last_batch() or "=0").rpartition("=")[2].split("-")))
 
-    def versions(self) -> range:
-        """The numbers of the writes that make up the table now."""
-        numbers = [int(write.number) for write in self._live_writes()]
-        return range(min(numbers, default=1), max(numbers, default=0) + 1)
+    def last_number(self) -> int:
+        """The number of the last batch, or 0 if there is none."""
+        return self.last_numbers()[-1]
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the returned DataFrame."""
-        return self._load(self._live_writes())
-
-    def read_versions(self, versions: range) -> DataFrame:
-        """The rows that were added by the writes with these numbers."""
-        return self._load([write for write in self._writes() if int(write.number) in versions])
+        return self._load(self.path).drop("batch")
+
+    def read_batch(self, batch: Batch) -> DataFrame:
+        """The rows of one batch."""
+        return self._load(self._folder(batch))
+
+    def append(self, rows: DataFrame, batch: Batch | None = None, partition_by: Collection[str] = ()) -> DataFrame:
+        """Add a batch, by default under the next number, unless it is there already. Returns it as stored."""
+        batch = self.last_number() + 1 if batch is None else batch
+        if not self.has(batch):
+            declared = rows if self._schema is None else rows.select(*self._schema.names).to(self._schema)
+            self._publish(declared, self._folder(batch), partition_by)
+        return self.read_batch(batch)
+
+    def _folder(self, batch: Batch) -> str:
+        numbers = (batch,) if isinstance(batch, int) else batch
+        return f"{self.path}/batch={batch if isinstance(batch, str) else '-'.join(f'{part:08d}' for part in numbers)}"
+
+    def _last_batch(self) -> str | None:
+        return last_folder(self.spark, f"{self.path}/batch=*")
+
+    def _load(self, folder: str) -> DataFrame:
+        last = self._last_batch()
+        if last is None:
+            if self._schema is None:
+                raise FileNotFoundError(f"No table has been written to {self._path}")
+            return self.spark.createDataFrame([], self._schema).limit(0)
+        schema = self._schema or self._last_schema.get(last.rpartition("/")[2])
+        if schema is None and self._format == "parquet":
+            schema = self.spark.read.parquet(last).schema
+        return self.spark.read.load(folder, self._format, schema, **self._options)
 
-    def read_labelled(self, label: str) -> DataFrame:
-        """The rows that were written with a label."""
-        return self._load([write for write in self._live_writes() if write.label == label])
+    def _save(self, rows: DataFrame, folder: str, partition_by: Collection[str]) -> None:
+        rows.write.save(folder, self._format, partitionBy=list(partition_by), **self._options)
+        if partition_by and last_folder(self.spark, f"{folder}/*=*") is None:
+            # Without rows a partitioned write leaves no file, and readers would find no schema.
+            nowhere = "/".join(f"{column}=__HIVE_DEFAULT_PARTITION__" for column in partition_by)
+            rows.limit(0).drop(*partition_by).write.save(f"{folder}/{nowhere}", self._format, **self._options)
 
-    def stored_columns(self) -> set[str]:
-        """Every column in the table's files, including those that readers no longer see."""
-        folders = [self._folder(write) for write in self._live_writes()]
-        return set(self.spark.read.load(folders, self._format, mergeSchema=True, **self._options).columns)
+    def _publish(self, rows: DataFrame, folder: str, partition_by: Collection[str]) -> None:
+        unfinished = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
+        self._save(rows, unfinished, partition_by)
+        filesystem, source = _hadoop_path(self.spark, unfinished)
+        if not filesystem.rename(source, _hadoop_path(self.spark, folder)[1]):
+            raise OSError(f"{unfinished} could not be renamed to {folder}")
+        self._last_schema = {folder.rpartition("/")[2]: rows.schema}
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add rows, creating the table if it is missing, and return them as stored. Readers see all or none."""
-        return self._write(rows, "append", label)
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Replace all rows and return them as stored. Readers see the old table until the new one is complete."""
-        return self._write(rows, "replace", label)
+class Snapshots(Table):
+    """A table of which every batch is a whole state. A retention job may remove all but the last few."""
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder, for when many small writes have piled up."""
-        self.replace(self.read(), self.labels()[-1])
+    def read(self) -> DataFrame:
+        """The rows of the last batch."""
+        return self.read_batch(self.last_numbers())
 
-    def superseded(self) -> list[str]:
-        """The folders that no new reader will look at."""
-        writes = self._writes()
-        return [self._folder(write) for write in writes[: self._first_live(writes)]]
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Write the next state and return it as stored. Readers see the old one until the new one is complete."""
+        return self.append(rows, batch)
 
-    def _folder(self, write: _Write) -> str:
-        return f"{self.path}/{'-'.join(write)}"
 
-    def _writes(self) -> list[_Write]:
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/[0-9]*-*-*-*/_SUCCESS")
-        markers = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        return sorted(_Write(*marker.getPath().getParent().getName().split("-", 3)) for marker in markers)
+class MonthlyTable(Table):
+    """Transactions in numbered batches, partitioned by month so that a reader can skip most of history."""
 
-    @staticmethod
-    def _first_live(writes: list[_Write]) -> int:
-        return max((index for index, write in enumerate(writes) if write.mode == "replace"), default=0)
+    def read(self, batches: range | None = None, months: Collection[date] | None = None) -> DataFrame:
+        """All rows, or those of some batches, or of the months that begin on some days."""
+        rows = self._load(self.path)
+        if batches is not None and self.exists():
+            rows = rows.where(F.col("batch").between(batches.start, batches.stop - 1))
+        if months is not None and self.exists():
+            rows = rows.where(F.col("txn_month").cast("date").isin(list(months)))
+        return rows.drop("batch", "txn_month")
 
-    def _live_writes(self) -> list[_Write]:
-        writes = self._writes()
-        return writes[self._first_live(writes) :]
+    def read_batch(self, batch: Batch) -> DataFrame:
+        return super().read_batch(batch).drop("txn_month")
 
-    def _load(self, writes: list[_Write]) -> DataFrame:
-        if not writes:
-            if self._schema is None:
-                raise FileNotFoundError(f"No table has been written to {self.path}")
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        folders = [self._folder(write) for write in writes]
-        schema = self._schema or self._latest_schema.get(folders[-1])
-        if schema is None and self._format == "parquet":
-            schema = self.spark.read.parquet(folders[-1]).schema
-        return self.spark.read.load(folders, self._format, schema, **self._options)
-
-    def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
-        if self._schema is not None:
-            rows = rows.select(*self._schema.names).to(self._schema)
-        write = _Write(f"{self.versions().stop:08d}", mode, uuid.uuid4().hex[:8], label)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(self._folder(write), self._format, **self._options)
-        self._latest_schema = {self._folder(write): rows.schema}
-        return self._load([write])
-
-
-class KeyedTable(Table):
-    """A Parquet table with one row per key. An upsert writes only its own rows; readers take each key's newest."""
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 32):
-        super().__init__(spark, path)
-        self.key = list(key)
-        self._compact_after = compact_after
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``matching``. Null is a key like any other."""
-        writes = self._live_writes()
-        stored = self._load(writes)
-        write_number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*$", 1).cast("long")
-        rows = stored.withColumn("_write", write_number)
-        if matching is not None:
-            wanted = matching.select(F.struct(*self.key).alias("_key"))
-            rows = rows.join(wanted, F.struct(*self.key) == F.col("_key"), "left_semi")
-        if len(writes) > 1:
-            values = F.struct(*(column for column in stored.columns if column not in self.key))
-            rows = rows.groupBy(*self.key).agg(F.max_by(values, "_write").alias("_row")).select(*self.key, "_row.*")
-        return rows.select(*stored.columns)
-
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Insert rows with new keys and overwrite those with known ones. ``rows`` holds each key once."""
-        self.append(rows, label)
-        if len(self._live_writes()) > self._compact_after:
-            self.compact()
+    def _save(self, rows: DataFrame, folder: str, partition_by: Collection[str]) -> None:
+        # Rebalancing gives a small month one file, and splits a large one over many tasks.
+        by_month = rows.withColumn("txn_month", month_of("txn_date")).hint("rebalance", "txn_month")
+        super()._save(by_month, folder, ("txn_month", *partition_by))

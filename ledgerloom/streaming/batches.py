@@ -1,4 +1,4 @@
-"""What all streams share: their source, and how they are started."""
+"""What all streams share: their sources, and how they are started."""
 
 from collections.abc import Callable
 
@@ -7,30 +7,49 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerloom.session import apply_defaults
-from ledgerloom.sources.files import ANY_FILE_AGE
+from ledgerloom.sources.files import UploadFolder
+from ledgerloom.sources.tables import Table
 
 EVERY_MINUTE = "1 minute"
 
+# By default a file stream silently skips files that are a week older than the newest one.
+_ANY_FILE_AGE = "36500d"
+
+Store = Callable[[DataFrame, int], object]
+
 
 def watch_table(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000) -> DataFrame:
-    """The rows of the Parquet files that appear under a folder, however old the files are."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE}
+    """The rows of the Parquet files that appear under a folder, however old. Unfinished writes are not seen."""
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_FILE_AGE}
     return apply_defaults(spark).readStream.schema(schema).options(**options).parquet(folder)
 
 
-def start(
-    stream: DataFrame, output: str, store: Callable[[DataFrame, str], object], every: str | None
-) -> StreamingQuery:
-    """Call ``store`` with each batch and a label that stays the same if the batch is replayed.
+def start(stream: DataFrame, output: str, store: Store, every: str | None) -> StreamingQuery:
+    """Call ``store`` with each batch and its number, which stays the same if the batch is replayed.
 
     The stream polls at the interval ``every``; with None it drains what has arrived and stops. Its progress is kept
-    under ``output``, so that the labels and the tables they are written to cannot get out of step.
+    under ``output``, so that the numbers and the tables they are written to cannot get out of step.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{output}/_stream")
-        .trigger(**trigger)
-        .foreachBatch(lambda batch, number: store(batch, f"batch{number}"))
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/_stream")
+    return writer.trigger(**trigger).foreachBatch(store).start()
+
+
+def start_on_files(files: DataFrame | UploadFolder, output: str, store: Store, every: str | None) -> StreamingQuery:
+    """``start`` on a stream of ``STATEMENT_FILES`` rows, or on the files that arrive in a folder.
+
+    A folder is listed at every tick. The files that no batch has had are first noted under ``<output>/arrivals``, so
+    a replayed batch gets the same files again.
+    """
+    if isinstance(files, DataFrame):
+        return start(files, output, store, every)
+    arrivals = Table(files.spark, f"{output}/arrivals")
+
+    def poll(_: DataFrame, number: int) -> None:
+        unseen = files.listing()
+        if arrivals.exists():
+            unseen = unseen.join(arrivals.read(), "statement_id", "left_anti")
+        if arrivals.has(number) or not unseen.isEmpty():
+            store(files.with_content(arrivals.append(unseen, number)), number)
+
+    return start(files.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), output, poll, every)

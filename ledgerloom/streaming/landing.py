@@ -1,9 +1,10 @@
 """Streams of landed rows, which keep totals, merchants and alerts current without rereading the history.
 
 There is no watermark: a statement can be reloaded or arrive a year late, and no row may be dropped or counted twice.
+So the streams remember every transaction, by a digest of 16 bytes.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,23 +14,49 @@ from ledgerloom.functions.dates import month_of, utc_date
 from ledgerloom.functions.merchants import warehouse_merchant
 from ledgerloom.functions.money import cash_flow
 from ledgerloom.functions.outliers import DEFAULT_Z, MOMENTS, baseline_columns, cutoff_paise, in_paise
-from ledgerloom.operators.anomalies import debit_moments
+from ledgerloom.operators.anomalies import debit_moments, sum_moments
 from ledgerloom.operators.layouts import UNKNOWN_BANK
-from ledgerloom.operators.marts import LOAD_ORDER, RELOAD_KEY, as_activity, dim_merchant
+from ledgerloom.operators.marts import LOAD_ORDER, PER_ACCOUNT, RELOAD_KEY, as_activity, dim_merchant
 from ledgerloom.operators.skew import LANE, statement_lane, with_running_sums
 from ledgerloom.sources.scratch import checkpoint
-from ledgerloom.sources.tables import KeyedTable, Table
+from ledgerloom.sources.tables import Snapshots, Table
 from ledgerloom.streaming.batches import EVERY_MINUTE, start
 
 
-def monthly_totals_table(spark: SparkSession, output: str) -> KeyedTable:
+class Upserts(Table):
+    """The output of a streaming aggregation: each batch holds the rows that it inserted or updated."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        super().__init__(spark, path)
+        self.key = key
+
+    def read(self) -> DataFrame:
+        """The newest row of each key. Null is a key like any other."""
+        rows = self._load(self.path)
+        newest = F.max_by(F.struct(*rows.drop("batch").columns), "batch")
+        return rows.groupBy(*self.key).agg(newest.alias("newest")).select("newest.*")
+
+    def follow(self, totals: DataFrame, every: str | None) -> StreamingQuery:
+        """Start writing a stream's running totals."""
+
+        def store(batch: DataFrame, number: int) -> None:
+            if self.has(number):
+                # A replayed batch must be computed too, or the stream's state would not advance.
+                batch.write.save(format="noop", mode="append")
+            else:
+                self.append(batch, number)
+
+        return start(totals, self.path, store, every)
+
+
+def monthly_totals_table(spark: SparkSession, output: str) -> Upserts:
     """The table that ``stream_monthly_summary`` maintains."""
-    return KeyedTable(spark, f"{output}/monthly_totals", ["account_id", "month"])
+    return Upserts(spark, f"{output}/monthly_totals", ["account_id", "month"])
 
 
-def merchant_table(spark: SparkSession, output: str) -> KeyedTable:
+def merchant_table(spark: SparkSession, output: str) -> Upserts:
     """The table that ``stream_merchant_upsert`` maintains."""
-    return KeyedTable(spark, f"{output}/merchants", ["merchant_name"])
+    return Upserts(spark, f"{output}/merchants", ["merchant_name"])
 
 
 def alert_table(spark: SparkSession, output: str) -> Table:
@@ -37,61 +64,36 @@ def alert_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/alerts")
 
 
-def load_monitor_table(spark: SparkSession, output: str) -> KeyedTable:
+def load_monitor_table(spark: SparkSession, output: str) -> Upserts:
     """The table that ``stream_load_monitor`` maintains."""
-    return KeyedTable(spark, f"{output}/daily_loads", ["load_date", "bank_name"])
+    return Upserts(spark, f"{output}/daily_loads", ["load_date", "bank_name"])
 
 
-def first_sightings(landed: DataFrame, *aggregates: Column) -> DataFrame:
-    """Each transaction (its ``RELOAD_KEY`` and the ``aggregates`` of its copies) in the batch that first brings it.
+def _digest() -> Column:
+    """What a transaction is remembered by. JSON names its fields, so null, empty and zero all differ."""
+    return F.unhex(F.md5(F.to_json(F.struct(*RELOAD_KEY)))).alias("_digest")
 
-    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle and can choose among them. In a
-    stream ``current_timestamp`` identifies the batch, and is the same when the batch is replayed.
-    """
-    seen = landed.withColumn("_batch", F.current_timestamp()).groupBy(*RELOAD_KEY)
-    return seen.agg(F.expr("min(_batch) = max(_batch) AS _is_new"), *aggregates).where("_is_new").drop("_is_new")
 
+def first_sightings(landed: DataFrame) -> DataFrame:
+    """One row of each transaction, in the batch that first brings it.
 
-def _accumulate(table: KeyedTable, additions: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
-    """Upsert a batch's figures, combined with the stored ones of the same keys, unless the batch is a replay."""
-    # A replayed batch must be read too, or the stream's state would not advance.
-    additions = checkpoint(additions)
-    if table.has(label):
-        return
-    if table.exists():
-        additions = combine(table.read(matching=additions).unionByName(additions))
-    table.upsert(additions, label)
+    Each reading task's copies are dropped first, so however often a transaction repeats, few of its rows meet.
+    """
+    salted = landed.select("*", _digest(), F.spark_partition_id().alias(LANE))
+    return salted.dropDuplicates(["_digest", LANE]).dropDuplicates(["_digest"]).drop("_digest", LANE)
 
 
 def stream_monthly_summary(landed: DataFrame, output: str, every: str | None = EVERY_MINUTE) -> StreamingQuery:
     """Keep each account's income, expense, net and number of transactions per month current."""
-    table = monthly_totals_table(landed.sparkSession, output)
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*table.key).agg(*cash_flow("income", "expense"), F.sum("txn_count").alias("txn_count"))
-
-    figures = first_sightings(landed).select(
-        "account_id",
-        month_of("txn_date").alias("month"),
-        F.col("credit").alias("income"),
-        F.col("debit").alias("expense"),
-        F.lit(1).alias("txn_count"),
-    )
-    return start(figures, table.path, lambda batch, label: _accumulate(table, combine(batch), combine, label), every)
+    months = first_sightings(landed).groupBy("account_id", month_of("txn_date").alias("month"))
+    totals = months.agg(*cash_flow("credit", "debit"), F.count("*").alias("txn_count"))
+    return monthly_totals_table(landed.sparkSession, output).follow(totals, every)
 
 
 def stream_merchant_upsert(landed: DataFrame, output: str, every: str | None = EVERY_MINUTE) -> StreamingQuery:
     """Keep the merchant dimension current: insert new merchants, and update the counts and dates of known ones."""
-    table = merchant_table(landed.sparkSession, output)
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return dim_merchant(rows.withColumnRenamed("merchant_name", "merchant"))
-
-    def store(batch: DataFrame, label: str) -> None:
-        activity = as_activity(batch.withColumn("merchant", warehouse_merchant("narration")))
-        _accumulate(table, dim_merchant(activity), combine, label)
-
-    return start(first_sightings(landed), table.path, store, every)
+    activity = as_activity(first_sightings(landed).withColumn("merchant", warehouse_merchant("narration")))
+    return merchant_table(landed.sparkSession, output).follow(dim_merchant(activity), every)
 
 
 def score_loads(debits: DataFrame, earlier: DataFrame | None, z: float = DEFAULT_Z) -> DataFrame:
@@ -123,28 +125,25 @@ def stream_anomaly_alerts(
     As long as loads arrive whole and in order, the alerts do not depend on where the batches are cut.
     """
     alerts = alert_table(landed.sparkSession, output)
-    baselines = KeyedTable(landed.sparkSession, f"{output}/alert_baselines", ["account_id"])
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("account_id").agg(*(F.sum(name).alias(name) for name in MOMENTS))
+    baselines = Snapshots(landed.sparkSession, f"{output}/alert_baselines")
 
-    def store(batch: DataFrame, label: str) -> None:
+    def store(batch: DataFrame, number: int) -> None:
         debits = checkpoint(batch)
-        moments = debit_moments(debits, ["account_id"], "debit_amount")
-        # Alerts go first: after a stop between the two writes, the baselines are still those from before the batch.
-        if not alerts.has(label):
-            earlier = baselines.read(matching=moments) if baselines.exists() else None
-            alerts.append(score_loads(debits, earlier, z), label)
-        _accumulate(baselines, moments, combine, label)
+        earlier = baselines.read_batch(number - 1) if number else None
+        moments = debit_moments(debits, PER_ACCOUNT, "debit_amount")
+        alerts.append(score_loads(debits, earlier, z), number)
+        baselines.replace(sum_moments(moments.unionByName(earlier) if number else moments, PER_ACCOUNT), number)
 
-    sightings = first_sightings(landed.where("debit > 0"), F.min(F.struct(*LOAD_ORDER)).alias("first"))
-    new_debits = sightings.selectExpr("first.*", "account_id", "txn_date", "debit AS debit_amount")
-    return start(new_debits, alerts.path, store, every)
+    # Unlike dropDuplicates, an aggregation can choose the first load among a batch's copies. In a stream
+    # current_timestamp identifies the batch, and is the same when the batch is replayed.
+    copies = landed.where("debit > 0").withColumn("_batch", F.current_timestamp()).groupBy(_digest())
+    first = F.min(F.struct(*LOAD_ORDER, "account_id", "txn_date", F.col("debit").alias("debit_amount")))
+    sightings = copies.agg(F.expr("min(_batch) = max(_batch) AS _is_new"), first.alias("first"))
+    return start(sightings.where("_is_new").select("first.*"), alerts.path, store, every)
 
 
 def stream_load_monitor(landed: DataFrame, output: str, every: str | None = EVERY_MINUTE) -> StreamingQuery:
     """Count the landed and the incomplete rows of each UTC day and bank, reloads included."""
-    table = load_monitor_table(landed.sparkSession, output)
     days = landed.groupBy(
         utc_date("_loaded_at").alias("load_date"), F.coalesce("bank_name", F.lit(UNKNOWN_BANK)).alias("bank_name")
     ).agg(
@@ -153,5 +152,4 @@ def stream_load_monitor(landed: DataFrame, output: str, every: str | None = EVER
         F.expr("min(txn_date) AS oldest_txn_date"),
         F.expr("max(_loaded_at) AS last_loaded_at"),
     )
-    # The stream emits running totals, so a replayed batch overwrites its rows with the same values.
-    return start(days, table.path, table.upsert, every)
+    return load_monitor_table(landed.sparkSession, output).follow(days, every)

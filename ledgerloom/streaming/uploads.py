@@ -4,22 +4,29 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.dates import utc_date
 from ledgerloom.functions.outliers import DEFAULT_Z
 from ledgerloom.operators.categories import Rulebook
 from ledgerloom.plans.reading import DEFAULT_READER, StatementReader
-from ledgerloom.plans.report import report_outputs, report_table
-from ledgerloom.plans.warehouse import Warehouse, ingest
+from ledgerloom.plans.report import format_of, report_outputs
+from ledgerloom.plans.schedule import ingest
+from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.session import run_together
-from ledgerloom.streaming.batches import EVERY_MINUTE, start
+from ledgerloom.sources.files import UploadFolder
+from ledgerloom.sources.tables import Table
+from ledgerloom.streaming.batches import EVERY_MINUTE, start_on_files
+
+
+def streamed_report(spark: SparkSession, output: str, name: str) -> Table:
+    """One of the tables that ``stream_reports`` appends to."""
+    return Table(spark, f"{output}/{name}", file_format=format_of(name))
 
 
 def stream_reports(
-    files: DataFrame,
+    files: DataFrame | UploadFolder,
     output: str,
     rules: DataFrame,
     z: float = DEFAULT_Z,
@@ -28,33 +35,26 @@ def stream_reports(
 ) -> StreamingQuery:
     """Report on statement files as they arrive.
 
-    A batch's reports, messages and quarantine go under ``<output>/<day of its latest arrival>/``, and every file
-    gets a row in ``<output>/outcomes``.
+    Every output has a table under ``output``. A file's rows go into the ``arrival_day=`` folder of the UTC day on
+    which it was modified, whichever batch brings it.
     """
-    spark = files.sparkSession
-    rulebook = Rulebook(rules)
+    spark, rulebook = rules.sparkSession, Rulebook(rules)
 
-    def store_once(folder: str, name: str, rows: DataFrame, label: str) -> None:
-        table = report_table(spark, folder, name)
-        if not table.has(label):
-            table.append(rows, label)
-
-    def store(batch: DataFrame, label: str) -> None:
+    def store(batch: DataFrame, number: int) -> None:
         outputs = report_outputs(batch, rulebook, z, reader)
-        day = outputs["outcomes"].agg(F.max(utc_date("modification_time"))).first()[0]
-        if day is None:
-            return
-        writes = (
-            partial(store_once, output if name == "outcomes" else f"{output}/{day}", name, rows, label)
-            for name, rows in outputs.items()
-        )
-        run_together(spark, *writes)
+        days = outputs["outcomes"].select("statement_id", utc_date("modification_time").alias("arrival_day"))
+
+        def append(name: str) -> None:
+            dated = outputs[name].join(days, "statement_id")
+            streamed_report(spark, output, name).append(dated, number, partition_by=["arrival_day"])
 
-    return start(files, output, store, every)
+        run_together(spark, *(partial(append, name) for name in outputs))
+
+    return start_on_files(files, output, store, every)
 
 
 def stream_warehouse(
-    files: DataFrame,
+    files: DataFrame | UploadFolder,
     warehouse: Warehouse,
     z: float = DEFAULT_Z,
     reader: StatementReader = DEFAULT_READER,
@@ -63,7 +63,11 @@ def stream_warehouse(
 ) -> StreamingQuery:
     """Keep a warehouse current from arriving statement files.
 
-    Each batch is a full run, which scores its new facts against all history. So by default the stream drains what
-    has arrived and stops, to be started by a daily schedule.
+    Each batch is a full run, which also rewrites the dimensions. So by default the stream drains what has arrived and
+    stops, to be started by a daily schedule.
     """
-    return start(files, warehouse.path, lambda batch, label: ingest(warehouse, batch, clock(), label, z, reader), every)
+
+    def store(batch: DataFrame, number: int) -> None:
+        ingest(warehouse, batch, clock(), f"stream{number:08d}", z, reader)
+
+    return start_on_files(files, warehouse.path, store, every)

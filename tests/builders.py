@@ -32,7 +32,8 @@ def table(spark: SparkSession, schema: StructType | str, rows: Iterable[dict | t
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def _transactions(rows: Iterable[dict], **defaults) -> list[dict]:
+def transactions(rows: Iterable[dict], **defaults) -> list[dict]:
+    """The rows of one statement; each names only what sets it apart."""
     usual = {"statement_id": 1, "account_id": 1, "bank_name": "HDFC", "txn_date": DAY, "debit": 0, "credit": 0}
     return [
         {**usual, "seq": seq, "narration": f"ROW {seq}", "ref_no": "", "balance": 0, **defaults, **row}
@@ -42,12 +43,12 @@ def _transactions(rows: Iterable[dict], **defaults) -> list[dict]:
 
 def parsed(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     """Parsed transactions; each row names only what sets it apart."""
-    return table(spark, schemas.PARSED_TRANSACTIONS, _transactions(rows))
+    return table(spark, schemas.PARSED_TRANSACTIONS, transactions(rows))
 
 
 def landed(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     """Landed transactions; each row names only what sets it apart."""
-    return table(spark, schemas.RAW_TRANSACTIONS, _transactions(rows, _loaded_at=at(1)))
+    return table(spark, schemas.RAW_TRANSACTIONS, transactions(rows, _loaded_at=at(1)))
 
 
 def debits(*amounts, **shared) -> list[dict]:

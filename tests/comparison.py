@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB results."""
 
+import re
 from pathlib import Path
 
 import duckdb
@@ -7,17 +8,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from ledgerloom.schemas import INPUT_TABLES
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL over the input tables of a folder."""
+    """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
@@ -33,11 +30,17 @@ def _sorted_rows(table: pa.Table) -> list[tuple[str, list]]:
     return sorted(zip(exact, inexact), key=lambda row: row[0])
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def _kinds(table: pa.Table) -> list[tuple[str, str]]:
+    """Each column's name and kind of type. The two engines widen numbers differently, so widths are left out."""
+    return [(field.name, re.match("[a-z]+", str(field.type).removeprefix("large_"))[0]) for field in table.schema]
+
+
+def assert_same_rows(actual: DataFrame, expected: pa.Table, may_be_empty: bool = False) -> None:
     """Both have the same columns and the same rows in any order; doubles may differ in their last digits."""
-    assert actual.columns == expected.column_names
-    found, wanted = _sorted_rows(actual.toArrow()), _sorted_rows(expected)
-    assert len(wanted) == expected.num_rows
+    rows = actual.toArrow()
+    assert _kinds(rows) == _kinds(expected)
+    found, wanted = _sorted_rows(rows), _sorted_rows(expected)
+    assert len(wanted) == expected.num_rows and (wanted or may_be_empty)
     for (found_text, found_doubles), (wanted_text, wanted_doubles) in zip(found, wanted):
         assert found_text == wanted_text
         assert found_doubles == wanted_doubles or found_doubles == pytest.approx(wanted_doubles, rel=1e-9, abs=1e-9)

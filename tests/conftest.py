@@ -4,11 +4,23 @@ from pathlib import Path
 import pytest
 
 from ledgerloom.operators.categories import Rulebook
+from ledgerloom.schemas import CATEGORY_RULES
 from ledgerloom.session import build_session
-from ledgerloom.sources.rules import default_rules
+from tests.builders import table
 
 pytest.register_assert_rewrite("tests.comparison")
 
+RULES = [
+    (1, "Salary / Income", "salary", True),
+    *((2, "Food & Dining", keyword, False) for keyword in ("eat", "mcdonalds", "swiggy", "zomato")),
+    (3, "Transport", "uber", False),
+    (4, "Shopping", "ajio", False),
+    (5, "Bills & Utilities", "jio", False),
+    (6, "Health", "apollo", False),
+    *((7, "Entertainment", keyword, False) for keyword in ("netflix", "pvr")),
+    (8, "Finance & EMI", "neft", False),
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,13 +37,14 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def rules(spark):
-    """The built-in rule table."""
-    return default_rules(spark)
+    return table(spark, CATEGORY_RULES, RULES)
 
 
 @pytest.fixture(scope="session")

@@ -10,16 +10,16 @@ class Stopped(Exception):
 
 
 def _stop_at_write(table_name: str, completes: bool):
-    write = Table._write
+    write = Table._publish
 
     def write_or_stop(table: Table, *arguments):
-        if not table.path.endswith(f"/{table_name}"):
+        if table_name not in table.path.split("/")[-2:]:
             return write(table, *arguments)
         if completes:
             write(table, *arguments)
         raise Stopped(table_name)
 
-    return mock.patch.object(Table, "_write", write_or_stop)
+    return mock.patch.object(Table, "_publish", write_or_stop)
 
 
 def stop_before_write(table_name: str):
@@ -30,3 +30,14 @@ def stop_before_write(table_name: str):
 def stop_after_write(table_name: str):
     """A context in which a job stops when it has just written a table of this name."""
     return _stop_at_write(table_name, completes=True)
+
+
+def stop_before_rename():
+    """A context in which a job stops when all files of a batch are written, but the batch has not got its name."""
+    save = Table._save
+
+    def save_and_stop(table: Table, *arguments):
+        save(table, *arguments)
+        raise Stopped(table.path)
+
+    return mock.patch.object(Table, "_save", save_and_stop)

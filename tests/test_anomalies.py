@@ -4,9 +4,10 @@ from fractions import Fraction
 
 import pytest
 
-from ledgerloom.operators.anomalies import anomaly_sensitivity, debit_baselines, explain_anomalies, masked_anomalies
+from ledgerloom.operators.anomalies import anomaly_sensitivity, debit_baselines, masked_anomalies
 from ledgerloom.operators.ledger import build_ledger
 from ledgerloom.operators.marts import fct_transactions, stage, stage_and_flag
+from ledgerloom.plans.warehouse import Warehouse, store_explanations
 from tests.builders import debits, landed, parsed, values
 
 LARGEST = Decimal("9999999999999999.99")
@@ -83,10 +84,12 @@ def test_sensitivity_keeps_the_settings_that_flag_nothing(spark):
     assert values(steps) == [(1.5, 1, 6, 1), (2, 0, 0, 0)]
 
 
-def test_a_transaction_id_is_explained_once(spark, rulebook):
+def test_a_transaction_id_is_explained_once(spark, rulebook, tmp_path):
     twice = [{"debit": 12_000, "narration": "POS GOLD HOUSE", "balance": balance} for balance in (1, 2)]
     fact = fct_transactions(landed(spark, [*debits(*[1000] * 18), *twice]), rulebook)
-    assert values(explain_anomalies(fact), "explanation") == [
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.fact.append(fact)
+    assert values(store_explanations(warehouse), "explanation") == [
         "The payment of Rs. 12,000.00 to Gold House on 05 Mar 2025 is about 5.7 times this account's average payment "
         "of Rs. 2,100.00."
     ]

@@ -1,7 +1,7 @@
 import pytest
 
 from ledgerloom.operators.audits import rule_change_impact, rule_coverage
-from ledgerloom.operators.categories import MAX_INLINE_RULES, Rulebook
+from ledgerloom.operators.categories import Rulebook
 from ledgerloom.operators.marts import stage
 from ledgerloom.schemas import CATEGORY_RULES
 from tests.builders import landed, table, values
@@ -20,7 +20,6 @@ ODD_RULES = [
     (0, "Blank", "", False),
     (0, "Blank", None, False),
 ]
-inline_and_joined = pytest.mark.parametrize("max_inline", [MAX_INLINE_RULES, 3], ids=["inline", "joined"])
 
 
 def categories(spark, rulebook, cases) -> dict:
@@ -28,7 +27,7 @@ def categories(spark, rulebook, cases) -> dict:
     return {(row.narration, row.credit): row.category for row in rulebook.categorise(rows, "credit").collect()}
 
 
-def test_built_in_rules(spark, rules, rulebook):
+def test_the_matching_rule_of_lowest_priority_wins(spark, rulebook):
     expected = {
         ("upi-mcdonalds-x", 0): "Food & Dining",
         ("UPI-UBER INDIA-X", 0): "Transport",
@@ -41,11 +40,9 @@ def test_built_in_rules(spark, rules, rulebook):
         ("upi-somebody-x", 100): "Other Income",
     }
     assert categories(spark, rulebook, expected) == expected
-    assert rules.count() == 94
 
 
-@inline_and_joined
-def test_odd_rules(spark, max_inline):
+def test_odd_rules(spark):
     expected = {
         ("unBOTHered", 0): "Tie A",
         ("both pay day", 5): "Credits",
@@ -59,7 +56,7 @@ def test_odd_rules(spark, max_inline):
         ("", 0): "Other Expense",
         (None, 5): "Other Income",
     }
-    assert categories(spark, Rulebook(table(spark, CATEGORY_RULES, ODD_RULES), max_inline), expected) == expected
+    assert categories(spark, Rulebook(table(spark, CATEGORY_RULES, ODD_RULES)), expected) == expected
 
 
 def test_without_rules_everything_is_other(spark):
@@ -72,18 +69,21 @@ def test_rows_can_be_categorised_again(spark, rulebook):
     assert values(rulebook.categorise(rows, "credit")) == [("uber", 0, "Transport", 1)]
 
 
-def test_a_rule_table_too_long_to_inline_keeps_repeated_rows(spark):
+def test_a_long_rule_table_is_applied_row_by_row_up_to_its_bound(spark):
     many = spark.range(20_000).selectExpr(
         "int(id) AS priority", "string(id % 7) AS category", "id || ' shop' AS keyword", "false AS requires_credit"
     )
     rows = table(spark, "narration string, credit int", [("POS 19998 SHOP", 0)] * 2 + [("POS SHOP", 0)])
-    assert values(Rulebook(many).categorise(rows, "credit"), "category") == ["1", "1", "Other Expense"]
+    categorised = Rulebook(many).categorise(rows, "credit")
+    assert values(categorised, "category") == ["1", "1", "Other Expense"]
+    assert "Join" not in categorised._jdf.queryExecution().analyzed().toString()
+    with pytest.raises(ValueError, match="at most 19999 rules"):
+        Rulebook(many, max_rules=19_999)
 
 
-@inline_and_joined
-def test_coverage_shows_dead_and_shadowed_rules(spark, max_inline):
+def test_coverage_shows_dead_and_shadowed_rules(spark):
     staged = stage(landed(spark, [{"narration": text} for text in ("both both", "crêpe both", "crêpe", None)]))
-    coverage = rule_coverage(staged, Rulebook(table(spark, CATEGORY_RULES, ODD_RULES), max_inline))
+    coverage = rule_coverage(staged, Rulebook(table(spark, CATEGORY_RULES, ODD_RULES)))
     assert values(coverage, "category", "matched", "decided", "shadowed") == [
         ("Credits", 0, 0, 0),
         ("Dead", 0, 0, 0),

@@ -1,8 +1,13 @@
+from pathlib import Path
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ledgerloom.cli import main
-from ledgerloom.plans.report import report_table
+from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.streaming.uploads import streamed_report
 from tests.builders import payments, statement, values
+from tests.stopping import stop_before_write
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -16,16 +21,42 @@ def uploads(tmp_path) -> str:
     return str(folder.parent)
 
 
-def test_a_folder_is_watched_until_it_is_drained(spark, uploads, tmp_path):
-    assert main(["watch-reports", uploads, str(tmp_path / "reports"), "--drain"]) == 0
-    outcomes = report_table(spark, str(tmp_path / "reports"), "outcomes").read()
-    assert values(outcomes, "account_id", "status", "total_spend") == [(42, "not_pdf", None), (42, "ok", 30)]
+@pytest.fixture
+def rule_file(tmp_path) -> str:
+    (tmp_path / "rules.csv").write_text("priority,category,keyword,requires_credit\r\n1,Sport,gym,\r\n", "utf-8-sig")
+    return str(tmp_path / "rules.csv")
+
+
+def test_a_folder_is_watched_until_it_is_drained(spark, uploads, rule_file, tmp_path):
+    watch = ["watch-reports", uploads, str(tmp_path / "reports"), "--rules", rule_file, "--drain"]
+    assert main(watch) == 0
+    Path(uploads, "42", "_late.pdf").touch()
+    with stop_before_write("monthly"), pytest.raises(StreamingQueryException, match="Stopped"):
+        main(watch)
+    assert main(watch) == main(watch) == 0
+    outcomes = streamed_report(spark, str(tmp_path / "reports"), "outcomes").read()
+    assert values(outcomes, "status", "total_spend") == [("empty", None), ("not_pdf", None), ("ok", 30)]
+    assert values(outcomes, "account_id") == [42] * 3
+
 
+def test_files_in_numbered_folders_and_a_new_upload_under_an_old_name_all_land(spark, rule_file, tmp_path):
+    def upload(name: str, amount: int) -> None:
+        (tmp_path / "uploads" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "uploads" / name).write_bytes(statement("CUB", payments(amount)))
 
-def test_a_warehouse_is_seeded_loaded_built_and_asked(uploads, tmp_path, capsys):
-    warehouse, rule_file = str(tmp_path / "warehouse"), tmp_path / "rules.csv"
-    rule_file.write_text("priority,category,keyword,requires_credit\r\n1,Sport,gym,\r\n", "utf-8-sig")
-    for command in (["seed", str(rule_file)], ["load", uploads], ["build", "--at", "2025-04-01"]):
+    warehouse = str(tmp_path / "warehouse")
+    assert main(["seed", rule_file, warehouse]) == 0
+    for arrivals in ({"7/2025/jan.pdf": 1}, {"7/2025/feb.pdf": 2, "8/2025/jan.pdf": 2, "7/2025/jan.pdf": 3}):
+        for name, amount in arrivals.items():
+            upload(name, amount)
+        assert main(["refresh", str(tmp_path / "uploads"), warehouse]) == 0
+    fact = Warehouse(spark, warehouse).fact.read()
+    assert values(fact, "account_id", "debit_amount") == [(7, 1), (7, 2), (7, 3), (8, 2)]
+
+
+def test_a_warehouse_is_seeded_loaded_built_and_asked(uploads, rule_file, tmp_path, capsys):
+    warehouse = str(tmp_path / "warehouse")
+    for command in (["seed", rule_file], ["load", uploads], ["build", "--at", "2025-04-01"]):
         assert main([*command, warehouse]) == 0
     assert main(["test", warehouse]) == 1
     capsys.readouterr()
@@ -35,8 +66,13 @@ def test_a_warehouse_is_seeded_loaded_built_and_asked(uploads, tmp_path, capsys)
 
 @pytest.mark.parametrize(
     "command, complaint",
-    [("report", "No statement file found"), ("seed", "does not exist"), ("ask", "No table has been written")],
+    [("load", "No statement file found"), ("seed", "does not exist"), ("ask", "No table has been written")],
 )
 def test_unusable_input_is_named(tmp_path, capsys, command, complaint):
     assert main([command, str(tmp_path / "missing"), str(tmp_path / "output")]) == 2
     assert complaint in capsys.readouterr().err
+
+
+def test_a_build_needs_rules(tmp_path, capsys):
+    assert main(["build", str(tmp_path)]) == 2
+    assert "no category rules" in capsys.readouterr().err

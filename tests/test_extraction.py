@@ -9,7 +9,7 @@ from ledgerloom.operators.layouts import IOB, KNOWN_BANKS, Banks, Landmark, Rule
 from ledgerloom.plans.reading import StatementReader, store_page_tables
 from ledgerloom.schemas import PAGE_TEXT
 from ledgerloom.sources.decoding import python_decoder
-from ledgerloom.sources.tables import Table
+from ledgerloom.sources.tables import Snapshots
 from tests.builders import BANK_TITLES, Entry, file_of, statement, table, uploads, values, words
 
 LEDGER = [
@@ -133,7 +133,7 @@ def test_every_layout_gives_back_the_ledger_it_printed(printed):
 def test_stored_page_tables_give_the_same_ledger_across_page_slices(spark, printed, tmp_path, monkeypatch):
     monkeypatch.setattr(extraction, "PAGES_PER_SLICE", 2)
     store_page_tables(printed, str(tmp_path))
-    text, *rest = (Table(spark, f"{tmp_path}/{name}").read() for name in ("page_text", "page_words", "table_rows"))
+    text, *rest = (Snapshots(spark, f"{tmp_path}/{name}").read() for name in ("page_text", "page_words", "table_rows"))
     assert_is_the_ledger(extraction.extract_from_pages(extraction.detect_banks(text), *rest))
 
 

@@ -2,6 +2,7 @@
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -29,7 +30,8 @@ def comparisons(request, spark, folder):
     """The selected comparisons, running side by side: on small tables each one mostly waits for its planning."""
 
     def compare(name: str) -> None:
-        assert_same_rows(QUERIES[name](spark, folder), run_sql(sql.statement(name), folder))
+        expected = run_sql(sql.statement(name), folder)
+        assert_same_rows(QUERIES[name](spark, folder), expected, may_be_empty=Path(folder).name.startswith("odd"))
 
     selected = {test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames}
     pool = ThreadPoolExecutor(max_workers=4)

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from ledgerloom.operators.extraction import detect_banks, word_pages
 from ledgerloom.plans.reading import StatementReader
 from ledgerloom.queries import extraction, insights, quality, reports, warehouse
 from ledgerloom.sources.inputs import read_input
@@ -37,14 +38,26 @@ def test_rows_and_their_group_totals_share_one_scan(spark, data_dir, query):
     assert not re.search("Broadcast|Cartesian|SinglePartition|BatchEvalPython", plan)
 
 
+def test_the_ledger_shuffles_whole_rows_twice(spark, data_dir, capsys):
+    reports.statement_ledger(spark, data_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert len([columns for columns in shuffled if re.search("narration|_start", columns)]) == 2
+
+
 def test_stored_words_are_shuffled_once(spark, data_dir):
     plan = plan_of(extraction.line_cells(spark, data_dir))
     path_to_the_words = "\n".join(line for line in plan.splitlines() if not line.lstrip().startswith(":"))
-    assert "x0" in path_to_the_words.split("FileScan")[1]
+    assert "x0" in plan.split("FileScan")[-1]
     assert shuffle_keys(path_to_the_words) == [["statement_id", "page_no"]]
     assert "Python" not in plan
 
 
+def test_the_words_of_other_banks_are_dropped_before_the_shuffle(spark, data_dir):
+    statements = detect_banks(read_input(spark, data_dir, "page_text")).where("bank_name = 'CUB'")
+    plan = plan_of(word_pages(statements, read_input(spark, data_dir, "page_words")))
+    assert re.search(r"(?s)BroadcastHashJoin [^\n]*LeftSemi.*FileScan [^\n]*x0", plan.split("hashpartitioning")[-1])
+
+
 def test_the_words_of_files_are_never_shuffled(spark, data_dir):
     plan = plan_of(StatementReader().parse(read_input(spark, data_dir, "statement_files")).transactions)
     assert shuffle_keys(plan) == [["statement_id"]]

@@ -2,16 +2,30 @@ import json
 
 import pytest
 
-from ledgerloom.operators import marts
 from ledgerloom.plans import questions
+from ledgerloom.plans.loading import land
+from ledgerloom.plans.warehouse import Warehouse, build_warehouse
 from ledgerloom.queries.insights import COMMON_QUESTIONS
-from ledgerloom.sources.scratch import materialise
-from tests.builders import debits, landed, values
+from tests.builders import at, debits, landed, values
 
 
 @pytest.fixture(scope="module")
-def stored(spark, rulebook):
-    return marts.star_schema(materialise(marts.fct_transactions(landed(spark, debits(*range(1, 151), 9000)), rulebook)))
+def warehouse(spark, rules, tmp_path_factory):
+    built = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
+    built.rules.replace(rules)
+    land(built.landing, landed(spark, debits(*range(1, 151), 9000)))
+    build_warehouse(built, at(1))
+    return built
+
+
+@pytest.fixture(scope="module")
+def stored(warehouse):
+    return questions.question_session(warehouse)
+
+
+def test_a_literal_is_not_mistaken_for_code(stored):
+    literals = ("Reflect Salon", '.ScriptTransformation","num-children"')
+    assert values(questions.run_read_only(stored, "SELECT '{}', '{}'".format(*literals))) == [literals]
 
 
 def test_an_answer_keeps_its_order_and_stops_at_a_hundred_rows(stored):
@@ -29,6 +43,8 @@ def test_an_answer_keeps_its_order_and_stops_at_a_hundred_rows(stored):
         "SELECT * FROM parquet.`{folder}`",
         "SELECT * FROM dim_date WHERE year IN (SELECT id FROM parquet.`{folder}`)",
         "SELECT (SELECT max(id) FROM other_view)",
+        "WITH other_view AS (SELECT * FROM other_view) SELECT * FROM other_view",
+        "SELECT identifier('ref' || 'lect')('java.lang.System', 'gc')",
         "SELECT java_method('java.lang.System', 'gc')",
         "SELECT TRANSFORM(merchant) USING 'cat' FROM fct_transactions",
         "SELECT no_such_column FROM dim_date",
@@ -49,8 +65,8 @@ def test_a_question_in_words_goes_through_the_callers_sql_writer(stored):
     assert values(questions.ask(stored, "How many merchants?", write_sql)) == [(151,)]
 
 
-def test_the_common_questions_are_answered_in_one_table(stored):
-    answers = questions.answer_all(stored, COMMON_QUESTIONS).collect()
+def test_the_common_questions_are_answered_in_one_table(warehouse):
+    answers = questions.answer_all(warehouse, COMMON_QUESTIONS).collect()
     assert [sum(row.question == question for row in answers) for question in COMMON_QUESTIONS] == [1, 1, 100, 1, 1]
     first = {row.question: json.loads(row.answer) for row in answers if row.row_no == 1}
     assert first["On which day of the week is most spent?"] == {"day_name": "Wednesday", "spend": 20_325}

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerloom.operators import ledger, summaries
-from ledgerloom.plans.report import REPORT_TABLES, analyse_statements, report_table
+from ledgerloom.plans.report import REPORT_TABLES, analyse_statements, profile_statements, report_table
 from ledgerloom.sources.scratch import checkpoint
 from tests.builders import debits, file_of, parsed, payments, statement, uploads, values
 
@@ -28,7 +28,7 @@ def test_reprints_are_dropped_within_a_statement(spark):
 def test_positions_follow_date_then_printed_order_across_slices(spark, rulebook, monkeypatch):
     monkeypatch.setattr(ledger, "ROWS_PER_SLICE", 2)
     rows = parsed(spark, [{"txn_date": date(2025, 1, day)} for day in (3, 1, 3, 2, 1, 3)])
-    ordered = ledger.in_date_order(ledger.build_ledger(rows, rulebook))
+    ordered = ledger.numbered_ledger(rows, rulebook)
     assert values(ordered, "position", "seq") == list(enumerate([2, 5, 4, 1, 3, 6], start=1))
 
 
@@ -101,7 +101,18 @@ def test_a_rerun_replaces_the_six_tables(spark, reports):
 
 
 def test_each_good_statement_has_one_json_headline(reports):
-    text = "".join(file.read_text("utf-8") for file in reports.glob("headlines/*2-replace-*/*.json"))
+    text = "".join(file.read_text("utf-8") for file in reports.glob("headlines/batch=*2/*.json"))
     headlines = [json.loads(line, parse_float=Decimal) for line in text.splitlines()]
     assert sorted((line["statement_id"], line["net_cash_flow"]) for line in headlines) == [(1, -5360), (2, -5360)]
     assert r"₹\-5360\.00" in headlines[0]["message"] and r"2025\-03\-08" in headlines[0]["message"]
+
+
+def test_files_are_profiled_without_a_warehouse_and_a_rerun_repeats_none(spark, rules, tmp_path):
+    files = uploads(spark, {1: statement("IOB", payments(*USUAL_AND_HUGE)), 2: b"a photo"})
+    for _ in range(2):
+        good, bad = profile_statements(files, str(tmp_path), rules).orderBy("statement_id").collect()
+    assert (good.bank_name, good.total_debit, good.top_merchants) == ("IOB", 5360, [("Swiggy", 5360)])
+    assert [anomaly.debit for anomaly in good.anomalies] == [5000]
+    assert (bad.status, bad.transactions, bad.anomalies) == ("not_pdf", None, None)
+    assert values(report_table(spark, str(tmp_path), "profiles").read(), "statement_id", "transactions") == [(1, 8)]
+    assert values(report_table(spark, str(tmp_path), "unprofiled").read(), "status") == ["not_pdf"]

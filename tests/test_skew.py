@@ -61,6 +61,16 @@ def test_row_numbers(rows):
     assert values(numbered) == values(expected)
 
 
+def test_row_numbers_and_totals_in_one_join_that_spreads_a_hot_group(rows, configure):
+    configure(SHUFFLED_JOINS)
+    totals, derived = {"sum": (F.sum, "value")}, {"twice": F.col("sum") * 2}
+    both = skew.with_row_number_and_totals(rows, ["key"], [F.expr("id div 16")], ["id"], "result", totals, derived)
+    group = Window.partitionBy("key")
+    expected = rows.select("*", F.sum("value").over(group) * 2, F.row_number().over(group.orderBy("id")))
+    assert values(both) == values(expected)
+    assert largest_task_share(both) < 0.2
+
+
 def test_running_sums_include_ties(rows):
     summed = skew.with_running_sums(rows, ["key"], [F.expr("value div 10")], ["value"], {"sum": F.col("id")})
     assert values(summed) == values(rows.select("*", F.sum("id").over(Window.partitionBy("key").orderBy("value"))))

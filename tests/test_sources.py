@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.schemas import CATEGORY_RULES
 from ledgerloom.sources import decoding
-from ledgerloom.sources.files import NoStatementsFound, admit_statements, scan_statements
+from ledgerloom.sources.files import NoStatementsFound, admit_statements, filed_under, scan_statements
 from ledgerloom.sources.rules import read_rule_file, seed_rules, write_rule_file
 from ledgerloom.sources.scratch import scratch_path
-from ledgerloom.sources.tables import KeyedTable, Table
+from ledgerloom.sources.tables import Snapshots, Table
 from tests.builders import file_of, table, uploads, values
 
 PAGE = {"text": "नाश्ता", "words": [{"text": "a", "x0": 1, "top": 2.5}], "tables": [[["x", None], []], [None]]}
@@ -18,26 +18,35 @@ BLANK_PAGE = {"text": None, "words": [], "tables": []}
 RULE_HEADER = "priority,category,keyword,requires_credit\n"
 
 
-def test_a_table_is_appended_to_and_replaced(spark, tmp_path):
+def test_a_table_is_plain_parquet_with_each_batch_once(spark, tmp_path):
     stored = Table(spark, str(tmp_path))
     assert not stored.exists()
     stored.append(spark.range(2))
-    stored.append(spark.range(2, 3), "second-load")
     before = stored.read()
-    assert stored.has("second-load") and values(stored.read_labelled("second-load"), "id") == [2]
+    for attempt in (spark.range(2, 3), spark.range(9)):
+        assert values(stored.append(attempt, 7), "id") == [2]
+    assert (stored.has(7), stored.has(2), stored.last_number()) == (True, False, 7)
+    assert values(spark.read.parquet(str(tmp_path))) == [(0, 1), (1, 1), (2, 7)]
+    assert values(before, "id") == [0, 1]
+
+
+def test_a_snapshot_can_be_made_from_the_one_before(spark, tmp_path):
+    stored = Snapshots(spark, str(tmp_path))
+    before = stored.replace(spark.range(3))
     stored.replace(before.selectExpr("id * 10 AS id"))
-    assert values(Table(spark, str(tmp_path)).read(), "id") == [0, 10, 20]
+    assert values(Snapshots(spark, str(tmp_path)).read(), "id") == [0, 10, 20]
     assert values(before, "id") == [0, 1, 2]
-    assert len(stored.superseded()) == 2
 
 
-def test_a_failed_write_changes_nothing(spark, tmp_path):
-    stored = Table(spark, str(tmp_path))
+@pytest.mark.parametrize("kind, after_the_next", [(Table, [0, 1, 2]), (Snapshots, [2])])
+def test_a_failed_write_changes_nothing(spark, tmp_path, kind, after_the_next):
+    stored = kind(spark, str(tmp_path))
     stored.append(spark.range(2))
     with pytest.raises(Exception, match="disk full"):
-        stored.replace(spark.range(100).selectExpr("if(id = 99, raise_error('disk full'), id) AS id"))
+        stored.append(spark.range(100).selectExpr("if(id = 99, raise_error('disk full'), id) AS id"))
+    assert values(stored.read(), "id") == [0, 1]
     stored.append(spark.range(2, 3))
-    assert values(stored.read(), "id") == [0, 1, 2]
+    assert values(stored.read(), "id") == after_the_next
 
 
 def test_a_missing_table_is_empty_only_if_its_schema_is_declared(spark, tmp_path):
@@ -52,15 +61,6 @@ def test_a_json_table_is_readable_after_an_empty_write(spark, tmp_path):
     assert values(Table(spark, str(tmp_path), file_format="json").read(), "id") == [0]
 
 
-def test_upserts_keep_the_newest_row_of_each_key_through_compaction(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
-    for batch in ([("a", 9), (None, 9)], [("a", 5), ("", 1)], [(None, 2)], [("", None)]):
-        stored.upsert(table(spark, "key string, value int", batch))
-    assert values(stored.read()) == [(None, 2), ("", None), ("a", 5)]
-    assert values(stored.read(matching=table(spark, "key string", [(None,), ("b",)]))) == [(None, 2)]
-    assert len(stored.superseded()) == 3
-
-
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch_path(spark, "a").startswith(spark.sparkContext.getCheckpointDir())
     assert scratch_path(spark, "a") != scratch_path(spark, "a")
@@ -99,12 +99,12 @@ def test_a_hand_edited_rule_file_is_tidied(spark, tmp_path):
     ],
 )
 def test_a_bad_rule_file_is_refused_and_the_old_rules_stay(spark, tmp_path, rules, text, complaint):
-    stored = Table(spark, str(tmp_path / "stored"), CATEGORY_RULES)
+    stored = Snapshots(spark, str(tmp_path / "stored"), CATEGORY_RULES)
     stored.replace(rules)
     (tmp_path / "rules.csv").write_text(text)
     with pytest.raises(Exception, match=complaint):
         seed_rules(stored, str(tmp_path / "rules.csv"))
-    assert stored.read().count() == 94
+    assert values(stored.read()) == values(rules)
 
 
 def test_a_scan_finds_statements_in_any_case_and_depth(spark, tmp_path):
@@ -117,7 +117,20 @@ def test_a_scan_finds_statements_in_any_case_and_depth(spark, tmp_path):
         ("b 100%.Pdf", 7, 30, None),
         ("c:1.pdf", 8, 3, b"xxx"),
     ]
-    assert values(scan_statements(spark, str(tmp_path / "7/70/a (1).PDF")), "statement_id") == [70]
+    assert values(found.select(filed_under())) == [(None,), (70,), (71,)]
+    alone = scan_statements(spark, f"file:{tmp_path}/7/70/a (1).PDF")
+    assert values(alone) == values(found.where("name = 'a (1).PDF'").drop("name"))
+
+
+def test_a_scan_passes_over_no_name_and_quarantines_empty_files(spark, tmp_path):
+    files = {"a.pdf": b"%PDF-", "_b.pdf": b"%PDF-", ".c.pdf": b"%PDF-", ".pdf": b"%PDF-", "_d/[e]*.pdf": b""}
+    (tmp_path / "uploads/_d").mkdir(parents=True)
+    for name, content in files.items():
+        (tmp_path / "uploads" / name).write_bytes(content)
+    quarantine = Snapshots(spark, str(tmp_path / "quarantine"))
+    verdicts = admit_statements(scan_statements(spark, str(tmp_path / "uploads")), quarantine)
+    assert values(verdicts, "path") == [f"{tmp_path}/uploads/{name}" for name in sorted(files)]
+    assert values(quarantine.read(), "length", "reject_reason") == [(0, "empty")]
 
 
 @pytest.mark.parametrize("folder", ["", "missing"])
@@ -138,7 +151,7 @@ def test_admission_gives_the_first_reason_that_applies(spark, tmp_path):
         7: b"\n%PDF-1.4",
         8: b"%PDF",
     }
-    quarantine = Table(spark, str(tmp_path))
+    quarantine = Snapshots(spark, str(tmp_path))
     verdicts = admit_statements(uploads(spark, files), quarantine, max_bytes=20)
     reasons = list(enumerate([None, "extension", "too_large", "empty", "empty", *["not_pdf"] * 3], start=1))
     assert values(verdicts, "statement_id", "reject_reason") == reasons

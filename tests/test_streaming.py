@@ -5,13 +5,15 @@ from statistics import mean, pstdev
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerloom.plans.report import REPORT_TABLES, report_table
+from ledgerloom.plans.loading import land, landing_table
+from ledgerloom.plans.report import REPORT_TABLES
 from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.schemas import RAW_TRANSACTIONS
 from ledgerloom.streaming import landing
 from ledgerloom.streaming.batches import watch_table
-from ledgerloom.streaming.uploads import stream_reports, stream_warehouse
-from tests.builders import DAY, at, debits, landed, payments, statement, uploads, values
-from tests.stopping import stop_after_write, stop_before_write
+from ledgerloom.streaming.uploads import stream_reports, stream_warehouse, streamed_report
+from tests.builders import DAY, at, debits, landed, payments, statement, table, uploads, values
+from tests.stopping import Stopped, stop_after_write, stop_before_rename, stop_before_write
 
 LATE = date(2020, 1, 31)
 FIRST_LOAD = [
@@ -70,7 +72,16 @@ def test_a_polling_stream_gives_the_same_totals_with_the_loads_in_reverse(spark,
     stream.processAllAvailable()
     stream.stop()
     totals = landing.monthly_totals_table(spark, output)
-    assert (totals.labels(), values(totals.read())) == (["batch0", "batch1"], MONTHLY_TOTALS)
+    assert (totals.last_number(), values(totals.read())) == (1, MONTHLY_TOTALS)
+    states = (spark.read.load(f"{totals.path}/_stream", "statestore", operatorId=number) for number in range(3))
+    assert not any("string" in state.schema.simpleString() for state in states)
+
+
+def test_upserts_keep_the_newest_row_of_each_key(spark, tmp_path):
+    stored = landing.Upserts(spark, str(tmp_path), ["key"])
+    for number, batch in enumerate(([("a", 9), (None, 9)], [("a", 5), ("", 1)], [(None, 2)], [("", None)]), start=8):
+        stored.append(table(spark, "key string, value int", batch), number)
+    assert values(stored.read()) == [(None, 2), ("", None), ("a", 5)]
 
 
 def test_merchants_are_inserted_and_updated(spark, run_with_a_stop, loads, output):
@@ -101,6 +112,21 @@ def test_the_load_monitor_counts_every_row_once(spark, run_with_a_stop, loads, o
     ]
 
 
+def test_the_load_monitor_agrees_with_a_landing_table_whose_write_was_stopped(spark, loads, tmp_path, output):
+    stored = landing_table(spark, str(tmp_path / "landing"))
+
+    def monitored() -> int:
+        landing.stream_load_monitor(watch_table(spark, stored.path, RAW_TRANSACTIONS), output, None).awaitTermination()
+        return sum(values(landing.load_monitor_table(spark, output).read(), "rows_landed"))
+
+    land(stored, loads[0])
+    with stop_before_rename(), pytest.raises(Stopped):
+        land(stored, loads[1])
+    assert monitored() == stored.read().count() == 11
+    land(stored, loads[1])
+    assert monitored() == stored.read().count() == 24
+
+
 @pytest.fixture
 def arrivals(spark):
     """A statement; then the same again, a longer one with an old modification time, and a bad file."""
@@ -115,16 +141,19 @@ def arrivals(spark):
 
 def test_every_arrival_is_reported_once(spark, run_with_a_stop, arrivals, output, rules):
     run_with_a_stop(partial(stream_reports, output=output, rules=rules), *arrivals, stop_before_write("monthly"))
-    outcomes = report_table(spark, output, "outcomes").read()
+    outcomes = streamed_report(spark, output, "outcomes").read()
     assert values(outcomes, "statement_id", "total_spend") == [(1, 11), (2, 11), (3, 18), (4, None)]
     names = [*REPORT_TABLES, "headlines", "quarantine"]
-    counts = [report_table(spark, f"{output}/2025-04-02", name).read().count() for name in names]
-    assert counts == [2, 5, 2, 2, 2, 0, 2, 1]
+    assert [streamed_report(spark, output, name).read().count() for name in names] == [3, 7, 3, 3, 3, 0, 3, 1]
+    for name in ("summary", "headlines"):
+        days = values(streamed_report(spark, output, name).read(), "statement_id", "arrival_day")
+        assert days == [(1, date(2025, 4, 1)), (2, date(2025, 4, 2)), (3, date(2025, 1, 1))]
 
 
-def test_resent_files_add_no_facts(spark, run_with_a_stop, arrivals, output):
+def test_resent_files_add_no_facts(spark, run_with_a_stop, arrivals, output, rules):
     warehouse = Warehouse(spark, output)
+    warehouse.rules.replace(rules)
     run_with_a_stop(partial(stream_warehouse, warehouse=warehouse), *arrivals, stop_after_write("fct_transactions"))
     assert values(warehouse.fact.read(), "debit_amount") == [5, 6, 7]
     assert values(warehouse.marts["agg_monthly_summary"].read(), "expense") == [18]
-    assert [table.read().count() for table in (warehouse.landing, warehouse.history, warehouse.run_log)] == [7, 1, 2]
+    assert [kept.read().count() for kept in (warehouse.landing, warehouse.history, warehouse.run_log)] == [7, 1, 2]

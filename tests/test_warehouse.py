@@ -1,3 +1,4 @@
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -5,19 +6,26 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import marts, quality
 from ledgerloom.plans import warehouse as jobs
-from ledgerloom.plans.incremental import merge_fact, snapshot_merchants
+from ledgerloom.plans.incremental import Footprint, merge_fact, snapshot_merchants
 from ledgerloom.plans.loading import land, load_parsed
+from ledgerloom.plans.schedule import refresh_warehouse, run_warehouse
 from ledgerloom.schemas import CATEGORY_RULES, RAW_TRANSACTIONS
 from ledgerloom.sources.files import NoStatementsFound
 from ledgerloom.sources.scratch import checkpoint
-from tests.builders import at, debits, landed, parsed, payments, statement, table, uploads, values
+from tests.builders import DAY, at, debits, landed, parsed, payments, statement, table, uploads, values
 from tests.odd_tables import odd_rows
 from tests.stopping import Stopped, stop_before_write
 
 
+def seeded(folder, rules, single_owner=False) -> jobs.Warehouse:
+    warehouse = jobs.Warehouse(rules.sparkSession, str(folder), single_owner)
+    warehouse.rules.replace(rules)
+    return warehouse
+
+
 @pytest.fixture
-def warehouse(spark, tmp_path) -> jobs.Warehouse:
-    return jobs.Warehouse(spark, str(tmp_path))
+def warehouse(tmp_path, rules) -> jobs.Warehouse:
+    return seeded(tmp_path, rules)
 
 
 def test_staging_keeps_the_first_load_and_tells_null_from_zero(spark):
@@ -51,23 +59,27 @@ def test_a_load_with_a_missing_date_is_refused(spark, warehouse, column):
     assert not warehouse.landing.exists()
 
 
+def facts(spark, column: str, *rows: tuple):
+    """Facts of one day, with an id and one more column."""
+    return table(spark, f"transaction_id string, {column}", rows).withColumn("txn_date", F.lit(DAY))
+
+
 def test_a_merge_inserts_only_unseen_ids(spark, warehouse):
-    schema = "transaction_id string, note string"
-    merge_fact(warehouse.fact, table(spark, schema, [("a", "first")]))
+    merge_fact(warehouse.fact, facts(spark, "note string", ("a", "first")))
     for _ in range(2):
-        merge_fact(warehouse.fact, table(spark, schema, [("a", "changed"), ("b", "one"), ("b", "two")]))
-    assert values(warehouse.fact.read()) == [("a", "first"), ("b", "one"), ("b", "two")]
+        merge_fact(warehouse.fact, facts(spark, "note string", ("a", "changed"), ("b", "one"), ("b", "two")))
+    assert values(warehouse.fact.read()) == [("a", "first", DAY), ("b", "one", DAY), ("b", "two", DAY)]
 
 
 def test_the_fact_follows_its_model_and_removed_values_stay_gone(spark, warehouse):
-    merge_fact(warehouse.fact, table(spark, "transaction_id string, old int", [("a", 1)]))
-    assert merge_fact(warehouse.fact, table(spark, "transaction_id string, new int", [("a", 2)])) == (["new"], ["old"])
+    merge_fact(warehouse.fact, facts(spark, "old int", ("a", 1)))
+    assert merge_fact(warehouse.fact, facts(spark, "new int", ("a", 2))) == (["new"], ["old"])
     reopened = jobs.Warehouse(spark, warehouse.path).fact.read()
-    assert (reopened.columns, values(reopened)) == (["transaction_id", "new"], [("a", None)])
-    merge_fact(warehouse.fact, table(spark, "transaction_id string, old string", [("b", "back")]))
-    assert values(warehouse.fact.read()) == [("a", None), ("b", "back")]
+    assert (reopened.columns, values(reopened)) == (["transaction_id", "new", "txn_date"], [("a", None, DAY)])
+    merge_fact(warehouse.fact, facts(spark, "old string", ("b", "back")))
+    assert values(warehouse.fact.read()) == [("a", None, DAY), ("b", "back", DAY)]
     with pytest.raises(ValueError, match="full refresh"):
-        merge_fact(warehouse.fact, table(spark, "transaction_id string, old date", []))
+        merge_fact(warehouse.fact, facts(spark, "old date"))
 
 
 def test_history_has_one_open_version_per_merchant(spark, warehouse):
@@ -107,6 +119,7 @@ def test_facts_stay_frozen_after_a_rule_edit_until_a_full_refresh(spark, warehou
     assert contents(warehouse) == first
 
     warehouse.rules.replace(table(spark, CATEGORY_RULES, [(1, "Health", "uber", False)]))
+    assert values(warehouse.views()[jobs.CATEGORISED_VIEW], "category") == ["Health", "Health"]
     assert not jobs.build_warehouse(warehouse, at(3))
     assert values(spark.table("agg_category_spend"), "category", "total_amount") == [("Transport", 12)]
     failed = warehouse.test_results.read().where("status = 'error'")
@@ -124,26 +137,66 @@ def test_builds_that_model_only_new_loads_add_up_to_one_build(spark, warehouse,
     expected = jobs.Warehouse(spark, f"{warehouse.path}/expected").fact
     for day, load in enumerate(loads, start=1):
         land(warehouse.landing, rows.where(load))
-        if load is loads[-1]:
-            warehouse.landing.compact()
         jobs.build_warehouse(warehouse, at(day))
         whole = marts.star_schema(checkpoint(marts.fct_transactions(warehouse.landing.read(), rulebook)))
         merge_fact(expected, whole[marts.FACT])
         assert values(warehouse.fact.read()) == values(expected.read())
         assert all(values(warehouse.marts[name].read()) == values(whole[name]) for name in marts.DIMENSIONS)
-
-
-def test_a_run_that_is_stopped_at_each_step_ends_like_one_that_is_not(spark, tmp_path):
+    of_stored_fact = marts.star_schema(expected.read())
+    assert all(values(warehouse.marts[name].read()) == values(of_stored_fact[name]) for name in marts.AGGREGATES)
+    assert values(warehouse.test_results.read()) == values(quality.run_data_tests(warehouse.read_marts()))
+
+
+def test_a_run_opens_no_stored_file_outside_the_months_that_arrived(spark, warehouse, tmp_path):
+    land(warehouse.landing, landed(spark, [*debits(*[10] * 8, 500, txn_date=date(2025, 1, 9)), {"debit": 10}]))
+    run_warehouse(warehouse, at(1))
+    for file in tmp_path.glob("**/txn_month=2025-01-01/*.parquet"):
+        file.write_bytes(b"damaged on purpose for the test")
+    arrived = land(warehouse.landing, landed(spark, [{"debit": 10, "narration": "ROW 10"}, {"debit": 900}]))
+    footprint = Footprint.of(arrived, warehouse.scope)
+    for stored in (warehouse.landing, warehouse.fact):
+        plan = footprint.rows_of(stored)._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PartitionFilters: \[[^]]*txn_month[^]]*2025-03-01", plan)
+    assert run_warehouse(warehouse, at(2))[1:6] == (2, 1, 1, 11, 0)
+    assert values(warehouse.marts["agg_monthly_summary"].read(), "expense") == [580, 910]
+    assert all("average payment of Rs. 135.45" in text for text in values(warehouse.explanations.read(), "explanation"))
+    assert warehouse.explanations.read().count() == 2
+
+
+def test_runs_without_new_rows_are_checked_and_logged(spark, warehouse):
+    assert run_warehouse(warehouse, at(1))[1:8] == (0, 0, 0, 0, 0, None, "warn")
+    land(warehouse.landing, landed(spark, [{"balance": None}] * 2))
+    for moment in (at(3), at(3) + timedelta(microseconds=1)):
+        run_warehouse(warehouse, moment)
+    logged = values(warehouse.run_log.read().where("fact_rows = 2"), "inserted", "failed_tests", "freshness")
+    assert logged == [(0, 1, "warn"), (2, 1, "pass")]
+
+
+def test_a_single_owner_has_one_history_across_accounts(spark, warehouse, rules, tmp_path):
+    owned = seeded(tmp_path / "owned", rules, single_owner=True)
+    land(owned.landing, landed(spark, debits(*[10] * 8)))
+    jobs.extend_fact(owned)
+    reopened = jobs.Warehouse(spark, owned.path)
+    land(reopened.landing, landed(spark, debits(10, 190, account_id=2)))
+    assert run_warehouse(reopened, at(1))[1:6] == (2, 1, 1, 9, 0)
+    assert "6.3 times your average payment of Rs. 30.00" in reopened.explanations.read().first().explanation
+    jobs.extend_fact(warehouse)
+    with pytest.raises(ValueError, match="built per account"):
+        jobs.extend_fact(jobs.Warehouse(spark, warehouse.path, single_owner=True))
+
+
+def test_a_run_that_is_stopped_at_each_step_ends_like_one_that_is_not(spark, tmp_path, rules):
     files = uploads(spark, {1: statement("CUB", payments(*[50] * 7, 5000)), 2: b"not a statement"})
-    smooth, bumpy = (jobs.Warehouse(spark, str(tmp_path / name)) for name in ("smooth", "bumpy"))
-    jobs.refresh_warehouse(smooth, files, at(1))
+    smooth, bumpy = (seeded(tmp_path / name, rules) for name in ("smooth", "bumpy"))
+    refresh_warehouse(smooth, files, at(1))
     for step in ("load_log", "fct_transactions", "merchant_activity", "merchant_history", "run_log"):
         with stop_before_write(step), pytest.raises(Stopped):
-            jobs.refresh_warehouse(bumpy, files, at(1))
-    jobs.refresh_warehouse(bumpy, files, at(1))
+            refresh_warehouse(bumpy, files, at(1))
+    refresh_warehouse(bumpy, files, at(1))
     assert contents(bumpy) == contents(smooth)
     assert (bumpy.fact.read().count(), bumpy.explanations.read().count()) == (8, 1)
     assert values(bumpy.load_log.read(), "status", "rows_landed") == [("not_pdf", 0), ("ok", 8)]
+    assert values(bumpy.run_log.read(), "inserted", "new_anomalies") == [(8, 1)]
     assert values(bumpy.run_log.read(), "message") == [
         "The warehouse run of 2025-04-01 succeeded. Rows landed: 8. Files: uploads/1.pdf and 1 more."
     ]
@@ -153,12 +206,12 @@ def test_a_run_takes_one_named_file_or_all_new_ones(spark, warehouse):
     older = {"content": statement("IOB", payments(1, first_day=20)), "modification_time": at(1, month=1)}
     files = uploads(spark, {1: statement("PNB", payments(*[50] * 7, 5000)), 2: older})
     with pytest.raises(NoStatementsFound):
-        jobs.refresh_warehouse(warehouse, files, at(1), named_file="uploads/9.pdf")
+        refresh_warehouse(warehouse, files, at(1), named_file="uploads/9.pdf")
     with stop_before_write("anomaly_explanations"):
-        assert jobs.refresh_warehouse(warehouse, files, at(1), named_file="uploads/1.pdf")
+        assert refresh_warehouse(warehouse, files, at(1), named_file="uploads/1.pdf").failed_tests == 0
     assert not warehouse.explanations.exists()
     for day in (2, 3):
-        jobs.refresh_warehouse(warehouse, files, at(day))
+        refresh_warehouse(warehouse, files, at(day))
     assert values(warehouse.run_log.read(), "files", "rows_landed") == [(0, 0), (1, 1), (1, 8)]
     assert warehouse.landing.read().count() == warehouse.fact.read().count() == 9
 
