@@ -5,10 +5,9 @@ hold a third of the corpus. Instead:
 
 1. Each text is verified against the lightest text of its bucket. That settles the buckets of two, and those in
    which every text matches.
-2. The texts of the other buckets are ordered for a prefix filter. A text's *slack* at a shingle is the odds of its
-   weight on rarer shingles. Two texts whose rarest shared shingle has slacks a and b are at most 1 / (1 + a + b)
-   alike. Texts that merely share a passage fail this bound, and the rest are verified against the text with the
-   least slack.
+2. The texts of the other buckets go through a prefix filter. Two texts can have in common only their *tails*, the
+   shingles from their rarest shared one on, and that bounds their similarity. Texts that merely share a passage, or
+   are edited too much, fail this bound. The rest are verified against the text whose tail is the most of it.
 3. Only pairs that pass the bound and are still in different classes remain, and all of them are verified.
 
 So no link between two texts that share a bucket is lost, whatever the bucket's size. Joins on hot buckets and
@@ -20,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import chunks, lists, per_text, structs
@@ -32,6 +31,8 @@ from ledgerloom.sources.scratch import materialise
 
 # Sums of doubles may miss a similarity that is exactly on the threshold by this much.
 _EPSILON = 1e-9
+# A tail has a number of shingles and a share of its text's weight: one unit for each shingle, plus their repeats.
+_TAIL = ("shingles", "share", "unit", "repeats")
 
 
 @dataclass(frozen=True)
@@ -51,9 +52,17 @@ class Similarity:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.rows) < 1:
             raise ValueError("The threshold must be above 0 and at most 1, and all sizes positive.")
 
-    def allows(self, slack: str, other_slack: str) -> Column:
-        """Whether two texts with these slacks at their rarest shared shingle can reach the threshold."""
-        return F.col(slack) + F.col(other_slack) <= 1 / self.threshold - 1 + _EPSILON
+    def allows(self, tail: str, other_tail: str) -> Column:
+        """Whether two texts with these tails can reach the threshold.
+
+        Texts whose common shingles make up shares a and b of their weights are at most 1 / (1 / a + 1 / b - 1) alike.
+        """
+
+        def common_share(own: str, other: str) -> Column:
+            return F.expr(f"least({own}.share, {own}.repeats + {own}.unit * {other}.shingles)")
+
+        inverses = 1 / common_share(tail, other_tail) + 1 / common_share(other_tail, tail)
+        return inverses - 1 <= 1 / self.threshold + _EPSILON
 
 
 def _node() -> Column:
@@ -75,11 +84,16 @@ def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return materialise(signed.select("doc", "node", "signature.*"))
 
 
-def _with_pivots(members: DataFrame, group: str, order: str) -> DataFrame:
-    """The members of groups of two or more, with the group's ``size`` and its first member by ``order``."""
-    firsts = members.groupBy(group).agg(F.count("*").alias("size"), F.min(F.struct(order, "node")).alias("first"))
-    pivots = firsts.selectExpr(group, "size", "first.node AS pivot", f"first.{order} AS pivot_{order}")
-    return members.join(materialise(pivots.where("size > 1")), group)
+def _with_pivots(members: DataFrame, group: str, order: Column, *summaries: Column) -> DataFrame:
+    """The members of groups of two or more, with the group's ``size``, its first member, and any ``summaries``."""
+    pivot = F.min(F.struct(order, "node"))["node"].alias("pivot")
+    groups = members.groupBy(group).agg(F.count("*").alias("size"), pivot, *summaries)
+    return members.join(materialise(groups.where("size > 1")), group)
+
+
+def _best_tail() -> Column:
+    """Aggregate: a tail that allows whatever one of the group's does, since the bound grows with each field."""
+    return F.struct(*(F.max(f"tail.{field}").alias(field) for field in _TAIL)).alias("best")
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -112,31 +126,37 @@ def _unsettled(buckets: DataFrame, verified: DataFrame) -> DataFrame:
 
 
 def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node``, ``shingle`` and ``slack`` for each shingle that can be the rarest one shared with a near duplicate."""
+    """``node``, ``shingle`` and ``tail`` for each shingle that can be the rarest one shared with a near duplicate."""
 
-    def shares(chunk: pa.Array) -> pa.Array:
+    def weigh(chunk: pa.Array) -> pa.Array:
         found = WeightedShingles.of(chunk, similarity.shingle_words)
-        entries = structs(shingle=found.hashes.view(np.int64), share=found.weights / found.totals()[found.text])
-        return lists(entries, found.text, len(chunk))
+        entries = structs(shingle=found.hashes.view(np.int64), weight=found.weights)
+        return structs(total=found.totals(), entries=lists(entries, found.text, len(chunk)))
 
-    listed = texts.select("node", per_text(shares, "array<struct<shingle long, share double>>").alias("shares"))
-    shingles = materialise(listed).select("node", F.inline("shares"))
+    weighed = per_text(weigh, "total double, entries array<struct<shingle long, weight double>>").alias("weighed")
+    shingles = materialise(texts.select("node", weighed)).select("node", "weighed.total", F.inline("weighed.entries"))
+    # A shingle with a single holder is the rarest of all, and so in no tail.
     holders = materialise(shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
-    # A shingle with a single holder is the rarest of all, so it adds to no other shingle's running sum.
-    from_here_on = "sum(share) OVER (PARTITION BY node ORDER BY holders DESC, shingle DESC)"
-    reaching = shingles.join(holders, "shingle").selectExpr("node", "shingle", f"{from_here_on} AS reach")
-    within = reaching.where(F.col("reach") >= similarity.threshold - _EPSILON)
-    return materialise(within.selectExpr("node", "shingle", "1 / reach - 1 AS slack"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+    count, weight, total = F.row_number().over(commonest_first), F.sum("weight").over(commonest_first), F.col("total")
+    fields = zip(_TAIL, (count, weight / total, 1 / total, (weight - count) / total), strict=True)
+    tail = F.struct(*(value.alias(name) for name, value in fields)).alias("tail")
+    tails = shingles.join(holders, "shingle").select("node", "shingle", tail)
+    return materialise(tails.where(F.col("tail.share") >= similarity.threshold - _EPSILON))
 
 
 def _pairs_across_classes(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs from different components that pass the bound. Components are paired first, by their least slack."""
-    classes = prefixes.groupBy("shingle", "component").agg(F.min("slack").alias("least"))
-    class_pairs = classes.join(classes.toDF("shingle", "other", "other_least"), "shingle")
-    class_pairs = class_pairs.where(F.expr("component < other") & similarity.allows("least", "other_least"))
-    ones = prefixes.join(class_pairs, ["shingle", "component"]).where(similarity.allows("slack", "other_least"))
-    others = prefixes.selectExpr("shingle", "component AS other", "node AS pivot", "slack AS pivot_slack")
-    return ones.join(others, ["shingle", "other"]).where(similarity.allows("slack", "pivot_slack"))
+    """The pairs from different components that pass the bound.
+
+    Components are paired first, then the texts of the smaller with the larger as a whole, and only then two texts.
+    """
+    classes = materialise(prefixes.groupBy("shingle", "component").agg(F.count("*").alias("size"), _best_tail()))
+    class_pairs = classes.join(classes.toDF("shingle", "other", "other_size", "other_best"), "shingle")
+    is_smaller = F.expr("size < other_size OR (size = other_size AND component < other)")
+    class_pairs = class_pairs.where(is_smaller & similarity.allows("best", "other_best"))
+    ones = prefixes.join(class_pairs, ["shingle", "component"]).where(similarity.allows("tail", "other_best"))
+    others = prefixes.selectExpr("shingle", "component AS other", "node AS pivot", "tail AS pivot_tail")
+    return ones.join(others, ["shingle", "other"]).where(similarity.allows("tail", "pivot_tail"))
 
 
 def _links(verified: DataFrame) -> DataFrame:
@@ -151,8 +171,9 @@ def _components(buckets: DataFrame, texts: DataFrame, similarity: Similarity) ->
     if unsettled.isEmpty():
         return with_component(nodes, "node", _links(by_bucket))
 
-    prefixes = _with_pivots(_prefixes(texts.join(unsettled, "node", "left_semi"), similarity), "shingle", "slack")
-    prefixes = materialise(prefixes.where(similarity.allows("slack", "pivot_slack")).drop("size", "pivot_slack"))
+    prefixes = _prefixes(texts.join(unsettled, "node", "left_semi"), similarity)
+    prefixes = _with_pivots(prefixes, "shingle", -F.col("tail.share"), _best_tail())
+    prefixes = materialise(prefixes.where(similarity.allows("tail", "best")).drop("size", "best"))
     by_shingle = _verify(prefixes, texts, similarity)
     components = materialise(with_component(nodes, "node", _links(by_bucket.union(by_shingle))))
 
@@ -168,7 +189,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     summary = ("min(doc) AS doc", "count(*) AS copies", "first(weight) AS weight", "first(buckets) AS buckets")
     nodes = materialise(signed.groupBy("node").agg(*map(F.expr, summary)))
     members = nodes.select("node", "weight", F.explode("buckets").alias("bucket"))
-    buckets = materialise(_with_pivots(members, "bucket", "weight").select("bucket", "size", "node", "pivot"))
+    buckets = materialise(_with_pivots(members, "bucket", F.col("weight")).select("bucket", "size", "node", "pivot"))
 
     wanted = materialise(nodes.join(buckets.select("node").distinct(), "node", "left_semi").select("doc"))
     texts = keep_documents(docs.select("doc_id", "text"), wanted).select(_node(), whole_text().alias("text"))
