@@ -13,7 +13,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.skew import lane_of, with_group_totals
 from ledgerloom.sources.scratch import checkpoint
 
 LINKS_PER_CHUNK = 1_000_000
@@ -48,7 +47,8 @@ def _collapse_in_tasks(links: DataFrame, links_per_chunk: int) -> DataFrame:
 
 
 def _with_least_neighbour(pairs: DataFrame, neighbour: str) -> DataFrame:
-    return with_group_totals(pairs, ["node"], lane_of(neighbour), {"least": (F.min, F.least("node", neighbour))})
+    """With the minima stored, both sides of the join are plain shuffles, and adaptive execution splits a hub."""
+    return pairs.join(checkpoint(pairs.groupBy("node").agg(F.min(F.least("node", neighbour)).alias("least"))), "node")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
