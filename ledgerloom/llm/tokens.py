@@ -10,6 +10,7 @@ pre-tokens is broadcast and joined during the scan, and only the long tail is sh
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -99,7 +100,11 @@ def _frequent_pre_tokens(docs: DataFrame, tokenizer: _Tokenizer, limit: int) ->
             yield from totals.filter(pc.and_(is_short, pc.greater(totals["n"], 1))).to_batches()
 
     repeated = docs.select(whole_text().alias("text")).mapInArrow(repeats, "pre_token string, n long")
-    top = repeated.groupBy("pre_token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "pre_token").limit(limit)
+    # A few hundred classes of frequency give the cut-off without a sort of the vocabulary.
+    classed = materialise(repeated.groupBy("pre_token").agg(F.expr("int(8 * log2(sum(n))) AS class")))
+    sizes = sorted(classed.groupBy("class").count().collect(), reverse=True)
+    fitting = [row["class"] for row, total in zip(sizes, accumulate(row["count"] for row in sizes)) if total <= limit]
+    top = classed.where(F.col("class").isin(fitting))
     counted = top.select("pre_token", tokenizer.pieces("pre_token").alias("pieces"))
     return docs.sparkSession.sparkContext.broadcast(counted.toArrow().combine_chunks())
 
