@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import let
 from ledgerloom.llm.columns import document_key, lower_ascii, unused_name
-from ledgerloom.operators.skew import lane_of
 from ledgerloom.sources.scratch import materialise
 
 MIN_CHARS = 40
@@ -43,7 +42,9 @@ def _repeats(hashes: DataFrame, min_documents: int) -> DataFrame:
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_repeat = (F.sum("holders").over(whole) >= min_documents) & (F.col("doc") != F.first("doc").over(in_order))
 
-    lanes = hashes.withColumn("lane", lane_of("doc")).repartitionByRange(*group)
+    # With a lane for each task a hot line spreads over all of them; more lanes would only leave more open.
+    tasks = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = hashes.withColumn("lane", F.pmod(F.hash("doc"), tasks)).repartitionByRange(*group)
     lanes = lanes.sortWithinPartitions(*group, F.desc("doc"), "position")
     # A document counts as a holder on its first occurrence of the line only.
     counted = lanes.withColumn("holders", (~F.lag("doc").over(in_order).eqNullSafe(F.col("doc"))).cast("int"))
