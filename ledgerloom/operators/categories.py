@@ -1,11 +1,13 @@
 """Spending categories from prioritised keyword rules."""
 
 import json
+from collections.abc import Sequence
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.text import let
+from ledgerloom.functions.text import let, sql_string
 
 OTHER_INCOME = "Other Income"
 OTHER_EXPENSE = "Other Expense"
@@ -13,6 +15,8 @@ INCOME_CATEGORIES = ("Salary / Income", OTHER_INCOME)
 
 RULE_COLUMNS = ("priority", "category", "keyword", "requires_credit")
 MAX_RULES = 100_000
+# How many of the strongest rules are unrolled into generated code. Many more would not fit into a Java method.
+UNROLLED_RULES = 256
 
 _RULE_LIST = "array<struct<priority int, category string, keyword string, requires_credit boolean>>"
 
@@ -35,23 +39,38 @@ class Rulebook:
         if len(listed) > max_rules:
             raise ValueError(f"A rule table may hold at most {max_rules} rules.")
         self.rules = usable.distinct()
-        self._in_order = F.from_json(F.lit(json.dumps([rule.asDict() for rule in sorted(set(listed))])), _RULE_LIST)
+        self._in_order = sorted(set(listed))
 
     def matches(self, credit: str) -> Column:
         """Every rule that matches a row's ``narration``, the winner first; ``credit`` names its credited amount."""
+        return _matching(self._in_order, F.lower("narration"), F.col(credit) > 0)
 
-        def matching(text: Column) -> Column:
-            def fits(rule: Column) -> Column:
-                return F.contains(text, rule["keyword"]) & (~rule["requires_credit"] | (F.col(credit) > 0))
+    def categorise(self, rows: DataFrame, credit: str, name: str = "category") -> DataFrame:
+        """Set the category of each row: that of the first rule to match, or else other income or other expense."""
+        unrolled, looped = self._in_order[:UNROLLED_RULES], self._in_order[UNROLLED_RULES:]
+        tries = [
+            F.expr(f"if({' OR '.join(map(_condition, rules))}, {sql_string(category)}, NULL)")
+            for category, rules in groupby(unrolled, key=lambda rule: rule.category)
+        ]
+        if looped:
+            tries.append(F.get(_matching(looped, F.col("_text"), F.col("_credited")), 0)["category"])
+        category = F.coalesce(*tries, F.when(F.col("_credited"), OTHER_INCOME).otherwise(OTHER_EXPENSE))
+        inputs = ("coalesce(lower(narration), '') AS _text", f"(`{credit}` > 0) IS TRUE AS _credited")
+        return rows.selectExpr("*", *inputs).withColumn(name, category).drop("_text", "_credited")
 
-            return F.filter(self._in_order, fits)
 
-        return let(F.lower("narration"), matching)
+def _condition(rule: Row) -> str:
+    found = f"contains(_text, {sql_string(rule.keyword)})"
+    return f"(_credited AND {found})" if rule.requires_credit else found
 
-    def categorise(self, rows: DataFrame, credit: str, name: str = "category") -> DataFrame:
-        """Set the category of each row: that of the winning rule, or else other income or other expense."""
-        unmatched = F.when(F.col(credit) > 0, OTHER_INCOME).otherwise(OTHER_EXPENSE)
-        return rows.withColumn(name, F.coalesce(F.get(self.matches(credit), 0)["category"], unmatched))
+
+def _matching(rules: Sequence[Row], text: Column, credited: Column) -> Column:
+    listed = F.from_json(F.lit(json.dumps([rule.asDict() for rule in rules])), _RULE_LIST)
+
+    def matching(bound: Column) -> Column:
+        return F.filter(listed, lambda rule: F.contains(bound, rule["keyword"]) & (credited | ~rule["requires_credit"]))
+
+    return let(text, matching)
 
 
 def category_group(category: str) -> Column:

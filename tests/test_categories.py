@@ -1,7 +1,7 @@
 import pytest
 
 from ledgerloom.operators.audits import rule_change_impact, rule_coverage
-from ledgerloom.operators.categories import Rulebook
+from ledgerloom.operators.categories import UNROLLED_RULES, Rulebook
 from ledgerloom.operators.marts import stage
 from ledgerloom.schemas import CATEGORY_RULES
 from tests.builders import landed, table, values
@@ -22,6 +22,11 @@ ODD_RULES = [
 ]
 
 
+@pytest.fixture(params=[UNROLLED_RULES, 2, 0])
+def any_unrolling(request, monkeypatch):
+    monkeypatch.setattr("ledgerloom.operators.categories.UNROLLED_RULES", request.param)
+
+
 def categories(spark, rulebook, cases) -> dict:
     rows = table(spark, "narration string, credit decimal(18,2)", cases)
     return {(row.narration, row.credit): row.category for row in rulebook.categorise(rows, "credit").collect()}
@@ -42,7 +47,7 @@ def test_the_matching_rule_of_lowest_priority_wins(spark, rulebook):
     assert categories(spark, rulebook, expected) == expected
 
 
-def test_odd_rules(spark):
+def test_odd_rules(spark, any_unrolling):
     expected = {
         ("unBOTHered", 0): "Tie A",
         ("both pay day", 5): "Credits",
