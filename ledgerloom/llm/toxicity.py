@@ -152,7 +152,7 @@ def fit_toxicity(
     """Learn spelling from all texts, and toxicity from at most ``max_examples`` documents that ``labels`` names.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Labels with a null or without a document are ignored, and repeated
-    examples count once. Without any example every score is one half.
+    examples count once. Of several texts under one id the smallest is taken. Without examples every score is one half.
     """
     spelling = fit_spelling(docs)
 
@@ -162,7 +162,8 @@ def fit_toxicity(
         return structs(n_words=n_words, terms=lists(structs(term=term, count=count), text, len(texts)))
 
     flags = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-    sample = labelled_sample(docs.select("doc_id", "text"), flags, max_examples).select("toxic", "text").distinct()
+    labelled = labelled_sample(docs.select("doc_id", "text"), flags, max_examples).groupBy("doc_id", "toxic")
+    sample = labelled.agg(F.min("text").alias("text")).select("toxic", "text").distinct()
     counted = per_text(count_terms, "n_words long, terms array<struct<term long, count long>>", size=CHUNK_BYTES)
     examples = store_numbered(sample.select("toxic", counted.alias("counted")).select("toxic", "counted.*"))
     telling = _telling_terms(examples, max_terms)
