@@ -7,7 +7,7 @@ hold a third of the corpus. Instead:
    which every text matches.
 2. The texts of the other buckets go through a prefix filter. Two texts can have in common only their *tails*, the
    shingles from their rarest shared one on, and that bounds their similarity. Texts that merely share a passage, or
-   are edited too much, fail this bound. The rest are verified against the text whose tail is the most of it.
+   are edited too much, fail this bound. The rest are verified against the text with the largest share in its tail.
 3. Only pairs that pass the bound and are still in different classes remain, and all of them are verified.
 
 So no link between two texts that share a bucket is lost, whatever the bucket's size. Joins on hot buckets and

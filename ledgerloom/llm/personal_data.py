@@ -30,7 +30,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
 
 _LOWER, _UPPER, _DIGIT, _SIGN = 1, 2, 4, 8
-_LONGEST_SHAPE = 20
+_LONGEST_SHAPE = 31
 # The neighbours, by their distance, whose shapes or whose words make up one feature of a token.
 _SHAPE_TEMPLATES = ((0,), (-1,), (1,), (-1, 0), (0, 1), (-2, -1, 0), (-1, 0, 1), (0, 1, 2))
 _WORD_TEMPLATES = ((-1,), (0,), (1,))

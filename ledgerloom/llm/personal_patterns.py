@@ -35,15 +35,25 @@ def _is_ip(value: str) -> bool:
     return len(parts) == 4 and all(re.fullmatch(r"0*(?:1?[0-9]?[0-9]|2[0-4][0-9]|25[0-5])", part) for part in parts)
 
 
+def _is_iban(value: str) -> bool:
+    parts = re.fullmatch(r"([A-Z]{2}[0-9]{2})([A-Z0-9]{11,30})", value.replace(" ", ""))
+    return parts is not None and int("".join(str(int(sign, 36)) for sign in parts[2] + parts[1])) % 97 == 1
+
+
 _CHECKS: dict[str, Callable[[str], bool]] = {
     "ip": _is_ip,
     "card": _is_card,
     "phone": lambda value: 9 <= len(_digits(value)) <= 15,
+    "iban": _is_iban,
 }
 
 
 def is_plausible(kind: str, value: str) -> bool:
-    """Whether an IP address has parts up to 255, a card 13 to 19 digits that pass Luhn, and a phone 9 to 15 digits."""
+    """Whether a value passes the check of its kind.
+
+    An IP address needs parts up to 255, a card 13 to 19 digits that pass Luhn, a phone 9 to 15 digits, and an IBAN
+    the right check digits.
+    """
     return kind not in _CHECKS or _CHECKS[kind](value)
 
 

@@ -61,9 +61,10 @@ def test_classes_equal_brute_force_on_copies_chains_and_shared_passages(spark):
     assert values(near_duplicate_classes(corpus(spark, enumerate(texts))), "doc_id", "class_id") == brute_force(texts)
 
 
-def test_links_between_texts_that_are_no_pivots_are_found(spark):
+def test_links_between_weighted_texts_that_are_no_pivots_are_found(spark):
     chance = random.Random(12)
-    texts = [" ".join(chance.sample("abcdefghijklmnopqr", chance.choice([8, 9, 10]))) for _ in range(250)]
+    sets = [chance.sample("abcdefghijklmnopq", chance.choice([8, 9, 10])) for _ in range(250)]
+    texts = [" ".join(words + words[: chance.choice([0, 0, 3, 8])] * chance.choice([1, 9])) for words in sets]
     found = near_duplicate_classes(corpus(spark, enumerate(texts)), Similarity(shingle_words=1, bands=20, rows=1))
     assert values(found, "doc_id", "class_id") == brute_force(texts, 1)
 

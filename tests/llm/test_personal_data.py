@@ -10,7 +10,7 @@ import pytest
 
 from ledgerloom.llm import crf
 from ledgerloom.llm.personal_data import find_personal_data, fit_tagger, redacted_text
-from ledgerloom.llm.personal_patterns import pattern_spans
+from ledgerloom.llm.personal_patterns import is_plausible, pattern_spans
 from ledgerloom.llm.queries import personal_data_summary
 from tests.builders import evaluate, table, values
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, corpus, prose, with_clashing_columns
@@ -62,6 +62,11 @@ def test_the_patterns_match_what_their_plain_forms_match():
     assert kinds == set(PLAIN_PATTERNS)
 
 
+def test_an_iban_needs_its_check_digits():
+    candidates = ["DE02 1203 0000 0000 2020 51", "DE03 1203 0000 0000 2020 51", "ABCDE1FGH23IJKLM4NOP"]
+    assert [is_plausible("iban", candidate) for candidate in candidates] == [True, False, False]
+
+
 def test_long_runs_take_linear_time():
     started = time.process_time()
     assert not list(pattern_spans(f"{'a' * 200_000}@ {'7' * 200_000}.1 +1{'-' * 200_000} 1.2.3.{'9' * 9_000}"))
