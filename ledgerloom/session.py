@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Building the ICU case tables stalls the first upper() or lower() of every JVM for about ten seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Ten thousand long texts make a batch that both the JVM and the Python worker hold several copies of.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # The streams remember every transaction they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
