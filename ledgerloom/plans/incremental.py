@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import month_of
 from ledgerloom.operators.skew import keep_keys, lane_of
 from ledgerloom.schemas import MERCHANT_VERSIONS
+from ledgerloom.session import run_together
 from ledgerloom.sources.scratch import checkpoint
 from ledgerloom.sources.tables import MonthlyTable, Table, last_folder
 
@@ -50,8 +51,12 @@ class Footprint(NamedTuple):
     @classmethod
     def of(cls, arrived: DataFrame, scope: Sequence[str]) -> "Footprint":
         """With an empty ``scope`` accounts play no part."""
-        months = arrived.agg(F.collect_set(month_of("txn_date"))).first()[0]
-        return cls(sorted(months), checkpoint(arrived.select(*scope).distinct()) if scope else None)
+        (months,), accounts = run_together(
+            arrived.sparkSession,
+            arrived.agg(F.collect_set(month_of("txn_date"))).first,
+            lambda: checkpoint(arrived.select(*scope).distinct()) if scope else None,
+        )
+        return cls(sorted(months), accounts)
 
     def rows_of(self, table: MonthlyTable, batches: range | None = None) -> DataFrame:
         """The table's rows within the footprint. The files of other months are not opened."""

@@ -116,7 +116,6 @@ def extend_fact(warehouse: Warehouse, z: float = DEFAULT_Z, full_refresh: bool =
     facts = marts.added_facts(new_rows, totals, rulebook, z, scope)
     if not is_extended:
         return Extension(batches, (fact.replace if fact.exists() else fact.append)(facts, newest))
-    facts = materialise(facts)
     merge_fact(fact, facts, newest, footprint)
     return Extension(batches, facts)
 
