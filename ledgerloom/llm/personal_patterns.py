@@ -22,6 +22,13 @@ def _digits(value: str) -> list[int]:
     return [int(character) for character in value if "0" <= character <= "9"]
 
 
+def _is_email(value: str) -> bool:
+    for word, sign in (("at", "@"), ("dot", ".")):
+        value = re.sub(rf"(?i) ?[\[(]{word}[\])] ?| {word} ", sign, value)
+    match = _PATTERNS["email"].fullmatch(value)
+    return bool(match and match["found"])
+
+
 def _is_card(value: str) -> bool:
     digits = _digits(value)
     luhn = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
@@ -41,9 +48,11 @@ def _is_iban(value: str) -> bool:
 
 
 _CHECKS: dict[str, Callable[[str], bool]] = {
+    "email": _is_email,
     "ip": _is_ip,
     "card": _is_card,
     "phone": lambda value: 9 <= len(_digits(value)) <= 15,
+    "ssn": lambda value: len(_digits(value)) == 9,
     "iban": _is_iban,
 }
 
@@ -51,10 +60,10 @@ _CHECKS: dict[str, Callable[[str], bool]] = {
 def is_plausible(kind: str, value: str) -> bool:
     """Whether a value passes the check of its kind.
 
-    An IP address needs parts up to 255, a card 13 to 19 digits that pass Luhn, a phone 9 to 15 digits, and an IBAN
-    the right check digits.
+    An email address needs its "at" and a "dot", an IP address parts up to 255, a card 13 to 19 digits that pass Luhn,
+    a phone 9 to 15 digits, a social security number 9, and an IBAN the right check digits.
     """
-    return kind not in _CHECKS or _CHECKS[kind](value)
+    return _CHECKS[kind](value)
 
 
 def pattern_spans(text: str) -> Iterator[tuple[str, int, int]]:

@@ -67,6 +67,11 @@ def test_an_iban_needs_its_check_digits():
     assert [is_plausible("iban", candidate) for candidate in candidates] == [True, False, False]
 
 
+def test_a_spelled_out_address_needs_both_its_signs():
+    candidates = ["ann [at] example [dot] com", "ann AT example.org", "ann at example", "we met at noon dot com is"]
+    assert [is_plausible("email", candidate) for candidate in candidates] == [True, True, False, False]
+
+
 def test_long_runs_take_linear_time():
     started = time.process_time()
     assert not list(pattern_spans(f"{'a' * 200_000}@ {'7' * 200_000}.1 +1{'-' * 200_000} 1.2.3.{'9' * 9_000}"))
