@@ -98,9 +98,18 @@ def _peel(difference: Column, width: Column) -> Column:
         found = F.array(alone(state["cells"], 1), alone(state["cells"], -1))
         return F.when(state["stuck"], state).otherwise(let(found, take_out))
 
-    # A step that is not stuck empties a cell for good, so one step per cell always suffices.
-    nothing = F.array().cast("array<long>")
-    return let(difference, lambda cells: F.aggregate(cells, progress(cells, nothing, nothing, F.lit(False)), step))
+    # A fold cannot stop early and copies its state at every turn, so steps come in doubling bursts, skipped as a whole.
+    def burst(state: Column, doublings: Column) -> Column:
+        steps = F.array_repeat(doublings, F.pow(2, doublings).cast("int"))
+        return F.when(state["stuck"], state).otherwise(F.aggregate(steps, state, step))
+
+    def peel(cells: Column) -> Column:
+        # A step that is not stuck empties a cell for good, so one step per cell always suffices.
+        doublings = F.sequence(F.lit(2), F.ceil(F.log2(F.greatest(F.size(cells), F.lit(4)))))
+        nothing = F.array().cast("array<long>")
+        return F.aggregate(doublings, progress(cells, nothing, nothing, F.lit(False)), burst)
+
+    return let(difference, peel)
 
 
 def _outcome(old_sketch: Column, peeled: Column) -> Column:
@@ -150,7 +159,8 @@ def _difference(old: Column, new: Column) -> Column:
     """Peel the difference of two sketched texts, retrying four times as wide until it is complete."""
 
     def retry(found: Column, width: Column) -> Column:
-        wider = _subtract(_sketch(old["digests"], width), _sketch(new["digests"], width))
+        # Sketches are sums, so taking the new paragraphs out of the old sketch subtracts the two in one sort.
+        wider = _add_up(F.concat(_entries(old["digests"], 1, width), _entries(new["digests"], -1, width)))
         return F.when(F.size(found["cells"]) == 0, found).otherwise(_peel(wider, width))
 
     first_try = _peel(_subtract(old["sketch"], new["sketch"]), F.lit(WIDTH))

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 import pytest
 import xxhash
@@ -37,6 +38,14 @@ def test_peeling_recovers_every_difference_by_retrying_larger(spark):
     assert found[1][1].n_cells == PARTS * WIDTH < found[-2][1].n_cells < found[-1][1].n_cells
 
 
+def test_a_huge_difference_does_not_take_quadratic_time(spark):
+    old, new = paragraphs(*range(60_000)), paragraphs(*range(30_000, 90_000))
+    started = time.perf_counter()
+    (difference,) = values(compare_versions(versions(spark, [(1, old, new)]), ["new"]), "new_difference")
+    assert time.perf_counter() - started < 45
+    assert difference[:4] == brute_force(old, new)
+
+
 def test_odd_rows(spark):
     edited = LONG_TEXT[:-1] + "\n🎂"
     rows = [(None, None, ""), (1, "a", None), (2, "\n\n", "a\na"), *[(3, LONG_TEXT, edited)] * 2]
