@@ -1,6 +1,6 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +16,25 @@ LONGEST_NGRAM = 4
 MIN_SCORE = 0.65
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_STRIDE = 1 << 15
 
 
-def character_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of all lower-cased 1- to 4-grams. ASCII digits and punctuation count as spaces."""
+def character_ngrams(texts: pa.Array, stride: int = _STRIDE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The buckets of all lower-cased 1- to 4-grams, ``stride`` characters at a time, however long a text is.
+
+    ASCII digits and punctuation count as spaces.
+    """
     reach = LONGEST_NGRAM - 1
-    points, offsets = code_points(pc.utf8_lower(texts), padding=" " * reach)
-    is_plain = (points < ord("a")) | ((points > ord("z")) & (points < 0x80))
-    symbols = np.pad(np.where(is_plain, ord(" "), points), (0, reach), constant_values=ord(" "))
-    hashes = np.ones(len(points), np.uint32)
-    buckets = np.empty((len(points), LONGEST_NGRAM), np.intp)
-    for step in range(LONGEST_NGRAM):
-        hashes = (hashes + symbols[step : step + len(points)]) * _MULTIPLIER
-        buckets[:, step] = hashes >> (32 - BUCKET_BITS)
-    return buckets.ravel(), offsets * LONGEST_NGRAM
+    all_points, offsets = code_points(pc.utf8_lower(texts), padding=" " * reach)
+    for start in range(0, len(all_points), stride):
+        points, size = all_points[start : start + stride + reach], min(stride, len(all_points) - start)
+        is_plain = (points < ord("a")) | ((points > ord("z")) & (points < 0x80))
+        symbols = np.pad(np.where(is_plain, ord(" "), points), (0, reach), constant_values=ord(" "))
+        hashes, buckets = np.ones(size, np.uint32), np.empty((size, LONGEST_NGRAM), np.intp)
+        for step in range(LONGEST_NGRAM):
+            hashes = (hashes + symbols[step : step + size]) * _MULTIPLIER
+            buckets[:, step] = hashes >> (32 - BUCKET_BITS)
+        yield buckets.ravel(), np.clip(offsets - start, 0, size) * LONGEST_NGRAM
 
 
 def fit_languages(docs: DataFrame) -> NaiveBayes:
@@ -47,7 +52,7 @@ def language_of(model: NaiveBayes, text: Column | str = "text") -> Column:
 
     def predict(texts: pa.Array) -> pa.Array:
         has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-        posteriors = np.pad(model.posteriors(*model.features(texts)), ((0, 0), (0, 1)))
+        posteriors = np.pad(model.classify(texts)[1], ((0, 0), (0, 1)))
         best = np.where(has_letter, posteriors.argmax(axis=1), len(model.classes))
         return structs(lang_pred=names.take(best), score=posteriors[np.arange(len(texts)), best])
 

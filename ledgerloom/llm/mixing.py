@@ -27,9 +27,9 @@ MAX_RATE = 4.0
 TOLERANCE = 1e-3
 
 
-def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _hashed_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     found = Words.of(texts)
-    return (found.hashes >> np.uint64(64 - BUCKET_BITS)).view(np.int64), offsets_of(found.per_text)
+    yield (found.hashes >> np.uint64(64 - BUCKET_BITS)).view(np.int64), offsets_of(found.per_text)
 
 
 def fit_domains(labelled: DataFrame, domain: str = "domain") -> NaiveBayes:
@@ -37,12 +37,6 @@ def fit_domains(labelled: DataFrame, domain: str = "domain") -> NaiveBayes:
     return fit_naive_bayes(labelled, domain, _hashed_words)
 
 
-def _memberships(model: NaiveBayes, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The number of words and the domain probabilities of each text."""
-    buckets, offsets = model.features(texts)
-    return np.diff(offsets), model.posteriors(buckets, offsets)
-
-
 def _matrix(posteriors: pa.ListArray, domains: int) -> np.ndarray:
     return posteriors.flatten().to_numpy().reshape(len(posteriors), domains)
 
@@ -138,7 +132,7 @@ class Mixture:
         model, rates, rate = self.model, self._rates, unused_name(docs, "rate")
 
         def rate_of(texts: pa.Array) -> pa.Array:
-            return pa.array(rates.replay(*_memberships(model, texts))[0])
+            return pa.array(rates.replay(*model.classify(texts))[0])
 
         copies = _copies(F.col(rate), document_key(), seed)
         numbers = F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies)))
@@ -167,7 +161,7 @@ def fit_mixture(
         raise ValueError("Weights must not be negative, and size must be above 0 and at most max_rate.")
 
     def score(texts: pa.Array) -> pa.Array:
-        tokens, posteriors = _memberships(model, texts)
+        tokens, posteriors = model.classify(texts)
         offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(model.classes)
         return structs(n_tokens=tokens, posteriors=pa.ListArray.from_arrays(offsets, posteriors.ravel()))
 

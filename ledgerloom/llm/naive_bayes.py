@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,9 @@ BUCKETS = 1 << BUCKET_BITS
 MAX_CLASSES = 128
 SMOOTHING = 0.1
 
-# Turns texts into a sparse matrix: the bucket of every feature occurrence, and the offsets of each text's features.
-Features = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+# Turns texts into sparse matrices that add up to their features. Each has the buckets of some occurrences, and the
+# offsets between which those of each text lie.
+Features = Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
 @dataclass(frozen=True)
@@ -33,18 +35,20 @@ class NaiveBayes:
     log_priors: np.ndarray
     log_likelihoods: Broadcast
 
-    def posteriors(self, buckets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """A row of class probabilities for each text of what ``features`` returned.
+    def classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of features and a row of class probabilities for each non-null text.
 
         Features overlap, so the plain posterior of any real text is 0 or 1. Dividing the log scores by the root of
         the number of features keeps their order and leaves short or mixed texts uncertain.
         """
-        if not self.classes:
-            return np.zeros((len(offsets) - 1, 0))
-        evidence = np.column_stack([sums_between(row.take(buckets), offsets) for row in self.log_likelihoods.value])
-        scores = (evidence + self.log_priors) / np.sqrt(np.maximum(np.diff(offsets), 1))[:, None]
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+        sizes, evidence = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(self.classes)))
+        for buckets, offsets in self.features(texts):
+            sizes += np.diff(offsets)
+            for number, row in enumerate(self.log_likelihoods.value):
+                evidence[:, number] += sums_between(row.take(buckets).astype(float), offsets)
+        scores = (evidence + self.log_priors) / np.sqrt(np.maximum(sizes, 1))[:, None]
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf))
+        return sizes, odds / odds.sum(axis=1, keepdims=True)
 
 
 def _feature_counts(examples: DataFrame, features: Features, classes: tuple[str, ...]) -> np.ndarray:
@@ -55,8 +59,8 @@ def _feature_counts(examples: DataFrame, features: Features, classes: tuple[str,
         for batch in batches:
             for label in batch["label"].unique():
                 texts = batch["text"].filter(pc.equal(batch["label"], label))
-                for rows in chunks(texts):
-                    totals[label.as_py()] += np.bincount(features(texts[rows])[0], minlength=BUCKETS)
+                for buckets, _ in chain.from_iterable(features(texts[rows]) for rows in chunks(texts)):
+                    totals[label.as_py()] += np.bincount(buckets, minlength=BUCKETS)
         for label, total in totals.items():
             seen = np.flatnonzero(total)
             yield pa.record_batch({"cell": classes.index(label) * BUCKETS + seen, "n": total[seen]})

@@ -1,8 +1,10 @@
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerloom.llm import naive_bayes, queries
 from ledgerloom.llm.corpus import read_table
-from ledgerloom.llm.language import fit_languages, identify_languages, keep_languages
+from ledgerloom.llm.language import character_ngrams, fit_languages, identify_languages, keep_languages
 from tests.builders import values
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, corpus, plan_of, prose, with_clashing_columns
 
@@ -35,6 +37,14 @@ def test_a_score_does_not_depend_on_the_neighbouring_rows(spark, model):
     assert values(identify_languages(docs.coalesce(1), model)) == values(identify_languages(apart, model))
 
 
+@pytest.mark.parametrize("stride", [1, 2, 7, 100])
+def test_no_ngram_is_lost_between_two_strides(stride):
+    texts = pa.array(["", "É", prose(1, 40, "fr"), "", "a 1!", prose(2, 9)])
+    ((whole, whole_offsets),) = character_ngrams(texts)
+    buckets, offsets = zip(*character_ngrams(texts, stride))
+    assert np.array_equal(np.concatenate(buckets), whole) and np.array_equal(sum(offsets), whole_offsets)
+
+
 def test_the_filter_keeps_columns_and_repeats(spark, model):
     docs = with_clashing_columns(corpus(spark, [*ODD_ROWS, (1, prose(60, 20, "de"), "en")]))
     in_known_languages = docs.where("(doc_id IN (904, 906)) IS NOT TRUE")
