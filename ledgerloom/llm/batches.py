@@ -1,7 +1,8 @@
 """Handing texts to NumPy inside Spark tasks, a bounded number of bytes at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,25 @@ def chunks(*columns: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
+class Stretches(NamedTuple):
+    """Parts of texts, each with the row that it comes from and the code point at which it starts there."""
+
+    texts: pa.Array
+    rows: np.ndarray
+    starts: np.ndarray
+
+
+def stretches(
+    texts: pa.Array, bounds: Callable[[str], Iterable[tuple[int, int]]], size: int = CHUNK_BYTES
+) -> Iterator[Stretches]:
+    """Chunks of the parts that ``bounds`` marks in each text, so that even one huge text is never a single chunk."""
+    strings = texts.to_pylist()
+    cuts = [(row, start, end) for row, text in enumerate(strings) for start, end in bounds(text)]
+    parts = pa.array((strings[row][start:end] for row, start, end in cuts), pa.string(), size=len(cuts))
+    rows, starts, _ = np.array(cuts, np.int64).reshape(-1, 3).T
+    return (Stretches(parts[chunk], rows[chunk], starts[chunk]) for chunk in chunks(parts, size=size))
+
+
 def per_text(
     function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str = "text", size: int = CHUNK_BYTES
 ) -> Column:

@@ -2,10 +2,12 @@
 
 Patterns know one spelling of each kind. The tagger learns the others from a small labelled table: national phone
 numbers, spelled-out addresses, account numbers. It reads every token of every text, a line at a time, during the
-scan; nothing is shuffled.
+scan; nothing is shuffled. A long text is read in overlapping windows, which bounds both the memory of a batch and
+its number of Viterbi steps.
 """
 
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import crf
-from ledgerloom.llm.batches import code_points, per_text
+from ledgerloom.llm.batches import code_points, per_text, stretches
 from ledgerloom.llm.columns import whole_text
 from ledgerloom.llm.personal_patterns import KINDS, TELLTALES, is_plausible, pattern_spans
 
@@ -26,6 +28,9 @@ MAX_EXAMPLE_CHARS = 1_000
 
 _BUCKET_BITS = 16
 _CHUNK_BYTES = 1 << 19
+# A window reports the spans that start in it. Its margins hold the longest email address and the words around it.
+WINDOW_CHARS = 8_192
+_MARGIN_CHARS = 320
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
 
@@ -122,16 +127,29 @@ def fit_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, max_chars:
     return labelled.sparkSession.sparkContext.broadcast(model)
 
 
-def _tagged_spans(texts: pa.Array, tagger: Broadcast) -> dict[int, list[tuple[str, int, int]]]:
+def _decoded_spans(texts: pa.Array, tagger: Broadcast) -> Iterator[tuple[int, str, int, int]]:
+    """The text, kind, start and end of each span on the best path."""
     tokens = _Tokens.of(texts)
     labels = crf.viterbi(*tagger.value, tokens.features, tokens.lines)
     following = np.roll(labels, -1)
     firsts = np.flatnonzero(labels % 2)
     lasts = np.flatnonzero((labels > 0) & ((following == 0) | (following % 2 == 1)))
-    spans = {}
     for first, last in zip(firsts, lasts, strict=True):
-        span = (KINDS[labels[first] // 2], int(tokens.starts[first]), int(tokens.ends[last]))
-        spans.setdefault(int(tokens.text[first]), []).append(span)
+        yield tokens.text[first], KINDS[labels[first] // 2], int(tokens.starts[first]), int(tokens.ends[last])
+
+
+def _windows(text: str) -> Iterator[tuple[int, int]]:
+    for start in range(0, len(text), WINDOW_CHARS):
+        yield max(start - _MARGIN_CHARS, 0), start + WINDOW_CHARS + _MARGIN_CHARS
+
+
+def _tagged_spans(texts: pa.Array, tagger: Broadcast) -> dict[int, list[tuple[str, int, int]]]:
+    spans = {}
+    for windows in stretches(texts, _windows, 2 * _CHUNK_BYTES):
+        for window, kind, start, end in _decoded_spans(windows.texts, tagger):
+            origin = int(windows.starts[window])
+            if 0 <= start - min(origin, _MARGIN_CHARS) < WINDOW_CHARS:
+                spans.setdefault(int(windows.rows[window]), []).append((kind, origin + start, origin + end))
     return spans
 
 

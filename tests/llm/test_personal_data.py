@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from ledgerloom.llm import crf
-from ledgerloom.llm.personal_data import find_personal_data, fit_tagger, redacted_text
+from ledgerloom.llm.personal_data import WINDOW_CHARS, find_personal_data, fit_tagger, redacted_text
 from ledgerloom.llm.personal_patterns import is_plausible, pattern_spans
 from ledgerloom.llm.queries import personal_data_summary
 from tests.builders import evaluate, table, values
@@ -99,6 +99,20 @@ def test_the_tagger_finds_held_out_spans_and_nothing_else(spark, tagger):
     assert values(found) == [(seed, [(*span, False) for span in spans]) for seed, (_, spans) in examples.items()]
 
 
+def test_a_span_is_found_once_wherever_a_window_ends(spark, tagger):
+    filler, value = prose(3, 4_000), "(202) 555-0199"
+    starts = [edge + shift for edge in (WINDOW_CHARS, 2 * WINDOW_CHARS) for shift in (-325, *range(-16, 3), 312)]
+    docs = corpus(spark, [(start, f"{filler[: start - 1]} {value} {filler}") for start in starts])
+    expected = [(start, [("phone", start, start + len(value), False)]) for start in starts]
+    assert values(find_personal_data(docs, tagger)) == expected
+
+
+def test_a_line_of_millions_of_tokens_is_read_to_its_end(spark, tagger):
+    line = "a " * 2_000_000
+    found = values(find_personal_data(corpus(spark, [(1, f"{line}(202) 555-0199 {prose(1, 3)}")]), tagger))
+    assert found == [(1, [("phone", len(line), len(line) + 14, False)])]
+
+
 def test_pattern_spans_stay_and_tagged_ones_are_added(spark, labelled):
     text = "🎂 +1 (202) 555-0100 or (202) 555-0199 ann@example.org 192.0.2.1 192.0.2.256 and 4111 1111 1111 1111"
     summary = personal_data_summary(corpus(spark, [(1, text)]), labelled).drop("base_sha256")
