@@ -5,6 +5,7 @@ The channel prices these readings, a character 4-gram model of the corpus prices
 Viterbi algorithm finds the cheapest, for all doubtful words of a batch at once. Costs are hundredths of a nat.
 """
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import chunks, code_points, offsets_of, per_text, spread
+from ledgerloom.llm.batches import chunks, code_points, offsets_of, per_text, spread, stretches
 from ledgerloom.llm.columns import whole_text
 
 # The letters that a digit or a sign is commonly written for.
@@ -44,6 +45,9 @@ _LEET_COST, _SPACER_COST, _STRETCH_COST, _DOUBLE_COST, _SIGN_IN_WORD_COST, _IMPO
 _PIECE = 48
 _SMOOTHING = 4.0
 CHUNK_BYTES = 1 << 19
+_PASSAGE_CHARS = 1 << 16
+# No word, however disguised, reaches across these characters, or across a space that follows two letters.
+_SURE_BREAK = re.compile(r"[\n\t,;:?]|(?<=[A-Za-z]{2}) ")
 
 # The model's alphabet: 0 is anything but a letter, 1 to 26 are a to z, and other letters share the last five.
 _BITS, _ORDER = 5, 4
@@ -70,6 +74,15 @@ def is_letter(points: np.ndarray) -> np.ndarray:
     return _SYMBOL.take(points, mode="clip") > 0
 
 
+def passages(text: str, length: int = _PASSAGE_CHARS) -> Iterator[tuple[int, int]]:
+    """Cut a text at the first sure break after every ``length`` characters. The parts are restored as the whole is."""
+    start = 0
+    while sure_break := _SURE_BREAK.search(text, start + length):
+        yield start, sure_break.end()
+        start = sure_break.end()
+    yield start, len(text)
+
+
 def _grams(points: np.ndarray) -> np.ndarray:
     """Each symbol with those before it in the same word, packed into one number."""
     symbols = _SYMBOL.take(points, mode="clip")
@@ -91,7 +104,8 @@ def fit_spelling(docs: DataFrame) -> Broadcast:
         totals = np.zeros(1 << _BITS * _ORDER, np.int64)
         for batch in batches:
             for rows in chunks(batch["text"]):
-                np.add.at(totals, _grams(_lower_case(batch["text"][rows])[0]), 1)
+                for part in stretches(batch["text"][rows], passages):
+                    np.add.at(totals, _grams(_lower_case(part.texts)[0]), 1)
         seen = np.flatnonzero(totals)
         yield pa.record_batch({"gram": seen, "n": totals[seen]})
 
@@ -195,7 +209,11 @@ def restored_text(spelling: Broadcast, text: Column | str = "text") -> Column:
     """The text in lower case with its disguised words restored. Numbers stay as they are, and null becomes empty."""
 
     def restore_chunk(texts: pa.Array) -> pa.Array:
-        points, offsets = restore(texts, spelling.value)
-        return pa.array([one[1:-1].tobytes().decode("utf-32-le") for one in np.split(points, offsets[1:-1])])
+        restored = [[] for _ in range(len(texts))]
+        for part in stretches(texts, passages, CHUNK_BYTES):
+            points, offsets = restore(part.texts, spelling.value)
+            for row, passage in zip(part.rows, np.split(points, offsets[1:-1]), strict=True):
+                restored[row].append(passage[1:-1].tobytes().decode("utf-32-le"))
+        return pa.array(map("".join, restored), pa.string())
 
     return per_text(restore_chunk, "string", text, CHUNK_BYTES)

@@ -14,9 +14,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import lists, per_text, structs
+from ledgerloom.llm.batches import lists, per_text, stretches, structs
 from ledgerloom.llm.corpus import labelled_sample, store_numbered
-from ledgerloom.llm.deobfuscation import CHUNK_BYTES, fit_spelling, is_letter, restore
+from ledgerloom.llm.deobfuscation import CHUNK_BYTES, fit_spelling, is_letter, passages, restore
 from ledgerloom.llm.hashing import count_per_text, hash_spans
 
 MAX_EXAMPLES = 20_000
@@ -45,9 +45,17 @@ def _terms(texts: pa.Array, spelling: Broadcast) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(owners), (np.concatenate(hashes) >> np.uint64(64 - _TERM_BITS)).view(np.int64), n_words
 
 
-def _counted(text: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _counted_terms(texts: pa.Array, spelling: Broadcast, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The text, hash and count of all ``_terms`` or the ``wanted`` ones, and each text's number of words."""
+    found, n_words = [], np.zeros(len(texts), np.int64)
+    for part in stretches(texts, passages, CHUNK_BYTES):
+        passage, terms, words = _terms(part.texts, spelling)
+        kept = slice(None) if wanted is None else np.isin(terms, wanted, kind="table")
+        found.append((part.rows[passage[kept]], terms[kept]))
+        np.add.at(n_words, part.rows, words)
+    text, terms = map(np.concatenate, zip(*found, strict=True))
     order = np.argsort(text, kind="stable")
-    return count_per_text(text[order], terms[order])
+    return *count_per_text(text[order], terms[order]), n_words
 
 
 @dataclass(frozen=True)
@@ -140,9 +148,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each of these non-null texts is toxic."""
-        text, terms, n_words = _terms(texts, self.spelling)
-        known = np.isin(terms, self.telling["term"].to_numpy(), kind="table")
-        design = _Design.of(*_counted(text[known], terms[known]), n_words, self.telling)
+        design = _Design.of(*_counted_terms(texts, self.spelling, self.telling["term"].to_numpy()), self.telling)
         return pa.array(_sigmoid(design.logits(self.weights)))
 
 
@@ -157,8 +163,7 @@ def fit_toxicity(
     spelling = fit_spelling(docs)
 
     def count_terms(texts: pa.Array) -> pa.Array:
-        *found, n_words = _terms(texts, spelling)
-        text, term, count = _counted(*found)
+        text, term, count, n_words = _counted_terms(texts, spelling)
         return structs(n_words=n_words, terms=lists(structs(term=term, count=count), text, len(texts)))
 
     flags = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")

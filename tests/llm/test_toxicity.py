@@ -46,6 +46,23 @@ def test_disguised_words_are_restored_and_others_left_alone(spark, model):
     assert evaluate(spark, deobfuscation.restored_text(model.spelling), expected) == expected
 
 
+def test_passages_are_restored_as_the_whole_text_is(spark, model):
+    chance = random.Random(2)
+    parts = [*DISGUISES, *prose(3, 9).split(), *"  \n,;:?!.-a1é", " ", " ", ",,"]
+    texts = ["".join(chance.choices(parts, k=60)) for _ in range(40)]
+    cut = {text: [text[start:end] for start, end in deobfuscation.passages(text, length=3)] for text in texts}
+    restored = evaluate(spark, deobfuscation.restored_text(model.spelling), {*texts}.union(*cut.values()))
+    for text, passages in cut.items():
+        assert len(passages) > 3 and "".join(restored[passage] for passage in passages) == restored[text]
+
+
+def test_an_insult_counts_alike_in_any_passage_of_a_huge_text(spark, model):
+    huge, insults = prose(5, 150_000), ", ".join(DISGUISES)
+    docs = corpus(spark, enumerate([huge, f"{insults}, {huge}", f"{huge}, {insults}"]))
+    clean, at_start, at_end = (score for _, score in values(score_toxicity(docs, model)))
+    assert clean < at_start == pytest.approx(at_end)
+
+
 def test_viterbi_finds_the_cheapest_reading():
     chance = np.random.default_rng(4)
     spelling, offsets = chance.integers(0, 900, 1 << 20).astype(np.int16), np.array([0, 5, 6, 12])
