@@ -1,7 +1,6 @@
 """Exact token counts that run the tokenizer once per distinct pre-token, not once per document.
 
-A text is cut wherever no piece of the vocabulary holds the two bytes on either side. No merge can cross such a cut,
-so the text's count is the sum of the counts of the parts, its pre-tokens.
+No merge crosses the cuts between a text's pre-tokens, so the text's count is the sum of theirs.
 
 Joining pre-token frequencies to their counts is very skewed, so the join is split: a bounded number of frequent
 pre-tokens is broadcast and joined during the scan, and only the long tail is shuffled. No ids are ever stored.
@@ -9,7 +8,6 @@ pre-tokens is broadcast and joined during the scan, and only the long tail is sh
 
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import accumulate
 from pathlib import Path
 
@@ -17,14 +15,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
-from ledgerloom.llm.batches import chunks, lists, per_text, structs, sums_between, utf8
+from ledgerloom.llm.batches import chunks, lists, per_text, structs, sums_between
 from ledgerloom.llm.columns import whole_text
 from ledgerloom.llm.corpus import store_numbered
 from ledgerloom.llm.hashing import count_per_text
+from ledgerloom.llm.pre_tokens import Vocabulary, load_vocabulary
 from ledgerloom.sources.scratch import materialise
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -32,68 +30,16 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 FREQUENT_PRE_TOKENS = 1 << 18
 FREQUENT_PRE_TOKEN_BYTES = 256
 
-_SPACE_MARK = "▁"
-# A private-use character, which no piece holds. Put before a pre-token, it keeps the model's leading space off it.
-_GUARD = "\U0010fffd"
 _CHUNK_BYTES = 1 << 21
 _SCAN = "n_bytes long, frequent_tokens long, rare array<struct<pre_token string, frequency long>>"
 
 
-@dataclass(frozen=True)
-class _Tokenizer:
-    """A SentencePiece model file, and for each pair of bytes whether a text may be cut between them."""
-
-    model: Broadcast
-    may_cut: np.ndarray
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str | Path) -> "_Tokenizer":
-        model = Path(path).read_bytes()
-        processor = SentencePieceProcessor(model_proto=model)
-        probe = " ﬁ  A\t\n "
-        keeps_text = processor.normalize(probe) == f" {probe}".replace(" ", _SPACE_MARK)
-        if not keeps_text or processor.unk_id() in processor.encode(_GUARD):
-            raise ValueError(f"{path} must have byte fallback, and change a text only by a leading space.")
-        may_cut = np.ones((256, 256), bool)
-        may_cut[:, 0x80:0xC0] = False
-        for piece_id in range(len(processor)):
-            if not (processor.is_byte(piece_id) or processor.is_control(piece_id)):
-                piece = np.frombuffer(processor.id_to_piece(piece_id).replace(_SPACE_MARK, " ").encode(), np.uint8)
-                may_cut[piece[:-1], piece[1:]] = False
-        return cls(spark.sparkContext.broadcast(model), may_cut.ravel())
-
-    def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The pre-tokens of all texts in a row, and the offsets between which those of each text lie."""
-        spaced = pc.binary_replace_slice(pc.replace_substring(texts, _SPACE_MARK, " "), 0, 0, " ")
-        data, offsets = utf8(pc.if_else(pc.equal(texts, ""), texts, spaced))
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = self.may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        return parts.cast(pa.string()), np.searchsorted(cuts, offsets)
-
-    def pieces(self, pre_token: str) -> Column:
-        """The number of pieces that the model makes of a pre-token."""
-
-        @F.arrow_udf("long")
-        def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            processor = SentencePieceProcessor(model_proto=self.model.value)
-            guard_pieces = len(processor.encode(_GUARD))
-            for batch in batches:
-                for rows in chunks(batch):
-                    encoded = processor.encode([_GUARD + part for part in batch[rows].to_pylist()], num_threads=1)
-                    yield pa.array([len(pieces) - guard_pieces for pieces in encoded], pa.int64())
-
-        return count_pieces(pre_token)
-
-
-def _frequent_pre_tokens(docs: DataFrame, tokenizer: _Tokenizer, limit: int) -> Broadcast:
+def _frequent_pre_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int) -> Broadcast:
     """A table of at most ``limit`` short pre-tokens that repeat most within batches, with their ``pieces``."""
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in (batch["text"] for batch in batches if len(batch)):
-            counts = [tokenizer.pre_tokens(texts[rows])[0].value_counts() for rows in chunks(texts, size=_CHUNK_BYTES)]
+            counts = [vocabulary.pre_tokens(texts[rows])[0].value_counts() for rows in chunks(texts, size=_CHUNK_BYTES)]
             groups = pa.Table.from_struct_array(pa.chunked_array(counts)).group_by("values", use_threads=False)
             totals = groups.aggregate([("counts", "sum")]).rename_columns(["pre_token", "n"])
             is_short = pc.less_equal(pc.binary_length(totals["pre_token"]), FREQUENT_PRE_TOKEN_BYTES)
@@ -105,15 +51,15 @@ def _frequent_pre_tokens(docs: DataFrame, tokenizer: _Tokenizer, limit: int) ->
     sizes = sorted(classed.groupBy("class").count().collect(), reverse=True)
     fitting = [row["class"] for row, total in zip(sizes, accumulate(row["count"] for row in sizes)) if total <= limit]
     top = classed.where(F.col("class").isin(fitting))
-    counted = top.select("pre_token", tokenizer.pieces("pre_token").alias("pieces"))
+    counted = top.select("pre_token", vocabulary.pieces("pre_token").alias("pieces"))
     return docs.sparkSession.sparkContext.broadcast(counted.toArrow().combine_chunks())
 
 
-def _scan(docs: DataFrame, tokenizer: _Tokenizer, frequent: Broadcast) -> DataFrame:
+def _scan(docs: DataFrame, vocabulary: Vocabulary, frequent: Broadcast) -> DataFrame:
     """One stored row per document: the tokens of its frequent pre-tokens, and the frequencies of the others."""
 
     def join_frequent(texts: pa.Array) -> pa.Array:
-        parts, offsets = tokenizer.pre_tokens(texts)
+        parts, offsets = vocabulary.pre_tokens(texts)
         encoded = parts.dictionary_encode()
         entry = encoded.indices.to_numpy()
         known = frequent.value["pieces"].take(pc.index_in(encoded.dictionary, frequent.value["pre_token"]))
@@ -133,16 +79,19 @@ def _scan(docs: DataFrame, tokenizer: _Tokenizer, frequent: Broadcast) -> DataFr
 def count_tokens(
     docs: DataFrame, model_path: str | Path | None = None, frequent: int = FREQUENT_PRE_TOKENS
 ) -> DataFrame:
-    """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, as SentencePiece counts without begin and end tokens.
+    """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, without begin and end tokens, truncation or padding.
 
-    The model defaults to ``DEFAULT_MODEL`` in the folder ``$TOKENIZER_DIR``. It travels with the job, so executors
-    need no copy. Special strings such as ``<s>`` are ordinary text. Null and empty texts have no bytes and no tokens.
-    Each row is counted on its own, whatever its id; other columns are ignored.
+    The model is a SentencePiece model or a ``.json`` file of the ``tokenizers`` library, by default ``DEFAULT_MODEL``
+    in the folder ``$TOKENIZER_DIR``. It travels with the job, so executors need no copy. A special string in a text
+    counts as its library has it: as ordinary text in SentencePiece, and as one token in ``tokenizers``.
+
+    Null and empty texts have no bytes and no tokens. Each row is counted on its own, whatever its id or length, so an
+    empty table gives no rows. Other columns are ignored.
     """
-    tokenizer = _Tokenizer.load(docs.sparkSession, model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
-    scanned = _scan(docs, tokenizer, _frequent_pre_tokens(docs, tokenizer, frequent))
+    vocabulary = load_vocabulary(docs.sparkSession, model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    scanned = _scan(docs, vocabulary, _frequent_pre_tokens(docs, vocabulary, frequent))
     rare = scanned.select("row_no", F.inline("rare"))
-    counts = materialise(rare.select("pre_token").distinct().withColumn("pieces", tokenizer.pieces("pre_token")))
+    counts = materialise(rare.select("pre_token").distinct().withColumn("pieces", vocabulary.pieces("pre_token")))
     tails = rare.join(counts, "pre_token").groupBy("row_no").agg(F.expr("sum(frequency * pieces) AS rare_tokens"))
     totals = scanned.join(tails, "row_no", "left")
     return totals.selectExpr("doc_id", "n_bytes", "frequent_tokens + zeroifnull(rare_tokens) AS n_tokens")

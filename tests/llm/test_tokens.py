@@ -2,11 +2,14 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.corpus import read_table
+from ledgerloom.llm.pre_tokens import load_vocabulary
 from ledgerloom.llm.tokens import DEFAULT_MODEL, FREQUENT_PRE_TOKENS, count_tokens
 from tests.builders import values
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, with_clashing_columns
@@ -32,6 +35,62 @@ def test_counts_equal_the_tokenizers_own(spark, processor, frequent):
     assert values(found) == counted(processor, rows)
 
 
+def json_tokenizer(name: str = "byte_bpe_50k.json") -> Tokenizer:
+    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))
+
+
+def saved(tokenizer: Tokenizer, folder: Path) -> str:
+    tokenizer.save(path := str(folder / "tokenizer.json"))
+    return path
+
+
+def assert_counts_as(spark, tokenizer: Tokenizer, folder: Path) -> None:
+    chance = random.Random(3)
+    spaces = [" "] * 8 + ["   ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u2028", "\u3000"]
+    others = ["the", "New", "York", "'s", "'", "12", "..."]
+    others += ["à", "e\u0301", "\u0301", "ΟΣ", "İ", "語", "🎂", "\x00"]
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    texts = ["".join(chance.choices(spaces + others + added, k=chance.randrange(40))) for _ in range(2000)]
+    rows = [*enumerate(texts + spaces), *ODD_ROWS]
+    found = count_tokens(with_clashing_columns(corpus(spark, rows)), saved(tokenizer, folder))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    expected = ((doc_id, len(tokenizer.encode(text or "", add_special_tokens=False))) for doc_id, text in rows)
+    assert values(found, "doc_id", "n_tokens") == in_order(expected)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_counts_equal_those_of_a_json_tokenizer(spark, tmp_path, name):
+    assert_counts_as(spark, json_tokenizer(name), tmp_path)
+
+
+def test_added_tokens_may_hold_spaces_and_stored_limits_are_ignored(spark, tmp_path):
+    tokenizer = json_tokenizer()
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+    tokenizer.add_tokens(["New York", AddedToken("[turn]", rstrip=True), AddedToken("{mask}", lstrip=True)])
+    tokenizer.enable_truncation(3)
+    tokenizer.enable_padding(length=3)
+    assert_counts_as(spark, tokenizer, tmp_path)
+
+
+def test_a_json_tokenizer_is_given_words_and_not_texts(spark, tmp_path):
+    vocabulary = load_vocabulary(spark, saved(json_tokenizer(), tmp_path))
+    parts, offsets = vocabulary.pre_tokens(pa.array(["to be,  or", "", "not to"]))
+    assert (parts.to_pylist(), offsets.tolist()) == (["to", " be,", "  or", "not", " to"], [0, 3, 3, 5])
+
+
+@pytest.mark.parametrize(
+    ("step", "value"),
+    [("pre_tokenizer", pre_tokenizers.ByteLevel(use_regex=False)), ("normalizer", normalizers.Prepend("▁"))],
+    ids=["merges across spaces", "marks the start"],
+)
+def test_a_tokenizer_whose_counts_do_not_add_up_is_refused(spark, tmp_path, step, value):
+    tokenizer = json_tokenizer()
+    setattr(tokenizer, step, value)
+    with pytest.raises(ValueError, match="split texts at spaces"):
+        load_vocabulary(spark, saved(tokenizer, tmp_path))
+
+
 def test_the_sample_corpus(spark, data_dir, processor):
     expected = counted(processor, values(read_table(spark, data_dir, "documents"), "doc_id", "text"))
     assert values(queries.token_counts(spark, data_dir)) == [(*row, row[2] > 4096) for row in expected]
