@@ -19,13 +19,14 @@ from ledgerloom.functions.text import let
 # A fingerprint has 3 x 16 cells, which is usually enough to recover 30 differing paragraphs.
 PARTS = 3
 WIDTH = 16
+PARAGRAPH_END = "\n"
 _RETRY_WIDTHS = [WIDTH * 4**attempt for attempt in range(1, 13)]
 _CELL = {"cell": "int", "count": "int", "digests": "long", "checks": "int"}
 
 
-def paragraph_digests(text: Column | str) -> Column:
-    """The ``xxhash64`` of each distinct paragraph. Paragraphs end at line feeds, and empty ones do not count."""
-    paragraphs = F.array_remove(F.split(F.coalesce(text, F.lit("")), "\n"), "")
+def paragraph_digests(text: Column | str, boundary: str = PARAGRAPH_END) -> Column:
+    """The ``xxhash64`` of each distinct paragraph. They end at the pattern ``boundary``; empty ones do not count."""
+    paragraphs = F.array_remove(F.split(F.coalesce(text, F.lit("")), boundary), "")
     return F.array_distinct(F.transform(paragraphs, lambda paragraph: F.xxhash64(paragraph)))
 
 
@@ -137,12 +138,13 @@ def _from_text(fingerprint: Column | str) -> Column:
     return F.transform(cells, lambda fields: _cell(*(F.conv(fields[at], 16, -10) for at in range(len(_CELL)))))
 
 
-def fingerprint(text: Column | str = "text") -> Column:
+def fingerprint(text: Column | str = "text", boundary: str = PARAGRAPH_END) -> Column:
     """A text's sketch as a string of at most 48 cells. A null or empty text gives the empty string.
 
-    Texts with the same set of paragraphs have the same fingerprint, whatever their order and repeats.
+    Texts with the same set of paragraphs have the same fingerprint, whatever their order and repeats. Only
+    fingerprints made with the same ``boundary`` can be compared.
     """
-    return _as_text(let(paragraph_digests(text), lambda digests: _sketch(digests, F.lit(WIDTH))))
+    return _as_text(let(paragraph_digests(text, boundary), lambda digests: _sketch(digests, F.lit(WIDTH))))
 
 
 def compare_fingerprints(old: Column | str, new: Column | str) -> Column:
@@ -167,19 +169,24 @@ def _difference(old: Column, new: Column) -> Column:
     return _outcome(old["sketch"], F.aggregate(F.lit(_RETRY_WIDTHS), first_try, retry))
 
 
-def compare_versions(versions: DataFrame, others: Sequence[str], keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def compare_versions(
+    versions: DataFrame, others: Sequence[str], keep: Sequence[str] = ("doc_id",), boundary: str = PARAGRAPH_END
+) -> DataFrame:
     """Compare each row's ``text`` with the other versions of it in the columns ``others``.
 
     Returns the columns to ``keep`` and the text's ``fingerprint``, and for each other version ``<name>_fingerprint``
     and ``<name>_difference``, a struct as in ``compare_fingerprints`` that is always complete.
 
+    Paragraphs end at the pattern ``boundary`` and are compared whole, so an edit in a text of one paragraph leaves no
+    likeness. For such texts, give a pattern that also matches the ends of sentences.
+
     Null texts are empty. Rows are independent, so ids may be null or repeated. Other columns are ignored.
     """
 
     def sketched(digests: Column) -> Column:
         return F.struct(digests.alias("digests"), _sketch(digests, F.lit(WIDTH)).alias("sketch"))
 
-    sketches = F.transform(F.array("text", *others), lambda text: let(paragraph_digests(text), sketched))
+    sketches = F.transform(F.array("text", *others), lambda text: let(paragraph_digests(text, boundary), sketched))
     # The generator keeps Catalyst from pasting the sketches' expression into every lambda that reads them.
     rows = versions.select(F.struct(*keep).alias("kept"), F.explode(F.array(sketches)).alias("versions"))
     old = F.col("versions")[0]

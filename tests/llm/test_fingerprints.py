@@ -55,6 +55,14 @@ def test_odd_rows(spark):
     assert found[-1][1].n_cells == PARTS * WIDTH
 
 
+def test_a_finer_boundary_sees_inside_a_paragraph(spark):
+    rows, sentence_end = versions(spark, [(1, "One. Two! Three?", "One. Two! Four.")]), r"\n|(?<=[.!?]) "
+    assert values(compare_versions(rows, ["new"]), "new_difference.likeness") == [0]
+    compared = compare_versions(rows, ["new"], boundary=sentence_end)
+    assert values(compared, "new_difference")[0][:4] == brute_force("One.\nTwo!\nThree?", "One.\nTwo!\nFour.")
+    assert values(compared.select("fingerprint")) == values(rows.select(fingerprint("text", sentence_end)))
+
+
 def test_a_fingerprint_has_a_bounded_size_and_ignores_order(spark):
     prints = evaluate(spark, fingerprint(), ["a\nb", "b\n\na\nb", "a\nc", LONG_TEXT, "", None])
     assert prints["a\nb"] == prints["b\n\na\nb"] != prints["a\nc"]
