@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.columns import document_key, unused_name
 from ledgerloom.operators.skew import MAX_BROADCAST_KEYS
 from ledgerloom.session import apply_defaults
-from ledgerloom.sources.scratch import materialise
+from ledgerloom.sources.scratch import materialise, scratch_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a corpus folder: ``documents``, ``benchmark``, ``labels`` or ``pages``."""
+    """One table of a corpus folder: ``documents``, ``benchmark``, ``labels``, ``pages`` or ``conversations``."""
     return apply_defaults(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -19,6 +19,13 @@ def store_numbered(rows: DataFrame) -> DataFrame:
     return materialise(rows.withColumn("row_no", F.monotonically_increasing_id()))
 
 
+def store_compressed(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``materialise``, for bulky text: more tightly compressed, and in folders that readers can skip."""
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _join_keys(docs: DataFrame, keys: DataFrame, how: str, max_broadcast: int) -> DataFrame:
     name = unused_name(docs, "doc")
     keys = keys.select(F.col("doc").alias(name))
