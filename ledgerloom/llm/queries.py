@@ -7,9 +7,11 @@ documents out of training and mark it, so that their accuracy can be read from t
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.collocations import find_collocations
 from ledgerloom.llm.columns import whole_text
 from ledgerloom.llm.corpus import labelled_sample, read_table
 from ledgerloom.llm.decontamination import find_contamination
+from ledgerloom.llm.filter_audit import audit_orders, filter_flags
 from ledgerloom.llm.fingerprints import compare_versions
 from ledgerloom.llm.language import fit_languages, identify_languages
 from ledgerloom.llm.lines import line_report
@@ -133,3 +135,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ``URL_RULES`` allow or block each page. A page that no rule fits is allowed."""
     return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 best collocations of two or three words that occur ten times or more.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two sides of its weakest cut, and ``n`` all words of the language.
+    """
+    found = find_collocations(read_table(spark, data_dir, "documents"))
+    counts = ("count AS a", "left_count AS l", "right_count AS r", "n_words AS n")
+    return found.selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, at every step of all 120 orders."""
+    return audit_orders(filter_flags(read_table(spark, data_dir, "documents")), read_table(spark, data_dir, "labels"))
