@@ -6,15 +6,19 @@ to a count for each such set, and all orders are worked out from those few count
 
 import json
 from collections.abc import Sequence
-from itertools import permutations
+from hashlib import sha256
+from itertools import pairwise, permutations
 from math import factorial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.columns import whole_text
+from ledgerloom.llm.batches import utf8
 from ledgerloom.llm.term_matrix import TermMatrix
-from ledgerloom.operators.skew import lane_of, with_group_totals
+from ledgerloom.sources.scratch import materialise
 
 FILTERS = ("A", "B", "C", "D", "E")
 # Each part has a row for each step of each order: 35,280 with this many filters.
@@ -34,25 +38,31 @@ def filter_flags(
     E: the same text as a row with a smaller id. A null id is the smallest, and rows that share an id are no copies of
     each other. A null text is an empty one, other columns are ignored, and no rows give none.
     """
-    marked = docs.select("doc_id", "source", whole_text().alias("text")).select(
-        "doc_id",
-        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("part"),
-        "text",
-        F.unhex(F.sha2("text", 256)).alias("digest"),
-        F.regexp_count("text", F.lit("[A-Z]")).cast("long").alias("n_capitals"),
-        F.length("text").cast("long").alias("n_chars"),
-        F.col("text").rlike(symbols).alias("has_symbol"),
-    )
-    totals = TermMatrix.of(marked).row_totals()
-    with_first = with_group_totals(totals, ["digest"], lane_of("doc_id"), {"first": (F.min, F.struct("doc_id"))})
+
+    def measure(texts: pa.Array) -> dict[str, pa.Array]:
+        data, offsets = utf8(texts)
+        capitals = np.flatnonzero((data >= ord("A")) & (data <= ord("Z")))
+        return {
+            "digest": pa.array([sha256(data[start:end]).digest() for start, end in pairwise(offsets)], pa.binary()),
+            "n_capitals": pa.array(np.diff(np.searchsorted(capitals, offsets))),
+            "n_chars": pc.utf8_length(texts).cast(pa.int64()),
+            "has_symbol": pc.match_substring_regex(texts, symbols),
+        }
+
+    part = F.coalesce(F.col("source").cast("string"), F.lit("")).alias("part")
+    totals = materialise(TermMatrix.of(docs.select("doc_id", part, "text"), measure).row_totals())
+    # Only the first of each text finds a partner, so the join's key is not shared by a large group of copies.
+    itself = F.struct("digest", "doc_id")
+    firsts = totals.groupBy("digest").agg(F.min(itself).alias("first")).select("first")
     fails = (
         F.col("n_words") < min_words,
         100 * F.col("n_distinct") < min_distinct_percent * F.col("n_words"),
         100 * F.col("n_capitals") > max_capital_percent * F.col("n_chars"),
         F.col("has_symbol"),
-        ~F.col("first.doc_id").eqNullSafe(F.col("doc_id")),
+        F.col("first").isNull(),
     )
-    return with_first.select("doc_id", "part", *(flag.alias(name) for name, flag in zip(FILTERS, fails, strict=True)))
+    flags = (flag.alias(name) for name, flag in zip(FILTERS, fails, strict=True))
+    return totals.join(firsts, itself == F.col("first"), "left").select("doc_id", "part", *flags)
 
 
 def _cells(flags: DataFrame, labels: DataFrame, filters: Sequence[str]) -> DataFrame:

@@ -14,9 +14,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from ledgerloom.llm.batches import chunks, lists, offsets_of, sums_between
+from ledgerloom.llm.batches import chunks, lists, offsets_of, structs, sums_between
 from ledgerloom.llm.columns import whole_text
 from ledgerloom.llm.corpus import store_compressed, store_numbered
 
@@ -24,6 +25,8 @@ SHARD_BYTES = 8 << 20
 # A number from ``store_numbered`` is a partition followed by this many bits of a position in it.
 _POSITION_BITS = 33
 
+Measure = Callable[[pa.Array], dict[str, pa.Array]]
+
 
 class CsrShard(NamedTuple):
     """Some documents' ``rows``. Row ``i`` has the ascending terms ``indices[indptr[i]:indptr[i + 1]]``, and ``data``
@@ -47,7 +50,7 @@ def _one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
-def _local_shard(docs: pa.RecordBatch) -> pa.RecordBatch:
+def _local_shard(docs: pa.RecordBatch, measure: Measure) -> pa.RecordBatch:
     """One row: the sorted ``vocabulary`` of some documents, and their ``matrix`` over it as an Arrow stream."""
     split = pc.ascii_split_whitespace(docs["text"])
     is_word = pc.not_equal(split.flatten(), "")
@@ -56,7 +59,8 @@ def _local_shard(docs: pa.RecordBatch) -> pa.RecordBatch:
     row = pc.list_parent_indices(split).filter(is_word).to_numpy().astype(np.int64)
     cells, counts = np.unique(row << 32 | np.argsort(order)[encoded.indices.to_numpy()], return_counts=True)
     terms, counts = (lists(values.astype(np.int32), cells >> 32, len(docs)) for values in (cells, counts))
-    matrix = pa.record_batch({"row": docs.drop_columns("text").to_struct_array(), "terms": terms, "counts": counts})
+    labels = structs(**{name: docs[name] for name in docs.column_names if name != "text"}, **measure(docs["text"]))
+    matrix = pa.record_batch({"row": labels, "terms": terms, "counts": counts})
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, matrix.schema, options=options) as stream:
         stream.write_batch(matrix)
@@ -82,16 +86,17 @@ class TermMatrix:
     _row_schema: StructType
 
     @classmethod
-    def of(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> "TermMatrix":
+    def of(cls, docs: DataFrame, measure: Measure = lambda texts: {}, shard_bytes: int = SHARD_BYTES) -> "TermMatrix":
         """Count the words of each ``text``: runs without ASCII white space, in their own case.
 
-        The other columns, of which there must be one, label the rows. A shard holds ``shard_bytes`` of text plus one
-        document. Null and empty texts are rows of zeros, and repeated rows stay apart.
+        The rows are labelled by the other columns, of which there must be one, and by those that ``measure`` derives
+        from the texts in the same pass. A shard holds ``shard_bytes`` of text plus one document. Null and empty texts
+        are rows of zeros, and repeated rows stay apart.
         """
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from (_local_shard(batch[rows]) for rows in chunks(batch["text"], size=shard_bytes))
+                yield from (_local_shard(batch[rows], measure) for rows in chunks(batch["text"], size=shard_bytes))
 
         built = docs.withColumn("text", whole_text()).mapInArrow(build, "vocabulary string, matrix binary")
         local = store_compressed(built.withColumn("shard", F.monotonically_increasing_id()))
@@ -100,7 +105,9 @@ class TermMatrix:
         # Both joins are told not to broadcast: what is stored is compressed far beyond what Spark's estimate allows.
         terms = words.join(dictionary.hint("merge"), "word").groupBy("shard")
         translations = terms.agg(F.collect_list("term").alias("terms")).hint("merge")
-        return cls(dictionary, local.join(translations, "shard", "left"), docs.drop("text").schema)
+        measured = from_arrow_schema(pa.table(measure(pa.array([" "]))).schema)
+        row_schema = StructType([*docs.drop("text").schema, *measured])
+        return cls(dictionary, local.join(translations, "shard", "left"), row_schema)
 
     def map_shards(self, function: Callable[[CsrShard], pa.RecordBatch], schema: StructType | str) -> DataFrame:
         """The rows that ``function`` makes of each shard."""
