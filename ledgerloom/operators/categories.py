@@ -1,24 +1,24 @@
 """Spending categories from prioritised keyword rules."""
 
-import json
-from collections.abc import Sequence
-from itertools import groupby
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
 
-from ledgerloom.functions.text import let, sql_string
+from ledgerloom.operators.keyword_automaton import KeywordAutomaton
+from ledgerloom.schemas import CATEGORY_RULES
 
 OTHER_INCOME = "Other Income"
 OTHER_EXPENSE = "Other Expense"
 INCOME_CATEGORIES = ("Salary / Income", OTHER_INCOME)
 
-RULE_COLUMNS = ("priority", "category", "keyword", "requires_credit")
+RULE_COLUMNS = tuple(CATEGORY_RULES.names)
 MAX_RULES = 100_000
-# How many of the strongest rules are unrolled into generated code. Many more would not fit into a Java method.
-UNROLLED_RULES = 256
-
-_RULE_LIST = "array<struct<priority int, category string, keyword string, requires_credit boolean>>"
 
 
 class Rulebook:
@@ -27,8 +27,8 @@ class Rulebook:
     A rule matches when its keyword occurs anywhere in the narration, in any case, and the row is a credit if the rule
     asks for one. The lowest priority wins, then the smallest category. Rules without a keyword or category are ignored.
 
-    The rules go to every task as one sorted list, so categorising needs neither a join nor a shuffle. A table of more
-    than ``max_rules`` is refused instead of being sent.
+    The rules are broadcast once as an automaton, so categorising needs neither a join nor a shuffle, and a row costs
+    about the same for any number of rules. A table of more than ``max_rules`` is refused instead of being sent.
     """
 
     def __init__(self, rules: DataFrame, max_rules: int = MAX_RULES):
@@ -39,38 +39,40 @@ class Rulebook:
         if len(listed) > max_rules:
             raise ValueError(f"A rule table may hold at most {max_rules} rules.")
         self.rules = usable.distinct()
-        self._in_order = sorted(set(listed))
+        self.in_order = sorted(set(map(tuple, listed)))
+
+    @cached_property
+    def _automaton(self) -> Broadcast:
+        # As a plain tuple it can be unpickled on executors that have no copy of this package.
+        automaton = KeywordAutomaton.of(pa.array(self.in_order, to_arrow_type(CATEGORY_RULES)))
+        return self.rules.sparkSession.sparkContext.broadcast(tuple(automaton))
 
     def matches(self, credit: str) -> Column:
         """Every rule that matches a row's ``narration``, the winner first; ``credit`` names its credited amount."""
-        return _matching(self._in_order, F.lower("narration"), F.col(credit) > 0)
+        shared = self._automaton
 
-    def categorise(self, rows: DataFrame, credit: str, name: str = "category") -> DataFrame:
-        """Set the category of each row: that of the first rule to match, or else other income or other expense."""
-        unrolled, looped = self._in_order[:UNROLLED_RULES], self._in_order[UNROLLED_RULES:]
-        tries = [
-            F.expr(f"if({' OR '.join(map(_condition, rules))}, {sql_string(category)}, NULL)")
-            for category, rules in groupby(unrolled, key=lambda rule: rule.category)
-        ]
-        if looped:
-            tries.append(F.get(_matching(looped, F.col("_text"), F.col("_credited")), 0)["category"])
-        category = F.coalesce(*tries, F.when(F.col("_credited"), OTHER_INCOME).otherwise(OTHER_EXPENSE))
-        inputs = ("coalesce(lower(narration), '') AS _text", f"(`{credit}` > 0) IS TRUE AS _credited")
-        return rows.selectExpr("*", *inputs).withColumn(name, category).drop("_text", "_credited")
+        @F.arrow_udf(ArrayType(CATEGORY_RULES))
+        def matching_rules(texts: pa.Array, credited: pa.Array) -> pa.Array:
+            return KeywordAutomaton(*shared.value).matches(texts, np.asarray(credited))
 
+        return matching_rules(*_inputs(credit))
 
-def _condition(rule: Row) -> str:
-    found = f"contains(_text, {sql_string(rule.keyword)})"
-    return f"(_credited AND {found})" if rule.requires_credit else found
+    def categorise(self, rows: DataFrame, credit: str, name: str = "category") -> DataFrame:
+        """Set the category of each row: that of the first rule to match, or else other income or other expense."""
+        shared = self._automaton
 
+        @F.arrow_udf("string")
+        def category(texts: pa.Array, credited: pa.Array) -> pa.Array:
+            automaton, is_credit = KeywordAutomaton(*shared.value), np.asarray(credited)
+            winners = automaton.winners(texts, is_credit)
+            names = pa.concat_arrays([automaton.rules.field("category"), pa.array([OTHER_EXPENSE, OTHER_INCOME])])
+            return names.take(winners + (is_credit & (winners == len(automaton.rules))))
 
-def _matching(rules: Sequence[Row], text: Column, credited: Column) -> Column:
-    listed = F.from_json(F.lit(json.dumps([rule.asDict() for rule in rules])), _RULE_LIST)
+        return rows.withColumn(name, category(*_inputs(credit)))
 
-    def matching(bound: Column) -> Column:
-        return F.filter(listed, lambda rule: F.contains(bound, rule["keyword"]) & (credited | ~rule["requires_credit"]))
 
-    return let(text, matching)
+def _inputs(credit: str) -> tuple[Column, Column]:
+    return F.expr("coalesce(make_valid_utf8(lower(narration)), '')"), F.expr(f"(`{credit}` > 0) IS TRUE")
 
 
 def category_group(category: str) -> Column:

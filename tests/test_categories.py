@@ -1,7 +1,9 @@
+import random
+
 import pytest
 
 from ledgerloom.operators.audits import rule_change_impact, rule_coverage
-from ledgerloom.operators.categories import UNROLLED_RULES, Rulebook
+from ledgerloom.operators.categories import Rulebook
 from ledgerloom.operators.marts import stage
 from ledgerloom.schemas import CATEGORY_RULES
 from tests.builders import landed, table, values
@@ -22,11 +24,6 @@ ODD_RULES = [
 ]
 
 
-@pytest.fixture(params=[UNROLLED_RULES, 2, 0])
-def any_unrolling(request, monkeypatch):
-    monkeypatch.setattr("ledgerloom.operators.categories.UNROLLED_RULES", request.param)
-
-
 def categories(spark, rulebook, cases) -> dict:
     rows = table(spark, "narration string, credit decimal(18,2)", cases)
     return {(row.narration, row.credit): row.category for row in rulebook.categorise(rows, "credit").collect()}
@@ -47,7 +44,7 @@ def test_the_matching_rule_of_lowest_priority_wins(spark, rulebook):
     assert categories(spark, rulebook, expected) == expected
 
 
-def test_odd_rules(spark, any_unrolling):
+def test_odd_rules(spark):
     expected = {
         ("unBOTHered", 0): "Tie A",
         ("both pay day", 5): "Credits",
@@ -64,6 +61,31 @@ def test_odd_rules(spark, any_unrolling):
     assert categories(spark, Rulebook(table(spark, CATEGORY_RULES, ODD_RULES)), expected) == expected
 
 
+@pytest.mark.parametrize("n_rules", [1, 30, 1500])
+def test_any_number_of_overlapping_rules_equals_trying_each(spark, n_rules):
+    chance = random.Random(n_rules)
+
+    def text(longest: int) -> str:
+        return "".join(chance.choices("aAbcé🎂 \0", k=chance.randint(1, longest)))
+
+    rules = [(chance.randrange(50), chance.choice("PQR"), text(6), chance.random() < 0.4) for _ in range(n_rules)]
+    rows = [(number, text(40), chance.randrange(2)) for number in range(400)]
+    ranked = sorted({(priority, category, keyword.lower(), gated) for priority, category, keyword, gated in rules})
+    expected = []
+    for number, narration, credit in rows:
+        matching = [rule for rule in ranked if rule[2] in narration.lower() and (credit or not rule[3])]
+        expected.append((number, matching[0][1] if matching else ("Other Expense", "Other Income")[credit], matching))
+    rulebook = Rulebook(table(spark, CATEGORY_RULES, rules))
+    found = rulebook.categorise(table(spark, "number int, narration string, credit int", rows), "credit")
+    assert values(found.withColumn("all", rulebook.matches("credit")), "number", "category", "all") == expected
+
+
+def test_a_narration_with_more_hits_than_are_held_at_once(spark):
+    rules = table(spark, CATEGORY_RULES, [(2, "Many", "a", False), (2, "Many", "aa", False), (1, "Last", "ab", False)])
+    expected = {("a" * 200_000 + "b", 0): "Last", ("a", 0): "Many", ("b", 0): "Other Expense"}
+    assert categories(spark, Rulebook(rules), expected) == expected
+
+
 def test_without_rules_everything_is_other(spark):
     expected = {("a", 0): "Other Expense", ("a", 1): "Other Income"}
     assert categories(spark, Rulebook(table(spark, CATEGORY_RULES, [])), expected) == expected
