@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.lists import explode_numbered
 from ledgerloom.functions.text import sql_string
+from ledgerloom.operators.bloom import keep_likely_keys
 from ledgerloom.operators.layouts import KNOWN_BANKS, SIGNATURES, UNKNOWN_BANK, Banks, RuledLayout
 from ledgerloom.operators.page_grid import page_yields, ruled_runs, transaction_columns, with_word_runs
 from ledgerloom.operators.pinning import with_pinned
-from ledgerloom.operators.skew import MAX_BROADCAST_KEYS, join_by_lane, lane_of, with_row_number
+from ledgerloom.operators.skew import join_by_lane, lane_of, with_row_number
 from ledgerloom.schemas import PARSED_TRANSACTIONS
 from ledgerloom.sources.decoding import numbered_words
 from ledgerloom.sources.files import FILE_IDENTITY
@@ -75,13 +76,6 @@ def _with_banks(page_rows: DataFrame, statements: DataFrame) -> DataFrame:
     return join_by_lane(page_rows.drop("account_id"), statements, ["statement_id"], lane_of("page_no"))
 
 
-def _narrowed(page_rows: DataFrame, statements: DataFrame) -> DataFrame:
-    """Drop other statements' rows during the scan, if the stored ``statements`` are few enough to broadcast."""
-    if statements.count() > MAX_BROADCAST_KEYS:
-        return page_rows
-    return page_rows.join(F.broadcast(statements.select("statement_id")), "statement_id", "left_semi")
-
-
 def word_pages(
     statements: DataFrame, page_words: DataFrame, banks: Banks = KNOWN_BANKS, pages: DataFrame | None = None
 ) -> DataFrame:
@@ -90,7 +84,7 @@ def word_pages(
     By default the pages are those with words. Those in ``pages`` (rows of ``PAGE_TEXT``) stay even if they have none.
     """
     statements = checkpoint(statements.where(_is_read_from_words(banks)))
-    page_words = _narrowed(page_words, statements)
+    page_words = keep_likely_keys(page_words, statements, "statement_id")
     wanted = _with_banks(page_words.select(*PAGE).distinct() if pages is None else pages.select(*PAGE), statements)
     words = page_words.groupBy(*PAGE).agg(F.expr("collect_list(struct(word_no, text, x0, top)) AS words"))
     # Words compress so well that Spark would take them for small enough to broadcast.

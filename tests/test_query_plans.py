@@ -24,9 +24,12 @@ def shuffle_keys(plan: str) -> list[list[str]]:
     return [re.findall(r"(\w+)#\d+", keys) for keys in re.findall(r"- Exchange hashpartitioning\((.*)\)", plan)]
 
 
-@pytest.mark.parametrize(
-    "query", [reports.categorise, reports.merchants_report, extraction.normalise_dates, extraction.normalise_amounts]
-)
+def test_categories_take_one_arrow_pass_and_no_shuffle_or_join(spark, data_dir):
+    plan = plan_of(reports.categorise(spark, data_dir))
+    assert re.findall(r"Exchange|Join|\w*Python", plan) == ["ArrowEvalPython"]
+
+
+@pytest.mark.parametrize("query", [reports.merchants_report, extraction.normalise_dates, extraction.normalise_amounts])
 def test_row_by_row_work_needs_no_shuffle_join_or_python(spark, data_dir, query):
     assert not re.search("Exchange|Join|Python", plan_of(query(spark, data_dir)))
 
@@ -44,18 +47,21 @@ def test_the_ledger_shuffles_whole_rows_twice(spark, data_dir, capsys):
     assert len([columns for columns in shuffled if re.search("narration|_start", columns)]) == 2
 
 
-def test_stored_words_are_shuffled_once(spark, data_dir):
-    plan = plan_of(extraction.line_cells(spark, data_dir))
-    path_to_the_words = "\n".join(line for line in plan.splitlines() if not line.lstrip().startswith(":"))
-    assert "x0" in plan.split("FileScan")[-1]
-    assert shuffle_keys(path_to_the_words) == [["statement_id", "page_no"]]
+def test_stored_words_are_shuffled_once(spark, data_dir, capsys):
+    extraction.line_cells(spark, data_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffles = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", plan)
+    of_words = [re.findall(r"(\w+)#\d+", keys) for columns, keys in shuffles if re.search("x0|buf|words", columns)]
+    assert of_words == [["statement_id", "page_no"]]
     assert "Python" not in plan
 
 
 def test_the_words_of_other_banks_are_dropped_before_the_shuffle(spark, data_dir):
     statements = detect_banks(read_input(spark, data_dir, "page_text")).where("bank_name = 'CUB'")
     plan = plan_of(word_pages(statements, read_input(spark, data_dir, "page_words")))
-    assert re.search(r"(?s)BroadcastHashJoin [^\n]*LeftSemi.*FileScan [^\n]*x0", plan.split("hashpartitioning")[-1])
+    stage_of_the_scan = plan[: plan.rindex("FileScan")].rpartition("Exchange")[2]
+    assert "x0" in plan[plan.rindex("FileScan") :].splitlines()[0]
+    assert re.search(r"\*\(\d+\) BroadcastHashJoin [^\n]*LeftSemi[^\n]*_bits", stage_of_the_scan)
 
 
 def test_the_words_of_files_are_never_shuffled(spark, data_dir):
