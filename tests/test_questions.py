@@ -47,6 +47,8 @@ def test_an_answer_keeps_its_order_and_stops_at_a_hundred_rows(stored):
         "SELECT identifier('ref' || 'lect')('java.lang.System', 'gc')",
         "SELECT java_method('java.lang.System', 'gc')",
         "SELECT TRANSFORM(merchant) USING 'cat' FROM fct_transactions",
+        "WITH piped AS (SELECT TRANSFORM(merchant) USING 'cat' FROM fct_transactions) SELECT * FROM piped",
+        "SELECT (SELECT max(key) FROM (SELECT TRANSFORM(merchant) USING 'cat' FROM fct_transactions))",
         "SELECT no_such_column FROM dim_date",
     ],
 )
