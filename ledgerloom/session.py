@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -52,8 +53,9 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions at once, so that small ones do not leave the cluster idle.
 
-    Waits for all of them, then returns their results in order or raises the first failure.
+    Waits for all of them, then returns their results in order or raises the first failure. They count as part of the
+    caller's run, and so hold its locks.
     """
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
