@@ -1,6 +1,7 @@
 """The command line: one command per job, for a scheduler or a shell.
 
-The exit status is 0 on success, 1 if the ``test`` command finds failures, and 2 if the input is unusable.
+The exit status is 0 on success, 1 if the ``test`` command finds failures, 2 if the input is unusable, and 3 if
+another run is active on the warehouse.
 """
 
 import argparse
@@ -15,18 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.outliers import DEFAULT_Z
 from ledgerloom.operators.quality import DATA_TESTS, load_freshness
-from ledgerloom.plans import schedule
+from ledgerloom.plans import report, schedule
 from ledgerloom.plans import warehouse as jobs
-from ledgerloom.plans.loading import load_statements
+from ledgerloom.plans.archive import build_from_archive
 from ledgerloom.plans.questions import MAX_ANSWER_ROWS, RejectedQuery, question_session, run_read_only
 from ledgerloom.plans.reading import StatementReader
-from ledgerloom.plans.report import analyse_statements, profile_statements
 from ledgerloom.session import build_session
 from ledgerloom.sources.decoding import json_decoder, pdf_decoder
-from ledgerloom.sources.files import UploadFolder, scan_statements
+from ledgerloom.sources.files import DEFAULT_LAYOUT, UploadFolder
+from ledgerloom.sources.folder_layout import FolderLayout
+from ledgerloom.sources.locks import RunActive
 from ledgerloom.sources.rules import read_rule_file, seed_rules
+from ledgerloom.streaming.arrivals import Arrivals
 from ledgerloom.streaming.batches import EVERY_MINUTE
-from ledgerloom.streaming.uploads import stream_reports, stream_warehouse
+from ledgerloom.streaming.uploads import stream_landing, stream_reports, stream_warehouse
 
 _BAD_INPUT_CONDITIONS = ("PATH_NOT_FOUND", "USER_RAISED_EXCEPTION")
 
@@ -44,8 +47,19 @@ def _rules(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_rule_file(spark, args.rules)
 
 
+def _layout(template: str) -> str:
+    try:
+        return FolderLayout(template).template
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from None
+
+
+def _folder(spark: SparkSession, args: argparse.Namespace) -> UploadFolder:
+    return UploadFolder(spark, args.statements, layout=args.layout)
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> jobs.Warehouse:
-    return jobs.Warehouse(spark, args.warehouse, args.single_owner)
+    return jobs.Warehouse(spark, args.warehouse, args.single_owner, args.namespace, args.wait)
 
 
 def _show_statuses(outcomes: DataFrame) -> None:
@@ -54,26 +68,27 @@ def _show_statuses(outcomes: DataFrame) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the report tables and headlines of statement files."""
-    files = scan_statements(spark, args.statements)
-    _show_statuses(analyse_statements(files, args.output, _rules(spark, args), args.z, _reader(args), args.format))
+    job = (_folder(spark, args).scan(args.only), args.output, _rules(spark, args), args.z, _reader(args))
+    _show_statuses(report.analyse_statements(*job, args.format, args.report_namespace))
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one nested JSON profile for each statement file."""
-    files = scan_statements(spark, args.statements)
-    _show_statuses(profile_statements(files, args.output, _rules(spark, args), args.z, _reader(args)))
+    job = (_folder(spark, args).scan(args.only), args.output, _rules(spark, args), args.z, _reader(args))
+    _show_statuses(report.profile_statements(*job, args.report_namespace))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the transactions of statement files to the landing table."""
-    warehouse = jobs.Warehouse(spark, args.warehouse)
-    outcomes = load_statements(scan_statements(spark, args.statements), warehouse.landing, args.at, _reader(args))
-    _show_statuses(warehouse.load_log.append(outcomes, f"load{uuid.uuid4().hex}"))
+    files, label = _folder(spark, args).scan(args.only), f"load{uuid.uuid4().hex}"
+    _show_statuses(schedule.load_files(_warehouse(spark, args), files, args.at, label, _reader(args)))
 
 
 def _seed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the warehouse's category rules with those of a CSV file."""
-    seed_rules(jobs.Warehouse(spark, args.warehouse).rules, args.rule_file)
+    warehouse = _warehouse(spark, args)
+    with warehouse.lock.held():
+        seed_rules(warehouse.rules, args.rule_file)
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,13 +103,25 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the statement files that are new, then do what the run command does."""
-    files = scan_statements(spark, args.statements)
+    files = _folder(spark, args).scan(args.only)
     print(schedule.refresh_warehouse(_warehouse(spark, args), files, args.at, args.z, _reader(args)).message)
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Seed the rules, land an archive's new files, build, and show the accounts with the most files."""
+    job = (_folder(spark, args), _rules(spark, args), _warehouse(spark, args), args.at, args.only, args.z)
+    build_from_archive(*job, _reader(args)).orderBy("files", ascending=False).show(truncate=False)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Enter the stored marts in the catalog without building them."""
+    names = jobs.publish_marts(_warehouse(spark, args))
+    print("\n".join(f"{args.namespace}.{name}" for name in names))
+
+
 def _test(spark: SparkSession, args: argparse.Namespace) -> int:
     """Test the stored marts and the freshness of the landing table."""
-    warehouse = jobs.Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     passed = jobs.check_warehouse(warehouse)
     warehouse.test_results.read().orderBy("status", "table_name", "column_name").show(len(DATA_TESTS), truncate=False)
     load_freshness(warehouse.landing.read(), args.at).where("scope = 'all'").drop("account_id").show(truncate=False)
@@ -103,26 +130,37 @@ def _test(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _explain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store an explanation for every flagged transaction, and show those of the largest."""
-    explained = jobs.store_explanations(jobs.Warehouse(spark, args.warehouse))
+    explained = jobs.store_explanations(_warehouse(spark, args))
     explained.orderBy("debit_amount", ascending=False).select("transaction_id", "explanation").show(truncate=False)
 
 
 def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one read-only SQL query on the marts."""
-    session = question_session(jobs.Warehouse(spark, args.warehouse))
+    session = question_session(_warehouse(spark, args))
     run_read_only(session, args.sql).show(MAX_ANSWER_ROWS, truncate=False)
 
 
 def _watch_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report on statement files as they arrive in a folder."""
-    files = UploadFolder(spark, args.statements)
-    stream_reports(files, args.output, _rules(spark, args), args.z, _reader(args), args.every).awaitTermination()
+    job = (_folder(spark, args), args.output, _rules(spark, args), args.z, _reader(args))
+    stream_reports(*job, args.every, args.sweep).awaitTermination()
+
+
+def _watch_landing(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land and log statement files as they arrive in a folder, leaving builds to their own schedule."""
+    job = (_folder(spark, args), _warehouse(spark, args), _reader(args))
+    stream_landing(*job, args.every, sweep_seconds=args.sweep).awaitTermination()
 
 
 def _watch_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the warehouse current from the statement files that arrive in a folder."""
-    files = UploadFolder(spark, args.statements)
-    stream_warehouse(files, _warehouse(spark, args), args.z, _reader(args), args.every).awaitTermination()
+    job = (_folder(spark, args), _warehouse(spark, args), args.z, _reader(args))
+    stream_warehouse(*job, args.every, sweep_seconds=args.sweep).awaitTermination()
+
+
+def _announce(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Tell a watcher of new files, so that it need not list the folder to find them."""
+    Arrivals(_folder(spark, args), args.watcher).announce(*args.paths)
 
 
 _ARGUMENTS = {
@@ -131,6 +169,14 @@ _ARGUMENTS = {
     "warehouse": {"help": "the warehouse's folder"},
     "rule_file": {"help": "a CSV file with the header priority,category,keyword,requires_credit"},
     "sql": {"help": "a SELECT that names the marts as tables"},
+    "watcher": {"help": "the output or warehouse folder of the watcher"},
+    "paths": {"nargs": "+", "help": "new files or folders, given from the folder of the statements"},
+    "--layout": {"type": _layout, "default": DEFAULT_LAYOUT, "help": "the folders above a file (default: %(default)s)"},
+    "--only": {"help": "take just this file or subfolder, given from the folder of the statements"},
+    "--namespace": {"default": jobs.DEFAULT_NAMESPACE, "help": "of the published marts (default: %(default)s)"},
+    "--report-namespace": {"default": report.DEFAULT_NAMESPACE, "help": "of the outputs (default: %(default)s)"},
+    "--wait": {"type": float, "default": 0, "help": "seconds to wait for an active run before giving up, or inf"},
+    "--sweep": {"type": float, "default": 0, "help": "seconds between listings of the whole folder, or inf for none"},
     "--rules": {"required": True, "help": "a CSV file of category rules"},
     "--decoder": {"choices": ("json", "pdf"), "default": "json", "help": "what the files hold (default: json)"},
     "--format": {"choices": ("parquet", "csv", "json"), "default": "parquet", "help": "of the report tables"},
@@ -146,19 +192,26 @@ _ARGUMENTS = {
         "help": "stop after the files that have arrived, instead of polling each minute",
     },
 }
+_FILES = "--layout --only --decoder"
+_WATCH = "--layout --decoder --drain --sweep"
+_BUILD = "--z --single-owner --namespace --wait"
 _COMMANDS = {
-    "report": (_report, "statements output --rules --z --decoder --format"),
-    "profile": (_profile, "statements output --rules --z --decoder"),
-    "load": (_load, "statements warehouse --at --decoder"),
-    "seed": (_seed, "rule_file warehouse"),
-    "build": (_build, "warehouse --at --z --full-refresh --single-owner"),
-    "run": (_run, "warehouse --at --z --single-owner"),
-    "refresh": (_refresh, "statements warehouse --at --z --decoder --single-owner"),
-    "test": (_test, "warehouse --at"),
-    "explain": (_explain, "warehouse"),
+    "report": (_report, f"statements output --rules --z {_FILES} --format --report-namespace"),
+    "profile": (_profile, f"statements output --rules --z {_FILES} --report-namespace"),
+    "load": (_load, f"statements warehouse --at {_FILES}"),
+    "seed": (_seed, "rule_file warehouse --wait"),
+    "build": (_build, f"warehouse --at --full-refresh {_BUILD}"),
+    "run": (_run, f"warehouse --at {_BUILD}"),
+    "refresh": (_refresh, f"statements warehouse --at {_FILES} {_BUILD}"),
+    "archive": (_archive, f"statements warehouse --rules --at {_FILES} --z --namespace --wait"),
+    "publish": (_publish, "warehouse --namespace"),
+    "test": (_test, "warehouse --at --wait"),
+    "explain": (_explain, "warehouse --wait"),
     "ask": (_ask, "warehouse sql"),
-    "watch-reports": (_watch_reports, "statements output --rules --z --decoder --drain"),
-    "watch-warehouse": (_watch_warehouse, "statements warehouse --z --decoder --drain --single-owner"),
+    "watch-reports": (_watch_reports, f"statements output --rules --z {_WATCH}"),
+    "watch-landing": (_watch_landing, f"statements warehouse {_WATCH}"),
+    "watch-warehouse": (_watch_warehouse, f"statements warehouse {_WATCH} {_BUILD}"),
+    "announce": (_announce, "statements watcher paths --layout"),
 }
 
 
@@ -167,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, single_owner=False, namespace=jobs.DEFAULT_NAMESPACE, wait=0)
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
@@ -180,6 +233,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
     try:
         return args.run(build_session(), args) or 0
+    except RunActive as error:
+        print(error, file=sys.stderr)
+        return 3
     except (FileNotFoundError, ModuleNotFoundError, RejectedQuery) as error:
         print(error, file=sys.stderr)
     except PySparkException as error:

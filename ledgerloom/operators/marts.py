@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_of
@@ -46,14 +46,19 @@ FACT_COLUMNS = (
 )
 
 
-def drop_reloads(landed: DataFrame, scope: Sequence[str] = PER_ACCOUNT, earlier: DataFrame | None = None) -> DataFrame:
-    """Keep the first load of every landed transaction, unless it is among the ``earlier`` rows."""
-    key = (*scope, *CONTENT)
-    if earlier is None:
-        return keep_first(landed, key, LOAD_ORDER)
-    old = earlier.selectExpr(*key, "false AS _is_new")
-    both = landed.selectExpr("*", "true AS _is_new").unionByName(old, allowMissingColumns=True)
-    return keep_first(both, key, ["_is_new", *LOAD_ORDER]).where("_is_new").drop("_is_new")
+def drop_reloads(landed: DataFrame, scope: Sequence[str] = PER_ACCOUNT) -> DataFrame:
+    """Keep the first load of every landed transaction."""
+    return keep_first(landed, (*scope, *CONTENT), LOAD_ORDER)
+
+
+def reload_digest(scope: Sequence[str] = PER_ACCOUNT) -> Column:
+    """16 bytes that all loads of a transaction share. JSON names its fields, so null, empty and zero all differ."""
+    return F.unhex(F.md5(F.to_json(F.struct(*scope, *CONTENT), {"ignoreNullFields": "true"})))
+
+
+def transaction_id(scope: Sequence[str] = PER_ACCOUNT) -> Column:
+    """The id of a landed row, which leaves out its balance."""
+    return surrogate_key(*scope, "txn_date", "narration", "debit", "credit")
 
 
 def _cleaned(first_loads: DataFrame, scope: Sequence[str], *carried: str) -> DataFrame:
@@ -61,7 +66,7 @@ def _cleaned(first_loads: DataFrame, scope: Sequence[str], *carried: str) -> Dat
         "statement_id",
         "seq",
         "account_id",
-        surrogate_key(*scope, "txn_date", "narration", "debit", "credit").alias("transaction_id"),
+        transaction_id(scope).alias("transaction_id"),
         "txn_date",
         "value_date",
         strip("narration").alias("narration"),

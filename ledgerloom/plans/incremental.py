@@ -1,67 +1,19 @@
-"""Tables that grow from run to run: the insert-only fact and the history of merchant categories."""
+"""The insert-only fact, which follows its model's columns from run to run."""
 
 import logging
-from collections.abc import Sequence
-from datetime import date, datetime
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ledgerloom.functions.dates import month_of
-from ledgerloom.operators.skew import keep_keys, lane_of
-from ledgerloom.schemas import MERCHANT_VERSIONS
-from ledgerloom.session import run_together
-from ledgerloom.sources.scratch import checkpoint
-from ledgerloom.sources.tables import MonthlyTable, Table, last_folder
+from ledgerloom.sources.storage import numbered
+from ledgerloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-
-class FactTable(MonthlyTable):
-    """The fact. A full refresh starts the next ``refresh=`` folder, and a retention job may remove the earlier ones."""
-
-    @property
-    def path(self) -> str:
-        return self._folder_of(self.refresh())
-
-    def refresh(self) -> int:
-        """How often the table has been replaced."""
-        last = last_folder(self.spark, f"{self._path}/refresh=*/batch=*")
-        return int(last.split("/")[-2].removeprefix("refresh=")) if last else 0
-
-    def replace(self, rows: DataFrame, batch: int = 0) -> DataFrame:
-        """Start anew with these rows and return them as stored. Readers see the old table until they are complete."""
-        return MonthlyTable(self.spark, self._folder_of(self.refresh() + 1)).append(rows, batch)
-
-    def stored_columns(self) -> set[str]:
-        """Every column in the table's files, including those that readers no longer see."""
-        return set(self.spark.read.parquet(self.path, mergeSchema=True).columns)
-
-    def _folder_of(self, refresh: int) -> str:
-        return f"{self._path}/refresh={refresh:08d}"
-
-
-class Footprint(NamedTuple):
-    """The months and accounts of some arrivals. Reloads and ids include both, so no other stored row can match."""
-
-    months: list[date]
-    accounts: DataFrame | None
-
-    @classmethod
-    def of(cls, arrived: DataFrame, scope: Sequence[str]) -> "Footprint":
-        """With an empty ``scope`` accounts play no part."""
-        (months,), accounts = run_together(
-            arrived.sparkSession,
-            arrived.agg(F.collect_set(month_of("txn_date"))).first,
-            lambda: checkpoint(arrived.select(*scope).distinct()) if scope else None,
-        )
-        return cls(sorted(months), accounts)
-
-    def rows_of(self, table: MonthlyTable, batches: range | None = None) -> DataFrame:
-        """The table's rows within the footprint. The files of other months are not opened."""
-        rows = table.read(batches, self.months)
-        return rows if self.accounts is None else keep_keys(rows, self.accounts, lane_of("txn_date", "narration"))
+_SINCE = "__since_"
 
 
 class SchemaChange(NamedTuple):
@@ -71,61 +23,71 @@ class SchemaChange(NamedTuple):
     removed: list[str]
 
 
-def unseen_facts(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``fresh`` rows whose id is not stored. Neither side is aggregated, so adaptive execution splits a hot id."""
-    return fresh.join(stored.select("transaction_id"), "transaction_id", "left_anti").select(*fresh.columns)
+class FactTable(Table):
+    """The fact, by month. A full refresh starts the next ``refresh-`` folder; a retention job may remove earlier ones.
 
-
-def merge_fact(
-    fact: FactTable, fresh: DataFrame, batch: int | None = None, footprint: Footprint | None = None
-) -> SchemaChange:
-    """Insert the ``fresh`` rows whose ``transaction_id`` is not stored yet; stored rows keep all their values.
-
-    The test is on the id and never on a date, so late statements get in and a repeated run inserts nothing. The table
-    takes on the columns of ``fresh``: old rows read as null in new columns, and removed columns disappear. Given the
-    ``footprint`` of the fresh rows, only that part of the table is read.
+    A column that is added later is stored as ``<name>__since_<batch>``. So if an earlier column had the same name,
+    its values stay gone without any file being read or rewritten, whatever the settings of the reader's session.
     """
-    if not fact.exists():
-        fact.append(fresh, batch)
-        return SchemaChange([], [])
-    stored = fact.read() if footprint is None else footprint.rows_of(fact)
-    change = _schema_change(stored, fresh)
-    if change.added and fact.stored_columns() & set(change.added):
-        # Old files still hold a column of that name from before its removal, and its values must not come back.
-        fact.replace(fact.read(), fact.last_number())
-    fact.append(unseen_facts(fresh, stored), batch)
-    if any(change):
-        log.info("The fact gained the columns %s and lost %s", *change)
-    return change
-
 
-def _schema_change(stored: DataFrame, fresh: DataFrame) -> SchemaChange:
-    old, new = dict(stored.dtypes), dict(fresh.dtypes)
-    retyped = [column for column in new if old.get(column, new[column]) != new[column]]
-    if retyped:
-        raise ValueError(f"The type of {retyped} has changed, which needs a full refresh of the fact.")
-    return SchemaChange([name for name in new if name not in old], [name for name in old if name not in new])
+    PARTITION = ("txn_month", "date")
 
+    def __init__(self, spark: SparkSession, path: str, refresh: int | None = None):
+        super().__init__(spark, path)
+        self._refresh = refresh
 
-class MerchantHistory(Table):
-    """A type 2 history of merchant categories. Only the opening of a version is stored; the next one closes it."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, MERCHANT_VERSIONS)
+    @property
+    def path(self) -> str:
+        return numbered(f"{self._path}/refresh", self.refresh())
 
-    def read(self) -> DataFrame:
-        """Every version with its ``valid_to``, which is null while it is open."""
-        next_version = "lead(valid_from) OVER (PARTITION BY merchant ORDER BY valid_from)"
-        return super().read().withColumn("valid_to", F.expr(next_version))
+    def refresh(self) -> int:
+        """How often the table has been replaced. A folder counts from its first complete batch on."""
+        prefix = f"{self._path}/refresh"
+        known = max(self.storage.last_number(prefix) - 1, 0) if self._refresh is None else self._refresh
+        while self.storage.last_name(f"{numbered(prefix, known + 1)}/{self.PREFIX}*"):
+            known += 1
+        self._refresh = known
+        return known
 
+    def columns(self) -> dict[str, StructField]:
+        """The stored field of each column; none before the first write."""
+        return {field.name.partition(_SINCE)[0]: field for field in self.stored_schema()} if self.exists() else {}
 
-def snapshot_merchants(history: MerchantHistory, current: DataFrame, taken_at: datetime) -> None:
-    """Record each merchant's ``current`` category.
+    def shown(self, stored: StructType) -> list[str]:
+        return [f"`{name}` AS `{name.partition(_SINCE)[0]}`" for name in stored.names]
 
-    A new merchant opens a version; a changed category closes the open version and opens the next. Merchants that
-    are unchanged or gone stay as they are, and so does a version that is not older than the snapshot.
+    def replace(self, rows: DataFrame, batch: int = 0) -> DataFrame:
+        """Start anew with these rows and return them as stored. Readers see the old table until they are complete."""
+        return FactTable(self.spark, self._path, self.refresh() + 1).append(rows, batch)
+
+    def insert(self, rows: DataFrame, batch: int) -> SchemaChange:
+        """Add a batch, and take on its columns: old rows read as null in new ones, and removed ones disappear."""
+        old = self.columns()
+        types = {name: field.dataType.simpleString() for name, field in old.items()}
+        if retyped := [name for name, data_type in rows.dtypes if types.get(name, data_type) != data_type]:
+            raise ValueError(f"The type of {retyped} has changed, which needs a full refresh of the fact.")
+        added = [name for name in rows.columns if old and name not in old]
+        stored = {name: field.name for name, field in old.items()} | {name: f"{name}{_SINCE}{batch}" for name in added}
+        self.append(rows.withColumnsRenamed(stored), batch, must_be_new=True)
+        change = SchemaChange(added, [name for name in old if name not in rows.columns])
+        if any(change):
+            log.info("The fact gained the columns %s and lost %s", *change)
+        return change
+
+    def _save(self, rows: DataFrame, folder: str, partition_by: Collection[str]) -> None:
+        # Rebalancing gives a small month one file, and splits a large one over many tasks.
+        by_month = rows.withColumn("txn_month", month_of("txn_date")).hint("rebalance", "txn_month")
+        super()._save(by_month, folder, ("txn_month", *partition_by))
+
+
+def merge_fact(fact: FactTable, fresh: DataFrame) -> SchemaChange:
+    """Insert the rows of any model whose ``transaction_id`` is not stored yet; stored rows keep all their values.
+
+    The test is on the id and never on a date, so late statements get in and a repeated run inserts nothing. It reads
+    all stored ids, which a warehouse's own builds avoid with their ``SeenKeys``.
     """
-    opened = current.select("merchant", "category", F.lit(taken_at).alias("valid_from"))
-    still_open = history.read().where("valid_to IS NULL").selectExpr("merchant", "struct(category, valid_from) AS old")
-    paired = opened.join(still_open, "merchant", "left")
-    history.append(paired.where("old IS NULL OR (old.category != category AND old.valid_from < valid_from)"))
+    batch = fact.last_number() + 1
+    if fact.exists():
+        # Neither side is aggregated, so adaptive execution splits a hot id.
+        fresh = fresh.join(fact.read().select("transaction_id"), "transaction_id", "left_anti").select(*fresh.columns)
+    return fact.insert(fresh, batch)

@@ -1,20 +1,22 @@
 """The loading job: appending statements to the landing table.
 
-Landing never checks for repeats. Loading a statement again is harmless, because staging drops reloaded rows.
+Landing never compares rows. Loading a statement again is harmless, because staging drops reloaded rows. Any number
+of loads may run at once, also beside a build.
 """
 
 import logging
+from collections.abc import Iterator
 from datetime import datetime
+from itertools import count, takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.ledger import landing_rows
 from ledgerloom.plans.reading import DEFAULT_READER, StatementReader
 from ledgerloom.schemas import RAW_TRANSACTIONS
-from ledgerloom.session import run_together
-from ledgerloom.sources.tables import MonthlyTable
+from ledgerloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -28,32 +30,78 @@ class LoadCounts(NamedTuple):
     table_rows: int
 
 
-def landing_table(spark: SparkSession, path: str) -> MonthlyTable:
-    """The landing table at a path. It reads as empty until its first load creates it."""
-    return MonthlyTable(spark, path, RAW_TRANSACTIONS)
+class LandingTable(Table):
+    """The landed rows, empty until the first load. Each load is a batch, and their numbers have no gaps.
 
+    A load's rows are counted while they are written, and its batch notes the running total.
+    """
 
-def land(landing: MonthlyTable, rows: DataFrame) -> DataFrame:
-    """Append ``RAW_TRANSACTIONS`` rows and return them as stored. One null in a required column refuses them all."""
-    required = {
-        name: F.expr(f"coalesce({name}, raise_error('Every landed row needs its {name}'))") for name in REQUIRED_COLUMNS
-    }
-    return landing.append(rows.withColumns(required))
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, RAW_TRANSACTIONS)
 
+    def rows_through(self, batch: int) -> int:
+        """The rows of all batches up to this one. No data file is opened."""
+        return self.note(batch)["table_rows"] if batch else 0
 
-def load_parsed(parsed: DataFrame, landing: MonthlyTable, loaded_at: datetime) -> LoadCounts:
+    def load(self, rows: DataFrame, label: str | None = None) -> int:
+        """Append ``RAW_TRANSACTIONS`` rows and return their batch. One null in a required column refuses them all.
+
+        Of all loads with one ``label`` only the first lands, whether the others are retries or run at the same time.
+        """
+        first = self.last_number() + 1
+        if label is not None:
+            # Any earlier attempt noted where it began, so only the batches since then can bear the label.
+            first = self.storage.remember(f"{self.path}/_attempts/{label}", {"first": first})["first"]
+        if landed := self._labelled(label, first):
+            return landed
+        required = {
+            name: F.expr(f"coalesce({name}, raise_error('Every landed row needs its {name}'))")
+            for name in REQUIRED_COLUMNS
+        }
+        written = Observation()
+
+        def offers() -> Iterator[tuple[int, dict]]:
+            for batch in count(first):
+                if not self.has(batch):
+                    yield batch, {"label": label, "table_rows": self.rows_through(batch - 1) + written.get["rows"]}
+                if label is not None and self.note(batch)["label"] == label:
+                    return
+
+        counted = rows.withColumns(required).observe(written, F.count("*").alias("rows"))
+        return self._publish(counted, offers(), ()) or self._labelled(label, first)
+
+    def _labelled(self, label: str | None, first: int) -> int | None:
+        batches = () if label is None else takewhile(self.has, count(first))
+        return next((batch for batch in batches if self.note(batch)["label"] == label), None)
+
+
+def land(landing: LandingTable, rows: DataFrame, label: str | None = None) -> DataFrame:
+    """``LandingTable.load`` some rows, and return them as stored."""
+    return landing.read_batch(landing.load(rows, label))
+
+
+def load_parsed(parsed: DataFrame, landing: LandingTable, loaded_at: datetime) -> LoadCounts:
     """Land statements that are already parsed."""
-    loaded = land(landing, landing_rows(parsed, loaded_at))
-    counts = LoadCounts(*run_together(landing.spark, loaded.count, landing.read().count))
-    log.info("Loaded %d rows; the landing table now holds %d", *counts)
-    return counts
+    batch = landing.load(landing_rows(parsed, loaded_at))
+    before, after = map(landing.rows_through, (batch - 1, batch))
+    log.info("Loaded %d rows; the landing table now holds %d", after - before, after)
+    return LoadCounts(after - before, after)
 
 
 def load_statements(
-    files: DataFrame, landing: MonthlyTable, loaded_at: datetime, reader: StatementReader = DEFAULT_READER
+    files: DataFrame,
+    landing: LandingTable,
+    loaded_at: datetime,
+    reader: StatementReader = DEFAULT_READER,
+    label: str | None = None,
 ) -> DataFrame:
-    """Parse and land ``STATEMENT_FILES`` rows; return each file's ``rows_landed`` and, in ``status``, why if none."""
-    parsed = reader.parse(files)
-    loaded = land(landing, landing_rows(parsed.transactions, loaded_at))
-    counts = loaded.groupBy("statement_id").agg(F.count("*").alias("rows_landed"))
-    return parsed.outcomes(counts).fillna(0, ["rows_landed"]).withColumn("_loaded_at", F.lit(loaded_at))
+    """Parse and land ``STATEMENT_FILES`` rows; return each file's ``rows_landed`` and, in ``status``, why if none.
+
+    A file without an account is ``misplaced``, and is not decoded.
+    """
+    has_account = F.col("account_id").isNotNull()
+    parsed = reader.parse(files.withColumn("content", F.when(has_account, F.col("content"))))
+    loaded = land(landing, landing_rows(parsed.transactions, loaded_at), label)
+    outcomes = parsed.outcomes(loaded.groupBy("statement_id").agg(F.count("*").alias("rows_landed")))
+    status = F.when(has_account, F.col("status")).otherwise("misplaced")
+    return outcomes.fillna(0, ["rows_landed"]).withColumns({"status": status, "_loaded_at": F.lit(loaded_at)})

@@ -10,6 +10,7 @@ from ledgerloom.operators.categories import Rulebook
 from ledgerloom.operators.ledger import as_shown, build_ledger, numbered_ledger
 from ledgerloom.plans.reading import DEFAULT_READER, StatementReader
 from ledgerloom.session import run_together
+from ledgerloom.sources.catalog import Namespace
 from ledgerloom.sources.files import FILE_IDENTITY
 from ledgerloom.sources.scratch import checkpoint
 from ledgerloom.sources.tables import Snapshots
@@ -23,6 +24,8 @@ REPORT_TABLES = {
     "anomalies": summaries.ranked_anomalies,
 }
 OUTCOME_COLUMNS = ("statement_id", "status", "bank_name", *summaries.HEADLINE_FIGURES)
+OUTPUTS = (*REPORT_TABLES, "outcomes", "headlines", "quarantine", "profiles", "unprofiled")
+DEFAULT_NAMESPACE = "reports"
 
 
 def report_outputs(files: DataFrame, rulebook: Rulebook, z: float, reader: StatementReader) -> dict[str, DataFrame]:
@@ -52,6 +55,27 @@ def report_table(spark: SparkSession, folder: str, name: str, file_format: str =
     return Snapshots(spark, f"{folder}/{name}", file_format=format_of(name, file_format))
 
 
+def publish_reports(
+    spark: SparkSession, output: str, namespace: str = DEFAULT_NAMESPACE, file_format: str = "parquet"
+) -> dict[str, DataFrame]:
+    """Attach the last run's outputs under a folder as ``<namespace>.<output>``, without running anything."""
+    tables = {name: report_table(spark, output, name, file_format) for name in OUTPUTS}
+    if not (stored := {name: table for name, table in tables.items() if table.exists()}):
+        raise FileNotFoundError(f"No report has been written to {output}")
+    return Namespace(spark, namespace, output).publish(stored)
+
+
+def _replace_outputs(
+    spark: SparkSession, output: str, outputs: dict[str, DataFrame], namespace: str, file_format: str = "parquet"
+) -> dict[str, DataFrame]:
+    """Store the next state of each output and, once all are complete, point their names at it."""
+    names = Namespace(spark, namespace, output)
+    tables = {name: report_table(spark, output, name, file_format) for name in outputs}
+    stored = run_together(spark, *(partial(tables[name].replace, rows) for name, rows in outputs.items()))
+    names.publish(tables)
+    return dict(zip(outputs, stored, strict=True))
+
+
 def analyse_statements(
     files: DataFrame,
     output: str,
@@ -59,21 +83,28 @@ def analyse_statements(
     z: float = DEFAULT_Z,
     reader: StatementReader = DEFAULT_READER,
     file_format: str = "parquet",
+    namespace: str = DEFAULT_NAMESPACE,
 ) -> DataFrame:
-    """Report on ``STATEMENT_FILES`` rows under ``output``, replacing an earlier run, and return the outcomes."""
-    spark = files.sparkSession
+    """Report on ``STATEMENT_FILES`` rows under ``output``, replacing an earlier run, and return the outcomes.
+
+    Every session can then read the current outputs by name, as in ``reports.transactions``.
+    """
     outputs = report_outputs(files, Rulebook(rules), z, reader)
-    tables = {name: report_table(spark, output, name, file_format) for name in outputs}
-    run_together(spark, *(partial(tables[name].replace, rows) for name, rows in outputs.items()))
-    return tables["outcomes"].read()
+    return _replace_outputs(files.sparkSession, output, outputs, namespace, file_format)["outcomes"]
 
 
 def profile_statements(
-    files: DataFrame, output: str, rules: DataFrame, z: float = DEFAULT_Z, reader: StatementReader = DEFAULT_READER
+    files: DataFrame,
+    output: str,
+    rules: DataFrame,
+    z: float = DEFAULT_Z,
+    reader: StatementReader = DEFAULT_READER,
+    namespace: str = DEFAULT_NAMESPACE,
 ) -> DataFrame:
     """Return every file's status and nested profile, from which questions are answered without a warehouse.
 
-    Under ``output`` the good files replace ``profiles``, one JSON line each, and the others ``unprofiled``.
+    Under ``output`` and in ``namespace`` the good files replace ``profiles``, one JSON line each, and the others
+    ``unprofiled``.
     """
     spark, parsed = files.sparkSession, reader.parse(files)
     ledger = checkpoint(build_ledger(parsed.transactions, Rulebook(rules), z).select(*summaries.PROFILE_INPUT))
@@ -82,5 +113,5 @@ def profile_statements(
         "profiles": outcomes.where("status = 'ok'").drop("status"),
         "unprofiled": outcomes.where("status != 'ok'").select(*FILE_IDENTITY, "status"),
     }
-    run_together(spark, *(partial(report_table(spark, output, name).replace, rows) for name, rows in outputs.items()))
+    _replace_outputs(spark, output, outputs, namespace)
     return outcomes

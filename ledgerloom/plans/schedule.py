@@ -1,7 +1,7 @@
 """The warehouse's scheduled run: land new files, build, check freshness, explain, and log what was done.
 
 A run is known by a label, by default its time. Run again under the same label, it finishes what is missing and
-repeats nothing.
+repeats nothing. It holds the warehouse's lock from its first write to its last.
 """
 
 import logging
@@ -15,7 +15,7 @@ from ledgerloom.functions.outliers import DEFAULT_Z
 from ledgerloom.operators.quality import load_freshness
 from ledgerloom.plans.loading import load_statements
 from ledgerloom.plans.reading import DEFAULT_READER, StatementReader
-from ledgerloom.plans.warehouse import Warehouse, build_warehouse, store_explanations
+from ledgerloom.plans.warehouse import Warehouse, build_warehouse, one_at_a_time, store_explanations
 from ledgerloom.session import run_together
 from ledgerloom.sources.files import NoStatementsFound
 from ledgerloom.sources.scratch import materialise
@@ -52,11 +52,12 @@ def _log_entry(warehouse: Warehouse, run_at: datetime, label: str, covered_befor
     def figure(rows: DataFrame, aggregate: str) -> Column:
         return rows.selectExpr(aggregate).scalar()
 
-    batches = range(covered_before + 1, warehouse.fact.last_number() + 1)
-    inserted, source = warehouse.fact.read(batches), warehouse.freshness.read().where("scope = 'all'")
+    covered, rows_through = warehouse.fact.last_number(), warehouse.landing.rows_through
+    inserted = warehouse.fact.read_batches(range(covered_before + 1, covered + 1))
+    source = warehouse.freshness.read().where("scope = 'all'")
     figures = {
         "run_at": F.lit(run_at),
-        "rows_landed": figure(warehouse.landing.read(batches), "count(*)"),
+        "rows_landed": F.lit(rows_through(covered) - rows_through(covered_before)).cast("long"),
         "inserted": figure(inserted, "count(*)"),
         "new_anomalies": figure(inserted, "count_if(is_anomaly)"),
         "fact_rows": figure(warehouse.fact_totals.read(), "coalesce(sum(txn_count), 0)"),
@@ -69,30 +70,52 @@ def _log_entry(warehouse: Warehouse, run_at: datetime, label: str, covered_befor
     return _files_of_run(warehouse, label).withColumns(figures).select(*figures, "files", message.alias("message"))
 
 
+@one_at_a_time
 def run_warehouse(warehouse: Warehouse, run_at: datetime, z: float = DEFAULT_Z, label: str | None = None) -> Row:
     """Bring every table up to date with what has landed, and return the run's row of ``run_log``.
 
     A stale source (``freshness``) and ``failed_tests`` are recorded there and stop nothing.
     """
-    spark, label = warehouse.spark, label or run_label(run_at)
+    spark, fact, label = warehouse.spark, warehouse.fact, label or run_label(run_at)
     # Noted first, so that a retry still knows which batches are this run's.
-    start = warehouse.run_starts.append(spark.sql(f"SELECT {warehouse.fact.last_number()}L AS covered"), label).first()
+    start = fact.storage.remember(f"{warehouse.path}/_run_starts/{label}", {"covered": fact.last_number()})
     build_warehouse(warehouse, run_at, z)
     freshness = load_freshness(warehouse.account_totals.read(), run_at)
     run_together(spark, partial(warehouse.freshness.replace, freshness), partial(_try_store_explanations, warehouse))
-    entry = warehouse.run_log.append(_log_entry(warehouse, run_at, label, start.covered), label).first()
+    entry = warehouse.run_log.append(_log_entry(warehouse, run_at, label, start["covered"]), label).first()
     if entry.freshness != "pass":
         log.warning("The landing table is stale; its newest load is from %s", entry.last_loaded_at)
     return entry
 
 
+def _name_accounts(warehouse: Warehouse, files: DataFrame) -> None:
+    """Note the names of the accounts of files that come from an ``UploadFolder``."""
+    if "account" in files.columns:
+        named = files.select("account_id", "account").dropna().distinct()
+        warehouse.accounts.append_unseen(named, ["account_id"])
+
+
+def load_files(
+    warehouse: Warehouse, files: DataFrame, loaded_at: datetime, label: str, reader: StatementReader = DEFAULT_READER
+) -> DataFrame:
+    """Land files once per ``label``, and return their rows of ``load_log``. This needs no lock.
+
+    A retry lands no row twice, unless it is given other files than the stopped attempt; then it loses none.
+    """
+    if warehouse.load_log.has(label):
+        return warehouse.load_log.read_batch(label)
+    (which,) = files.selectExpr("hex(bit_xor(xxhash64(statement_id, modification_time)))").first()
+    load = partial(load_statements, files, warehouse.landing, loaded_at, reader, f"{label}-{which}")
+    outcomes, _ = run_together(warehouse.spark, load, partial(_name_accounts, warehouse, files))
+    return warehouse.load_log.append(outcomes, label)
+
+
+@one_at_a_time
 def ingest(
     warehouse: Warehouse, files: DataFrame, run_at: datetime, label: str, z: float, reader: StatementReader
 ) -> Row:
-    """Land files once per ``label``, and then ``run_warehouse``."""
-    if not warehouse.load_log.has(label):
-        # A stop between these two writes lands the files again, which staging absorbs; it never loses one.
-        warehouse.load_log.append(load_statements(files, warehouse.landing, run_at, reader), label)
+    """``load_files``, and then ``run_warehouse``."""
+    load_files(warehouse, files, run_at, label, reader)
     return run_warehouse(warehouse, run_at, z, label)
 
 
@@ -101,12 +124,13 @@ def _new_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     if not warehouse.load_log.exists():
         return files
     arrivals = files.select("statement_id", "modification_time")
-    untried = materialise(arrivals.join(warehouse.load_log.read(), "statement_id", "left_anti"))
+    untried = materialise(arrivals.join(warehouse.load_log.read(), arrivals.columns, "left_anti"))
     earliest = untried.agg(F.unix_micros(F.min("modification_time"))).first()[0]
     recent = files.where(F.col("modification_time") >= F.timestamp_micros(F.lit(earliest).cast("long")))
     return recent.join(untried, "statement_id", "left_semi")
 
 
+@one_at_a_time
 def refresh_warehouse(
     warehouse: Warehouse,
     files: DataFrame,

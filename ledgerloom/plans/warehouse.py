@@ -1,16 +1,16 @@
-"""The warehouse: its tables, and the job that builds and tests the star schema.
+"""The warehouse: its tables, and the job that builds, tests and publishes the star schema.
 
-A build costs what has arrived since the last one. It reads the new batches of the landing table, looks for reloads
-only in the months that they touch, and takes everything else about the past from stored sums.
+A build reads only the new batches of the landing table. It recognises reloads by stored keys, and takes everything
+else about the past from stored sums. One build is active at a time, while loads may land beside it.
 
 A batch of the fact bears the number of the last landing batch that it covers, and stored sums bear the numbers of
 the batches they cover. So each table tells by itself what it still lacks, and a stopped build is simply run again.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from functools import cached_property, partial
+from functools import partial, wraps
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +18,23 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.outliers import DEFAULT_Z
 from ledgerloom.operators import anomalies, marts, quality
+from ledgerloom.operators.bloom import keep_likely_keys
 from ledgerloom.operators.categories import Rulebook
-from ledgerloom.plans.incremental import FactTable, Footprint, MerchantHistory, merge_fact, snapshot_merchants
-from ledgerloom.plans.loading import landing_table
-from ledgerloom.schemas import CATEGORY_RULES
+from ledgerloom.plans.incremental import FactTable
+from ledgerloom.plans.loading import LandingTable
+from ledgerloom.plans.merchant_history import MerchantHistory, snapshot_merchants
+from ledgerloom.plans.seen_keys import SeenKeys
+from ledgerloom.schemas import ACCOUNT_NAMES, CATEGORY_RULES
 from ledgerloom.session import run_together
-from ledgerloom.sources.scratch import materialise
+from ledgerloom.sources.catalog import Namespace
+from ledgerloom.sources.locks import RunLock
+from ledgerloom.sources.scratch import checkpoint, materialise
 from ledgerloom.sources.tables import Snapshots, Table
 
 log = logging.getLogger(__name__)
 
+DEFAULT_NAMESPACE = "analytics"
+LANDING = "raw_transactions"
 CATEGORISED_VIEW = "categorised_transactions"
 
 
@@ -36,14 +43,29 @@ class Warehouse:
 
     Reloads, transaction ids and anomaly baselines are per account, or span all accounts for a ``single_owner``. The
     first build fixes that choice, so it need not be repeated when the warehouse is opened again.
+
+    Builds publish the tables in ``namespace``. A run that finds another one active waits up to ``wait_seconds``, and
+    then fails with ``RunActive``. For ``key_buckets`` see ``SeenKeys``; by default there is one for each core.
     """
 
-    def __init__(self, spark: SparkSession, path: str, single_owner: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        single_owner: bool = False,
+        namespace: str = DEFAULT_NAMESPACE,
+        wait_seconds: float = 0,
+        key_buckets: int | None = None,
+    ):
         self.spark = spark
         self.path = path
+        self.namespace = Namespace(spark, namespace, path)
+        self.lock = RunLock(spark, f"{path}/_lock", wait_seconds)
         self._single_owner = single_owner
-        self.landing = landing_table(spark, f"{path}/raw_transactions")
+        self._rulebooks: dict[int, Rulebook] = {}
+        self.landing = LandingTable(spark, f"{path}/{LANDING}")
         self.rules = Snapshots(spark, f"{path}/category_rules", CATEGORY_RULES)
+        self.accounts = Table(spark, f"{path}/accounts", ACCOUNT_NAMES)
         self.fact = FactTable(spark, f"{path}/{marts.FACT}")
         self.marts = {marts.FACT: self.fact} | {name: Snapshots(spark, f"{path}/{name}") for name in marts.MODELS}
         self.history = MerchantHistory(spark, f"{path}/merchant_history")
@@ -51,46 +73,74 @@ class Warehouse:
         self.explanations = Snapshots(spark, f"{path}/anomaly_explanations")
         self.freshness = Snapshots(spark, f"{path}/freshness")
         self.load_log = Table(spark, f"{path}/load_log")
-        self.run_starts = Table(spark, f"{path}/run_starts")
+        self.arrival_log = Table(spark, f"{path}/arrival_log")
         self.run_log = Table(spark, f"{path}/run_log")
+        self.seen_keys = SeenKeys(spark, f"{path}/seen_keys", self.namespace, key_buckets)
         self.account_totals = Snapshots(spark, f"{path}/sums/account_totals")
         self.activity = Snapshots(spark, f"{path}/sums/merchant_activity")
         self.fact_totals = Snapshots(spark, f"{path}/sums/fact_totals")
         self.fact_debits = Snapshots(spark, f"{path}/sums/fact_debits")
         self.fact_tallies = Snapshots(spark, f"{path}/sums/fact_tallies")
         self.flagged = Snapshots(spark, f"{path}/sums/flagged_facts")
+        self.named = {**self.marts, "merchant_history": self.history, LANDING: self.landing}
 
-    @cached_property
+    @property
     def scope(self) -> Sequence[str]:
         """The columns within which rows are compared with each other."""
-        per_account = "account_id" in self.fact.read().columns if self.fact.exists() else not self._single_owner
+        per_account = "account_id" in columns if (columns := self.fact.columns()) else not self._single_owner
         if per_account and self._single_owner:
             raise ValueError(f"{self.path} was built per account; a single owner needs a warehouse of their own.")
         return marts.PER_ACCOUNT if per_account else ()
 
-    def rulebook(self) -> Rulebook:
-        """The stored rules."""
-        if not self.rules.exists():
+    def rulebook(self, may_be_empty: bool = False) -> Rulebook:
+        """The stored rules. They are read and broadcast again only after an edit."""
+        version = self.rules.last_number()
+        if not version and not may_be_empty:
             raise FileNotFoundError(f"{self.path} has no category rules yet; seed them from a rule file first.")
-        return Rulebook(self.rules.read())
+        if version not in self._rulebooks:
+            self._rulebooks = {version: Rulebook(self.rules.read_batches([version]))}
+        return self._rulebooks[version]
 
     def read_marts(self) -> dict[str, DataFrame]:
         """The six stored marts by name."""
         return {name: table.read() for name, table in self.marts.items()}
 
-    def views(self) -> dict[str, DataFrame]:
-        """All that SQL may name. Staging and its categorised view follow the loads and rules as they are right now."""
-        views = {**self.read_marts(), "merchant_history": self.history.read()}
-        staged = marts.stage(self.landing.read(), self.scope)
-        categorised = Rulebook(self.rules.read()).categorise(staged, "credit_amount")
+    def views(self, published: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+        """All that SQL may name. Staging and its categorised view follow the loads and rules as they are right now.
+
+        Given the tables that were just ``published``, no files are listed.
+        """
+        views = dict(published or {name: table.read() for name, table in self.named.items()})
+        staged = marts.stage(views.pop(LANDING), self.scope)
+        categorised = self.rulebook(may_be_empty=True).categorise(staged, "credit_amount")
         return {**views, "stg_transactions": staged, CATEGORISED_VIEW: categorised}
 
-    def register_views(self) -> None:
-        """Make the ``views`` queryable by name in ``spark.sql``."""
-        for name, rows in self.views().items():
+    def register_views(self, published: Mapping[str, DataFrame] | None = None) -> None:
+        """Make the ``views`` queryable in this session, without a namespace."""
+        for name, rows in self.views(published).items():
             rows.createOrReplaceTempView(name)
 
 
+def one_at_a_time[Result](job: Callable[..., Result]) -> Callable[..., Result]:
+    """Let a job, whose first argument is the warehouse, run only while it holds the warehouse's lock."""
+
+    @wraps(job)
+    def locked(warehouse: Warehouse, *arguments: object, **options: object) -> Result:
+        with warehouse.lock.held():
+            return job(warehouse, *arguments, **options)
+
+    return locked
+
+
+def publish_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Make the marts, the merchant history and the landed rows readable as ``<namespace>.<table>`` in every session.
+
+    Every build ends with this. An application with a catalog of its own calls it to attach them without a build.
+    """
+    optional = {"accounts": warehouse.accounts} if warehouse.accounts.exists() else {}
+    return warehouse.namespace.publish(warehouse.named | optional)
+
+
 class Extension(NamedTuple):
     """The landing batches that a build modelled, and the facts of their rows that were no reloads."""
 
@@ -98,6 +148,7 @@ class Extension(NamedTuple):
     facts: DataFrame | None
 
 
+@one_at_a_time
 def extend_fact(warehouse: Warehouse, z: float = DEFAULT_Z, full_refresh: bool = False) -> Extension:
     """Insert the transactions of the landing batches that the fact does not cover, scored against all history."""
     fact, landing, scope, rulebook = warehouse.fact, warehouse.landing, warehouse.scope, warehouse.rulebook()
@@ -107,22 +158,34 @@ def extend_fact(warehouse: Warehouse, z: float = DEFAULT_Z, full_refresh: bool =
     if is_extended and not batches:
         return Extension(batches, None)
 
-    arrived = landing.read(batches)
-    footprint = Footprint.of(arrived, scope) if is_extended else None
-    earlier = footprint.rows_of(landing, range(batches.start)) if covered else None
-    new_rows = materialise(marts.drop_reloads(arrived, scope, earlier))
-    known = warehouse.account_totals.read_batch(covered) if covered else None
-    totals = warehouse.account_totals.replace(marts.account_totals(arrived, new_rows, known), newest)
-    facts = marts.added_facts(new_rows, totals, rulebook, z, scope)
-    if not is_extended:
-        return Extension(batches, (fact.replace if fact.exists() else fact.append)(facts, newest))
-    merge_fact(fact, facts, newest, footprint)
+    def keys_added_by(numbers: range) -> DataFrame:
+        return warehouse.seen_keys.add(landing.read_batches(numbers), scope, numbers)
+
+    def model(new_rows: DataFrame) -> DataFrame:
+        new_rows = materialise(new_rows)
+        known = warehouse.account_totals.read_batch(covered) if covered else None
+        totals = warehouse.account_totals.replace(marts.account_totals(arrived, new_rows, known), newest)
+        return marts.added_facts(new_rows, totals, rulebook, z, scope)
+
+    arrived = landing.read_batches(batches)
+    first_loads = marts.drop_reloads(arrived, scope)
+    if not covered:
+        store = fact.replace if full_refresh and fact.exists() else fact.append
+        facts, _ = run_together(fact.spark, lambda: store(model(first_loads), newest), partial(keys_added_by, batches))
+        return Extension(batches, facts)
+
+    if warehouse.seen_keys.covering(covered) is None:
+        # The first build or a full refresh was stopped between its two writes.
+        keys_added_by(range(1, batches.start))
+    new_keys = keys_added_by(batches)
+    facts = model(first_loads.join(new_keys, marts.reload_digest(scope) == F.col("key"), "left_semi"))
+    fact.insert(facts.join(new_keys, F.unhex("transaction_id") == F.col("key"), "left_semi"), newest)
     return Extension(batches, facts)
 
 
-def _merchant_activity(warehouse: Warehouse, extension: Extension) -> DataFrame:
-    """The activity of all staged rows under the current rules. Only a rule edit makes it read all history."""
-    rules, batches, stored = warehouse.rules.last_number(), extension.batches, warehouse.activity
+def _merchant_activity(warehouse: Warehouse, extension: Extension, rules: int, rulebook: Rulebook) -> DataFrame:
+    """The activity of all staged rows under the ``rules`` of that number. Only an edit makes it read all history."""
+    batches, stored = extension.batches, warehouse.activity
     before, now = (rules, batches.start - 1), (rules, batches.stop - 1)
     if stored.has(now):
         return stored.read_batch(now)
@@ -132,11 +195,24 @@ def _merchant_activity(warehouse: Warehouse, extension: Extension) -> DataFrame:
         known = stored.read_batch(before)
         activity = known.union(marts.as_activity(extension.facts).select(*known.columns))
     else:
-        landed = warehouse.landing.read(range(batches.stop))
-        activity = marts.as_activity(marts.stage_and_categorise(landed, warehouse.rulebook(), warehouse.scope))
+        landed = warehouse.landing.read_batches(range(batches.stop))
+        activity = marts.as_activity(marts.stage_and_categorise(landed, rulebook, warehouse.scope))
     return stored.replace(marts.sum_activity(activity, "merchant", "category"), now)
 
 
+def _snapshot(warehouse: Warehouse, extension: Extension, rules: int, activity: DataFrame, run_at: datetime) -> None:
+    """Bring the merchant history up to date. If it only lacks the arrivals, no other merchant is looked up."""
+    before, now = [rules, extension.batches.start - 1], [rules, extension.batches.stop - 1]
+    covered = warehouse.history.last_snapshot()["covers"]
+    if covered == now:
+        return
+    if covered == before:
+        current = checkpoint(marts.dominant_category(keep_likely_keys(activity, extension.facts, "merchant")))
+    else:
+        current = marts.dominant_category(activity)
+    snapshot_merchants(warehouse.history, current, run_at, is_partial=covered == before, covers=now)
+
+
 def _sums_of_fact(
     fact: FactTable, stored: Snapshots, summarise: Callable[[DataFrame], DataFrame], keys: Sequence[str]
 ) -> DataFrame:
@@ -146,7 +222,7 @@ def _sums_of_fact(
         return stored.read()
     if covered[:-1] != now[:-1]:
         return stored.replace(summarise(fact.read()), now)
-    added = summarise(fact.read(range(covered[-1] + 1, now[-1] + 1)))
+    added = summarise(fact.read_batches(range(covered[-1] + 1, now[-1] + 1)))
     sums = (F.sum(column).alias(column) for column in added.columns if column not in keys)
     return stored.replace(stored.read().unionByName(added).groupBy(*keys).agg(*sums), now)
 
@@ -157,29 +233,37 @@ def store_marts(warehouse: Warehouse, models: dict[str, Callable], source: DataF
     run_together(warehouse.spark, *writes)
 
 
+@one_at_a_time
 def check_warehouse(warehouse: Warehouse, fact_tallies: DataFrame | None = None) -> bool:
     """Run every data test on the marts as they are stored, store the results, and say whether all passed.
 
     The whole fact is scanned, once, unless its ``quality.tallies`` are given.
     """
-    results = warehouse.test_results.replace(quality.run_data_tests(warehouse.read_marts(), fact_tallies))
+    names = warehouse.marts if fact_tallies is None else marts.MODELS
+    tested = {name: warehouse.marts[name].read() for name in names}
+    results = warehouse.test_results.replace(quality.run_data_tests(tested, fact_tallies))
     failed = results.where("status != 'pass'").collect()
     for test in failed:
         log.warning("%s failed %d times on %s %s", test.check_name, test.failures, test.table_name, test.column_name)
     return not failed
 
 
+@one_at_a_time
 def build_warehouse(warehouse: Warehouse, run_at: datetime, z: float = DEFAULT_Z, full_refresh: bool = False) -> bool:
-    """Model the landing table with the stored rules, and test the marts.
+    """Model the landing table with the stored rules, and test and publish the marts.
 
     Facts are only added, unless ``full_refresh`` asks to re-categorise and re-score them all. Failed tests remove no
     rows and stop nothing; the result says whether all passed.
     """
-    spark, fact, extension = warehouse.spark, warehouse.fact, extend_fact(warehouse, z, full_refresh)
+    spark, fact = warehouse.spark, warehouse.fact
+    rules, rulebook = warehouse.rules.last_number(), warehouse.rulebook()
+    extension = extend_fact(warehouse, z, full_refresh)
+    if warehouse.rules.last_number() != rules:
+        raise RuntimeError("The rules were replaced during the build, by a caller without the lock; build again.")
 
     def store_dimensions() -> None:
-        activity = _merchant_activity(warehouse, extension)
-        snapshot = partial(snapshot_merchants, warehouse.history, marts.dominant_category(activity), run_at)
+        activity = _merchant_activity(warehouse, extension, rules, rulebook)
+        snapshot = partial(_snapshot, warehouse, extension, rules, activity, run_at)
         run_together(spark, partial(store_marts, warehouse, marts.DIMENSIONS, activity), snapshot)
 
     def store_aggregates() -> None:
@@ -190,11 +274,15 @@ def build_warehouse(warehouse: Warehouse, run_at: datetime, z: float = DEFAULT_Z
         # The merge lets no id into two batches, so even the repeated ids of the batches add up to those of the fact.
         return _sums_of_fact(fact, warehouse.fact_tallies, partial(quality.tallies, marts.FACT), quality.TALLY_KEY)
 
+    def publish() -> None:
+        warehouse.register_views(publish_marts(warehouse))
+
     tallies, *_ = run_together(spark, tally, store_dimensions, store_aggregates)
-    passed, _ = run_together(spark, partial(check_warehouse, warehouse, tallies), warehouse.register_views)
+    passed, _ = run_together(spark, partial(check_warehouse, warehouse, tallies), publish)
     return passed
 
 
+@one_at_a_time
 def store_explanations(warehouse: Warehouse) -> DataFrame:
     """Explain the stored fact's anomalies, and replace the explanations table unless there are none."""
     fact, scope = warehouse.fact, warehouse.scope

@@ -10,7 +10,7 @@ from ledgerloom.plans.loading import land
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.session import run_together
 from ledgerloom.sources.inputs import read_input
-from ledgerloom.sources.scratch import scratch_path
+from ledgerloom.sources.scratch import scratch_name, scratch_path
 
 
 def rulebook(spark: SparkSession, data_dir: str, name: str = "category_rules") -> Rulebook:
@@ -39,8 +39,8 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def empty_warehouse(spark: SparkSession, single_owner: bool = False) -> Warehouse:
-    """A warehouse of its own for one query."""
-    return Warehouse(spark, scratch_path(spark, "warehouse"), single_owner)
+    """A warehouse and a namespace of its own for one query."""
+    return Warehouse(spark, scratch_path(spark, "warehouse"), single_owner, scratch_name("analytics"))
 
 
 def deliver(warehouse: Warehouse, data_dir: str, loads: DataFrame, rules: str = "category_rules") -> None:

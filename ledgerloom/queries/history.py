@@ -1,21 +1,26 @@
 """Queries that replay a warehouse's past runs from the load times of the landing table."""
 
+import math
 from collections.abc import Iterator, Sequence
-from datetime import UTC, datetime
-from functools import partial
+from datetime import UTC, datetime, timedelta
+from functools import partial, reduce
+from threading import Event
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import month_of, utc_date
+from ledgerloom.functions.money import total
 from ledgerloom.operators import audits, insights, marts, quality
 from ledgerloom.operators.categories import Rulebook
-from ledgerloom.plans.incremental import snapshot_merchants
 from ledgerloom.plans.loading import land
+from ledgerloom.plans.merchant_history import snapshot_merchants
 from ledgerloom.plans.questions import current_and_stored_categories
 from ledgerloom.plans.schedule import run_warehouse
 from ledgerloom.plans.warehouse import Warehouse, build_warehouse, extend_fact
 from ledgerloom.queries.common import deliver, empty_warehouse, landed, rulebook, staged
+from ledgerloom.queries.warehouse import control_total
 from ledgerloom.session import run_together
 from ledgerloom.sources.scratch import checkpoint, materialise
 
@@ -105,6 +110,64 @@ def categorised_view(spark: SparkSession, data_dir: str, runs: Sequence[Run] = R
     return current_and_stored_categories(warehouse)
 
 
+def published_marts(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS[1:]) -> DataFrame:
+    """What a session that knows only the marts' names reads after two builds and a full refresh with edited rules."""
+    warehouse, reader, readings = empty_warehouse(spark), spark.newSession(), []
+    reader.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def reading(run_no: int, name: str) -> DataFrame:
+        return reader.table(f"{warehouse.namespace.name}.{name}").agg(
+            F.lit(run_no).alias("run_no"),
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(quality.NOT_NULL[name][0]).alias("key_count"),
+            control_total(name),
+            (F.count_if("is_anomaly") if name == marts.FACT else F.lit(None).cast("long")).alias("anomalies"),
+        )
+
+    builds = [*(run._replace(rules="category_rules") for run in runs), runs[-1]]
+    for run_no, run in enumerate(arrivals(warehouse, data_dir, builds), start=1):
+        build_warehouse(warehouse, run.at + timedelta(hours=run_no), full_refresh=run_no == len(builds))
+        readings.append(materialise(reduce(DataFrame.union, map(partial(reading, run_no), warehouse.marts)), spark))
+    return reduce(DataFrame.union, readings)
+
+
+def concurrent_runs(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
+    """Landed rows and facts per account and load month, after two loads at once and two runs that overlap.
+
+    The second run is triggered while the first is active, and waits for it before it lands the remaining rows.
+    """
+    first, rows, (early, middle, last) = empty_warehouse(spark), landed(spark, data_dir), runs
+    second, is_active = Warehouse(spark, first.path, namespace=first.namespace.name, wait_seconds=math.inf), Event()
+    run_together(
+        spark,
+        partial(deliver, first, data_dir, rows.where(early.sees())),
+        partial(land, second.landing, rows.where(middle.sees() & ~early.sees())),
+    )
+
+    def first_run() -> None:
+        try:
+            with first.lock.held():
+                is_active.set()
+                build_warehouse(first, middle.at)
+        finally:
+            is_active.set()
+
+    def second_run() -> None:
+        is_active.wait()
+        with second.lock.held():
+            land(second.landing, rows.where(~middle.sees()))
+            build_warehouse(second, last.at)
+
+    run_together(spark, first_run, second_run)
+    load = ("account_id", month_of(utc_date("_loaded_at")).alias("load_month"))
+    loads = first.landing.read().groupBy(*load).agg(F.count("*").alias("rows_landed"))
+    figures = {"fact_rows": F.count("*"), "anomalies": F.count_if("is_anomaly"), "expense": total("debit_amount")}
+    facts = first.fact.read().groupBy(*load).agg(*(figure.alias(name) for name, figure in figures.items()))
+    joined = loads.join(facts, ["account_id", "load_month"], "left")
+    return joined.selectExpr(*loads.columns, *(f"coalesce({name}, 0) AS {name}" for name in figures))
+
+
 def fact_drift(spark: SparkSession, data_dir: str, runs: Sequence[Run] = RUNS) -> DataFrame:
     """How far the incremental fact's frozen categories and flags are from those of a full refresh."""
     fresh = marts.fct_transactions(*inputs_of(spark, data_dir, runs[-1]))

@@ -7,7 +7,7 @@ from ledgerloom.operators.anomalies import debit_baselines
 from ledgerloom.plans import report
 from ledgerloom.queries.common import rulebook
 from ledgerloom.sources.inputs import read_input
-from ledgerloom.sources.scratch import checkpoint, scratch_path
+from ledgerloom.sources.scratch import checkpoint, scratch_name, scratch_path
 from ledgerloom.sources.tables import Snapshots
 
 
@@ -30,13 +30,15 @@ def _stored_as_json(rows: DataFrame, name: str) -> DataFrame:
 def analyse_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole report job on the uploads, and return each file's status and headline."""
     files, rules = (read_input(spark, data_dir, name) for name in ("statement_files", "category_rules"))
-    return report.analyse_statements(files, scratch_path(spark, "reports"), rules).select(*report.OUTCOME_COLUMNS)
+    output, namespace = scratch_path(spark, "reports"), scratch_name("reports")
+    return report.analyse_statements(files, output, rules, namespace=namespace).select(*report.OUTCOME_COLUMNS)
 
 
 def profile_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the offline job on the uploads, and return each file's status and nested profile."""
     files, rules = (read_input(spark, data_dir, name) for name in ("statement_files", "category_rules"))
-    profiles = report.profile_statements(files, scratch_path(spark, "profiles"), rules)
+    output, namespace = scratch_path(spark, "profiles"), scratch_name("profiles")
+    profiles = report.profile_statements(files, output, rules, namespace=namespace)
     return profiles.drop("account_id", "path", "modification_time")
 
 

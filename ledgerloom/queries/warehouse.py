@@ -3,7 +3,7 @@
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_of
@@ -23,6 +23,12 @@ BUILD_TIME = datetime(2026, 2, 1, tzinfo=UTC)
 CONTROL_COLUMNS = {marts.FACT: "debit_amount", "agg_monthly_summary": "expense", "agg_category_spend": "total_amount"}
 
 
+def control_total(table: str) -> Column:
+    """The sum of a table's control column, or null if it has none."""
+    control = total(CONTROL_COLUMNS[table]) if table in CONTROL_COLUMNS else F.lit(None).cast(MONEY_TOTAL)
+    return control.alias("control_total")
+
+
 def merchants_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant that the warehouse gives each distinct landed narration."""
     narrations = landed(spark, data_dir).select("narration").dropna().distinct()
@@ -90,8 +96,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, run_at: datetime = BUILD
     tables = {**warehouse.marts, "merchant_history": warehouse.history, "test_results": warehouse.test_results}
 
     def control_row(name: str) -> DataFrame:
-        control = total(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.lit(None).cast(MONEY_TOTAL)
-        figures = (F.lit(name).alias("table_name"), F.count("*").alias("row_count"), control.alias("control_total"))
+        figures = (F.lit(name).alias("table_name"), F.count("*").alias("row_count"), control_total(name))
         return tables[name].read().agg(*figures)
 
     return reduce(DataFrame.union, map(control_row, tables))

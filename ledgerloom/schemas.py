@@ -59,6 +59,7 @@ RAW_TRANSACTIONS = _struct(
 CATEGORY_RULES = _struct(
     priority=IntegerType(), category=StringType(), keyword=StringType(), requires_credit=BooleanType()
 )
+ACCOUNT_NAMES = _struct(account_id=LongType(), account=StringType())
 MERCHANT_VERSIONS = _struct(merchant=StringType(), category=StringType(), valid_from=TimestampType())
 
 INPUT_TABLES = {

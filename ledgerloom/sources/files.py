@@ -1,130 +1,80 @@
-"""Statement files: finding them, and deciding which are worth decoding.
+"""Statement files: finding them, and deciding which are worth decoding."""
 
-Spark's own file source lists a folder in one process, and passes over empty files and names that start with ``_`` or
-``.``. So folders are listed by the executors, a level at a time, through Arrow's file systems.
-"""
-
-import os
-import re
-from collections.abc import Iterator
-from contextlib import suppress
-from functools import reduce
-
-import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerloom.sources.scratch import checkpoint
+from ledgerloom.sources.file_stores import store_of
+from ledgerloom.sources.folder_layout import FolderLayout, account_id
 from ledgerloom.sources.tables import Snapshots
 
 MAX_FILE_BYTES = 20 * 1024 * 1024
 PDF_SIGNATURE = b"%PDF-"
 FILE_IDENTITY = ("statement_id", "account_id", "path", "modification_time")
-BYTES_PER_TASK = 128 * 1024 * 1024
-
-_ENTRY = pa.schema(
-    {"path": pa.string(), "modification_time": pa.timestamp("us", "UTC"), "length": pa.int64(), "is_file": pa.bool_()}
-)
+DEFAULT_LAYOUT = FolderLayout().template
 
 
 class NoStatementsFound(FileNotFoundError):
     """A path holds no statement file."""
 
 
-def _entries(found: list[FileInfo]) -> pa.Table:
-    """The folders and the ``.pdf`` files, in any case, among the entries of a folder."""
-    wanted = [
-        dict(zip(_ENTRY.names, (entry.path, entry.mtime, entry.size, entry.is_file), strict=True))
-        for entry in found
-        if entry.type == FileType.Directory or (entry.is_file and entry.path.lower().endswith(".pdf"))
-    ]
-    return pa.Table.from_pylist(wanted, _ENTRY)
-
-
-def _numbered_folders() -> Column:
-    """The numbers that name the folders right above a file, outermost first."""
-    return F.regexp_extract_all(F.regexp_extract("path", r"((?:/-?[0-9]+)*)/[^/]*\z", 1), F.lit("[^/]+"), 0)
-
-
-def filed_under() -> Column:
-    """The number of a file's own folder, as in ``<account>/<number>/<name>``; null if it lies in no such folder."""
-    folders = _numbered_folders()
-    return F.when(F.size(folders) > 1, F.element_at(folders, -1).try_cast("long"))
-
-
 class UploadFolder:
-    """A folder tree of statement files, or one named file, on a disk that all executors share or in a store.
+    """A folder tree of statement files, or one named file, on any storage that the session can read.
 
-    Files over ``max_bytes`` get null content and are never opened.
+    Accounts come from the ``layout`` alone, a template as in ``FolderLayout``. Files over ``max_bytes`` get null
+    content and are never opened.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_bytes: int | None = MAX_FILE_BYTES):
+    def __init__(
+        self, spark: SparkSession, path: str, max_bytes: int | None = MAX_FILE_BYTES, layout: str = DEFAULT_LAYOUT
+    ):
         self.spark = spark
+        self.layout = FolderLayout(layout)
+        self._store, self.root = store_of(spark, path)
         self._max_bytes = max_bytes
-        if "://" in path and not path.startswith("file:"):
-            self._filesystem, self._root = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
-        else:
-            self._filesystem, self._root = LocalFileSystem(), os.path.abspath(re.sub("^file:/*", "/", path))
 
-    def listing(self) -> DataFrame:
-        """The ``FILE_IDENTITY`` and ``length`` of every statement file; none if the path does not exist.
+    def _located(self, path: str) -> str:
+        folders = [name for name in path.split("/") if name not in ("", ".")]
+        if path.startswith("/") or ".." in folders:
+            raise ValueError(f"{path} must be given from the root {self.root} and lie below it.")
+        return "/".join([self.root.rstrip("/"), *folders])
 
-        ``statement_id`` is a hash of path, length and modification time, so a new upload under an old name is a new
-        statement. ``account_id`` is the outermost of the numbered folders right above the file, as in ``7/2025/03/``,
-        or else a hash of the file's folder.
+    def listing(self, *only: str) -> DataFrame:
+        """The ``FILE_IDENTITY``, ``length`` and ``account`` of every statement file, or ``only`` under some subpaths.
+
+        A file that does not fit the layout has no account. ``statement_id`` is the layout's number, if no other listed
+        file has it. Otherwise it is a hash of path, length and modification time, so that a new upload under an old
+        name is a new statement.
         """
-        filesystem, tasks = self._filesystem, self.spark.sparkContext.defaultParallelism
-
-        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for folder in batch["path"].to_pylist():
-                    yield from _entries(filesystem.get_file_info(FileSelector(folder, True))).to_batches(10_000)
-
-        schema = from_arrow_schema(_ENTRY)
-        levels = [self.spark.createDataFrame(_entries([filesystem.get_file_info(self._root)]), schema)]
-        while not (folders := levels[-1].where("NOT is_file")).isEmpty():
-            levels.append(checkpoint(folders.repartition(tasks, "path").mapInArrow(list_folders, schema)))
-        account = F.get(_numbered_folders(), 0).try_cast("long")
-        return reduce(DataFrame.union, levels).where("is_file").select(
-            F.xxhash64("path", "length", "modification_time").alias("statement_id"),
-            F.coalesce(account, F.xxhash64(F.regexp_replace("path", r"/[^/]*\z", ""))).alias("account_id"),
-            "path",
-            "modification_time",
-            "length",
-        )
+        files = self._store.listing([self._located(path) for path in only] or [self.root])
+        if len(only) > 1:
+            files = files.distinct()
+        statement_id = F.xxhash64("path", "length", "modification_time")
+        if "{statement}" in self.layout.template:
+            files = files.withColumn("number", F.coalesce(self.layout.statement(self.root), statement_id))
+            files = files.join(files.groupBy("number").count().where("count > 1"), "number", "left")
+            statement_id = F.when(F.col("count").isNull(), F.col("number")).otherwise(statement_id)
+        named = files.withColumn("account", self.layout.account(self.root))
+        ids = {"statement_id": statement_id, "account_id": account_id(F.col("account"))}
+        return named.withColumns(ids).select(*FILE_IDENTITY, "length", "account")
 
     def with_content(self, listing: DataFrame) -> DataFrame:
-        """Rows of the ``listing`` as ``STATEMENT_FILES``. A file is opened only if its content is asked for."""
-        filesystem = self._filesystem
-
-        def content_of(path: str | None) -> bytes | None:
-            if path is not None:
-                # A file that has gone since it was listed has no content.
-                with suppress(FileNotFoundError), filesystem.open_input_file(path) as file:
-                    return file.read()
-            return None
-
-        @F.arrow_udf("binary")
-        def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for paths in batches:
-                for path in paths.to_pylist():
-                    yield pa.array([content_of(path)], pa.binary())
-
+        """Rows of the ``listing`` as ``STATEMENT_FILES``. A file that has gone since has null content."""
         is_read = F.lit(True) if self._max_bytes is None else F.col("length") <= self._max_bytes
-        size = listing.where(is_read).agg(F.sum("length")).first()[0] or 0
-        tasks = max(size // BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
-        return listing.repartition(tasks, "path").withColumn("content", read_files(F.when(is_read, F.col("path"))))
+        return self._store.with_content(listing, is_read)
+
+    def scan(self, only: str | None = None) -> DataFrame:
+        """Read every ``.pdf`` file, or ``only`` one file or subfolder given from the root. There must be one."""
+        listing = self.listing() if only is None else self.listing(only)
+        if listing.isEmpty():
+            raise NoStatementsFound(f"No statement file found: nothing at {self._located(only or '')} is named *.pdf")
+        return self.with_content(listing)
 
 
-def scan_statements(spark: SparkSession, path: str, max_bytes: int | None = MAX_FILE_BYTES) -> DataFrame:
+def scan_statements(
+    spark: SparkSession, path: str, max_bytes: int | None = MAX_FILE_BYTES, layout: str = DEFAULT_LAYOUT
+) -> DataFrame:
     """Read one named file, or every ``.pdf`` file under a folder, as ``STATEMENT_FILES`` rows; see ``UploadFolder``."""
-    folder = UploadFolder(spark, path, max_bytes)
-    listing = folder.listing()
-    if listing.isEmpty():
-        raise NoStatementsFound(f"No statement file found: nothing at {path} is named *.pdf")
-    return folder.with_content(listing)
+    return UploadFolder(spark, path, max_bytes, layout).scan()
 
 
 def reject_reason(max_bytes: int = MAX_FILE_BYTES) -> Column:

@@ -16,6 +16,11 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_name(purpose: str) -> str:
+    """A name for a namespace that nothing else uses."""
+    return f"{purpose}_{uuid.uuid4().hex}"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path under the checkpoint folder that nothing else uses."""
     return f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -1,21 +1,26 @@
-"""Stored tables: ordinary partitioned Parquet folders, with one partition for each write::
+"""Stored tables: ordinary folders of Parquet, CSV or JSON files, with one subfolder for each write::
 
-    raw_transactions/batch=00000002/txn_month=2025-03-01/part-00000.parquet
+    raw_transactions/batch=00000002/part-00000.parquet
+    dim_merchant/state-00000007/part-00000.parquet
 
-A batch is written to a hidden folder and then renamed, so any reader or stream sees all of it or nothing. Writing a
-batch that is already there does nothing, which makes a stopped job safe to start again. No file is ever changed or
-deleted, and a table has one writer at a time.
+A batch is written to a hidden folder and then claims its name in one step, so a reader sees all of it or nothing, and
+two writers never get the same name. Writing a batch that is already there does nothing, which makes a stopped job
+safe to start again. No stored file is ever changed or deleted.
+
+Only batches that add up are named like partitions. Whole states are not, so that no reader sums them by mistake.
 """
 
-import uuid
-from collections.abc import Collection
-from datetime import date
+from collections.abc import Collection, Iterable, Mapping
+from contextlib import suppress
+from functools import cached_property
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.dates import month_of
+from ledgerloom.sources.locks import confirm_leases
+from ledgerloom.sources.scratch import checkpoint
+from ledgerloom.sources.storage import Storage
 
 # CSV as spreadsheets write it: a header, doubled quotes, and spaces and line feeds kept inside fields.
 CSV_OPTIONS = {
@@ -25,134 +30,167 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A batch's note already says that it is complete.
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 # A batch is named by a text, a number, or several numbers.
 Batch = str | int | tuple[int, ...]
 
 
-def _hadoop_path(spark: SparkSession, path: str) -> tuple:
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
-
-
-def last_folder(spark: SparkSession, pattern: str) -> str | None:
-    """The last path in name order that matches a glob pattern."""
-    filesystem, located = _hadoop_path(spark, pattern)
-    found = filesystem.globStatus(located)
-    return found[-1].getPath().toString() if found else None
+class BatchTaken(RuntimeError):
+    """Another writer has published a batch of the same name in the meantime. This write had no effect."""
 
 
 class Table:
     """A table that only grows. Without a declared schema it has that of its last batch."""
 
+    PREFIX = "batch="
+    # The name and the type of the column by which every batch is split into folders, if any.
+    PARTITION: tuple[str, str] | None = None
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, file_format: str = "parquet"):
         self.spark = spark
+        self.format = file_format
+        self.options = CSV_OPTIONS if file_format == "csv" else {}
         self._path = path
         self._schema = schema
-        self._format = file_format
-        self._options = CSV_OPTIONS if file_format == "csv" else {}
-        self._last_schema: dict[str, StructType] = {}
 
     @property
     def path(self) -> str:
         """The folder that holds the batches."""
         return self._path
 
+    @cached_property
+    def storage(self) -> Storage:
+        """The file system that holds the table."""
+        return Storage(self.spark, self._path)
+
+    def folder(self, batch: Batch) -> str:
+        """The folder of a batch."""
+        numbers = (batch,) if isinstance(batch, int) else batch
+        name = batch if isinstance(batch, str) else "-".join(f"{number:08d}" for number in numbers)
+        return f"{self.path}/{self.PREFIX}{name}"
+
     def exists(self) -> bool:
         """Whether any batch has been written."""
         return self._last_batch() is not None
 
     def has(self, batch: Batch) -> bool:
         """Whether this batch has been written."""
-        filesystem, folder = _hadoop_path(self.spark, self._folder(batch))
-        return filesystem.exists(folder)
+        return self.storage.exists(self.folder(batch))
 
     def last_numbers(self) -> tuple[int, ...]:
         """The numbers that name the last batch, or a single 0 if there is none."""
-        return tuple(map(int, (self._last_batch() or "=0").rpartition("=")[2].split("-")))
+        return tuple(map(int, (self._last_batch() or "0").split("-")))
 
     def last_number(self) -> int:
         """The number of the last batch, or 0 if there is none."""
         return self.last_numbers()[-1]
 
+    def current(self) -> range:
+        """The numbers of the batches that make up the table now. Not all of them need be in use."""
+        return range(self.last_number() + 1)
+
+    def note(self, batch: Batch) -> dict:
+        """What its writer noted about a batch."""
+        return self.storage.note(self.folder(batch))
+
+    def stored_schema(self, batch: Batch | None = None) -> StructType:
+        """The columns in the files of a batch, by default the last. No data file is opened."""
+        if self._schema is not None:
+            return self._schema
+        if batch is None and (batch := self._last_batch()) is None:
+            raise FileNotFoundError(f"No table has been written to {self._path}")
+        return StructType.fromJson(self.note(batch)["schema"])
+
+    def shown(self, stored: StructType) -> list[str]:
+        """The columns that readers get, as SQL over the stored ones."""
+        return [f"`{name}`" for name in stored.names]
+
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the returned DataFrame."""
-        return self._load(self.path).drop("batch")
+        return self._load([self.path] if self.exists() else [], self.stored_schema())
 
     def read_batch(self, batch: Batch) -> DataFrame:
-        """The rows of one batch."""
-        return self._load(self._folder(batch))
-
-    def append(self, rows: DataFrame, batch: Batch | None = None, partition_by: Collection[str] = ()) -> DataFrame:
-        """Add a batch, by default under the next number, unless it is there already. Returns it as stored."""
-        batch = self.last_number() + 1 if batch is None else batch
-        if not self.has(batch):
-            declared = rows if self._schema is None else rows.select(*self._schema.names).to(self._schema)
-            self._publish(declared, self._folder(batch), partition_by)
-        return self.read_batch(batch)
-
-    def _folder(self, batch: Batch) -> str:
-        numbers = (batch,) if isinstance(batch, int) else batch
-        return f"{self.path}/batch={batch if isinstance(batch, str) else '-'.join(f'{part:08d}' for part in numbers)}"
+        """The rows of one batch. No other is listed."""
+        return self._load([self.folder(batch)], self.stored_schema(batch))
+
+    def read_batches(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows of those of some batches that exist. The files of the others are not listed."""
+        return self._load(list(filter(self.storage.exists, map(self.folder, numbers))), self.stored_schema())
+
+    def append(
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        partition_by: Collection[str] = (),
+        must_be_new: bool = False,
+        **note: object,
+    ) -> DataFrame:
+        """Add a batch unless it is there already, and return it as stored.
+
+        By default it takes the next free number, so simultaneous appends all land. A named one raises ``BatchTaken``
+        if another writer publishes it meanwhile or, where it ``must_be_new``, has done so before.
+        """
+        if batch is not None and not must_be_new and self.has(batch):
+            return self.read_batch(batch)
+        names = count(self.last_number() + 1) if batch is None else [batch]
+        claimed = self._publish(rows, ((name, note) for name in names), partition_by)
+        if claimed is None:
+            raise BatchTaken(f"Another writer has just published {self.folder(batch)}")
+        return self.read_batch(claimed)
+
+    def append_unseen(self, rows: DataFrame, key: list[str]) -> None:
+        """Add those of some distinct rows whose ``key`` is not stored. Simultaneous writers add no key twice."""
+        while True:
+            last = self.last_number()
+            unseen = checkpoint(rows.join(self.read(), key, "left_anti").select(*rows.columns)) if last else rows
+            with suppress(BatchTaken):
+                if not unseen.isEmpty():
+                    self.append(unseen, last + 1, must_be_new=True)
+                return
 
     def _last_batch(self) -> str | None:
-        return last_folder(self.spark, f"{self.path}/batch=*")
+        last = self.storage.last_name(self.folder("*"))
+        return last and last.removeprefix(self.PREFIX)
 
-    def _load(self, folder: str) -> DataFrame:
-        last = self._last_batch()
-        if last is None:
-            if self._schema is None:
-                raise FileNotFoundError(f"No table has been written to {self._path}")
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        schema = self._schema or self._last_schema.get(last.rpartition("/")[2])
-        if schema is None and self._format == "parquet":
-            schema = self.spark.read.parquet(last).schema
-        return self.spark.read.load(folder, self._format, schema, **self._options)
+    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0).selectExpr(*self.shown(schema))
+        options = {**self.options, "recursiveFileLookup": self.PARTITION is not None}
+        return self.spark.read.load(folders, self.format, schema, **options).selectExpr(*self.shown(schema))
 
     def _save(self, rows: DataFrame, folder: str, partition_by: Collection[str]) -> None:
-        rows.write.save(folder, self._format, partitionBy=list(partition_by), **self._options)
-        if partition_by and last_folder(self.spark, f"{folder}/*=*") is None:
-            # Without rows a partitioned write leaves no file, and readers would find no schema.
-            nowhere = "/".join(f"{column}=__HIVE_DEFAULT_PARTITION__" for column in partition_by)
-            rows.limit(0).drop(*partition_by).write.save(f"{folder}/{nowhere}", self._format, **self._options)
-
-    def _publish(self, rows: DataFrame, folder: str, partition_by: Collection[str]) -> None:
-        unfinished = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
-        self._save(rows, unfinished, partition_by)
-        filesystem, source = _hadoop_path(self.spark, unfinished)
-        if not filesystem.rename(source, _hadoop_path(self.spark, folder)[1]):
-            raise OSError(f"{unfinished} could not be renamed to {folder}")
-        self._last_schema = {folder.rpartition("/")[2]: rows.schema}
+        rows.write.save(folder, self.format, partitionBy=list(partition_by), **self.options, **_NO_SUCCESS_FILE)
+
+    def _publish(
+        self, rows: DataFrame, offers: Iterable[tuple[Batch, Mapping]], partition_by: Collection[str]
+    ) -> Batch | None:
+        """Write the rows once, then go through names and their notes until one is free, and return that name."""
+        declared = rows if self._schema is None else rows.select(*self._schema.names).to(self._schema)
+        schema = declared.schema.toNullable().jsonValue()
+        with self.storage.staging(self.path) as staged:
+            self._save(declared, staged, partition_by)
+            for batch, note in offers:
+                confirm_leases()
+                if self.storage.claim(staged, self.folder(batch), {**note, "schema": schema}):
+                    return batch
+        return None
 
 
 class Snapshots(Table):
     """A table of which every batch is a whole state. A retention job may remove all but the last few."""
 
+    PREFIX = "state-"
+
+    def current(self) -> range:
+        return super().current()[-1:]
+
     def read(self) -> DataFrame:
         """The rows of the last batch."""
-        return self.read_batch(self.last_numbers())
+        last = self._last_batch()
+        return self.read_batches(()) if last is None else self.read_batch(last)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Write the next state and return it as stored. Readers see the old one until the new one is complete."""
         return self.append(rows, batch)
-
-
-class MonthlyTable(Table):
-    """Transactions in numbered batches, partitioned by month so that a reader can skip most of history."""
-
-    def read(self, batches: range | None = None, months: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those of some batches, or of the months that begin on some days."""
-        rows = self._load(self.path)
-        if batches is not None and self.exists():
-            rows = rows.where(F.col("batch").between(batches.start, batches.stop - 1))
-        if months is not None and self.exists():
-            rows = rows.where(F.col("txn_month").cast("date").isin(list(months)))
-        return rows.drop("batch", "txn_month")
-
-    def read_batch(self, batch: Batch) -> DataFrame:
-        return super().read_batch(batch).drop("txn_month")
-
-    def _save(self, rows: DataFrame, folder: str, partition_by: Collection[str]) -> None:
-        # Rebalancing gives a small month one file, and splits a large one over many tasks.
-        by_month = rows.withColumn("txn_month", month_of("txn_date")).hint("rebalance", "txn_month")
-        super()._save(by_month, folder, ("txn_month", *partition_by))

@@ -1,5 +1,7 @@
 """What all streams share: their sources, and how they are started."""
 
+import math
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.session import apply_defaults
 from ledgerloom.sources.files import UploadFolder
-from ledgerloom.sources.tables import Table
+from ledgerloom.streaming.arrivals import Arrivals
 
 EVERY_MINUTE = "1 minute"
 
@@ -35,21 +37,31 @@ def start(stream: DataFrame, output: str, store: Store, every: str | None) -> St
     return writer.trigger(**trigger).foreachBatch(store).start()
 
 
-def start_on_files(files: DataFrame | UploadFolder, output: str, store: Store, every: str | None) -> StreamingQuery:
-    """``start`` on a stream of ``STATEMENT_FILES`` rows, or on the files that arrive in a folder.
+def follow(arrivals: Arrivals, output: str, store: Store, every: str | None, sweep_seconds: float) -> StreamingQuery:
+    """Call ``store`` with the files and the number of each manifest, which are the same if it is replayed.
 
-    A folder is listed at every tick. The files that no batch has had are first noted under ``<output>/arrivals``, so
-    a replayed batch gets the same files again.
+    The whole folder is swept at the start and then every ``sweep_seconds``; with 0 at every poll, and with infinity
+    never. A poll between sweeps only looks for the next manifest, so it finds just the files that were announced.
     """
-    if isinstance(files, DataFrame):
-        return start(files, output, store, every)
-    arrivals = Table(files.spark, f"{output}/arrivals")
+    last_sweep = -math.inf
+
+    def poll(_: DataFrame, __: int) -> None:
+        nonlocal last_sweep
+        if time.monotonic() - last_sweep > sweep_seconds:
+            last_sweep = time.monotonic()
+            arrivals.sweep()
+        for files, number in arrivals.pending():
+            store(files, number)
 
-    def poll(_: DataFrame, number: int) -> None:
-        unseen = files.listing()
-        if arrivals.exists():
-            unseen = unseen.join(arrivals.read(), "statement_id", "left_anti")
-        if arrivals.has(number) or not unseen.isEmpty():
-            store(files.with_content(arrivals.append(unseen, number)), number)
+    # The stream is only the clock: a source written in Python could not reach the session's file systems.
+    ticks = arrivals.folder.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return start(ticks, f"{output}/_watch", poll, every)
 
-    return start(files.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), output, poll, every)
+
+def start_on_files(
+    files: DataFrame | UploadFolder, output: str, store: Store, every: str | None, sweep_seconds: float = 0
+) -> StreamingQuery:
+    """``start`` on a stream of ``STATEMENT_FILES`` rows, or ``follow`` the files that arrive in a folder."""
+    if isinstance(files, DataFrame):
+        return start(files, output, store, every)
+    return follow(Arrivals(files, output), output, store, every, sweep_seconds)

@@ -6,7 +6,7 @@ So the streams remember every transaction, by a digest of 16 bytes.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,7 @@ from ledgerloom.functions.money import cash_flow
 from ledgerloom.functions.outliers import DEFAULT_Z, MOMENTS, baseline_columns, cutoff_paise, in_paise
 from ledgerloom.operators.anomalies import debit_moments, sum_moments
 from ledgerloom.operators.layouts import UNKNOWN_BANK
-from ledgerloom.operators.marts import LOAD_ORDER, PER_ACCOUNT, RELOAD_KEY, as_activity, dim_merchant
+from ledgerloom.operators.marts import LOAD_ORDER, PER_ACCOUNT, as_activity, dim_merchant, reload_digest
 from ledgerloom.operators.skew import LANE, statement_lane, with_running_sums
 from ledgerloom.sources.scratch import checkpoint
 from ledgerloom.sources.tables import Snapshots, Table
@@ -32,7 +32,7 @@ class Upserts(Table):
 
     def read(self) -> DataFrame:
         """The newest row of each key. Null is a key like any other."""
-        rows = self._load(self.path)
+        rows = self.spark.read.schema(self.stored_schema()).parquet(self.path)
         newest = F.max_by(F.struct(*rows.drop("batch").columns), "batch")
         return rows.groupBy(*self.key).agg(newest.alias("newest")).select("newest.*")
 
@@ -69,17 +69,12 @@ def load_monitor_table(spark: SparkSession, output: str) -> Upserts:
     return Upserts(spark, f"{output}/daily_loads", ["load_date", "bank_name"])
 
 
-def _digest() -> Column:
-    """What a transaction is remembered by. JSON names its fields, so null, empty and zero all differ."""
-    return F.unhex(F.md5(F.to_json(F.struct(*RELOAD_KEY)))).alias("_digest")
-
-
 def first_sightings(landed: DataFrame) -> DataFrame:
     """One row of each transaction, in the batch that first brings it.
 
     Each reading task's copies are dropped first, so however often a transaction repeats, few of its rows meet.
     """
-    salted = landed.select("*", _digest(), F.spark_partition_id().alias(LANE))
+    salted = landed.select("*", reload_digest().alias("_digest"), F.spark_partition_id().alias(LANE))
     return salted.dropDuplicates(["_digest", LANE]).dropDuplicates(["_digest"]).drop("_digest", LANE)
 
 
@@ -136,7 +131,7 @@ def stream_anomaly_alerts(
 
     # Unlike dropDuplicates, an aggregation can choose the first load among a batch's copies. In a stream
     # current_timestamp identifies the batch, and is the same when the batch is replayed.
-    copies = landed.where("debit > 0").withColumn("_batch", F.current_timestamp()).groupBy(_digest())
+    copies = landed.where("debit > 0").withColumn("_batch", F.current_timestamp()).groupBy(reload_digest())
     first = F.min(F.struct(*LOAD_ORDER, "account_id", "txn_date", F.col("debit").alias("debit_amount")))
     sightings = copies.agg(F.expr("min(_batch) = max(_batch) AS _is_new"), first.alias("first"))
     return start(sightings.where("_is_new").select("first.*"), alerts.path, store, every)

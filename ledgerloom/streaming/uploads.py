@@ -1,10 +1,14 @@
-"""Streams of statement files. A row is a whole file, so each batch simply runs the batch job on its arrivals."""
+"""Streams of statement files. A row is a whole file, so each batch simply runs the batch job on its arrivals.
+
+They follow a stream of rows or an ``UploadFolder``. For ``every`` and ``sweep_seconds`` see ``batches.follow``.
+"""
 
 from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.dates import utc_date
@@ -12,12 +16,13 @@ from ledgerloom.functions.outliers import DEFAULT_Z
 from ledgerloom.operators.categories import Rulebook
 from ledgerloom.plans.reading import DEFAULT_READER, StatementReader
 from ledgerloom.plans.report import format_of, report_outputs
-from ledgerloom.plans.schedule import ingest
+from ledgerloom.plans.schedule import ingest, load_files
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.session import run_together
 from ledgerloom.sources.files import UploadFolder
 from ledgerloom.sources.tables import Table
-from ledgerloom.streaming.batches import EVERY_MINUTE, start_on_files
+from ledgerloom.streaming.arrivals import Arrivals
+from ledgerloom.streaming.batches import EVERY_MINUTE, follow, start_on_files
 
 
 def streamed_report(spark: SparkSession, output: str, name: str) -> Table:
@@ -32,6 +37,7 @@ def stream_reports(
     z: float = DEFAULT_Z,
     reader: StatementReader = DEFAULT_READER,
     every: str | None = EVERY_MINUTE,
+    sweep_seconds: float = 0,
 ) -> StreamingQuery:
     """Report on statement files as they arrive.
 
@@ -50,7 +56,35 @@ def stream_reports(
 
         run_together(spark, *(partial(append, name) for name in outputs))
 
-    return start_on_files(files, output, store, every)
+    return start_on_files(files, output, store, every, sweep_seconds)
+
+
+def _label(files: DataFrame | UploadFolder, number: int) -> str:
+    return f"{'stream' if isinstance(files, DataFrame) else 'arrivals'}{number:08d}"
+
+
+def stream_landing(
+    folder: UploadFolder,
+    warehouse: Warehouse,
+    reader: StatementReader = DEFAULT_READER,
+    every: str | None = EVERY_MINUTE,
+    clock: Callable[[], datetime] = partial(datetime.now, UTC),
+    sweep_seconds: float = 0,
+) -> StreamingQuery:
+    """Land every statement file of a folder exactly once as it arrives. Builds may run beside it on their own schedule.
+
+    The warehouse's ``arrival_log`` gets a row for each file, with its status, its ``rows_landed`` and the ``watch_run``
+    that took it: 1 for the first start of a watcher, and one more after each restart.
+    """
+    arrivals = Arrivals(folder, warehouse.path)
+    described = {"file_name": F.substring_index("path", "/", -1), "watch_run": F.lit(arrivals.begin_watch())}
+
+    def store(files: DataFrame, number: int) -> None:
+        outcomes = load_files(warehouse, files, clock(), _label(folder, number), reader)
+        sizes = arrivals.manifests.read_batch(number).selectExpr("statement_id", "length AS size_bytes")
+        warehouse.arrival_log.append(outcomes.join(sizes, "statement_id").withColumns(described), number)
+
+    return follow(arrivals, warehouse.path, store, every, sweep_seconds)
 
 
 def stream_warehouse(
@@ -60,6 +94,7 @@ def stream_warehouse(
     reader: StatementReader = DEFAULT_READER,
     every: str | None = None,
     clock: Callable[[], datetime] = partial(datetime.now, UTC),
+    sweep_seconds: float = 0,
 ) -> StreamingQuery:
     """Keep a warehouse current from arriving statement files.
 
@@ -68,6 +103,6 @@ def stream_warehouse(
     """
 
     def store(batch: DataFrame, number: int) -> None:
-        ingest(warehouse, batch, clock(), f"stream{number:08d}", z, reader)
+        ingest(warehouse, batch, clock(), _label(files, number), z, reader)
 
-    return start_on_files(files, warehouse.path, store, every)
+    return start_on_files(files, warehouse.path, store, every, sweep_seconds)

@@ -4,6 +4,7 @@ import json
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -162,3 +163,10 @@ def uploads(spark: SparkSession, contents: dict[int, bytes | None | dict]) -> Da
         usual = {"account_id": 1, "path": f"uploads/{statement_id}.pdf", "modification_time": at(1)}
         rows.append({"statement_id": statement_id, "length": len(fields["content"] or b""), **usual, **fields})
     return table(spark, schemas.STATEMENT_FILES, rows)
+
+
+def write_files(folder: Path, contents: dict[str, bytes]) -> None:
+    """Write files by their paths under a folder."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)

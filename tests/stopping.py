@@ -1,5 +1,6 @@
-"""Stopping a job in the middle, as a lost machine would."""
+"""Stopping a job in the middle, as a lost machine would, and showing which files it does not need."""
 
+from pathlib import Path
 from unittest import mock
 
 from ledgerloom.sources.tables import Table
@@ -41,3 +42,12 @@ def stop_before_rename():
         raise Stopped(table.path)
 
     return mock.patch.object(Table, "_save", save_and_stop)
+
+
+def damage(folder: Path) -> dict[Path, bytes]:
+    """Make every Parquet file under a folder unreadable, on purpose, and return what each held."""
+    intact = {file: file.read_bytes() for file in folder.rglob("*.parquet")}
+    assert intact
+    for file in intact:
+        file.write_bytes(b"damaged on purpose for the test")
+    return intact

@@ -76,3 +76,16 @@ def test_unusable_input_is_named(tmp_path, capsys, command, complaint):
 def test_a_build_needs_rules(tmp_path, capsys):
     assert main(["build", str(tmp_path)]) == 2
     assert "no category rules" in capsys.readouterr().err
+
+
+def test_a_refused_run_says_why(spark, tmp_path, capsys):
+    with Warehouse(spark, str(tmp_path)).lock.held():
+        assert main(["run", str(tmp_path)]) == 3
+    assert "Another run is active" in capsys.readouterr().err
+
+
+def test_announced_files_land_without_a_sweep(spark, uploads, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    assert main(["announce", uploads, warehouse, "42/March (1).PDF"]) == 0
+    assert main(["watch-landing", uploads, warehouse, "--drain", "--sweep", "inf"]) == 0
+    assert values(Warehouse(spark, warehouse).arrival_log.read(), "file_name", "rows_landed") == [("March (1).PDF", 2)]

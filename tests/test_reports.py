@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerloom.operators import ledger, summaries
-from ledgerloom.plans.report import REPORT_TABLES, analyse_statements, profile_statements, report_table
+from ledgerloom.plans.report import REPORT_TABLES, analyse_statements, profile_statements, publish_reports, report_table
 from ledgerloom.sources.scratch import checkpoint
 from tests.builders import debits, file_of, parsed, payments, statement, uploads, values
 
@@ -78,7 +78,7 @@ def reports(spark, rules, tmp_path_factory):
     good = statement("SBI", payments(*USUAL_AND_HUGE))
     files = uploads(spark, {1: good, 2: good, 3: good[:-9], 4: file_of([]), 5: b"a photo"})
     for run in (files.where("statement_id = 1"), files):
-        analyse_statements(run, str(folder), rules, file_format="csv")
+        analyse_statements(run, str(folder), rules, file_format="csv", namespace="rerun")
     return folder
 
 
@@ -97,11 +97,20 @@ def test_bad_files_are_quarantined_without_touching_the_others(spark, reports):
 def test_a_rerun_replaces_the_six_tables(spark, reports):
     tables = {name: report_table(spark, str(reports), name, "csv").read() for name in REPORT_TABLES}
     assert {name: rows.count() for name, rows in tables.items()} == {**dict.fromkeys(tables, 2), "transactions": 16}
-    assert values(tables["anomalies"], "debit", "mean_debit") == [("5000.00", "670.0")] * 2
+    assert values(tables["anomalies"], "debit", "mean_debit") == [(5000, 670)] * 2
+
+
+def test_any_session_reads_each_row_of_the_last_run_once_by_name(spark, reports):
+    reader = spark.newSession()
+    attached = publish_reports(reader, str(reports), "attached", "csv")
+    assert len(attached) == 9
+    for namespace in ("rerun", "attached"):
+        assert values(reader.sql(f"SELECT count(*), sum(debit) FROM {namespace}.transactions")) == [(16, 2 * 5360)]
+        assert values(reader.table(f"{namespace}.headlines"), "statement_id", "total_spend") == [(1, 5360), (2, 5360)]
 
 
 def test_each_good_statement_has_one_json_headline(reports):
-    text = "".join(file.read_text("utf-8") for file in reports.glob("headlines/batch=*2/*.json"))
+    text = "".join(file.read_text("utf-8") for file in reports.glob("headlines/state-*2/*.json"))
     headlines = [json.loads(line, parse_float=Decimal) for line in text.splitlines()]
     assert sorted((line["statement_id"], line["net_cash_flow"]) for line in headlines) == [(1, -5360), (2, -5360)]
     assert r"₹\-5360\.00" in headlines[0]["message"] and r"2025\-03\-08" in headlines[0]["message"]
@@ -116,3 +125,4 @@ def test_files_are_profiled_without_a_warehouse_and_a_rerun_repeats_none(spark,
     assert (bad.status, bad.transactions, bad.anomalies) == ("not_pdf", None, None)
     assert values(report_table(spark, str(tmp_path), "profiles").read(), "statement_id", "transactions") == [(1, 8)]
     assert values(report_table(spark, str(tmp_path), "unprofiled").read(), "status") == ["not_pdf"]
+    assert values(spark.newSession().table("reports.profiles"), "top_merchants") == [[("Swiggy", 5360)]]

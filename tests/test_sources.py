@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.schemas import CATEGORY_RULES
 from ledgerloom.sources import decoding
-from ledgerloom.sources.files import NoStatementsFound, admit_statements, filed_under, scan_statements
+from ledgerloom.sources.files import NoStatementsFound, UploadFolder, admit_statements, scan_statements
 from ledgerloom.sources.rules import read_rule_file, seed_rules, write_rule_file
 from ledgerloom.sources.scratch import scratch_path
 from ledgerloom.sources.tables import Snapshots, Table
@@ -117,9 +117,9 @@ def test_a_scan_finds_statements_in_any_case_and_depth(spark, tmp_path):
         ("b 100%.Pdf", 7, 30, None),
         ("c:1.pdf", 8, 3, b"xxx"),
     ]
-    assert values(found.select(filed_under())) == [(None,), (70,), (71,)]
-    alone = scan_statements(spark, f"file:{tmp_path}/7/70/a (1).PDF")
-    assert values(alone) == values(found.where("name = 'a (1).PDF'").drop("name"))
+    alone = scan_statements(spark, f"file:{tmp_path}/7/70/a (1).PDF", layout=f"{tmp_path}/{{account}}/**")
+    named = UploadFolder(spark, str(tmp_path)).scan("7/70/a (1).PDF")
+    assert values(alone) == values(named) == values(found.where("name = 'a (1).PDF'").drop("name"))
 
 
 def test_a_scan_passes_over_no_name_and_quarantines_empty_files(spark, tmp_path):

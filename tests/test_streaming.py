@@ -5,7 +5,7 @@ from statistics import mean, pstdev
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerloom.plans.loading import land, landing_table
+from ledgerloom.plans.loading import LandingTable, land
 from ledgerloom.plans.report import REPORT_TABLES
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.schemas import RAW_TRANSACTIONS
@@ -113,7 +113,7 @@ def test_the_load_monitor_counts_every_row_once(spark, run_with_a_stop, loads, o
 
 
 def test_the_load_monitor_agrees_with_a_landing_table_whose_write_was_stopped(spark, loads, tmp_path, output):
-    stored = landing_table(spark, str(tmp_path / "landing"))
+    stored = LandingTable(spark, str(tmp_path / "landing"))
 
     def monitored() -> int:
         landing.stream_load_monitor(watch_table(spark, stored.path, RAW_TRANSACTIONS), output, None).awaitTermination()

@@ -1,4 +1,3 @@
-import re
 from datetime import date, timedelta
 
 import pytest
@@ -6,15 +5,16 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import marts, quality
 from ledgerloom.plans import warehouse as jobs
-from ledgerloom.plans.incremental import Footprint, merge_fact, snapshot_merchants
+from ledgerloom.plans.incremental import merge_fact
 from ledgerloom.plans.loading import land, load_parsed
+from ledgerloom.plans.merchant_history import snapshot_merchants
 from ledgerloom.plans.schedule import refresh_warehouse, run_warehouse
 from ledgerloom.schemas import CATEGORY_RULES, RAW_TRANSACTIONS
 from ledgerloom.sources.files import NoStatementsFound
 from ledgerloom.sources.scratch import checkpoint
 from tests.builders import DAY, at, debits, landed, parsed, payments, statement, table, uploads, values
 from tests.odd_tables import odd_rows
-from tests.stopping import Stopped, stop_before_write
+from tests.stopping import Stopped, damage, stop_before_write
 
 
 def seeded(folder, rules, single_owner=False) -> jobs.Warehouse:
@@ -44,12 +44,15 @@ def test_staging_keeps_the_first_load_and_tells_null_from_zero(spark):
     assert staged[0].transaction_id == staged[1].transaction_id != staged[2].transaction_id
 
 
-def test_loads_are_appended_and_counted(spark, warehouse):
+def test_loads_are_appended_and_counted_without_opening_earlier_ones(spark, warehouse, tmp_path):
     rows = parsed(spark, [{"txn_date": date(2025, 1, 9)}, {"ref_no": " "}, {"txn_date": None}])
     assert load_parsed(rows, warehouse.landing, at(1)) == (2, 2)
     assert load_parsed(rows, warehouse.landing, at(2)) == (2, 4)
     stored = values(warehouse.landing.read(), "ref_no", "statement_period_start")
     assert stored == [(None, date(2025, 1, 9))] * 2 + [(" ", date(2025, 1, 9))] * 2
+    damage(tmp_path / "raw_transactions")
+    assert load_parsed(rows.where("false"), warehouse.landing, at(3)) == (0, 4)
+    assert load_parsed(rows, jobs.Warehouse(spark, warehouse.path).landing, at(4)) == (2, 6)
 
 
 @pytest.mark.parametrize("column", ["txn_date", "_loaded_at"])
@@ -82,6 +85,20 @@ def test_the_fact_follows_its_model_and_removed_values_stay_gone(spark, warehous
         merge_fact(warehouse.fact, facts(spark, "old date"))
 
 
+def test_a_column_comes_back_without_any_old_file_being_read_or_rewritten(spark, warehouse, tmp_path):
+    warehouse.fact.insert(facts(spark, "note string", ("a", "gone for good")), 1)
+    warehouse.fact.insert(facts(spark, "other int", ("b", 2)), 2)
+    intact = damage(tmp_path / "fct_transactions")
+    assert warehouse.fact.insert(facts(spark, "note string", ("c", "back")), 3) == (["note"], ["other"])
+    warehouse.fact.insert(facts(spark, "note string", ("d", "stays")), 4)
+    for file, content in intact.items():
+        file.write_bytes(content)
+    warehouse.namespace.publish({"reshaped": warehouse.fact})
+    for stored in (warehouse.fact.read(), spark.newSession().table("analytics.reshaped")):
+        assert values(stored, "transaction_id", "note") == [("a", None), ("b", None), ("c", "back"), ("d", "stays")]
+    assert warehouse.fact.refresh() == 0
+
+
 def test_history_has_one_open_version_per_merchant(spark, warehouse):
     def snapshot(day: int, **categories: str) -> None:
         current = table(spark, "merchant string, category string", categories.items())
@@ -147,16 +164,12 @@ def test_builds_that_model_only_new_loads_add_up_to_one_build(spark, warehouse,
     assert values(warehouse.test_results.read()) == values(quality.run_data_tests(warehouse.read_marts()))
 
 
-def test_a_run_opens_no_stored_file_outside_the_months_that_arrived(spark, warehouse, tmp_path):
+def test_a_run_opens_no_earlier_landed_row_or_fact(spark, warehouse, tmp_path):
     land(warehouse.landing, landed(spark, [*debits(*[10] * 8, 500, txn_date=date(2025, 1, 9)), {"debit": 10}]))
     run_warehouse(warehouse, at(1))
-    for file in tmp_path.glob("**/txn_month=2025-01-01/*.parquet"):
-        file.write_bytes(b"damaged on purpose for the test")
-    arrived = land(warehouse.landing, landed(spark, [{"debit": 10, "narration": "ROW 10"}, {"debit": 900}]))
-    footprint = Footprint.of(arrived, warehouse.scope)
-    for stored in (warehouse.landing, warehouse.fact):
-        plan = footprint.rows_of(stored)._jdf.queryExecution().executedPlan().toString()
-        assert re.search(r"PartitionFilters: \[[^]]*txn_month[^]]*2025-03-01", plan)
+    for folder in ("raw_transactions", "fct_transactions"):
+        damage(tmp_path / folder)
+    land(warehouse.landing, landed(spark, [{"debit": 10, "narration": "ROW 10"}, {"debit": 900}]))
     assert run_warehouse(warehouse, at(2))[1:6] == (2, 1, 1, 11, 0)
     assert values(warehouse.marts["agg_monthly_summary"].read(), "expense") == [580, 910]
     assert all("average payment of Rs. 135.45" in text for text in values(warehouse.explanations.read(), "explanation"))
@@ -194,7 +207,7 @@ def test_a_run_that_is_stopped_at_each_step_ends_like_one_that_is_not(spark, tmp
             refresh_warehouse(bumpy, files, at(1))
     refresh_warehouse(bumpy, files, at(1))
     assert contents(bumpy) == contents(smooth)
-    assert (bumpy.fact.read().count(), bumpy.explanations.read().count()) == (8, 1)
+    assert [stored.read().count() for stored in (bumpy.landing, bumpy.fact, bumpy.explanations)] == [8, 8, 1]
     assert values(bumpy.load_log.read(), "status", "rows_landed") == [("not_pdf", 0), ("ok", 8)]
     assert values(bumpy.run_log.read(), "inserted", "new_anomalies") == [(8, 1)]
     assert values(bumpy.run_log.read(), "message") == [
