@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import chunks, code_points, offsets_of, per_text, spread, stretches
+from ledgerloom.llm.batches import chunks, code_points, per_text, spread, stretches
 from ledgerloom.llm.columns import whole_text
 
 # The letters that a digit or a sign is commonly written for.
@@ -41,8 +41,8 @@ LEETSPEAK = {
 SPACERS = " *-._"
 
 _LEET_COST, _SPACER_COST, _STRETCH_COST, _DOUBLE_COST, _SIGN_IN_WORD_COST, _IMPOSSIBLE = 150, 30, 30, 500, 500, -1
-# A longer run without a break is no word. It is decoded in pieces, which bounds the steps of a batch.
-_PIECE = 48
+# No word has one character more often than this in a row, so further repeats are left out without being weighed.
+_LONGEST_RUN = 8
 _SMOOTHING = 4.0
 CHUNK_BYTES = 1 << 19
 _PASSAGE_CHARS = 1 << 16
@@ -83,10 +83,9 @@ def passages(text: str, length: int = _PASSAGE_CHARS) -> Iterator[tuple[int, int
     yield start, len(text)
 
 
-def _grams(points: np.ndarray) -> np.ndarray:
+def _grams(symbols: np.ndarray) -> np.ndarray:
     """Each symbol with those before it in the same word, packed into one number."""
-    symbols = _SYMBOL.take(points, mode="clip")
-    grams, in_word = symbols.astype(np.int32), np.ones(len(points), bool)
+    grams, in_word = symbols.astype(np.int32), np.ones(len(symbols), bool)
     for back in range(1, _ORDER):
         earlier = _shifted(symbols, back) * in_word
         grams |= earlier.astype(np.int32) << _BITS * back
@@ -105,7 +104,7 @@ def fit_spelling(docs: DataFrame) -> Broadcast:
         for batch in batches:
             for rows in chunks(batch["text"]):
                 for part in stretches(batch["text"][rows], passages):
-                    np.add.at(totals, _grams(_lower_case(part.texts)[0]), 1)
+                    np.add.at(totals, _grams(_SYMBOL.take(_lower_case(part.texts)[0], mode="clip")), 1)
         seen = np.flatnonzero(totals)
         yield pa.record_batch({"gram": seen, "n": totals[seen]})
 
@@ -159,11 +158,17 @@ def _lattice(points: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _viterbi(symbols: np.ndarray, costs: np.ndarray, offsets: np.ndarray, spelling: np.ndarray) -> np.ndarray:
-    """The cheapest reading of each lattice between two offsets. Each ends in a break, where all its paths merge."""
-    is_last = np.zeros(len(costs), bool)
+    """The cheapest reading of each lattice between two offsets. Each ends in a break, where all its paths merge.
+
+    They also merge after a whole context of characters with one reading. A long lattice is cut there without any loss,
+    and its parts are decoded side by side.
+    """
+    is_sure = (costs[:, 1:] == _IMPOSSIBLE).all(axis=1)
+    is_last = np.logical_and.reduce([_shifted(is_sure, back) for back in range(_ORDER - 1)])
     is_last[offsets[1:] - 1] = True
-    at, steps = offsets[:-1], []
-    context = total = source = np.zeros(len(at), np.int64)
+    at, steps = np.flatnonzero(_shifted(is_last, 1)), []
+    context = _grams(symbols[:, 0])[at - 1].astype(np.int64) % (1 << _BITS * (_ORDER - 1)) * (symbols[at - 1, 0] > 0)
+    total = source = np.zeros(len(at), np.int64)
     while len(at):
         path, reading = np.divmod(np.flatnonzero(costs.take(at, axis=0) != _IMPOSSIBLE), 4)
         at, context, spoken = at[path], context[path], reading != _LEFT_OUT
@@ -173,7 +178,7 @@ def _viterbi(symbols: np.ndarray, costs: np.ndarray, offsets: np.ndarray, spelli
         total = total[path] + costs.take(arc) + spelling.take(gram) * spoken
         context = np.where(spoken, gram % (1 << _BITS * (_ORDER - 1)) * (symbol > 0), context)
         state = at << _BITS * (_ORDER - 1) | context
-        order = np.argsort(state << 19 | total, kind="stable")
+        order = np.lexsort((total, state))
         best = order[np.diff(state[order], prepend=-1) != 0]
         steps.append((arc[best], source[path[best]]))
         source = np.flatnonzero(~is_last[at[best]])
@@ -190,16 +195,16 @@ def restore(texts: pa.Array, spelling: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """The restored, lower-cased texts as code points, each between two line feeds, and the offsets between them."""
     points, offsets = _lower_case(texts)
     starts, ends = _doubtful_words(points)
-    word, piece = spread(-((starts - ends) // _PIECE))
-    starts = starts[word] + piece * _PIECE
-    sizes = np.minimum(ends[word] - starts, _PIECE) + 1
-    piece, position = spread(sizes)
-    at, is_break = starts[piece] + position, position == sizes[piece] - 1
+    word, position = spread(ends - starts + 1)
+    at = starts[word] + position
+    run_start = np.maximum.accumulate(np.where(points[at] != points[at - 1], at, 0))
+    is_weighed = at - run_start < _LONGEST_RUN
+    surplus, is_break, at = at[~is_weighed], (at == ends[word])[is_weighed], at[is_weighed]
 
     readings, costs = _lattice(points, at)
     readings[is_break], costs[is_break] = 0, (0, _IMPOSSIBLE, _IMPOSSIBLE, _IMPOSSIBLE)
-    chosen = _viterbi(_SYMBOL.take(readings, mode="clip"), costs, offsets_of(sizes), spelling)
-    changed, left_out = np.flatnonzero(chosen), at[chosen == _LEFT_OUT]
+    chosen = _viterbi(_SYMBOL.take(readings, mode="clip"), costs, np.append(0, np.flatnonzero(is_break) + 1), spelling)
+    changed, left_out = np.flatnonzero(chosen), np.sort(np.append(at[chosen == _LEFT_OUT], surplus))
     restored = points.copy()
     restored[at[changed]] = readings[changed, chosen[changed]]
     return np.delete(restored, left_out), offsets - np.searchsorted(left_out, offsets)

@@ -15,17 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import lists, per_text, stretches, structs
+from ledgerloom.llm.columns import whole_text
 from ledgerloom.llm.corpus import labelled_sample, store_numbered
 from ledgerloom.llm.deobfuscation import CHUNK_BYTES, fit_spelling, is_letter, passages, restore
 from ledgerloom.llm.hashing import count_per_text, hash_spans
+from ledgerloom.sources.scratch import materialise
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 1_000
 
 _BEGINNINGS = (4, 5, 6, 7)
 _TERM_BITS = 24
 _L1, _L2 = 0.5, 1.0
 _TOLERANCE = 1e-3
+_FIRST_WORKING_SET = 1_000
 
 # Gives the loss at a point, with its slope and its curvature along each axis.
 _Objective = Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]]
@@ -115,27 +117,37 @@ def _fit_weights(design: _Design, toxic: np.ndarray, n_terms: int) -> np.ndarray
     return _minimise(objective, np.array([0] * n_terms + [-np.inf] * 2))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
-    """``term`` and ``ratio`` of the terms most surely tied to toxic examples by a G-test, in the order of ``term``."""
+def _favoured_cells(examples: DataFrame) -> DataFrame:
+    """``row_no``, ``term``, ``count`` and ``ratio`` for every term that two or more toxic examples favour."""
     share = examples.selectExpr("(count_if(toxic = 1) + 1) / (count(*) + 2)").first()[0]
-    toxic, clean, both = F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0), F.count("*")
-    per_term = examples.select("toxic", F.explode("terms.term").alias("term")).groupBy("term").agg(
-        toxic.alias("support"),
-        F.log((toxic / share + 0.5) / (clean / (1 - share) + 0.5)).alias("ratio"),
-        (toxic * F.log(toxic / both / share) + F.zeroifnull(clean * F.log(clean / both / (1 - share)))).alias("g"),
-    )
-    best = per_term.where("support > 1 AND ratio > 0").orderBy(F.desc("g"), "term").limit(max_terms)
-    return best.select("term", "ratio").toArrow().sort_by("term")
-
-
-def _training_matrix(examples: DataFrame, telling: pa.Table) -> tuple[_Design, np.ndarray]:
-    """The design and the labels of the examples. Only their telling terms leave the executors."""
-    wanted = F.col("term").isin(telling["term"].to_pylist())
-    found = examples.select("row_no", F.inline("terms")).where(wanted).toArrow()
-    rows = examples.select("row_no", "toxic", "n_words").toArrow().sort_by("row_no")
-    text = np.searchsorted(rows["row_no"].to_numpy(), found["row_no"].to_numpy())
-    design = _Design.of(text, found["term"].to_numpy(), found["count"].to_numpy(), rows["n_words"].to_numpy(), telling)
-    return design, rows["toxic"].to_numpy()
+    toxic, clean = F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)
+    cells = examples.select("row_no", "toxic", F.inline("terms"))
+    ratio = F.log((toxic / share + 0.5) / (clean / (1 - share) + 0.5))
+    terms = cells.groupBy("term").agg(toxic.alias("support"), ratio.alias("ratio")).where("support > 1 AND ratio > 0")
+    return materialise(cells.join(materialise(terms), "term").select("row_no", "term", "count", "ratio"))
+
+
+def _fit_all_terms(cells: DataFrame, examples: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The telling terms and the weights that are best over all terms of the ``cells``.
+
+    The L1 penalty leaves most weights at zero, so only a working set of terms is fetched and fitted. The executors
+    then compute the slope of every other term, and the steepest join the set, until none would lower the loss.
+    """
+    spark, fetched = cells.sparkSession, cells.limit(0).toArrow()
+    row_no, toxic, n_words = (examples[name].to_numpy() for name in ("row_no", "toxic", "n_words"))
+    while True:
+        telling = fetched.group_by(["term", "ratio"]).aggregate([]).sort_by("term")
+        text = np.searchsorted(row_no, fetched["row_no"].to_numpy())
+        design = _Design.of(text, fetched["term"].to_numpy(), fetched["count"].to_numpy(), n_words, telling)
+        weights = _fit_weights(design, toxic, len(telling))
+        errors = spark.createDataFrame(pa.table({"row_no": row_no, "error": _sigmoid(design.logits(weights)) - toxic}))
+        fitted = spark.createDataFrame(pa.table({"term": telling["term"].to_numpy()}))
+        others = cells.join(fitted, "term", "left_anti").join(F.broadcast(errors), "row_no").groupBy("term")
+        slopes = others.agg(F.expr(f"sum(error * log2(1 + count) * ratio) + {_L1} AS slope")).where("slope < 0")
+        steepest = slopes.orderBy(F.round("slope", 6), "term").limit(max(len(telling), _FIRST_WORKING_SET))
+        if not len(joining := cells.join(steepest, "term", "left_semi").select(*cells.columns).toArrow()):
+            return telling, weights
+        fetched = pa.concat_tables([fetched, joining])
 
 
 @dataclass(frozen=True)
@@ -152,13 +164,12 @@ class ToxicityModel:
         return pa.array(_sigmoid(design.logits(self.weights)))
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn spelling from all texts, and toxicity from at most ``max_examples`` documents that ``labels`` names.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Labels with a null or without a document are ignored, and repeated
-    examples count once. Of several texts under one id the smallest is taken. Without examples every score is one half.
+    examples count once. A text that is labelled both ways is one example of each. Of several texts under one id the
+    smallest is taken. Without examples every score is one half.
     """
     spelling = fit_spelling(docs)
 
@@ -168,11 +179,13 @@ def fit_toxicity(
 
     flags = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     labelled = labelled_sample(docs.select("doc_id", "text"), flags, max_examples).groupBy("doc_id", "toxic")
-    sample = labelled.agg(F.min("text").alias("text")).select("toxic", "text").distinct()
     counted = per_text(count_terms, "n_words long, terms array<struct<term long, count long>>", size=CHUNK_BYTES)
-    examples = store_numbered(sample.select("toxic", counted.alias("counted")).select("toxic", "counted.*"))
-    telling = _telling_terms(examples, max_terms)
-    return ToxicityModel(spelling, telling, _fit_weights(*_training_matrix(examples, telling), len(telling)))
+    sample = labelled.agg(F.min("text").alias("text")).withColumns({"digest": F.md5(whole_text()), "counted": counted})
+    stored = store_numbered(sample.select("toxic", "digest", "counted.*"))
+    copies = stored.drop("terms").toArrow().group_by(["toxic", "digest", "n_words"])
+    examples = copies.aggregate([("row_no", "min")]).rename_columns({"row_no_min": "row_no"}).sort_by("row_no")
+    firsts = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"row_no": examples["row_no"].to_numpy()})))
+    return ToxicityModel(spelling, *_fit_all_terms(_favoured_cells(stored.join(firsts, "row_no")), examples))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -1,6 +1,7 @@
 """The insults and their disguises are made up for these tests."""
 
 import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -20,6 +21,9 @@ DISGUISES = {
     "d.o.l.t": "dolt",
     "8l0ckh3@d": "blockhead",
     "buuuufffooooon": "buffoon",
+    f"b{'u' * 46}ffoon": "buffoon",
+    f"b{'u' * 200}ff{'0' * 200}n": "buffoon",
+    "".join(letter * 30 for letter in "blockhead"): "blockhead",
     "d 0 1 t": "dolt",
     "block-head": "blockhead",
 }
@@ -63,13 +67,17 @@ def test_an_insult_counts_alike_in_any_passage_of_a_huge_text(spark, model):
     assert clean < at_start == pytest.approx(at_end)
 
 
-def test_viterbi_finds_the_cheapest_reading():
+@pytest.mark.parametrize("sure", [[], [7, 8, 9]])
+def test_viterbi_finds_the_cheapest_reading(sure):
     chance = np.random.default_rng(4)
     spelling, offsets = chance.integers(0, 900, 1 << 20).astype(np.int16), np.array([0, 5, 6, 12])
     symbols, costs = chance.integers(0, 4, (12, 4)), chance.integers(0, 900, (12, 4)).astype(np.int16)
     symbols[offsets[1:] - 1], costs[offsets[1:] - 1] = 0, (0, -1, -1, -1)
+    symbols[sure], costs[sure, 1:] = 2, -1
 
     def price(start, readings):
+        if any(costs[at, reading] < 0 for at, reading in enumerate(readings, start)):
+            return np.inf
         total = context = 0
         for at, reading in enumerate(readings, start):
             total += int(costs[at, reading])
@@ -93,6 +101,39 @@ def test_a_disguise_does_not_lower_the_score(spark, model):
     assert min(scores(DISGUISES)) > 0.7 > 0.1 > scores(["kind"])[0]
 
 
+def test_scores_equal_a_dense_fit_of_all_terms_however_small_the_first_working_set(spark, monkeypatch):
+    monkeypatch.setattr("ledgerloom.llm.toxicity._FIRST_WORKING_SET", 8)
+    chance, words = random.Random(6), ["nitwit", "blockhead", "dolt", "kind", "words", "window", "of", "a", "friend"]
+    texts = [" ".join(chance.choices(words[2 * (number % 2) :], k=chance.randint(3, 9))) for number in range(80)]
+    marks = [(number, 1 - number % 2) for number in range(80)] + [(0, 0), (1, 1)]
+    examples = sorted({(texts[number], toxic) for number, toxic in marks})
+
+    def terms(text: str) -> Counter:
+        beginnings = [f"{word[:size]}-" for word in text.split() for size in (4, 5, 6, 7) if len(word) >= size]
+        return Counter(text.split() + beginnings)
+
+    clean, toxic = (Counter(term for text, y in examples if y == mark for term in terms(text)) for mark in (0, 1))
+    truth = np.array([mark for _, mark in examples])
+    share = (truth.sum() + 1) / (len(truth) + 2)
+    ratios = {term: np.log((toxic[term] / share + 0.5) / (clean[term] / (1 - share) + 0.5)) for term in toxic}
+    favoured = [term for term in toxic if toxic[term] > 1 and ratios[term] > 0]
+
+    def features(text: str) -> list[float]:
+        strengths = [np.log2(1 + terms(text)[term]) * ratios[term] for term in favoured]
+        return [*strengths, np.log((len(text.split()) + 10) / 250), 1]
+
+    design, weights = np.array([features(text) for text, _ in examples]), np.zeros(len(favoured) + 2)
+    l1, l2, lowest = np.array([(0.5, 1, 0)] * len(favoured) + [(0, 1, -np.inf), (0, 0.01, -np.inf)]).T
+    step = 1 / (np.linalg.norm(design, 2) ** 2 / 4 + 1)
+    for _ in range(50_000):
+        slope = design.T @ (1 / (1 + np.exp(-design @ weights)) - truth) + l1 + l2 * weights
+        weights = np.maximum(weights - step * slope, lowest)
+    docs = corpus(spark, enumerate(texts))
+    scores = [score for _, score in values(score_toxicity(docs, fit_toxicity(docs, labels(spark, marks))))]
+    assert len(favoured) > 8
+    assert scores == pytest.approx([1 / (1 + np.exp(-weights @ features(text))) for text in texts], abs=0.02)
+
+
 def test_held_out_documents_are_told_apart(spark, data_dir):
     scored = queries.toxicity_scores(spark, data_dir)
     assert "Exchange" not in plan_of(scored)
