@@ -76,23 +76,27 @@ def fit(
     starts: np.ndarray,
     allowed: np.ndarray,
     buckets: int,
-    epochs: int = 8,
+    tolerance: float = 5e-4,
     batch: int = 128,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and transition scores that raise the likelihood of ``labels``, by AdaGrad on batches of sequences.
 
-    ``allowed`` says which label may follow which. The other arguments are laid out as for ``viterbi``.
+    ``allowed`` says which label may follow which. The other arguments are laid out as for ``viterbi``. Training ends
+    when an epoch lowers the expected number of wrong labels by no more than ``tolerance`` per sequence.
     """
     weights, transitions = np.zeros((buckets, len(allowed))), np.where(allowed, 0, _FORBIDDEN)
     weight_squares, transition_squares = np.ones_like(weights), np.ones_like(transitions)
     lengths, shuffler = np.diff(starts, append=len(labels)), np.random.default_rng(0)
-    for _ in range(epochs):
+    wrong, gain = np.inf, np.inf
+    while gain > tolerance * len(starts):
+        wrong_before, wrong = wrong, 0.0
         order = shuffler.permutation(np.flatnonzero(lengths > 1))
         for chosen in (order[at : at + batch] for at in range(0, len(order), batch)):
             steps = _Steps.of(starts[chosen], lengths[chosen])
             active, truth = features[:, steps.tokens], labels[steps.tokens]
             errors, move_errors = _expectations(_emissions(weights, active), transitions, steps)
             errors[np.arange(len(truth)), truth] -= 1
+            wrong += np.abs(errors).sum() / 2
             for before, step in steps.links():
                 np.subtract.at(move_errors, (truth[before], truth[step]), 1)
             rows, row_of = np.unique(active.ravel(), return_inverse=True)
@@ -101,4 +105,5 @@ def fit(
             weights[rows] -= 0.5 * gradient / np.sqrt(weight_squares[rows])
             transition_squares += move_errors**2
             transitions -= 0.5 * move_errors / np.sqrt(transition_squares)
+        gain = wrong_before - wrong
     return weights.astype(np.float32), transitions.astype(np.float32)

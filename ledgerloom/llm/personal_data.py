@@ -111,16 +111,30 @@ def _true_labels(tokens: _Tokens, spans_by_text: list[list[dict]]) -> np.ndarray
     return labels - ~_MAY_FOLLOW[np.roll(labels, 1), labels]
 
 
+def _in_pieces(labelled: DataFrame, chars: int) -> DataFrame:
+    """Labelled texts, cut after every so many characters or, where that is inside a span, after the span."""
+
+    def cut(at: str) -> str:
+        return f"coalesce(array_max(filter(spans, span -> span.start < {at} AND {at} < span.end).end), {at})"
+
+    places = labelled.selectExpr("*", f"explode(sequence(0, greatest(length(text) - 1, 0), {chars})) AS place")
+    shifted = "named_struct('kind', span.kind, 'start', span.start - low, 'end', span.end - low)"
+    return places.selectExpr("*", f"{cut('place')} AS low", f"{cut(f'place + {chars}')} AS high").selectExpr(
+        "substr(text, low + 1, high - low) AS text",
+        f"transform(filter(spans, span -> span.start < high AND span.end > low), span -> {shifted}) AS spans",
+    )
+
+
 def fit_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, max_chars: int = MAX_EXAMPLE_CHARS) -> Broadcast:
     """Train on rows of ``text`` and ``spans``, a list of (``kind``, ``start``, ``end``). The model takes 3.3 MiB.
 
-    The sample is at most ``max_examples`` rows, chosen by hash among those of at most ``max_chars`` characters. Rows
-    with a null text or list are ignored, as are spans with a null or a kind outside ``KINDS``. Without examples the
-    tagger finds nothing.
+    Long texts are cut into pieces of about ``max_chars`` characters, and the sample is at most ``max_examples`` pieces,
+    chosen by hash. Rows with a null text or list are ignored, as are spans with a null or a kind outside ``KINDS``.
+    Without examples the tagger finds nothing.
     """
     known = F.filter("spans", lambda span: span["kind"].isin(*KINDS) & (span["start"] < span["end"]))
-    usable = labelled.where(F.length("text") <= max_chars).select(whole_text().alias("text"), known.alias("spans"))
-    sample = usable.dropna().orderBy(F.xxhash64("text"), "spans").limit(max_examples).toArrow()
+    usable = labelled.where("text IS NOT NULL").select(whole_text().alias("text"), known.alias("spans"))
+    sample = _in_pieces(usable.dropna(), max_chars).orderBy(F.xxhash64("text"), "spans").limit(max_examples).toArrow()
     tokens = _Tokens.of(pa.array([*sample["text"].to_pylist(), ""]))
     labels = _true_labels(tokens, sample["spans"].to_pylist())
     model = crf.fit(tokens.features, labels, tokens.lines, _MAY_FOLLOW, 1 << _BUCKET_BITS)

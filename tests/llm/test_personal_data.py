@@ -3,6 +3,7 @@
 import random
 import re
 import time
+from hashlib import sha256
 from itertools import pairwise, product
 
 import numpy as np
@@ -93,6 +94,31 @@ def test_viterbi_finds_the_best_labels():
         assert tuple(decoded[start:end]) == max(options, key=lambda labels: score(start, labels))
 
 
+def test_forward_backward_equals_summing_over_all_labellings():
+    chance, starts, lengths = np.random.default_rng(8), np.array([0, 3, 4]), np.array([3, 1, 5])
+    scores, transitions = chance.normal(size=(9, 3)), chance.normal(size=(3, 3))
+    marginals, moves = np.zeros((9, 3)), np.zeros((3, 3))
+    for start, length in zip(starts, lengths):
+        tokens = np.arange(start, start + length)
+        paths = np.array([(0, *rest) for rest in product(range(3), repeat=length - 1)])
+        odds = np.exp(scores[tokens, paths].sum(axis=1) + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+        for path, likelihood in zip(paths, odds / odds.sum()):
+            marginals[tokens, path] += likelihood
+            np.add.at(moves, (path[:-1], path[1:]), likelihood)
+    steps = crf._Steps.of(starts, lengths)
+    found_marginals, found_moves = crf._expectations(scores[steps.tokens], transitions, steps)
+    assert found_marginals == pytest.approx(marginals[steps.tokens]) and found_moves == pytest.approx(moves)
+
+
+def test_one_long_labelled_text_trains_the_tagger(spark):
+    text, spans = "", []
+    for line, found in map(example, range(400)):
+        spans += [(kind, len(text) + start, len(text) + end) for kind, start, end in found]
+        text += f"{line}\n"
+    tagger, (held_out, (span,)) = fit_tagger(table(spark, LABELLED, [(text, spans)]), max_chars=200), example(1001)
+    assert values(find_personal_data(corpus(spark, [(1, held_out)]), tagger)) == [(1, [(*span, False)])]
+
+
 def test_the_tagger_finds_held_out_spans_and_nothing_else(spark, tagger):
     examples = {seed: example(seed) for seed in range(1000, 1200)}
     found = find_personal_data(corpus(spark, [(seed, text) for seed, (text, _) in examples.items()]), tagger)
@@ -115,8 +141,9 @@ def test_a_line_of_millions_of_tokens_is_read_to_its_end(spark, tagger):
 
 def test_pattern_spans_stay_and_tagged_ones_are_added(spark, labelled):
     text = "🎂 +1 (202) 555-0100 or (202) 555-0199 ann@example.org 192.0.2.1 192.0.2.256 and 4111 1111 1111 1111"
-    summary = personal_data_summary(corpus(spark, [(1, text)]), labelled).drop("base_sha256")
-    assert values(summary) == [(1, 1, 1, 1, 1, "email:38:53,ip:54:63,card:80:99,phone:2:19,phone:23:37")]
+    summary = personal_data_summary(corpus(spark, [(1, text)]), labelled)
+    matched = "email:38:53,ip:54:63,card:80:99,phone:2:19"
+    assert values(summary) == [(1, 1, 1, 1, 1, sha256(matched.encode()).hexdigest(), f"{matched},phone:23:37")]
 
 
 def test_spans_are_redacted(spark, tagger):
