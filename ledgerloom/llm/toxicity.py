@@ -27,7 +27,7 @@ _BEGINNINGS = (4, 5, 6, 7)
 _TERM_BITS = 24
 _L1, _L2 = 0.5, 1.0
 _TOLERANCE = 1e-3
-_FIRST_WORKING_SET = 1_000
+_FIRST_WORKING_SET = 256
 
 # Gives the loss at a point, with its slope and its curvature along each axis.
 _Objective = Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]]
@@ -127,11 +127,21 @@ def _favoured_cells(examples: DataFrame) -> DataFrame:
     return materialise(cells.join(materialise(terms), "term").select("row_no", "term", "count", "ratio"))
 
 
+def _promising_terms(cells: DataFrame, predictions: DataFrame, limit: int) -> DataFrame:
+    """Of the terms whose weight would rise from zero, those by which a Newton step lowers the loss most."""
+    strength = F.log2(1 + F.col("count")) * F.col("ratio")
+    slope = F.sum((F.col("likely") - F.col("toxic")) * strength) + _L1
+    curvature = F.sum(F.col("likely") * (1 - F.col("likely")) * strength**2) + _L2
+    terms = cells.join(F.broadcast(predictions), "row_no").groupBy("term")
+    gains = terms.agg(slope.alias("slope"), F.round(slope**2 / curvature, 6).alias("gain")).where("slope < 0")
+    return gains.orderBy(F.desc("gain"), "term").limit(limit)
+
+
 def _fit_all_terms(cells: DataFrame, examples: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """The telling terms and the weights that are best over all terms of the ``cells``.
 
     The L1 penalty leaves most weights at zero, so only a working set of terms is fetched and fitted. The executors
-    then compute the slope of every other term, and the steepest join the set, until none would lower the loss.
+    then compute the slope of every other term, and the most promising join the set, until none would lower the loss.
     """
     spark, fetched = cells.sparkSession, cells.limit(0).toArrow()
     row_no, toxic, n_words = (examples[name].to_numpy() for name in ("row_no", "toxic", "n_words"))
@@ -140,12 +150,10 @@ def _fit_all_terms(cells: DataFrame, examples: pa.Table) -> tuple[pa.Table, np.n
         text = np.searchsorted(row_no, fetched["row_no"].to_numpy())
         design = _Design.of(text, fetched["term"].to_numpy(), fetched["count"].to_numpy(), n_words, telling)
         weights = _fit_weights(design, toxic, len(telling))
-        errors = spark.createDataFrame(pa.table({"row_no": row_no, "error": _sigmoid(design.logits(weights)) - toxic}))
-        fitted = spark.createDataFrame(pa.table({"term": telling["term"].to_numpy()}))
-        others = cells.join(fitted, "term", "left_anti").join(F.broadcast(errors), "row_no").groupBy("term")
-        slopes = others.agg(F.expr(f"sum(error * log2(1 + count) * ratio) + {_L1} AS slope")).where("slope < 0")
-        steepest = slopes.orderBy(F.round("slope", 6), "term").limit(max(len(telling), _FIRST_WORKING_SET))
-        if not len(joining := cells.join(steepest, "term", "left_semi").select(*cells.columns).toArrow()):
+        predictions = pa.table({"row_no": row_no, "toxic": toxic, "likely": _sigmoid(design.logits(weights))})
+        others = cells.join(spark.createDataFrame(pa.table({"term": telling["term"].to_numpy()})), "term", "left_anti")
+        promising = _promising_terms(others, spark.createDataFrame(predictions), max(len(telling), _FIRST_WORKING_SET))
+        if not len(joining := cells.join(promising, "term", "left_semi").select(*cells.columns).toArrow()):
             return telling, weights
         fetched = pa.concat_tables([fetched, joining])
 
