@@ -18,7 +18,7 @@ from ledgerloom.plans.reading import DEFAULT_READER, StatementReader
 from ledgerloom.plans.warehouse import Warehouse, build_warehouse, one_at_a_time, store_explanations
 from ledgerloom.session import run_together
 from ledgerloom.sources.files import NoStatementsFound
-from ledgerloom.sources.scratch import materialise
+from ledgerloom.sources.scratch import materialise, own_scratch
 
 log = logging.getLogger(__name__)
 
@@ -140,10 +140,8 @@ def refresh_warehouse(
     named_file: str | None = None,
 ) -> Row:
     """Land all new ``files``, or just the one with the path ``named_file``, and then ``run_warehouse``."""
-    if named_file is None:
-        chosen = _new_files(warehouse, files)
-    else:
-        chosen = files.where(F.col("path") == named_file)
-        if chosen.isEmpty():
+    with own_scratch(warehouse.spark):
+        chosen = _new_files(warehouse, files) if named_file is None else files.where(F.col("path") == named_file)
+        if named_file is not None and chosen.isEmpty():
             raise NoStatementsFound(f"No statement file found: no upload has the path {named_file}")
-    return ingest(warehouse, chosen, run_at, run_label(run_at), z, reader)
+        return ingest(warehouse, chosen, run_at, run_label(run_at), z, reader)

@@ -28,7 +28,7 @@ from ledgerloom.schemas import ACCOUNT_NAMES, CATEGORY_RULES
 from ledgerloom.session import run_together
 from ledgerloom.sources.catalog import Namespace
 from ledgerloom.sources.locks import RunLock
-from ledgerloom.sources.scratch import checkpoint, materialise
+from ledgerloom.sources.scratch import checkpoint, materialise, own_scratch
 from ledgerloom.sources.tables import Snapshots, Table
 
 log = logging.getLogger(__name__)
@@ -255,6 +255,11 @@ def build_warehouse(warehouse: Warehouse, run_at: datetime, z: float = DEFAULT_Z
     Facts are only added, unless ``full_refresh`` asks to re-categorise and re-score them all. Failed tests remove no
     rows and stop nothing; the result says whether all passed.
     """
+    with own_scratch(warehouse.spark):
+        return _build(warehouse, run_at, z, full_refresh)
+
+
+def _build(warehouse: Warehouse, run_at: datetime, z: float, full_refresh: bool) -> bool:
     spark, fact = warehouse.spark, warehouse.fact
     rules, rulebook = warehouse.rules.last_number(), warehouse.rulebook()
     extension = extend_fact(warehouse, z, full_refresh)

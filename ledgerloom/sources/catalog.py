@@ -99,14 +99,17 @@ class Namespace:
         return dict(zip(tables, run_together(self.spark, *switches), strict=True))
 
     def _switch(self, name: str, table: Table) -> DataFrame:
-        current, schema, view = table.current(), table.stored_schema(), f"`{self.name}`.`{name}`"
-        stored = self._hidden_name(name, table.path, table.format, schema.json())
+        path, current, schema = table.path, table.current(), table.stored_schema()
+        stored, view = self._hidden_name(name, path, table.format, schema.json()), f"`{self.name}`.`{name}`"
         if not self.spark.catalog.tableExists(stored):
             self.declare(stored, table, schema.toDDL())
         next_batch = int(dict(self.spark.sql(f"SHOW TBLPROPERTIES {stored}").collect()).get(_NEXT_BATCH, 0))
         if batches := list(filter(table.has, range(max(next_batch, current.start), current.stop))):
             self.register(stored, table, [(batch, value) for batch in batches for value in _values(table, batch)])
             self.spark.sql(f"ALTER TABLE {stored} SET TBLPROPERTIES ('{_NEXT_BATCH}' = '{current.stop}')")
+        if table.path != path:
+            # A full refresh in another process has moved the table meanwhile.
+            return self._switch(name, table)
         rows = f"SELECT {', '.join(table.shown(schema))} FROM {stored}"
         verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
         confirm_leases()

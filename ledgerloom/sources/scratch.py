@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.sources.storage import Storage
+
+_run_folder: ContextVar[str | None] = ContextVar("run_folder", default=None)
+
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -23,7 +30,22 @@ def scratch_name(purpose: str) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path under the checkpoint folder that nothing else uses."""
-    return f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_run_folder.get() or _checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[str]:
+    """Put every ``scratch_path`` of a run under one new folder, which is given to the caller and removed afterwards.
+
+    DataFrames that were materialised inside cannot be read outside.
+    """
+    parent = _checkpoint_folder(spark)
+    with Storage(spark, parent).temporary(parent) as folder:
+        outer = _run_folder.set(folder)
+        try:
+            yield folder
+        finally:
+            _run_folder.reset(outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -64,12 +64,18 @@ class Storage:
             stream.close()
 
     @contextmanager
-    def staging(self, parent: str) -> Iterator[str]:
-        """A new hidden path in a folder, to be filled and passed to ``claim``. A failed job leaves it behind."""
+    def temporary(self, parent: str) -> Iterator[str]:
+        """A new hidden folder within another, which is removed afterwards. A failed job leaves it for inspection."""
         own = f"{parent}/_unfinished-{uuid.uuid4().hex}"
-        yield f"{own}/{NOTE}"
+        yield own
         self._files.delete(self._path(own), True)
 
+    @contextmanager
+    def staging(self, parent: str) -> Iterator[str]:
+        """A ``temporary`` path, to be filled and passed to ``claim``."""
+        with self.temporary(parent) as own:
+            yield f"{own}/{NOTE}"
+
     def claim(self, staged: str, folder: str, note: Mapping) -> bool:
         """Create a folder with the staged files and a note, in one step. Of several writers exactly one succeeds.
 

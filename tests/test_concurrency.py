@@ -1,8 +1,11 @@
 """Writers and runs that overlap."""
 
+import subprocess
+import sys
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 from threading import Barrier
 from unittest import mock
 
@@ -17,6 +20,18 @@ from ledgerloom.sources.storage import Storage
 from ledgerloom.sources.tables import BatchTaken, Table
 from tests.builders import at, debits, landed, uploads, values
 
+# Another application that takes the lock, and ends without giving it back when its input is closed.
+OTHER_APPLICATION = """
+import os, sys
+from ledgerloom.session import build_session
+from ledgerloom.sources.locks import RunLock
+
+with RunLock(build_session("local[1]"), sys.argv[1], lease_seconds=5).held():
+    print("holding", flush=True)
+    sys.stdin.read()
+    os._exit(1)
+"""
+
 
 def neck_and_neck(writers: int):
     """A context in which the first writers all finish their files before any of them claims a name."""
@@ -110,6 +125,16 @@ def test_waiting_runs_take_turns_even_if_they_fail(spark, tmp_path):
     assert events == ["start", "end"] * 4
 
 
+def test_a_run_in_another_process_blocks_until_shortly_after_it_dies(spark, tmp_path):
+    command, root = [sys.executable, "-c", OTHER_APPLICATION, str(tmp_path)], Path(__file__).parents[1]
+    with subprocess.Popen(command, cwd=root, stdin=subprocess.PIPE, stdout=subprocess.PIPE, text=True) as other:
+        assert "holding\n" in other.stdout
+        with pytest.raises(RunActive, match=f"process {other.pid} "), RunLock(spark, str(tmp_path)).held():
+            pass
+    with RunLock(spark, str(tmp_path), wait_seconds=60).held():
+        assert not list(tmp_path.glob("*/released"))
+
+
 def test_a_long_run_keeps_its_lease(spark, tmp_path):
     with RunLock(spark, str(tmp_path), lease_seconds=2).held(), pytest.raises(RunActive):
         with RunLock(spark, str(tmp_path), wait_seconds=3).held():

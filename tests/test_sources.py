@@ -1,15 +1,17 @@
 import sys
 from contextlib import nullcontext
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.schemas import CATEGORY_RULES
+from ledgerloom.session import run_together
 from ledgerloom.sources import decoding
 from ledgerloom.sources.files import NoStatementsFound, UploadFolder, admit_statements, scan_statements
 from ledgerloom.sources.rules import read_rule_file, seed_rules, write_rule_file
-from ledgerloom.sources.scratch import scratch_path
+from ledgerloom.sources.scratch import materialise, own_scratch, scratch_path
 from ledgerloom.sources.tables import Snapshots, Table
 from tests.builders import file_of, table, uploads, values
 
@@ -66,6 +68,15 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch_path(spark, "a") != scratch_path(spark, "a")
 
 
+def test_a_run_releases_its_own_scratch_and_no_other(spark):
+    kept = materialise(spark.range(3))
+    with own_scratch(spark) as folder:
+        run_together(spark, lambda: materialise(kept), lambda: materialise(kept))
+        assert len(list(Path(folder.removeprefix("file:")).iterdir())) == 2
+    assert not Path(folder.removeprefix("file:")).exists() and kept.count() == 3
+    assert folder not in scratch_path(spark, "a")
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
