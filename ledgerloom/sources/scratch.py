@@ -4,13 +4,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.sources.storage import Storage
 
-_run_folder: ContextVar[str | None] = ContextVar("run_folder", default=None)
+# A local property of the running thread, which the threads of ``run_together`` inherit.
+_RUN_FOLDER = "ledgerloom.scratch"
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -30,7 +30,8 @@ def scratch_name(purpose: str) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path under the checkpoint folder that nothing else uses."""
-    return f"{_run_folder.get() or _checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    shared = _checkpoint_folder(spark)
+    return f"{spark.sparkContext.getLocalProperty(_RUN_FOLDER) or shared}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -39,13 +40,13 @@ def own_scratch(spark: SparkSession) -> Iterator[str]:
 
     DataFrames that were materialised inside cannot be read outside.
     """
-    parent = _checkpoint_folder(spark)
+    parent, outer = _checkpoint_folder(spark), spark.sparkContext.getLocalProperty(_RUN_FOLDER)
     with Storage(spark, parent).temporary(parent) as folder:
-        outer = _run_folder.set(folder)
+        spark.sparkContext.setLocalProperty(_RUN_FOLDER, folder)
         try:
             yield folder
         finally:
-            _run_folder.reset(outer)
+            spark.sparkContext.setLocalProperty(_RUN_FOLDER, outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
