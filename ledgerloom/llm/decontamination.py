@@ -2,7 +2,8 @@
 
 Every window of an item is a set of positioned shingles. A stretch of a document that contains enough of them must
 contain one of the window's rarest few, its prefix, so only those are joined. Length and position bounds then drop
-the matches around which the window cannot fit, and the rest are verified word by word.
+the matches around which the window cannot fit, and the rest are verified word by word. Equal windows are joined
+once, however often and in however many items they occur, and their items are attached to each document at the end.
 
 The corpus is scanned twice, for the shingles' rarity and for the join, and its texts are never shuffled. The
 benchmark may have any size: tasks get only a Bloom filter of fixed size, whose false positives the join removes.
@@ -66,7 +67,10 @@ class _ShingleFilter:
 
 
 def _item_windows(benchmark: DataFrame, window: int, shingle: int, containment: float) -> DataFrame:
-    """One stored row per window: its ``passage`` of words, its shingles, and how many of them are ``needed``."""
+    """One stored row per distinct window: its ``passage`` of words, its shingles, and how many of them are ``needed``.
+
+    ``item_ids`` lists the items that hold it, and ``owners`` is a digest of that list.
+    """
 
     def hash_shingles(texts: pa.Array) -> pa.Array:
         text, shingles = Words.of(texts).shingles(shingle)
@@ -84,7 +88,8 @@ def _item_windows(benchmark: DataFrame, window: int, shingle: int, containment:
         "width": F.least(F.size("passage"), F.lit(shingle)),
         "needed": F.ceil(F.round(F.size("shingles") * containment, 9)),
     }
-    return store_numbered(windows.withColumns(sizes))
+    distinct = windows.groupBy("passage", "shingles").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return store_numbered(distinct.withColumns({**sizes, "owners": F.sha2(F.to_json("item_ids"), 256)}))
 
 
 def _corpus_counts(docs: DataFrame, wanted: _ShingleFilter) -> DataFrame:
@@ -106,7 +111,7 @@ def _prefixes(docs: DataFrame, windows: DataFrame, widths: Sequence[int]) -> Dat
     counted = shingles.join(_corpus_counts(docs, _ShingleFilter.of(shingles, widths)), "shingle", "left")
     rarity = F.row_number().over(Window.partitionBy("row_no").orderBy("occurrences", "shingle", "offset"))
     prefixes = counted.withColumn("rarity", rarity).where("rarity <= size(shingles) - needed + 1")
-    return materialise(prefixes.select("shingle", "offset", "item_id", "passage", "width", "needed"))
+    return materialise(prefixes.select("shingle", "offset", "owners", "passage", "width", "needed"))
 
 
 def _scan(docs: DataFrame, prefixes: _ShingleFilter, window: int) -> DataFrame:
@@ -128,7 +133,7 @@ def _scan(docs: DataFrame, prefixes: _ShingleFilter, window: int) -> DataFrame:
 
 
 def _occurrences(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """``row_no``, ``item_id`` and the ``first`` and ``last`` word of every stretch that contains a window."""
+    """``row_no``, ``owners`` and the ``first`` and ``last`` word of every stretch that contains a window."""
     candidates = scanned.select("row_no", "n_words", F.inline("probes")).join(prefixes, "shingle")
     first, length = F.col("position") - F.col("offset"), F.size("passage")
     fits = (first >= 0) & (first + length <= F.col("n_words"))
@@ -139,7 +144,7 @@ def _occurrences(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
 
     stretch = F.slice(words("context"), F.expr("int(lead - offset + 1)"), length)
     verified = candidates.where(F.when(fits, let(stretch, shared_shingles) >= F.col("needed")))
-    return verified.select("row_no", "item_id", first.alias("first"), (first + length - 1).alias("last"))
+    return verified.select("row_no", "owners", first.alias("first"), (first + length - 1).alias("last"))
 
 
 def _spans(positions: Column) -> Column:
@@ -151,15 +156,15 @@ def _spans(positions: Column) -> Column:
 
 def _search(
     docs: DataFrame, benchmark: DataFrame, window: int, shingle: int, containment: float
-) -> tuple[DataFrame, DataFrame]:
-    """The scanned documents, and the occurrences of windows in them."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The scanned documents, the windows, and the occurrences of those in the documents."""
     if not (1 <= shingle <= window and 0 < containment <= 1):
         raise ValueError("A shingle must fit into a window, and containment must be above 0 and at most 1.")
     windows = _item_windows(benchmark, window, shingle, containment)
     widths = [row.width for row in windows.select("width").distinct().collect()]
     prefixes = _prefixes(docs, windows, widths)
     scanned = _scan(docs, _ShingleFilter.of(prefixes, widths), window)
-    return scanned, _occurrences(scanned, prefixes)
+    return scanned, windows, _occurrences(scanned, prefixes)
 
 
 def find_contamination(
@@ -179,14 +184,15 @@ def find_contamination(
     item counts once. An item with a null id hits words but is not listed. Other columns are ignored, and an empty
     benchmark hits nothing.
     """
-    scanned, occurrences = _search(docs, benchmark, window, shingle, containment)
+    scanned, windows, occurrences = _search(docs, benchmark, window, shingle, containment)
     covered = F.transform(F.collect_set(F.struct("first", "last")), lambda run: F.sequence(run["first"], run["last"]))
-    hits = occurrences.groupBy("row_no").agg(
-        F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
+    hit_words = F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit")
+    hits = materialise(occurrences.groupBy("row_no").agg(hit_words, F.collect_set("owners").alias("owners")))
+    members = materialise(windows.dropDuplicates(["owners"]).select("owners", F.explode("item_ids").alias("item_id")))
+    of_items = hits.select("row_no", F.explode("owners").alias("owners")).join(members, "owners").groupBy("row_no")
+    items = of_items.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     hit = F.coalesce("hit", F.array())
-    return scanned.join(hits, "row_no", "left").select(
+    return scanned.join(hits, "row_no", "left").join(items, "row_no", "left").select(
         "doc.doc_id",
         "n_words",
         F.size(hit).cast("long").alias("n_hit"),
@@ -203,6 +209,6 @@ def drop_contaminated(
     containment: float = 1.0,
 ) -> DataFrame:
     """The rows, with all their columns and repeats, in which ``find_contamination`` hits no word."""
-    scanned, occurrences = _search(docs, benchmark, window, shingle, containment)
+    scanned, _, occurrences = _search(docs, benchmark, window, shingle, containment)
     contaminated = scanned.join(occurrences.select("row_no").distinct(), "row_no", "left_semi")
     return drop_documents(docs, materialise(contaminated.select("doc")))

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerloom.llm.columns import WORD, document_key
 from ledgerloom.llm.corpus import drop_documents, keep_documents
-from ledgerloom.llm.decontamination import drop_contaminated, find_contamination
+from ledgerloom.llm.decontamination import _search, drop_contaminated, find_contamination
 from tests.builders import table, values
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, REPEATED_TEXT, corpus, in_order, plan_of, with_clashing_columns
 
@@ -58,6 +58,17 @@ def test_the_join_finds_what_brute_force_finds(spark, settings):
     assert values(found.drop("spans")) == [(doc_id, *brute_force(text, benchmark, *settings)) for doc_id, text in docs]
 
 
+def test_equal_windows_are_joined_once(spark):
+    prompt = f"{ITEM} please answer the following question"
+    benchmark = [(0, "0 " * 500), *((item_id, f"{prompt} about topic{item_id}") for item_id in range(1, 1001))]
+    docs = [(1, "0 " * 2000), (2, f"{prompt} " * 20), (3, f"the {prompt} about topic7")]
+    *_, occurrences = _search(corpus(spark, docs), items(spark, benchmark), 10, 3, 1.0)
+    assert occurrences.count() <= sum(len(text.split()) for _, text in docs)
+    found = values(find_contamination(corpus(spark, docs), items(spark, benchmark)).drop("spans"))
+    sharing = list(range(1, 1001))
+    assert found == [(1, 2000, 2000, [0]), (2, 320, 320, sharing), (3, *brute_force(docs[2][1], benchmark))]
+
+
 def test_odd_rows_on_both_sides(spark):
     ending = LONG_TEXT[-120:]
     benchmark = [(1, None), (2, "?!"), (3, ending), (3, ending), (10, ending), (None, REPEATED_TEXT[:90]), (4, "🎂")]
