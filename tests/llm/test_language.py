@@ -1,3 +1,6 @@
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -23,6 +26,35 @@ def test_held_out_documents_are_recognised(spark, data_dir):
     assert held_out.score.between(0, 1).all()
 
 
+def test_predictions_and_scores_equal_plain_naive_bayes(spark):
+    def buckets(text: str) -> list[int]:
+        padded, found = re.sub(r"[\x00-`{-\x7f]", " ", f"   {text.lower()}      "), []
+        for start in range(len(padded) - 3):
+            state = 1
+            for character in padded[start : start + 4]:
+                state = (state + ord(character)) * 0x9E3779B1 % 2**32
+                found.append(state >> (32 - naive_bayes.BUCKET_BITS))
+        return found
+
+    examples = [(seed, prose(seed, 40, lang), lang) for seed, lang in enumerate(["en", "en", "en", "de", "fr", "fr"])]
+    counts = {lang: Counter() for lang in sorted(SYLLABLES)}
+    for _, text, lang in examples:
+        counts[lang].update(buckets(text))
+    seen, sizes = set().union(*counts.values()), Counter(lang for *_, lang in examples)
+    texts = [f"{prose(seed, 1, 'en')}, 7 {prose(seed, seed % 3, 'de').title()} 🎂 é" for seed in range(50, 80)]
+    expected = []
+    for number, text in enumerate(texts):
+        own, scores = buckets(text), []
+        for lang, of_lang in counts.items():
+            whole = of_lang.total() + 0.1 * naive_bayes.BUCKETS
+            evidence = sum(np.log((of_lang[bucket] + 0.1) / whole) for bucket in own if bucket in seen)
+            scores.append((np.log(sizes[lang] / len(examples)) + evidence) / len(own) ** 0.5)
+        best = 1 / np.exp(np.array(scores) - max(scores)).sum()
+        expected.append((number, list(counts)[np.argmax(scores)], pytest.approx(best, abs=1e-4)))
+    fitted = fit_languages(corpus(spark, examples))
+    assert values(identify_languages(corpus(spark, enumerate(texts)), fitted)) == expected
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     texts = [None, "", "12 + 3 🎂", *(prose(50, 6, lang).upper() for lang in ("en", "fr"))]
     found = values(identify_languages(corpus(spark, enumerate(texts)), model))
