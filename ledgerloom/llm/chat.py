@@ -127,7 +127,9 @@ def formatting_digests(
 
     ``turns_sha256`` covers role, line feed, text and line feed of every turn, and ``loss_sha256`` the unescaped text
     under the mask. SHA-256 cannot be split, so the finished segments of a conversation with several slices are sorted
-    together and streamed through one task; no other text is shuffled again. Odd rows are as in ``format_conversations``.
+    together and streamed through one task; no other text is shuffled again.
+
+    Nulls, ties, repeated rows, other columns and empty tables are as in ``format_conversations``.
     """
     slices = turns.select(F.col("conv_id").alias("huge_id"), _slice_of(turns_per_slice)).groupBy("huge_id")
     huge = materialise(slices.agg(F.expr("min(slice) < max(slice) AS is_huge")).where("is_huge").select("huge_id"))

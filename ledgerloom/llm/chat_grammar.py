@@ -65,7 +65,7 @@ class ChatTemplate:
 
     @cached_property
     def _escapes(self) -> tuple[re.Pattern, ...]:
-        """The characters that get a backslash, from the gentlest choice to one that leaves no control string a start."""
+        """The characters that get a backslash, first as few as may do, then all that can start a control string."""
         return re.compile(rf"(?={self._control.pattern}){self._lead}|{self._lead}(?=\\)"), re.compile(self._lead)
 
     def unescape(self, written: str) -> str:

@@ -40,9 +40,10 @@ _NEVER = np.iinfo(np.int8).max
 _COUNTERS_IN_MEMORY = 1 << 19
 _BITMAP_BITS = 1 << 15
 
-# Counters travel up to 256 to a row, which makes their shuffle a third of the size. Phrases are joined by line feeds.
+# Counters travel up to 256 to a row, since a row of its own would outweigh a counter. Phrases are joined by line feeds.
 _COUNTERS_PER_ROW = 256
 _COUNTERS = "bucket long, lang string, phrases string, counts array<long>, first_steps array<tinyint>"
+_STATE = f"{_COUNTERS}, slots array<long>, retired boolean"
 
 
 class PhraseCounts(NamedTuple):
@@ -109,8 +110,8 @@ def _packed(lang: str, counters: pa.Table, buckets: np.ndarray) -> dict[str, pa.
 
 
 def _unpacked(batch: pa.RecordBatch) -> pa.Table:
-    phrases = pc.split_pattern(batch["phrases"], "\n").flatten()
-    return pa.table({"phrase": phrases, "first_step": batch["first_steps"].flatten(), "count": batch["counts"].flatten()})
+    columns = (pc.split_pattern(batch["phrases"], "\n"), batch["first_steps"], batch["counts"])
+    return pa.table([column.flatten() for column in columns], ["phrase", "first_step", "count"])
 
 
 @dataclass(frozen=True)
@@ -221,14 +222,14 @@ class PhraseCounter:
                     listed = lists(slots, np.arange(len(slots)) // _COUNTERS_PER_ROW, len(rows["lang"]))
                     yield pa.record_batch({**rows, "slots": listed, "retired": pa.repeat(is_retired, len(listed))})
 
-        return counters.groupBy("bucket", "lang").applyInArrow(merge, f"{_COUNTERS}, slots array<long>, retired boolean")
+        return counters.groupBy("bucket", "lang").applyInArrow(merge, _STATE)
 
     def _activate(self, activation: np.ndarray, state: DataFrame, next_step: int) -> int | None:
         """Enter the newly frequent slots. Returns the length of the shortest phrases that this activates, if any."""
         if next_step > self.shards * (self.max_words - 1):
             return None
-        slots = state.select(F.explode("slots").alias("slot"))
-        bitmaps = slots.groupBy(F.expr(f"slot div {_BITMAP_BITS}")).agg(F.bitmap_construct_agg(slots.slot % _BITMAP_BITS))
+        blocks = state.select(F.explode("slots").alias("slot")).groupBy(F.expr(f"slot div {_BITMAP_BITS}"))
+        bitmaps = blocks.agg(F.bitmap_construct_agg(F.col("slot") % _BITMAP_BITS))
         cells, lengths = activation.reshape(-1), []
         for block, bitmap in bitmaps.collect():
             bits = np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little").view(bool)

@@ -115,7 +115,8 @@ def test_extensions_of_rare_phrases_get_no_counter(spark):
 
 def test_scores_stay_exact_beyond_64_bits(spark):
     a, left, right = 10**15 - 1, 10**15, 10**15 - 1
-    phrases = table(spark, "lang string, phrase string, count long", zip(["en"] * 3, ["x y", "x", "y"], [a, left, right]))
+    rows = [("en", "x y", a), ("en", "x", left), ("en", "y", right)]
+    phrases = table(spark, "lang string, phrase string, count long", rows)
     counts = PhraseCounts(phrases, table(spark, "lang string, n_words long", [("en", left + right)]))
     assert values(rank_collocations(counts), "score") == [999_999]
 
