@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerloom.llm.corpus import read_table
+from ledgerloom.llm.decontamination import find_contamination
 from ledgerloom.sources.scratch import materialise
 from tests.builders import table, values
 from tests.llm.corpora import ODD_ROWS, corpus, prose, with_clashing_columns
@@ -41,6 +43,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert copies["de"] == copies["fr"] == 20 and copies["en"] < 30
 
 
+def test_the_whole_pipeline_runs_on_the_sample_with_all_odd_rows(spark, data_dir, tmp_path):
+    docs = read_table(spark, data_dir, "documents").unionByName(corpus(spark, ODD_ROWS), allowMissingColumns=True)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for name in ("labels", "benchmark"):
+        read_table(spark, data_dir, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    kept = corpus_pipeline.run(spark, str(tmp_path)).where("copy_no = 1")
+    texts = values(kept, "text")
+    assert docs.count() / 3 < len(texts) == len(set(texts)) and all(texts)
+    assert find_contamination(kept, read_table(spark, data_dir, "benchmark")).where("n_hit > 0").isEmpty()
+
+
 def test_an_empty_corpus_gives_an_empty_mixture(spark, folder):
     mixed = corpus_pipeline.run(spark, folder)
     assert (mixed.columns, mixed.count()) == (["doc_id", "text", "lang", "n_chars", "copy_no"], 0)
