@@ -80,6 +80,11 @@ class FactTable(Table):
         super()._save(by_month, folder, ("txn_month", *partition_by))
 
 
+def unseen_facts(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``fresh`` rows whose id is not stored. Neither side is aggregated, so adaptive execution splits a hot id."""
+    return fresh.join(stored.select("transaction_id"), "transaction_id", "left_anti").select(*fresh.columns)
+
+
 def merge_fact(fact: FactTable, fresh: DataFrame) -> SchemaChange:
     """Insert the rows of any model whose ``transaction_id`` is not stored yet; stored rows keep all their values.
 
@@ -87,7 +92,4 @@ def merge_fact(fact: FactTable, fresh: DataFrame) -> SchemaChange:
     all stored ids, which a warehouse's own builds avoid with their ``SeenKeys``.
     """
     batch = fact.last_number() + 1
-    if fact.exists():
-        # Neither side is aggregated, so adaptive execution splits a hot id.
-        fresh = fresh.join(fact.read().select("transaction_id"), "transaction_id", "left_anti").select(*fresh.columns)
-    return fact.insert(fresh, batch)
+    return fact.insert(unseen_facts(fresh, fact.read()) if fact.exists() else fresh, batch)
