@@ -8,14 +8,18 @@ hold a third of the corpus. Instead:
 2. The texts of the other buckets go through a prefix filter. Two texts can have in common only their *tails*, the
    shingles from their rarest shared one on, and that bounds their similarity. Texts that merely share a passage, or
    are edited too much, fail this bound. The rest are verified against the text with the largest share in its tail.
-3. Only pairs that pass the bound and are still in different classes remain, and all of them are verified.
+3. Texts that pass the bound and are still in different classes are compared by a 1,024-bit sketch of a longer
+   signature, and verified only if that is close. Where few classes meet under a shingle, all of them are compared.
+4. Where many do, as in texts filled in from a template, the prefix filter says little. Those texts meet only within
+   their bands' buckets, which are split by further bits of the signature while they are crowded.
 
-So no link between two texts that share a bucket is lost, whatever the bucket's size. Joins on hot buckets and
-shingles have a stored table on their other side, which lets adaptive execution split them.
+Every link is verified on the whole texts, and no bucket is capped. Joins on hot buckets and shingles have a stored
+table on their other side, which lets adaptive execution split them.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +27,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import chunks, lists, per_text, structs
+from ledgerloom.llm.bucket_pairs import (
+    SKETCH_BITS,
+    mixed_buckets,
+    pairs_across_components,
+    sketches_allow,
+    split_crowded,
+)
 from ledgerloom.llm.columns import document_key, whole_text
 from ledgerloom.llm.corpus import drop_documents, keep_documents
-from ledgerloom.llm.probminhash import WeightedShingles, band_hashes, probability_jaccard, signatures
+from ledgerloom.llm.probminhash import WeightedShingles, band_hashes, bit_sketches, probability_jaccard, signatures
 from ledgerloom.operators.components import with_component
 from ledgerloom.sources.scratch import materialise
 
@@ -33,6 +44,8 @@ from ledgerloom.sources.scratch import materialise
 _EPSILON = 1e-9
 # A tail has a number of shingles and a share of its text's weight: one unit for each shingle, plus their repeats.
 _TAIL = ("shingles", "share", "unit", "repeats")
+# Long signatures take much memory for each text, so they are made in small chunks.
+_SKETCH_CHUNK_BYTES = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -40,16 +53,18 @@ class Similarity:
     """When two texts are near duplicates, and how they are looked for.
 
     A pair of similarity s shares no bucket with probability (1 - s ** rows) ** bands. By default that is 5 in 100,000
-    on the threshold, and 2 in 10 billion at 0.9.
+    on the threshold, and 2 in 10 billion at 0.9. A bucket is crowded if more than ``max_outsiders`` of its texts lie
+    outside its largest class. However often such buckets are split, about 1 in 10,000 pairs on the threshold is missed.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 25
     rows: int = 5
+    max_outsiders: int = 64
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.rows) < 1:
+        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.rows, self.max_outsiders) < 1:
             raise ValueError("The threshold must be above 0 and at most 1, and all sizes positive.")
 
     def allows(self, tail: str, other_tail: str) -> Column:
@@ -145,26 +160,58 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return materialise(tails.where(F.col("tail.share") >= similarity.threshold - _EPSILON))
 
 
-def _pairs_across_classes(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs from different components that pass the bound.
+def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The stored ``sketch`` of each ``node``."""
 
-    Components are paired first, then the texts of the smaller with the larger as a whole, and only then two texts.
-    """
-    classes = materialise(prefixes.groupBy("shingle", "component").agg(F.count("*").alias("size"), _best_tail()))
-    class_pairs = classes.join(classes.toDF("shingle", "other", "other_size", "other_best"), "shingle")
-    is_smaller = F.expr("size < other_size OR (size = other_size AND component < other)")
-    class_pairs = class_pairs.where(is_smaller & similarity.allows("best", "other_best"))
-    ones = prefixes.join(class_pairs, ["shingle", "component"]).where(similarity.allows("tail", "other_best"))
-    others = prefixes.selectExpr("shingle", "component AS other", "node AS pivot", "tail AS pivot_tail")
-    return ones.join(others, ["shingle", "other"]).where(similarity.allows("tail", "pivot_tail"))
+    def sketch(chunk: pa.Array) -> pa.Array:
+        words = bit_sketches(signatures(WeightedShingles.of(chunk, similarity.shingle_words), SKETCH_BITS))
+        return lists(words.ravel(), np.arange(len(chunk)).repeat(words.shape[1]), len(chunk))
+
+    return materialise(texts.select("node", per_text(sketch, "array<long>", size=_SKETCH_CHUNK_BYTES).alias("sketch")))
 
 
 def _links(verified: DataFrame) -> DataFrame:
     return verified.where("alike").select("node", "pivot")
 
 
+def _merged(components: DataFrame, verified: DataFrame) -> DataFrame:
+    """The stored ``node`` and ``component``, after the links among some more verified pairs."""
+    links = _links(verified)
+    if links.isEmpty():
+        return components
+    return materialise(with_component(components.select("node"), "node", components.union(links)))
+
+
+def _link_classes(
+    prefixes: DataFrame, buckets: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Steps 3 and 4: the ``components`` after the links that no pivot has shown."""
+    members = materialise(prefixes.selectExpr("shingle AS bucket", "node", "tail").join(components, "node"))
+    mixed = mixed_buckets(members)
+    if mixed.isEmpty():
+        return components
+    members = members.join(mixed, "bucket")
+    sketches = _sketches(texts.join(members.select("node").distinct(), "node", "left_semi"), similarity)
+    close = sketches_allow(similarity.threshold)
+    allowed = similarity.allows("tail", "pivot_tail") & close
+    is_crowded = F.col("outsiders") > similarity.max_outsiders
+    groups = [members.where(~is_crowded).join(sketches, "node")]
+
+    if not mixed.where(is_crowded).isEmpty():
+        crowd = members.where(is_crowded).groupBy("node").agg(_best_tail()).toDF("node", "tail")
+        crowd = materialise(crowd.join(sketches, "node").join(buckets.select("bucket", "node"), "node"))
+        # A pivot picked by hash joins up a large group of near copies that the lightest text of its buckets is unlike.
+        stars = _with_pivots(crowd, "bucket", F.xxhash64("bucket", "node"))
+        stars = stars.join(sketches.toDF("pivot", "pivot_sketch"), "pivot").where(close)
+        components = _merged(components, _verify(stars, texts, similarity))
+        groups += split_crowded(crowd.join(components, "node"), similarity.threshold, similarity.max_outsiders)
+
+    pairs = reduce(DataFrame.union, (pairs_across_components(materialise(group), allowed) for group in groups))
+    return _merged(components, _verify(pairs, texts, similarity))
+
+
 def _components(buckets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node`` and ``component`` of every text that shares a bucket, by the three steps described above."""
+    """``node`` and ``component`` of every text that shares a bucket, by the steps described above."""
     nodes = texts.select("node")
     by_bucket = _verify(buckets, texts, similarity)
     unsettled = materialise(_unsettled(buckets, by_bucket))
@@ -178,9 +225,7 @@ def _components(buckets: DataFrame, texts: DataFrame, similarity: Similarity) ->
     components = materialise(with_component(nodes, "node", _links(by_bucket.union(by_shingle))))
 
     # A pivot has met everything that its shingle can bring.
-    rest = prefixes.where("node != pivot").drop("pivot").join(components, "node")
-    late_links = _links(_verify(_pairs_across_classes(materialise(rest), similarity), texts, similarity))
-    return components if late_links.isEmpty() else with_component(nodes, "node", components.union(late_links))
+    return _link_classes(prefixes.where("node != pivot"), buckets, components, texts, similarity)
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -218,9 +263,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, of each of the ``near_duplicate_classes``: that with the smallest ``doc_id``.
 
-    Between different texts under one id the text's hash decides, and of rows equal in id and text any one stays.
+    Between different texts under one id the text's hash decides. Of rows equal in id and text, the one that comes first
+    as JSON stays, so a retry keeps the same row.
     """
     counted = _classes(docs, similarity).where("class_size > 1").groupBy("doc", F.expr("doc = first AS stays")).count()
     surplus = materialise(counted.where("NOT stays OR count > 1"))
-    repeated_firsts = keep_documents(docs, surplus.where("stays")).dropDuplicates(["doc_id", "text"])
-    return drop_documents(docs, surplus).union(repeated_firsts)
+    repeated = keep_documents(docs, surplus.where("stays")).select(document_key(), F.struct("*")).toDF("doc", "row")
+    firsts = repeated.groupBy("doc").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
+    return drop_documents(docs, surplus).union(firsts)

@@ -71,6 +71,12 @@ def band_hashes(signature: np.ndarray, bands: int) -> np.ndarray:
     return hashes.view(np.int64)
 
 
+def bit_sketches(signature: np.ndarray) -> np.ndarray:
+    """One bit for each slot, packed into longs. Texts of similarity s differ in a bit with probability (1 - s) / 2."""
+    bits = mix(signature ^ np.arange(signature.shape[1], dtype=np.uint64)) >> np.uint64(63)
+    return np.packbits(bits.astype(np.uint8), axis=1).view(np.int64)
+
+
 def probability_jaccard(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> float:
     """The exact similarity of two texts' weights x and y: the sum over shared i of 1 / sum_j max(xj / xi, yj / yi).
 

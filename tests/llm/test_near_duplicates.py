@@ -1,12 +1,16 @@
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from itertools import combinations
 from math import log
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerloom.llm import near_duplicates
+from ledgerloom.llm import near_duplicates, queries
+from ledgerloom.llm.columns import WORD
+from ledgerloom.llm.corpus import read_table
 from ledgerloom.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from ledgerloom.llm.probminhash import WeightedShingles, probability_jaccard, signatures
 from tests.builders import values
@@ -32,6 +36,40 @@ def brute_force(texts: list[str], width: int = 5) -> list[tuple[int, int]]:
     return list(enumerate(classes))
 
 
+def by_inverted_index(texts: dict[int, str]) -> list[tuple[int, int]]:
+    """The exact classes of a larger corpus. No pair is more alike than the share of weight that it has in common."""
+    classes, weighted, holders, first_with = {}, [], defaultdict(list), {}
+    ids = sorted(texts)
+    for at, doc_id in enumerate(ids):
+        text = texts[doc_id] or ""
+        words = re.findall(WORD, text.encode().lower().decode())
+        own = weights(" ".join(word.encode().hex() for word in words), 5) if words else {}
+        shared = np.zeros(at)
+        for shingle, weight in own.items():
+            shared[holders[shingle]] += weight
+            holders[shingle] = np.append(holders[shingle], at).astype(int)
+        close = np.flatnonzero(shared > 0.79 * sum(own.values()))
+        linked = {classes[ids[other]] for other in close if by_matrix(own, weighted[other]) >= 0.8 - 1e-9}
+        classes[doc_id] = doc_id
+        linked |= {doc_id, classes[first_with.setdefault(text, doc_id)]}
+        if len(linked) > 1:
+            classes = {member: min(linked) if found in linked else found for member, found in classes.items()}
+        weighted.append(own)
+    return sorted(classes.items())
+
+
+def by_matrix(one: dict, other: dict) -> float:
+    x, y = np.array([(one.get(shingle, 0), other.get(shingle, 0)) for shingle in one | other]).T
+    both = (x > 0) & (y > 0)
+    return (1 / np.maximum(x / x[both, None], y / y[both, None]).sum(axis=1)).sum()
+
+
+def templated(size: int) -> list[str]:
+    """Texts of twenty paragraphs, each in one of two wordings."""
+    chance, wordings = random.Random(14), [(prose(2 * at, 20), prose(2 * at + 1, 20)) for at in range(20)]
+    return ["\n".join(map(chance.choice, wordings)) for _ in range(size)]
+
+
 def edited(text: str, changes: int, chance: random.Random) -> str:
     words = text.split()
     for at in chance.sample(range(len(words)), changes):
@@ -69,15 +107,21 @@ def test_links_between_weighted_texts_that_are_no_pivots_are_found(spark):
     assert values(found, "doc_id", "class_id") == brute_force(texts, 1)
 
 
-def test_comparisons_stay_linear_in_hot_buckets(spark, monkeypatch):
-    verify, compared = near_duplicates._verify, []
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs of texts each verification has compared."""
+    verify, counts = near_duplicates._verify, []
 
     def counting(*arguments):
         verified = verify(*arguments)
-        compared.append(verified.count())
+        counts.append(verified.count())
         return verified
 
     monkeypatch.setattr(near_duplicates, "_verify", counting)
+    return counts
+
+
+def test_comparisons_stay_linear_in_hot_buckets(spark, compared):
     chance = random.Random(13)
     near_copies = [edited(prose(1, 200), chance.randint(1, 3), chance) for _ in range(1000)]
     passage_sharers = [f"{prose(2, 100)} {prose(seed, 30)}" for seed in range(10, 1010)]
@@ -86,6 +130,29 @@ def test_comparisons_stay_linear_in_hot_buckets(spark, monkeypatch):
     assert sum(compared) < 20 * 2000
 
 
+def test_templated_texts_lose_no_link_and_their_comparisons_grow_about_linearly(spark, compared):
+    per_text = []
+    for size in (500, 1000, 2000):
+        compared.clear()
+        texts = dict(enumerate(templated(size)))
+        found = values(near_duplicate_classes(corpus(spark, texts.items())), "doc_id", "class_id")
+        assert found == by_inverted_index(texts) and any(doc_id != class_id for doc_id, class_id in found)
+        per_text.append(sum(compared) / size)
+        assert compared[-1] < 2 * size
+    assert per_text[2] < 1.5 * per_text[0]
+
+
+def test_the_query_equals_an_exact_search_of_the_sample(spark, data_dir):
+    texts = dict(values(read_table(spark, data_dir, "documents"), "doc_id", "text"))
+    assert values(queries.near_duplicates(spark, data_dir), "doc_id", "class_id") == by_inverted_index(texts)
+
+
+def test_the_same_one_of_repeated_rows_stays_in_any_order(spark):
+    rows = [(1, "same text", lang) for lang in ("fr", "de", "en")]
+    for ordered in (rows, rows[::-1]):
+        assert values(drop_near_duplicates(corpus(spark, ordered))) == [(1, "same text", "de")]
+
+
 def test_odd_rows(spark):
     copies = [(1, LONG_TEXT.upper()[200:]), (2, "two words"), (3, "Two, words!"), (4, "two words more"), (5, " \n\t\n")]
     docs = with_clashing_columns(corpus(spark, [*ODD_ROWS, *copies]))
