@@ -18,7 +18,9 @@ from ledgerloom.llm.columns import whole_text
 BUCKET_BITS = 17
 BUCKETS = 1 << BUCKET_BITS
 # With four bytes for each class and bucket, this keeps the broadcast matrix within 64 MiB.
-MAX_CLASSES = 128
+MAX_CELLS = 1 << 24
+MIN_BUCKETS = 1 << 12
+MAX_CLASSES = MAX_CELLS // MIN_BUCKETS
 SMOOTHING = 0.1
 
 # Turns texts into sparse matrices that add up to their features. Each has the buckets of some occurrences, and the
@@ -26,6 +28,18 @@ SMOOTHING = 0.1
 Features = Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
+def _bucket_count(classes: int) -> int:
+    """All ``BUCKETS`` for up to 128 classes, and half as many each time the classes double."""
+    return min(MAX_CELLS >> (classes - 1).bit_length(), BUCKETS)
+
+
+def _folded(features: Features, width: int) -> Features:
+    """The same occurrences, hashed into only ``width`` buckets."""
+    if width == BUCKETS:
+        return features
+    return lambda texts: ((buckets // (BUCKETS // width), offsets) for buckets, offsets in features(texts))
+
+
 @dataclass(frozen=True)
 class NaiveBayes:
     """A fitted model. ``log_likelihoods`` holds a matrix with a row per class and a column per bucket."""
@@ -51,22 +65,22 @@ class NaiveBayes:
         return sizes, odds / odds.sum(axis=1, keepdims=True)
 
 
-def _feature_counts(examples: DataFrame, features: Features, classes: tuple[str, ...]) -> np.ndarray:
+def _feature_counts(examples: DataFrame, features: Features, classes: tuple[str, ...], width: int) -> np.ndarray:
     """How often each bucket occurs in each class. Every task sums its own texts before anything is shuffled."""
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(lambda: np.zeros(BUCKETS, np.int64))
+        totals = defaultdict(lambda: np.zeros(width, np.int64))
         for batch in batches:
             for label in batch["label"].unique():
                 texts = batch["text"].filter(pc.equal(batch["label"], label))
                 for buckets, _ in chain.from_iterable(features(texts[rows]) for rows in chunks(texts)):
-                    totals[label.as_py()] += np.bincount(buckets, minlength=BUCKETS)
+                    totals[label.as_py()] += np.bincount(buckets, minlength=width)
         for label, total in totals.items():
             seen = np.flatnonzero(total)
-            yield pa.record_batch({"cell": classes.index(label) * BUCKETS + seen, "n": total[seen]})
+            yield pa.record_batch({"cell": classes.index(label) * width + seen, "n": total[seen]})
 
     cells = examples.mapInArrow(count_in_task, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(classes), BUCKETS))
+    counts = np.zeros((len(classes), width))
     counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     return counts
 
@@ -77,7 +91,9 @@ def fit_naive_bayes(labelled: DataFrame, label: str, features: Features, smoothi
     sizes = dict(sorted(examples.groupBy("label").count().take(MAX_CLASSES + 1)))
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"The column {label} has more than {MAX_CLASSES} classes.")
-    counts = _feature_counts(examples.withColumn("text", whole_text()), features, tuple(sizes))
+    width = _bucket_count(len(sizes))
+    features = _folded(features, width)
+    counts = _feature_counts(examples.withColumn("text", whole_text()), features, tuple(sizes), width)
     smoothed = counts + smoothing
     # A feature that no class has shown says nothing; smoothing alone would make it favour the smallest class.
     log_likelihoods = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)) * counts.any(axis=0)

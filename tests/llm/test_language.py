@@ -97,6 +97,17 @@ def test_empty_tables(spark, model):
     assert values(identify_languages(corpus(spark, [(1, "text")]), untrained)) == [(1, "und", 0)]
 
 
+def test_hundreds_of_languages_fit_the_broadcast_bound(spark):
+    def written_in(number: int, seed: int) -> str:
+        # Each made-up language has a script of its own.
+        return prose(seed, 30).translate({letter: 0x4E00 + 32 * number + letter for letter in range(97, 123)})
+
+    fitted = fit_languages(corpus(spark, [(n, written_in(n, n), f"l{n}") for n in range(300)]))
+    assert fitted.log_likelihoods.value.size <= naive_bayes.MAX_CELLS
+    unseen = corpus(spark, [(n, written_in(n, 1000 + n)) for n in range(300)])
+    assert values(identify_languages(unseen, fitted), "doc_id", "lang_pred") == [(n, f"l{n}") for n in range(300)]
+
+
 def test_a_matrix_beyond_the_broadcast_bound_is_refused(spark):
     with pytest.raises(ValueError, match="classes"):
         fit_languages(corpus(spark, [(n, "text", str(n)) for n in range(naive_bayes.MAX_CLASSES + 1)]))
