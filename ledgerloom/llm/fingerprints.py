@@ -180,12 +180,15 @@ def compare_versions(
     Paragraphs end at the pattern ``boundary`` and are compared whole, so an edit in a text of one paragraph leaves no
     likeness. For such texts, give a pattern that also matches the ends of sentences.
 
-    Null texts are empty. Rows are independent, so ids may be null or repeated. Other columns are ignored.
+    Null texts are empty. Rows are independent, so ids may be null or repeated. Other columns are ignored, and a
+    result replaces a kept column of its name.
     """
 
     def sketched(digests: Column) -> Column:
         return F.struct(digests.alias("digests"), _sketch(digests, F.lit(WIDTH)).alias("sketch"))
 
+    added = ["fingerprint", *(f"{name}_{result}" for name in others for result in ("fingerprint", "difference"))]
+    keep = [name for name in keep if name.lower() not in map(str.lower, added)]
     sketches = F.transform(F.array("text", *others), lambda text: let(paragraph_digests(text, boundary), sketched))
     # The generator keeps Catalyst from pasting the sketches' expression into every lambda that reads them.
     rows = versions.select(F.struct(*keep).alias("kept"), F.explode(F.array(sketches)).alias("versions"))
@@ -195,4 +198,4 @@ def compare_versions(
         new = F.col("versions")[number]
         results.append(_as_text(new["sketch"]).alias(f"{name}_fingerprint"))
         results.append(_difference(old, new).alias(f"{name}_difference"))
-    return rows.select("kept.*", *results)
+    return rows.select("kept", *results).select("kept.*", *added)

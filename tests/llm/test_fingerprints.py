@@ -78,6 +78,14 @@ def test_stored_fingerprints_are_compared_without_their_texts(spark):
     assert (large.complete, large.likeness) == (False, None)
 
 
+def test_a_result_replaces_a_kept_column_of_its_name(spark):
+    clashing = ("Fingerprint", "new_difference", "kept", "versions")
+    rows = versions(spark, [(1, "a\nb", "a")]).withColumns({name: F.lit("extra") for name in clashing})
+    compared = compare_versions(rows, ["new"], keep=("doc_id", *clashing))
+    assert compared.columns == ["doc_id", "kept", "versions", "fingerprint", "new_fingerprint", "new_difference"]
+    assert values(compared, "kept", "versions", "new_difference.likeness") == [("extra", "extra", 0.5)]
+
+
 def test_comparing_needs_neither_python_nor_a_shuffle(spark):
     rows = spark.range(0).select(F.col("id").alias("doc_id"), F.expr("string(id) AS text"), F.lit("a").alias("new"))
     compared = compare_versions(rows, ["new"])
