@@ -13,7 +13,7 @@ from ledgerloom.llm.language import fit_languages, keep_languages
 from ledgerloom.llm.lines import drop_repeated_lines
 from ledgerloom.llm.near_duplicates import drop_near_duplicates
 from ledgerloom.llm.queries import language_mixture
-from ledgerloom.sources.scratch import materialise
+from ledgerloom.sources.scratch import own_scratch, scratch_path
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +60,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to Parquet in the checkpoint folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+    """Apply the stages to the folder's ``documents``. Each result is written to Parquet in the checkpoint folder.
+
+    A stage's working tables are removed when it ends, and all results but the last when the run ends.
+    """
+    docs, mixture = read_table(spark, sf_dir, "documents"), scratch_path(spark, "mixture")
+    with own_scratch(spark) as between_stages:
+        paths = [*(f"{between_stages}/{name}" for name, _ in STAGES[:-1]), mixture]
+        for (_, stage), path in zip(STAGES, paths, strict=True):
+            with own_scratch(spark):
+                kept = stage(spark, docs, sf_dir)
+                kept.write.parquet(path)
+            docs = spark.read.schema(kept.schema).parquet(path)
     return docs
