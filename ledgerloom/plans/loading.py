@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.ledger import landing_rows
 from ledgerloom.plans.reading import DEFAULT_READER, StatementReader
 from ledgerloom.schemas import RAW_TRANSACTIONS
-from ledgerloom.sources.tables import Table
+from ledgerloom.sources.tables import Log
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ class LoadCounts(NamedTuple):
     table_rows: int
 
 
-class LandingTable(Table):
+class LandingTable(Log):
     """The landed rows, empty until the first load. Each load is a batch, and their numbers have no gaps.
 
     A load's rows are counted while they are written, and its batch notes the running total.

@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from itertools import count
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -108,6 +109,11 @@ class Storage:
         """The greatest number of those that ``numbered`` has put after a prefix, or 0."""
         return int((self.last_name(f"{prefix}-*") or "0").rpartition("-")[2])
 
+    def take_number(self, prefix: str, note: Mapping, above: int = 0) -> int:
+        """``create`` the next ``numbered`` folder and return its number, which no other caller gets."""
+        numbers = count(max(self.last_number(prefix), above) + 1)
+        return next(number for number in numbers if self.create(numbered(prefix, number), note))
+
 
 def numbered(prefix: str, number: int) -> str:
     """A path that sorts by its number."""

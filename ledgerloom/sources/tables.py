@@ -10,6 +10,7 @@ safe to start again. No stored file is ever changed or deleted.
 Only batches that add up are named like partitions. Whole states are not, so that no reader sums them by mistake.
 """
 
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping
 from contextlib import suppress
 from functools import cached_property
@@ -144,12 +145,17 @@ class Table:
         """Add those of some distinct rows whose ``key`` is not stored. Simultaneous writers add no key twice."""
         while True:
             last = self.last_number()
-            unseen = checkpoint(rows.join(self.read(), key, "left_anti").select(*rows.columns)) if last else rows
+            stored, note = self._search(rows, last)
+            unseen = rows if stored is None else checkpoint(rows.join(stored, key, "left_anti").select(*rows.columns))
             with suppress(BatchTaken):
                 if not unseen.isEmpty():
-                    self.append(unseen, last + 1, must_be_new=True)
+                    self.append(unseen, last + 1, must_be_new=True, **note)
                 return
 
+    def _search(self, rows: DataFrame, last: int) -> tuple[DataFrame | None, dict]:
+        """The stored rows that some new ones may repeat, if any, and what their batch notes for later searches."""
+        return self.read() if last else None, {}
+
     def _last_batch(self) -> str | None:
         last = self.storage.last_name(self.folder("*"))
         return last and last.removeprefix(self.PREFIX)
@@ -178,6 +184,15 @@ class Table:
         return None
 
 
+class Log(Table):
+    """A table whose batches are numbered from 1 without gaps. Its end is found by bisection, without listing them."""
+
+    def _last_batch(self) -> str | None:
+        beyond = next(2**power for power in count() if not self.has(2**power))
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not self.has(number)) - 1
+        return f"{last:08d}" if last else None
+
+
 class Snapshots(Table):
     """A table of which every batch is a whole state. A retention job may remove all but the last few."""
 

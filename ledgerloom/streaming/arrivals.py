@@ -4,6 +4,7 @@ A file gets into the log when its uploader announces it, or when a sweep of the
 entered once, whatever its age, size or name. Following the log costs one lookup when nothing is new.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row
@@ -11,18 +12,42 @@ from pyspark.sql import functions as F
 
 from ledgerloom.sources.files import UploadFolder
 from ledgerloom.sources.storage import numbered
-from ledgerloom.sources.tables import Table
+from ledgerloom.sources.tables import Log
 
 # A new upload under an old name is a new arrival.
 ARRIVAL = ["path", "modification_time", "length"]
 
 
+class Manifests(Log):
+    """The files that have arrived. Each manifest notes the newest modification time in it or in any earlier one.
+
+    A file can only be in a manifest whose noted time has reached its own, and those times never fall. So fresh files
+    are compared with no manifest, and a late one only with those written since its time. A file that is dated in the
+    future makes the searches longer until that date, but never wrong.
+    """
+
+    def newest_through(self, number: int) -> int:
+        """The newest modification time up to a manifest, in microseconds since 1970."""
+        return self.note(number)["newest"]
+
+    def _search(self, rows: DataFrame, last: int) -> tuple[DataFrame | None, dict]:
+        modified = F.unix_micros("modification_time")
+        oldest, newest = rows.agg(F.min(modified), F.max(modified)).first()
+        if oldest is None or not last:
+            return None, {"newest": newest}
+        first = bisect_left(range(last + 1), oldest, lo=1, key=self.newest_through)
+        note = {"newest": max(newest, self.newest_through(last))}
+        if first > last:
+            return None, note
+        return self.read() if first == 1 else self.read_batches(range(first, last + 1)), note
+
+
 class Arrivals:
     """The manifests of one folder, kept with the ``output`` that a watcher makes of it."""
 
     def __init__(self, folder: UploadFolder, output: str):
         self.folder = folder
-        self.manifests = Table(folder.spark, f"{output}/arrivals")
+        self.manifests = Manifests(folder.spark, f"{output}/arrivals")
         self._storage, self._progress = self.manifests.storage, f"{output}/_watch"
         self._last_sweep: Row | None = None
         source = {"root": folder.root, "layout": folder.layout.template}
@@ -47,11 +72,7 @@ class Arrivals:
 
     def begin_watch(self) -> int:
         """Note that a watcher starts, and return how many have, this one included."""
-        prefix = f"{self._progress}/starts/start"
-        number = self._storage.last_number(prefix) + 1
-        while not self._storage.create(numbered(prefix, number), {"offset": self._offset}):
-            number += 1
-        return number
+        return self._storage.take_number(f"{self._progress}/starts/start", {"offset": self._offset})
 
     def pending(self) -> Iterator[tuple[DataFrame, int]]:
         """The files and the number of each manifest after the stored offset.

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.sources.files import UploadFolder
 from ledgerloom.sources.storage import Storage
+from ledgerloom.sources.tables import Log
 from ledgerloom.streaming.arrivals import Arrivals
 from ledgerloom.streaming.uploads import stream_landing
 from tests.builders import payments, statement, values, write_files
@@ -70,3 +71,31 @@ def test_an_output_follows_one_folder(spark, folder, tmp_path):
     Arrivals(folder, str(tmp_path / "output"))
     with pytest.raises(ValueError, match="and no other"):
         Arrivals(UploadFolder(spark, str(tmp_path / "other")), str(tmp_path / "output"))
+
+
+def test_an_announcement_opens_only_the_manifests_that_can_hold_its_files(folder, tmp_path):
+    arrivals, manifests = Arrivals(folder, str(tmp_path / "output")), tmp_path / "output/arrivals"
+    times = {"1/a.pdf": 100, "1/b.pdf": 300, "1/late.pdf": 200, "1/tied.pdf": 300, "1/fresh.pdf": 400}
+    write_files(tmp_path / "uploads", dict.fromkeys(times, b"x"))
+    for name, seconds in times.items():
+        os.utime(tmp_path / "uploads" / name, (seconds, seconds))
+
+    def manifests_after(name: str) -> int:
+        arrivals.announce(f"1/{name}.pdf")
+        return arrivals.manifests.last_number()
+
+    assert [manifests_after(name) for name in ("missing", "a", "a")] == [0, 1, 1]
+    damage(manifests)
+    assert [manifests_after(name) for name in ("b", "late", "late", "b", "tied", "tied")] == [2, 3, 3, 3, 4, 4]
+    damage(manifests)
+    assert [manifests_after(name) for name in ("fresh", "fresh", "missing")] == [5, 5, 5]
+
+
+def test_the_end_of_a_log_is_found_with_few_lookups_and_no_listing(spark, tmp_path):
+    log = Log(spark, str(tmp_path))
+    log.storage = mock.Mock(Storage, exists=mock.Mock(side_effect=os.path.exists))
+    for batches in range(600):
+        log.storage.reset_mock()
+        assert log.last_number() == batches
+        assert len(log.storage.method_calls) == log.storage.exists.call_count <= 2 * batches.bit_length() + 1
+        os.mkdir(log.folder(batches + 1))
