@@ -4,8 +4,6 @@ There is no watermark: a statement can be reloaded or arrive a year late, and no
 So the streams remember every transaction, by a digest of 16 bytes.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,32 +19,7 @@ from ledgerloom.operators.skew import LANE, statement_lane, with_running_sums
 from ledgerloom.sources.scratch import checkpoint
 from ledgerloom.sources.tables import Snapshots, Table
 from ledgerloom.streaming.batches import EVERY_MINUTE, start
-
-
-class Upserts(Table):
-    """The output of a streaming aggregation: each batch holds the rows that it inserted or updated."""
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        super().__init__(spark, path)
-        self.key = key
-
-    def read(self) -> DataFrame:
-        """The newest row of each key. Null is a key like any other."""
-        rows = self.spark.read.schema(self.stored_schema()).parquet(self.path)
-        newest = F.max_by(F.struct(*rows.drop("batch").columns), "batch")
-        return rows.groupBy(*self.key).agg(newest.alias("newest")).select("newest.*")
-
-    def follow(self, totals: DataFrame, every: str | None) -> StreamingQuery:
-        """Start writing a stream's running totals."""
-
-        def store(batch: DataFrame, number: int) -> None:
-            if self.has(number):
-                # A replayed batch must be computed too, or the stream's state would not advance.
-                batch.write.save(format="noop", mode="append")
-            else:
-                self.append(batch, number)
-
-        return start(totals, self.path, store, every)
+from ledgerloom.streaming.upserts import Upserts
 
 
 def monthly_totals_table(spark: SparkSession, output: str) -> Upserts:
