@@ -13,6 +13,7 @@ from ledgerloom.session import run_together
 from ledgerloom.sources.catalog import Namespace
 from ledgerloom.sources.files import FILE_IDENTITY
 from ledgerloom.sources.scratch import checkpoint
+from ledgerloom.sources.storage import Storage, numbered
 from ledgerloom.sources.tables import Snapshots
 
 REPORT_TABLES = {
@@ -24,7 +25,11 @@ REPORT_TABLES = {
     "anomalies": summaries.ranked_anomalies,
 }
 OUTCOME_COLUMNS = ("statement_id", "status", "bank_name", *summaries.HEADLINE_FIGURES)
-OUTPUTS = (*REPORT_TABLES, "outcomes", "headlines", "quarantine", "profiles", "unprofiled")
+# The job that writes each output.
+OUTPUTS = {
+    **dict.fromkeys((*REPORT_TABLES, "outcomes", "headlines", "quarantine"), "report"),
+    **dict.fromkeys(("profiles", "unprofiled"), "profile"),
+}
 DEFAULT_NAMESPACE = "reports"
 
 
@@ -50,15 +55,31 @@ def format_of(name: str, file_format: str = "parquet") -> str:
     return {"headlines": "json", "profiles": "json", **dict.fromkeys(REPORT_TABLES, file_format)}.get(name, "parquet")
 
 
+class _RunOutput(Snapshots):
+    """A table whose states bear the numbers of their runs. A state counts once its run has finished all outputs."""
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str, runs: str):
+        super().__init__(spark, path, file_format=file_format)
+        self._runs = runs
+
+    def _last_batch(self) -> str | None:
+        run = self.storage.last_number(f"{self._runs}/finished")
+        return f"{run:08d}" if run else None
+
+
+def _runs_of(folder: str, name: str) -> str:
+    return f"{folder}/_runs/{OUTPUTS[name]}"
+
+
 def report_table(spark: SparkSession, folder: str, name: str, file_format: str = "parquet") -> Snapshots:
-    """One of the outputs of ``analyse_statements`` or ``profile_statements`` under a folder."""
-    return Snapshots(spark, f"{folder}/{name}", file_format=format_of(name, file_format))
+    """One of the outputs of the last finished ``analyse_statements`` or ``profile_statements`` under a folder."""
+    return _RunOutput(spark, f"{folder}/{name}", format_of(name, file_format), _runs_of(folder, name))
 
 
 def publish_reports(
     spark: SparkSession, output: str, namespace: str = DEFAULT_NAMESPACE, file_format: str = "parquet"
 ) -> dict[str, DataFrame]:
-    """Attach the last run's outputs under a folder as ``<namespace>.<output>``, without running anything."""
+    """Attach the last finished run's outputs under a folder as ``<namespace>.<output>``, without running anything."""
     tables = {name: report_table(spark, output, name, file_format) for name in OUTPUTS}
     if not (stored := {name: table for name, table in tables.items() if table.exists()}):
         raise FileNotFoundError(f"No report has been written to {output}")
@@ -68,10 +89,17 @@ def publish_reports(
 def _replace_outputs(
     spark: SparkSession, output: str, outputs: dict[str, DataFrame], namespace: str, file_format: str = "parquet"
 ) -> dict[str, DataFrame]:
-    """Store the next state of each output and, once all are complete, point their names at it."""
+    """Store the next state of each output and, once all are complete, point their names at it.
+
+    A stopped run changes nothing for readers. Of runs that overlap, the one that started last stays current.
+    """
     names = Namespace(spark, namespace, output)
     tables = {name: report_table(spark, output, name, file_format) for name in outputs}
-    stored = run_together(spark, *(partial(tables[name].replace, rows) for name, rows in outputs.items()))
+    storage, (runs,) = Storage(spark, output), {_runs_of(output, name) for name in outputs}
+    last_state = max(storage.last_number(f"{table.path}/state") for table in tables.values())
+    run = storage.take_number(f"{runs}/started", {}, above=last_state)
+    stored = run_together(spark, *(partial(tables[name].replace, rows, run) for name, rows in outputs.items()))
+    storage.create(numbered(f"{runs}/finished", run), {})
     names.publish(tables)
     return dict(zip(outputs, stored, strict=True))
 
