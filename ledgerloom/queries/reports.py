@@ -1,15 +1,21 @@
 """Queries that report on each statement by itself."""
 
+from datetime import UTC, datetime
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import audits, ledger, summaries
 from ledgerloom.operators.anomalies import debit_baselines
 from ledgerloom.plans import report
 from ledgerloom.queries.common import rulebook
 from ledgerloom.sources.inputs import read_input
-from ledgerloom.sources.scratch import checkpoint, scratch_name, scratch_path
+from ledgerloom.sources.scratch import checkpoint, materialise, scratch_name, scratch_path
 from ledgerloom.sources.tables import Snapshots
 
+FIRST_REPORT_RUN = datetime(2026, 3, 1, tzinfo=UTC)
+
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "parsed_transactions")
@@ -34,6 +40,28 @@ def analyse_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.analyse_statements(files, output, rules, namespace=namespace).select(*report.OUTCOME_COLUMNS)
 
 
+def published_reports(spark: SparkSession, data_dir: str, first_run: datetime = FIRST_REPORT_RUN) -> DataFrame:
+    """What a session that knows only the reports' names reads after a run on the uploads so far, and one on all."""
+    files, rules = (read_input(spark, data_dir, name) for name in ("statement_files", "category_rules"))
+    output, namespace = scratch_path(spark, "reports"), scratch_name("reports")
+    reader, readings = spark.newSession(), []
+    reader.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def reading(run_no: int, name: str) -> DataFrame:
+        return reader.table(f"{namespace}.{name}").agg(
+            F.lit(run_no).alias("run_no"),
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("statement_id").alias("statements"),
+        )
+
+    names = [name for name, job in report.OUTPUTS.items() if job == "report"]
+    for run_no, uploaded in enumerate((files.where(F.col("modification_time") < F.lit(first_run)), files), start=1):
+        report.analyse_statements(uploaded, output, rules, namespace=namespace)
+        readings.append(materialise(reduce(DataFrame.union, map(partial(reading, run_no), names)), spark))
+    return reduce(DataFrame.union, readings)
+
+
 def profile_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the offline job on the uploads, and return each file's status and nested profile."""
     files, rules = (read_input(spark, data_dir, name) for name in ("statement_files", "category_rules"))
