@@ -1,10 +1,13 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerloom.llm.corpus import read_table
 from ledgerloom.llm.decontamination import find_contamination
-from ledgerloom.sources.scratch import materialise
+from ledgerloom.sources.scratch import materialise, scratch_path
 from tests.builders import table, values
 from tests.llm.corpora import ODD_ROWS, corpus, prose, with_clashing_columns
 
@@ -48,7 +51,10 @@ def test_the_whole_pipeline_runs_on_the_sample_with_all_odd_rows(spark, data_dir
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     for name in ("labels", "benchmark"):
         read_table(spark, data_dir, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    scratch = Path(urlparse(scratch_path(spark, "probe")).path).parent
+    before = set(scratch.rglob("*.parquet"))
     kept = corpus_pipeline.run(spark, str(tmp_path)).where("copy_no = 1")
+    assert set(scratch.rglob("*.parquet")) - before == {Path(urlparse(file).path) for file in kept.inputFiles()}
     texts = values(kept, "text")
     assert docs.count() / 3 < len(texts) == len(set(texts)) and all(texts)
     assert find_contamination(kept, read_table(spark, data_dir, "benchmark")).where("n_hit > 0").isEmpty()
