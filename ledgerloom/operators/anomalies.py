@@ -37,6 +37,8 @@ EXPLAINED = ("transaction_id", "txn_date", "merchant", "category", "debit_amount
 # A pass of repeated scoring holds at most 262,144 distinct amounts of an account, about 4 MB, in one task.
 PEELING_LANES = 256
 AMOUNTS_PER_LANE = 1_024
+# The cutoffs of this many accounts, three longs each, may be broadcast.
+MAX_BROADCAST_CUTOFFS = 1_000_000
 
 
 def _moment_totals(amount: str) -> dict[str, Total]:
@@ -90,9 +92,16 @@ def flag_and_number(
 
 
 def flag_against(rows: DataFrame, moments: DataFrame, scope: Sequence[str], amount: str, z: float) -> DataFrame:
-    """Add ``is_anomaly`` to stored rows, by baselines that are added up from stored ``MOMENTS``."""
+    """Add ``is_anomaly`` to stored rows, by baselines that are added up from stored ``MOMENTS``.
+
+    Few cutoffs are broadcast, so that the rows are flagged as they are read. Many are joined by lane.
+    """
     limits = sum_moments(moments, scope).select(*scope, "debit_count", cutoff_paise(z).alias("_cutoff"))
-    return _with_flag(join_by_lane(rows, limits, scope, statement_lane()), amount, 0).drop("debit_count")
+    if scope and moments.count() <= MAX_BROADCAST_CUTOFFS:
+        scored = rows.join(F.broadcast(limits), list(scope))
+    else:
+        scored = join_by_lane(rows, limits, scope, statement_lane())
+    return _with_flag(scored, amount, 0).drop("debit_count")
 
 
 def anomaly_sensitivity(staged: DataFrame, steps: Sequence[float] = SENSITIVITY_STEPS) -> DataFrame:

@@ -13,13 +13,22 @@ def _place(key: str, blocks: int) -> tuple[Column, Column]:
     return F.pmod(F.xxhash64(key), F.lit(blocks)), F.expr(bits)
 
 
+def _join_filter(rows: DataFrame, wanted: DataFrame, key: str, blocks: int, how: str) -> DataFrame:
+    block, bits = _place(key, blocks)
+    bloom = wanted.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits"))
+    has_bits = (block == F.col("_block")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(bloom), has_bits, how)
+
+
 def keep_likely_keys(rows: DataFrame, wanted: DataFrame, key: str, blocks: int = BLOCKS) -> DataFrame:
     """All rows whose ``key`` is in ``wanted`` and few others, so an exact join must follow.
 
     The keys are aggregated into a blocked Bloom filter. Only its blocks in use are broadcast, and the rows are tested
     in the generated code of their scan. The plan is the same for any number of keys.
     """
-    block, bits = _place(key, blocks)
-    bloom = wanted.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits"))
-    has_bits = (block == F.col("_block")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(bloom), has_bits, "left_semi")
+    return _join_filter(rows, wanted, key, blocks, "left_semi")
+
+
+def drop_likely_keys(rows: DataFrame, unwanted: DataFrame, key: str, blocks: int = BLOCKS) -> DataFrame:
+    """Exactly the rows that ``keep_likely_keys`` leaves out. None of them has its ``key`` in ``unwanted``."""
+    return _join_filter(rows, unwanted, key, blocks, "left_anti")

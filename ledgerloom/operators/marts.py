@@ -135,9 +135,14 @@ def account_totals(arrived: DataFrame, first_loads: DataFrame, known: DataFrame
 def added_facts(
     first_loads: DataFrame, totals: DataFrame, rulebook: Rulebook, z: float, scope: Sequence[str]
 ) -> DataFrame:
-    """The rows of ``fct_transactions`` for some stored first loads, scored against the ``account_totals`` of all."""
+    """The rows of ``fct_transactions`` for some stored first loads, scored against the ``account_totals`` of all.
+
+    They come clustered by date, ready to be stored by month.
+    """
     flagged = flag_against(first_loads, totals, scope, "debit", z)
-    return _as_facts(_cleaned(flagged, scope, "is_anomaly"), rulebook, scope)
+    # The rows move before three hex keys double their size. Weeks load the tasks more evenly than months would.
+    clustered = flagged.withColumn("_week", F.trunc("txn_date", "week")).hint("rebalance", "_week")
+    return _as_facts(_cleaned(clustered, scope, "is_anomaly"), rulebook, scope)
 
 
 def as_activity(transactions: DataFrame) -> DataFrame:

@@ -136,9 +136,9 @@ def _noted_value(check: str, table: str, column: str) -> Column:
     """What a test has to remember of a row, as text; null if nothing."""
     if check == "debit_xor_credit":
         return F.when(F.expr("debit_amount > 0 AND credit_amount > 0"), "")
-    value = F.col(column).cast("string")
     if check == "not_null":
-        return F.when(value.isNull(), "")
+        return F.when(F.isnull(column), "")
+    value = F.col(column).cast("string")
     return F.when(~value.isin(*ACCEPTED_VALUES[table, column]), value) if check == "accepted_values" else value
 
 

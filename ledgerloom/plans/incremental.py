@@ -32,9 +32,14 @@ class FactTable(Table):
 
     PARTITION = ("txn_month", "date")
 
-    def __init__(self, spark: SparkSession, path: str, refresh: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, refresh: int | None = None, is_clustered: bool = False):
         super().__init__(spark, path)
         self._refresh = refresh
+        self._is_clustered = is_clustered
+
+    def for_clustered_rows(self) -> "FactTable":
+        """The same table, for writing rows that are clustered by date already and so need no further shuffle."""
+        return FactTable(self.spark, self._path, self._refresh, is_clustered=True)
 
     @property
     def path(self) -> str:
@@ -58,7 +63,7 @@ class FactTable(Table):
 
     def replace(self, rows: DataFrame, batch: int = 0) -> DataFrame:
         """Start anew with these rows and return them as stored. Readers see the old table until they are complete."""
-        return FactTable(self.spark, self._path, self.refresh() + 1).append(rows, batch)
+        return FactTable(self.spark, self._path, self.refresh() + 1, self._is_clustered).append(rows, batch)
 
     def insert(self, rows: DataFrame, batch: int) -> SchemaChange:
         """Add a batch, and take on its columns: old rows read as null in new ones, and removed ones disappear."""
@@ -75,8 +80,10 @@ class FactTable(Table):
         return change
 
     def _save(self, rows: DataFrame, folder: str, partition_by: Collection[str]) -> None:
-        # Rebalancing gives a small month one file, and splits a large one over many tasks.
-        by_month = rows.withColumn("txn_month", month_of("txn_date")).hint("rebalance", "txn_month")
+        by_month = rows.withColumn("txn_month", month_of("txn_date"))
+        if not self._is_clustered:
+            # Rebalancing gives a small month one file, and splits a large one over many tasks.
+            by_month = by_month.hint("rebalance", "txn_month")
         super()._save(by_month, folder, ("txn_month", *partition_by))
 
 

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, StructType
 
+from ledgerloom.operators.bloom import BLOCKS, drop_likely_keys, keep_likely_keys
 from ledgerloom.operators.marts import reload_digest, transaction_id
 from ledgerloom.sources.catalog import Namespace
+from ledgerloom.sources.scratch import materialise
 from ledgerloom.sources.tables import Table
 
 # A quarter whose keys are spread over this many batches is gathered in the next one that touches it.
@@ -32,6 +34,31 @@ def unseen_keys(keys: DataFrame, stored: DataFrame, buckets: int) -> DataFrame:
     return keys.repartition(buckets, "key").join(stored.select("key"), "key", "left_anti")
 
 
+def with_id_key(landed: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Add ``_id``, the key of each landed row's transaction id."""
+    return landed.withColumn("_id", F.unhex(transaction_id(scope)))
+
+
+def split_arrivals(
+    rows: DataFrame, new_keys: DataFrame, scope: Sequence[str], blocks: int = BLOCKS
+) -> tuple[DataFrame, DataFrame]:
+    """Of stored rows ``with_id_key``: those with a new id, and those with an old id that still are no reloads.
+
+    A reload has an old id too. So only the rows that a Bloom filter of the old ids lets through are joined exactly,
+    and all others stay where they are.
+    """
+    old_ids = materialise(rows.select("_id").distinct().join(new_keys, F.col("_id") == F.col("key"), "left_anti"))
+    checked = materialise(
+        keep_likely_keys(rows, old_ids, "_id", blocks)
+        .withColumn("key", reload_digest(scope))
+        .join(old_ids.selectExpr("_id", "true AS _has_old_id"), "_id", "left")
+        .join(new_keys.selectExpr("key", "true AS _is_no_reload"), "key", "left")
+    )
+    new = checked.where("_has_old_id IS NULL").select(*rows.columns)
+    old = checked.where("_has_old_id AND _is_no_reload").select(*rows.columns)
+    return drop_likely_keys(rows, old_ids, "_id", blocks).union(new), old
+
+
 class SeenKeys(Table):
     """The keys of a landing table. A batch holds those that some landing batches added, and is named after them.
 
@@ -51,6 +78,11 @@ class SeenKeys(Table):
         names = self.storage.names(self.folder(f"{landing_batch:08d}-*"))
         return self.note(names[0].removeprefix(self.PREFIX)) if names else None
 
+    def can_keep(self, landing_batch: int) -> bool:
+        """Whether all keys up to a landing batch are stored in as many buckets as writing them anew would make."""
+        known = self.covering(landing_batch)
+        return known is not None and known["buckets"] == self._buckets
+
     @contextmanager
     def bucketed(self, parts: Mapping[str, Sequence[str]], buckets: int) -> Iterator[DataFrame]:
         """The keys in some ``parts``. Spark takes buckets only from a catalog, so they are declared there meanwhile."""

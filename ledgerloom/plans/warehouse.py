@@ -23,7 +23,7 @@ from ledgerloom.operators.categories import Rulebook
 from ledgerloom.plans.incremental import FactTable
 from ledgerloom.plans.loading import LandingTable
 from ledgerloom.plans.merchant_history import MerchantHistory, snapshot_merchants
-from ledgerloom.plans.seen_keys import SeenKeys
+from ledgerloom.plans.seen_keys import SeenKeys, split_arrivals, with_id_key
 from ledgerloom.schemas import ACCOUNT_NAMES, CATEGORY_RULES
 from ledgerloom.session import run_together
 from ledgerloom.sources.catalog import Namespace
@@ -158,29 +158,35 @@ def extend_fact(warehouse: Warehouse, z: float = DEFAULT_Z, full_refresh: bool =
     if is_extended and not batches:
         return Extension(batches, None)
 
-    def keys_added_by(numbers: range) -> DataFrame:
-        return warehouse.seen_keys.add(landing.read_batches(numbers), scope, numbers)
+    seen, writer, arrived = warehouse.seen_keys, fact.for_clustered_rows(), landing.read_batches(batches)
 
-    def model(new_rows: DataFrame) -> DataFrame:
-        new_rows = materialise(new_rows)
+    def add_keys(numbers: range) -> None:
+        if numbers:
+            seen.add(landing.read_batches(numbers), scope, numbers)
+
+    def totals_with(new_rows: DataFrame) -> DataFrame:
         known = warehouse.account_totals.read_batch(covered) if covered else None
-        totals = warehouse.account_totals.replace(marts.account_totals(arrived, new_rows, known), newest)
-        return marts.added_facts(new_rows, totals, rulebook, z, scope)
+        return warehouse.account_totals.replace(marts.account_totals(arrived, new_rows, known), newest)
+
+    def model_all() -> DataFrame:
+        rows = materialise(marts.drop_reloads(arrived, scope))
+        store = writer.replace if full_refresh and fact.exists() else writer.append
+        return store(marts.added_facts(rows, totals_with(rows), rulebook, z, scope), newest)
 
-    arrived = landing.read_batches(batches)
-    first_loads = marts.drop_reloads(arrived, scope)
     if not covered:
-        store = fact.replace if full_refresh and fact.exists() else fact.append
-        facts, _ = run_together(fact.spark, lambda: store(model(first_loads), newest), partial(keys_added_by, batches))
+        # Keys depend on neither rules nor scores, so those of the fact that is replaced stay true.
+        keyed = fact.last_number() if seen.can_keep(fact.last_number()) else 0
+        facts, _ = run_together(fact.spark, model_all, partial(add_keys, range(keyed + 1, newest + 1)))
         return Extension(batches, facts)
 
-    if warehouse.seen_keys.covering(covered) is None:
+    if seen.covering(covered) is None:
         # The first build or a full refresh was stopped between its two writes.
-        keys_added_by(range(1, batches.start))
-    new_keys = keys_added_by(batches)
-    facts = model(first_loads.join(new_keys, marts.reload_digest(scope) == F.col("key"), "left_semi"))
-    fact.insert(facts.join(new_keys, F.unhex("transaction_id") == F.col("key"), "left_semi"), newest)
-    return Extension(batches, facts)
+        add_keys(range(1, batches.start))
+    first_loads = materialise(with_id_key(marts.drop_reloads(arrived, scope), scope))
+    inserted, left_out = split_arrivals(first_loads, seen.add(first_loads, scope, batches), scope)
+    totals = totals_with(inserted.union(left_out))
+    writer.insert(marts.added_facts(inserted, totals, rulebook, z, scope), newest)
+    return Extension(batches, fact.read_batch(newest).union(marts.added_facts(left_out, totals, rulebook, z, scope)))
 
 
 def _merchant_activity(warehouse: Warehouse, extension: Extension, rules: int, rulebook: Rulebook) -> DataFrame:
