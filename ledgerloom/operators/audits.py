@@ -107,15 +107,22 @@ def path_reconciliation(parsed: DataFrame, rulebook: Rulebook, z: float = DEFAUL
 
 
 def fact_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Count transactions by their category and flag in a stored fact and in a freshly built one."""
+    """Count transactions by their category and flag in a stored fact and in a freshly built one.
+
+    One aggregate drops an id's repeats and brings its two sides together, so each side is shuffled once.
+    """
 
     def verdicts(fact: DataFrame, side: str) -> DataFrame:
-        named = fact.selectExpr("transaction_id", f"category AS {side}_category", f"is_anomaly AS {side}_anomaly")
-        return named.distinct()
+        verdict = f"struct(category AS {side}_category, is_anomaly AS {side}_anomaly) AS {side}"
+        return fact.where("transaction_id IS NOT NULL").selectExpr("transaction_id", verdict)
 
     return (
         verdicts(stored, "stored")
-        .join(verdicts(fresh, "fresh"), "transaction_id")
+        .unionByName(verdicts(fresh, "fresh"), allowMissingColumns=True)
+        .groupBy("transaction_id")
+        .agg(F.collect_set("stored").alias("stored"), F.collect_set("fresh").alias("fresh"))
+        .select(F.inline("stored"), "fresh")
+        .select("*", F.inline("fresh"))
         .groupBy("stored_category", "fresh_category", "stored_anomaly", "fresh_anomaly")
         .agg(F.count("*").alias("transactions"))
     )
