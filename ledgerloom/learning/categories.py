@@ -3,14 +3,14 @@
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.categories import OTHER_EXPENSE, OTHER_INCOME
-from ledgerloom.sources.scratch import checkpoint
+from ledgerloom.sources.scratch import checkpoint, scratch_path
 
 FEATURES = 2**15
 # Rules separate the categories perfectly, so without a penalty the weights would grow for ever.
@@ -45,6 +45,15 @@ def fit_category_model(examples: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(labels.transform(distinct))
 
 
+def _for_executors(model: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """With one or two categories the training summary holds the session, which cannot be sent. Saving drops it."""
+    hashing, regression, naming = model.stages
+    if regression.numClasses > 2:
+        return model
+    regression.save(path := scratch_path(spark, "model"))
+    return PipelineModel([hashing, LogisticRegressionModel.load(path), naming])
+
+
 def learn_categories(categorised: DataFrame, held_out_from: date) -> DataFrame:
     """Predict a category for each transaction from ``held_out_from`` on, having learned only from earlier ones.
 
@@ -60,5 +69,5 @@ def learn_categories(categorised: DataFrame, held_out_from: date) -> DataFrame:
         unknown = ("string(NULL) AS predicted_category", "double(NULL) AS confidence")
         return held_out.selectExpr("transaction_id", "rule_category", *unknown)
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    predicted = fit_category_model(examples).transform(held_out)
+    predicted = _for_executors(fit_category_model(examples), categorised.sparkSession).transform(held_out)
     return predicted.select("transaction_id", "rule_category", "predicted_category", confidence)
